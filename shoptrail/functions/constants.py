@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def instant(moment: datetime) -> Column:
+    """A constant timestamp. A time without a zone is UTC, and not the local time of this machine."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+
+
 def constant_array(values: Iterable[Any], element_type: str) -> Column:
     """A constant array that keeps its type when empty. Dictionaries become structs."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

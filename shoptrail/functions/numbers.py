@@ -1,4 +1,4 @@
-"""Ratios and time arithmetic."""
+"""Ratios, arg-max and time arithmetic."""
 
 from __future__ import annotations
 
@@ -24,6 +24,11 @@ def ratio_to_hundredths(part: Column, whole: Column) -> Column:
     return integer_divide(200 * part + whole, 2 * whole) / 100
 
 
+def heaviest(value: str, weight: Column) -> Column:
+    """An aggregate that picks the value with the greatest weight; ties go to the smaller value."""
+    return F.min_by(value, F.struct(-weight, value))
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 

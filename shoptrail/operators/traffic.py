@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_payment
-from shoptrail.functions.numbers import HOUR, MINUTE
+from shoptrail.functions.numbers import HOUR, MINUTE, heaviest
 from shoptrail.operators.sessions import roll_up_sessions
 from shoptrail.primitives.sequences import SLICE_SECONDS
 
@@ -69,7 +69,7 @@ def hourly_peaks(actions: DataFrame) -> DataFrame:
             F.sum("starts").alias("sessions_started"),
             F.sum("change").alias("change"),
             F.max("rise").alias("rise"),
-            F.min_by("second", F.struct(-F.col("rise"), "second")).alias("peak_second"),
+            heaviest("second", F.col("rise")).alias("peak_second"),
         )
         .withColumn("peak_open", F.col("rise") + F.coalesce(F.sum("change").over(earlier_hours), F.lit(0)))
         .where(F.col("sessions_started") > 0)

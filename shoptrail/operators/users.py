@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, has_user, is_category_click, is_order, is_payment, is_timed
+from shoptrail.functions.numbers import heaviest
 from shoptrail.primitives.graphs import connected_components
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.runtime import materialize
@@ -49,7 +50,7 @@ def profile_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     favourites = (
         user_category_clicks(actions)
         .groupBy("user_id")
-        .agg(F.min_by("category_id", F.struct(-F.col("clicks"), "category_id")).alias("favourite_category"))
+        .agg(heaviest("category_id", F.col("clicks")).alias("favourite_category"))
     )
     counts = ["actions", "sessions", "order_rows", "payment_rows", "paid_products", "active_days"]
     return (

@@ -1 +1,81 @@
 """Learned scores, groups and forecasts."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptrail.models.ad_fraud import score_ad_fraud
+from shoptrail.models.anomalies import score_session_anomalies
+from shoptrail.models.forecast import forecast_hourly_sessions
+from shoptrail.models.keyword_intent import predict_keyword_categories
+from shoptrail.models.next_page import predict_next_pages
+from shoptrail.models.product_graph import embed_products, find_communities
+from shoptrail.models.propensity import predict_payment, predict_return
+from shoptrail.models.recommendations import recommend_products
+from shoptrail.models.segments import segment_users
+from shoptrail.sources.tables import ShopTables
+
+# The standard backtest learns from everything before this Monday and predicts the week that it opens.
+BACKTEST_CUTOFF = datetime(2025, 3, 24)
+
+
+def session_payment_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Each later session's chance of paying, judged from its first minute."""
+    tables = ShopTables.in_folder(spark, data_dir)
+    return predict_payment(tables.actions, tables.users, cutoff)
+
+
+def user_return_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Each user's chance of coming back in the seven days from the cutoff."""
+    tables = ShopTables.in_folder(spark, data_dir)
+    return predict_return(tables.actions, tables.users, cutoff)
+
+
+def ad_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad-clicking user's chance of a ban, learned from the bans of others."""
+    tables = ShopTables.in_folder(spark, data_dir)
+    return score_ad_fraud(tables.ad_clicks, tables.banned_users)
+
+
+def next_page_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """The predicted and the real next page of every later view."""
+    return predict_next_pages(ShopTables.in_folder(spark, data_dir).actions, cutoff)
+
+
+def keyword_category_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """The category that each later search phrase is predicted to be after."""
+    return predict_keyword_categories(ShopTables.in_folder(spark, data_dir).actions, cutoff)
+
+
+def hourly_session_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Each city's forecast and real sessions for every hour of the week from the cutoff."""
+    tables = ShopTables.in_folder(spark, data_dir)
+    return forecast_hourly_sessions(tables.actions, tables.cities, cutoff)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Ten products for each user that they had not clicked before the cutoff."""
+    return recommend_products(ShopTables.in_folder(spark, data_dir).actions, cutoff)
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users in eight segments by the categories they click."""
+    return segment_users(ShopTables.in_folder(spark, data_dir).actions)
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in communities that shoppers browse together."""
+    return find_communities(ShopTables.in_folder(spark, data_dir).actions)
+
+
+def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector of 32 numbers for each product with at least five clicks."""
+    return embed_products(ShopTables.in_folder(spark, data_dir).actions)
+
+
+def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each session is, and in what respect most."""
+    tables = ShopTables.in_folder(spark, data_dir)
+    return score_session_anomalies(tables.actions, tables.users)
