@@ -17,24 +17,22 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_object(document: Column, keys: Sequence[str]) -> Column:
-    """Read the given top-level keys of a document that should be exactly one JSON object.
-
-    Returns a struct of ``is_object``, ``text`` and ``typed``. The last two have a field per key: the value
-    as text, and as a variant that still knows its JSON type.
-    """
+    """A struct of the given top-level values as text; null unless the document is exactly one JSON object."""
     # The parser only reaches a marker placed after the document if nothing else trails the document.
     marker = F.xxhash64(document).cast("string")
     followed = F.concat(F.lit("["), document, F.lit(',{"_end":"'), marker, F.lit('"}]'))
-    texts = F.from_json(followed, f"array<struct<{_fields([*keys, '_end'], 'string')}>>", STRICT)
-    typed = F.from_json(document, f"struct<{_fields(keys, 'variant')}>", STRICT)
+    parsed = F.from_json(followed, f"array<{_struct([*keys, '_end'], 'string')}>", STRICT)
 
-    def describe(values: Column) -> Column:
-        whole = (F.size(values) == 2) & (F.get(values, 1)["_end"] == marker)
-        is_object = F.coalesce(document.rlike(r"\A[ \t\r\n]*\{") & whole, F.lit(False))
-        return F.struct(is_object.alias("is_object"), F.get(values, 0).alias("text"), typed.alias("typed"))
+    def first_if_alone(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)["_end"] == marker), F.get(values, 0))
 
     # Passing the parsed array through a lambda has it parsed once, however often it is used.
-    return F.transform(F.array(texts), describe)[0]
+    return F.when(document.rlike(r"\A[ \t\r\n]*\{"), F.transform(F.array(parsed), first_if_alone)[0])
+
+
+def read_typed(document: Column, keys: Sequence[str]) -> Column:
+    """A struct of the given top-level values as variants, which still know their JSON type."""
+    return F.from_json(document, _struct(keys, "variant"), STRICT)
 
 
 def has_type(typed: Column, json_type: str) -> Column:
@@ -42,15 +40,14 @@ def has_type(typed: Column, json_type: str) -> Column:
     return F.coalesce(F.schema_of_variant(typed).startswith(json_type), F.lit(False))
 
 
-def string_value(text: Column, typed: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(has_type(typed, "STRING"), text)
+def is_string(text: Column, typed: Column) -> Column:
+    """Whether a value is a JSON string. ``typed`` is only evaluated if the text could be something else."""
+    return ~text.rlike(r"\A([-0-9{\[]|true\z|false\z)") | has_type(typed, "STRING")
 
 
-def string_or_integer_value(text: Column, typed: Column) -> Column:
-    """The value as text if it is a JSON string or integer, else null."""
-    return F.when(matches(text, "-?[0-9]+") | has_type(typed, "STRING"), text)
+def is_string_or_integer(text: Column, typed: Column) -> Column:
+    return matches(text, "-?[0-9]+") | is_string(text, typed)
 
 
-def _fields(keys: Sequence[str], kind: str) -> str:
-    return ", ".join(f"`{key}`: {kind}" for key in keys)
+def _struct(keys: Sequence[str], kind: str) -> str:
+    return f"struct<{', '.join(f'`{key}`: {kind}' for key in keys)}>"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import parse_day, parse_time
 from shoptrail.operators.actions import normalize_actions, parse_log_lines
 from shoptrail.primitives.joins import without_keys
-from shoptrail.runtime import cached
+from shoptrail.primitives.partitioning import fill_cores
+from shoptrail.runtime import cached, run_together
 from shoptrail.schemas import ACTION_LOG, TableSpec
-from shoptrail.sinks.folder import FolderStore, FolderTable, partition_values
+from shoptrail.sinks.folder import FolderStore, partition_values
 
 LOADED_ACTIONS = TableSpec("user_visit_action", f"line_id bigint, {ACTION_LOG.ddl}", partition_by="date")
 LINE_QUARANTINE = TableSpec("action_log_quarantine", "line_id bigint, file_name string, line_text string, reason string")
@@ -38,7 +39,7 @@ def ingest_log_lines(lines: DataFrame, target: FolderStore) -> None:
     the days that the lines belong to are searched for them.
     """
     actions, quarantine = target.table(LOADED_ACTIONS), target.table(LINE_QUARANTINE)
-    with cached(parse_log_lines(lines)) as parsed:
+    with cached(parse_log_lines(fill_cores(lines))) as parsed:
         good = parsed.where(F.col("status") == "loaded")
         bad = parsed.where(F.col("status") != "loaded").withColumnRenamed("status", "reason")
         actions.append(without_keys(good, actions.read_alongside(good), ["line_id"]))
@@ -57,23 +58,26 @@ def backfill_actions(load: DataFrame, target: FolderStore) -> None:
     Only the action days that the load has rows for are rewritten. Rows without a valid date or time are set
     aside. Dates that were merged before are skipped.
     """
-    clean = target.table(CLEAN_ACTIONS)
-    dated = load.withColumns(
-        {"log_day": parse_day(F.col("date")), "action_day": F.to_date(parse_time(F.col("action_time")))}
-    )
-    target.table(UNDATED_ACTIONS).upsert(dated.where(F.col("log_day").isNull() | F.col("action_day").isNull()))
-
-    known, new = split_loaded_dates(load, clean)
-    if not new:
-        return
-    arrivals = dated.where(F.col("date").isin(new) & F.col("action_day").isNotNull())
+    clean, undated = target.table(CLEAN_ACTIONS), target.table(UNDATED_ACTIONS)
+    known = set(clean.notes.get("loaded_dates", []))
+    days = {"log_day": parse_day(F.col("date")), "action_day": F.to_date(parse_time(F.col("action_time")))}
+    # One row per filing day and action day: the calendar bounds them.
+    coverage = load.select(*(day.cast("string") for day in days.values())).distinct().collect()
+    new = {filed for filed, _ in coverage if filed} - known
+    touched = {day for filed, day in coverage if filed in new and day}
+
+    dated = load.withColumns(days)
+    arrivals = dated.where(F.col("date").isin(sorted(new)) & F.col("action_day").isNotNull())
     merged = (
-        clean.read_alongside(arrivals)
+        clean.read(touched)
         .unionByName(CLEAN_ACTIONS.conform(arrivals.withColumn("copies", F.lit(1))))
         .groupBy(*CLEAN_ACTIONS.key)
         .agg(F.min(F.to_date("date")).alias("date"), F.sum("copies").alias("copies"))
     )
-    clean.replace(merged, loaded_dates=sorted(known + new))
+    steps = [lambda: undated.upsert(dated.where(F.col("log_day").isNull() | F.col("action_day").isNull()))]
+    if new:
+        steps.append(lambda: clean.replace(merged, touched, loaded_dates=sorted(known | new)))
+    run_together(target.spark, *steps)
 
 
 def summarize_backfill(clean_actions: DataFrame) -> DataFrame:
@@ -92,12 +96,6 @@ def log_dates(log: DataFrame) -> list[str]:
     return sorted(day for day in partition_values(log, parse_day(F.col("date"))) if day is not None)
 
 
-def split_loaded_dates(load: DataFrame, table: FolderTable) -> tuple[list[str], list[str]]:
-    """The dates that ``table`` has taken in so far, and those of the load that are new to it."""
-    known = table.notes.get("loaded_dates", [])
-    return known, sorted(set(log_dates(load)) - set(known))
-
-
 def cut_into_loads(log: DataFrame, loads: int) -> list[DataFrame]:
     """Cut the log into runs of whole dates, in date order. Rows without a valid date go with the first."""
     dates = log_dates(log)

@@ -8,7 +8,7 @@ from shoptrail.schemas import ACTION_LOG, TableSpec
 
 
 def _task_table(name: str, ddl: str) -> TableSpec:
-    return TableSpec(name, f"task_id bigint, {ddl}", partition_by="task_id")
+    return TableSpec(name, f"task_id bigint, {ddl}", partition_by="task_id", gather=False)
 
 
 _DETAIL = ", ".join(f"{name} {ACTION_LOG.types[name]}" for name in DETAIL_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_search
-from shoptrail.jobs.loading import split_loaded_dates
+from shoptrail.jobs.loading import log_dates
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.sessions import merge_sessions, roll_up_sessions
 from shoptrail.runtime import cached
@@ -25,7 +25,7 @@ SESSIONS = TableSpec(
 # The keywords already counted, a row each, so that no session's record grows with its searches. They are
 # filed under the number of the load that brought them; a load that stopped is replaced by the next attempt.
 SESSION_KEYWORDS = TableSpec(
-    "session_keyword", "session_id string, search_keyword string, load int", partition_by="load"
+    "session_keyword", "session_id string, search_keyword string, load int", partition_by="load", gather=False
 )
 
 
@@ -36,10 +36,10 @@ def merge_session_load(load: DataFrame, target: FolderStore) -> None:
     one step, together with its record of merged dates.
     """
     sessions, keywords = target.table(SESSIONS), target.table(SESSION_KEYWORDS)
-    known, new = split_loaded_dates(load, sessions)
+    known, number = sessions.notes.get("loaded_dates", []), sessions.notes.get("loads", 0)
+    new = sorted(set(log_dates(load)) - set(known))
     if not new:
         return
-    number = sessions.notes.get("loads", 0)
     actions = normalize_actions(load.where(F.col("date").isin(new) & has_session()))
 
     searched = actions.where(is_search()).select("session_id", "search_keyword").distinct()

@@ -11,7 +11,8 @@ from shoptrail.functions.constants import instant
 from shoptrail.functions.numbers import heaviest
 from shoptrail.operators.pages import PATH_ORDER, page_views
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.primitives.ranking import expand, with_total_before
+from shoptrail.primitives.partitioning import expand
+from shoptrail.primitives.ranking import with_total_before
 from shoptrail.primitives.sequences import time_slice, with_neighbours
 from shoptrail.runtime import materialize
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.constants import instant
 from shoptrail.functions.kinds import has_user, is_click
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.primitives.ranking import expand, top_per_group, with_total_before
+from shoptrail.primitives.partitioning import expand
+from shoptrail.primitives.ranking import top_per_group, with_total_before
 from shoptrail.runtime import materialize, materialize_observing
 
 WHOLE_SHOP = "all"

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.text import parse_day, parse_id, parse_id_list, parse_time
+from shoptrail.functions.text import ID_PATTERN, matches, parse_day, parse_id_list, parse_time
 from shoptrail.schemas import ACTION_LOG, ID_LIST_COLUMNS
 
 DETAIL_COLUMNS = [name for name in ACTION_LOG.columns if name not in ("date", "city_id")]
 
-# The format of collector files: one action per line, without quoting.
-FIELD_SEPARATOR = "\t"
+# Collector files hold one action per line, separated by tabs and without quoting. This stands for null.
 NULL_FIELD = "\\N"
 
 
@@ -57,22 +57,19 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     The status is ``field_count``, ``bad_date`` or ``bad_number`` for the first problem found, and then the
     log columns are null; otherwise it is ``loaded``. Text stays as it is, malformed times included.
     """
-    texts = {
-        name: F.nullif(F.get("_fields", position), F.lit(NULL_FIELD))
-        for position, name in enumerate(ACTION_LOG.columns)
-    }
-    numbers = {name: parse_id(texts[name]) for name, kind in ACTION_LOG.types.items() if kind == "bigint"}
-    unreadable = F.array(*(texts[name].isNotNull() & number.isNull() for name, number in numbers.items()))
+    null = re.escape(NULL_FIELD)
+    field_patterns = (f"(?:{null}|{ID_PATTERN})" if kind == "bigint" else r"[^\t]*+" for kind in ACTION_LOG.types.values())
     status = (
-        F.when(F.size("_fields") != len(texts), "field_count")
-        .when(parse_day(texts["date"]).isNull(), "bad_date")
-        .when(F.array_contains(unreadable, True), "bad_number")
+        F.when(F.size("_fields") != len(ACTION_LOG.columns), "field_count")
+        .when(parse_day(F.get("_fields", 0)).isNull(), "bad_date")
+        .when(~matches(F.col("line_text"), r"\t".join(field_patterns)), "bad_number")
         .otherwise("loaded")
     )
-    loaded = F.col("status") == "loaded"
+    values = F.transform("_fields", lambda field: F.when(field != NULL_FIELD, field))
     return (
-        lines.withColumn("_fields", F.split("line_text", FIELD_SEPARATOR))
+        lines.withColumn("_fields", F.split("line_text", "\t"))
         .withColumn("status", status)
-        .withColumns({name: F.when(loaded, value) for name, value in (texts | numbers).items()})
+        .withColumn("_fields", F.when(F.col("status") == "loaded", values))
+        .withColumns({name: F.get("_fields", n).cast(kind) for n, (name, kind) in enumerate(ACTION_LOG.types.items())})
         .drop("_fields")
     )

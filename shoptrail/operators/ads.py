@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json import read_object, string_value
+from shoptrail.functions.json import is_string, read_object, read_typed
 from shoptrail.functions.kinds import has_user, is_payment, is_timed
 from shoptrail.functions.numbers import DAY, HOUR, MICROS_PER_SECOND
 from shoptrail.functions.text import DAY_FORMAT, parse_id, parse_time
@@ -35,16 +35,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The status is ``not_object``, ``bad_time`` or ``bad_id`` for the first problem found, and then the fields
     are null; otherwise it is ``ok``. Ids may be quoted. A place that is not a string becomes null.
     """
-    text, typed = F.col("_json.text"), F.col("_json.typed")
+    text = F.col("_json")
+
+    def place(key: str) -> Column:
+        return F.when(is_string(text[key], read_typed(F.col("payload"), [key])[key]), text[key])
+
     fields = {
         "click_time": parse_time(text["click_time"]),
-        "province": string_value(text["province"], typed["province"]),
-        "city": string_value(text["city"], typed["city"]),
+        "province": place("province"),
+        "city": place("city"),
         "user_id": parse_id(text["user_id"]),
         "ad_id": parse_id(text["ad_id"]),
     }
     status = (
-        F.when(~F.col("_json.is_object"), "not_object")
+        F.when(text.isNull(), "not_object")
         .when(F.col("click_time").isNull(), "bad_time")
         .when(F.col("user_id").isNull() | F.col("ad_id").isNull(), "bad_id")
         .otherwise("ok")

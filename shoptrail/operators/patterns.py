@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
+from itertools import batched
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_category_click
 from shoptrail.functions.text import join_values
 from shoptrail.operators.pages import PATH_ORDER, ROUTE_SEPARATOR, page_views
-from shoptrail.primitives.ranking import spread
+from shoptrail.primitives.partitioning import spread
 from shoptrail.primitives.sequences import collect_in_order, time_slice
-from shoptrail.runtime import materialize_observing
+from shoptrail.runtime import materialize, materialize_observing
 
-SHORTEN_FROM_VIEWS = 40
+SHORTEN_FROM_VIEWS = 1_000
+PREFIXES_PER_PASS = 50_000
 
 
 def mine_category_sets(actions: DataFrame, min_support: float = 0.002, min_sessions: int = 10) -> DataFrame:
@@ -27,11 +33,13 @@ def mine_category_sets(actions: DataFrame, min_support: float = 0.002, min_sessi
         .agg(F.collect_set("click_category_id").alias("items")),
         total=F.count("*"),
     )
-    support = _support_bound(seen["total"], min_support, min_sessions)
-    if support is None:
+    needed = _sessions_needed(seen["total"], min_support, min_sessions)
+    if needed > seen["total"]:
         found = baskets.limit(0).select("items", F.lit(0).cast("bigint").alias("freq"))
     else:
-        found = FPGrowth(minSupport=support).fit(spread(baskets, "session_id")).freqItemsets
+        # Asking for half a session less keeps floating-point error from moving the needed count.
+        miner = FPGrowth(minSupport=(needed - 0.5) / seen["total"])
+        found = miner.fit(spread(baskets, "session_id")).freqItemsets
     return found.select(
         join_values(F.sort_array("items")).alias("category_ids"),
         F.size("items").alias("set_size"),
@@ -43,60 +51,113 @@ def mine_category_sets(actions: DataFrame, min_support: float = 0.002, min_sessi
 def mine_page_sequences(
     actions: DataFrame, min_support: float = 0.05, min_sessions: int = 5, max_length: int = 5
 ) -> DataFrame:
-    """All sequences of two to ``max_length`` pages that enough paths hold in order, by PrefixSpan.
+    """All sequences of two to ``max_length`` pages that enough paths hold in order, with gaps allowed.
 
-    Paths are shortened slice by slice before they are put together, so none grows with its session.
+    Sequences grow by one page per pass over the paths. The work is split by path and not by prefix,
+    because a prefix such as the home page occurs in most paths.
     """
+    paths, seen = materialize_observing(_weighted_paths(actions, max_length), total=F.sum("sessions"))
+    total = seen["total"] or 0
+    needed = _sessions_needed(total, min_support, min_sessions)
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("pages").agg(F.sum("sessions").alias("sessions"))
+        return materialize(totals.where(F.col("sessions") >= needed).hint("rebalance"))
+
+    page_counts = paths.select(F.explode(F.array_distinct("pages")).alias("page"), "sessions")
+    level = frequent(page_counts.select(F.array("page").alias("pages"), "sessions"))
+    # There are at most (mean path length / min_support) frequent pages.
+    alphabet = [row.pages[0] for row in level.collect()]
+    found = level.limit(0)
+    for _ in range(max_length - 1):
+        prefixes = (row.pages for row in level.toLocalIterator())
+        passes = [frequent(_count_extensions(paths, some, alphabet)) for some in batched(prefixes, PREFIXES_PER_PASS)]
+        if not passes:
+            break
+        level = reduce(DataFrame.union, passes)
+        found = found.union(level)
+    return found.select(
+        join_values(F.col("pages"), ROUTE_SEPARATOR).alias("page_sequence"),
+        F.size("pages").alias("sequence_length"),
+        "sessions",
+        (F.col("sessions") / total).alias("support"),
+    )
+
+
+def _weighted_paths(actions: DataFrame, max_length: int) -> DataFrame:
+    """The distinct paths and their ``sessions``. Slices are shortened before they are put together."""
     run = F.array_repeat("page_id", F.least("copies", F.lit(max_length)).cast("int"))
-    paths, seen = materialize_observing(
+    return (
         page_views(actions)
         .groupBy("session_id", time_slice("action_time").alias("slice"))
         .agg(F.flatten(collect_in_order(run, *PATH_ORDER)).alias("pages"))
         .withColumn("pages", shorten_path(F.col("pages"), max_length))
         .groupBy("session_id")
         .agg(F.flatten(collect_in_order("pages", "slice")).alias("pages"))
-        .select("session_id", shorten_path(F.col("pages"), max_length).alias("pages")),
-        total=F.count("*"),
-    )
-    sequences = spread(paths, "session_id").select(F.transform("pages", lambda page: F.array(page)).alias("sequence"))
-    support = _support_bound(seen["total"], min_support, min_sessions)
-    if support is None:
-        found = sequences.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        found = PrefixSpan(minSupport=support, maxPatternLength=max_length).findFrequentSequentialPatterns(sequences)
-    return found.where(F.size("sequence") > 1).select(
-        join_values(F.flatten("sequence"), ROUTE_SEPARATOR).alias("page_sequence"),
-        F.size("sequence").alias("sequence_length"),
-        F.col("freq").alias("sessions"),
-        (F.col("freq") / seen["total"]).alias("support"),
+        .withColumn("pages", shorten_path(F.col("pages"), max_length))
+        .groupBy("pages")
+        .agg(F.count("*").alias("sessions"))
     )
 
 
-def shorten_path(pages: Column, max_length: int) -> Column:
-    """Drop the views of a long path that complete no new subsequence of up to ``max_length`` pages.
-
-    The result holds exactly the same such subsequences, also as a piece of a longer path (Simon's
-    congruence; Fleischer and Kufleitner 2018). ``novelty`` is, per page, the length of the shortest new
-    subsequence that another view of it would complete.
+def _count_extensions(paths: DataFrame, prefixes: Sequence[list[int]], alphabet: list[int]) -> DataFrame:
+    """Per partition, the sessions that hold each prefix followed by each page of the alphabet."""
+    column_of = {page: column for column, page in enumerate(alphabet)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(prefixes), len(alphabet)), dtype=np.int64)
+        for batch in batches:
+            views, weights = batch["pages"].flatten().to_numpy(), batch["sessions"].to_numpy()
+            bounds = np.concatenate([[0], batch["pages"].value_lengths().to_numpy().cumsum()])
+            # With the batch's paths end to end, upcoming[i, c] is the first view of page c from place i on.
+            upcoming = np.full((len(views) + 1, len(alphabet)), len(views), dtype=np.int32)
+            places, columns = np.nonzero(views[:, None] == alphabet)
+            upcoming[places, columns] = places
+            upcoming = np.minimum.accumulate(upcoming[::-1])[::-1]
+            for row, prefix in enumerate(prefixes):
+                place, end, weight = bounds[:-1], bounds[1:], weights
+                for page in prefix:
+                    place = upcoming[place, column_of[page]] + 1
+                    holds = place <= end
+                    place, end, weight = place[holds], end[holds], weight[holds]
+                totals[row] += weight @ (upcoming[place] < end[:, None])
+        rows, columns = np.nonzero(totals)
+        extended = pa.array(([*prefixes[r], alphabet[c]] for r, c in zip(rows, columns)), pa.list_(pa.int64()))
+        yield pa.record_batch({"pages": extended, "sessions": totals[rows, columns]})
+
+    return paths.mapInArrow(count, "pages array<bigint>, sessions bigint")
+
+
+def shorten_path(pages: Column, max_length: int, from_views: int = SHORTEN_FROM_VIEWS) -> Column:
+    """Cut a path of ``from_views`` or more down to one with the same subsequences of up to ``max_length``.
+
+    The two are interchangeable also as pieces of a longer path (Simon's congruence; Fleischer and Kufleitner
+    2018). A view is needed only if the shortest subsequence that first ends at it and the shortest that last
+    starts at it fit into ``max_length`` together.
     """
 
-    def visit(state: Column, page: Column) -> Column:
-        length = F.coalesce(state["novelty"][page], F.lit(1))
-        others = F.map_filter(state["novelty"], lambda other, _: other != page)
-        novelty = F.map_concat(
-            F.transform_values(others, lambda _, known: F.least(known, length + 1)), F.create_map(page, length + 1)
-        )
-        extended = F.struct(F.array_append(state["kept"], page).alias("kept"), novelty.alias("novelty"))
-        return F.when(length <= max_length, extended).otherwise(state)
+    def sweep(views: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+        """Keep the views whose shortest new subsequence fits their allowance, each with what is left of it."""
+        shortest, kept = {}, []
+        for page, allowance in views:
+            length = shortest.get(page, 1)
+            if length <= allowance:
+                kept.append((page, allowance - length + 1))
+                shortest = {other: min(known, length + 1) for other, known in shortest.items()} | {page: length + 1}
+        return kept
 
-    start = F.struct(F.array(), F.create_map()).cast("struct<kept: array<bigint>, novelty: map<bigint, int>>")
-    return F.when(F.size(pages) < SHORTEN_FROM_VIEWS, pages).otherwise(F.aggregate(pages, start, visit)["kept"])
+    def shorten(path: list[int]) -> list[int]:
+        forwards = sweep((page, max_length) for page in path)
+        return [page for page, _ in reversed(sweep(reversed(forwards)))]
 
+    @F.arrow_udf("array<bigint>")
+    def shorten_long(paths: pa.Array) -> pa.Array:
+        if (paths.value_lengths().to_numpy() < from_views).all():
+            return paths
+        return pa.array([shorten(path) if len(path) >= from_views else path for path in paths.to_pylist()], paths.type)
 
-def _support_bound(total: int, min_support: float, min_count: int) -> float | None:
-    """The fraction that makes Spark's miners demand both minima, or None if nothing can reach them.
+    return shorten_long(pages)
 
-    It lies half a session below the needed count, so that floating-point error cannot move that count.
-    """
-    needed = max(math.ceil(Fraction(str(min_support)) * total), min_count, 1)
-    return (needed - 0.5) / total if needed <= total else None
+
+def _sessions_needed(total: int, min_support: float, min_sessions: int) -> int:
+    return max(math.ceil(Fraction(str(min_support)) * total), min_sessions, 1)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json import read_object, string_or_integer_value
+from shoptrail.functions.json import is_string_or_integer, read_object, read_typed
 from shoptrail.functions.kinds import has_session, is_click, is_timed
 from shoptrail.functions.text import join_values, parse_id_list
 from shoptrail.operators.categories import EVENT_COUNTS, item_events, sum_events
@@ -23,11 +23,10 @@ from shoptrail.schemas import ACTION_LOG
 
 def with_product_status(products: DataFrame) -> DataFrame:
     """Replace ``extend_info`` by its top-level ``product_status`` as text, if that is a string or integer."""
-    info = F.col("extend_info")
-    status = string_or_integer_value(info["text"]["product_status"], info["typed"]["product_status"])
+    info, key = F.col("extend_info"), "product_status"
     return (
-        products.withColumn("extend_info", read_object(info, ["product_status"]))
-        .withColumn("product_status", F.when(info["is_object"], status))
+        products.withColumn(key, read_object(info, [key])[key])
+        .withColumn(key, F.when(is_string_or_integer(F.col(key), read_typed(info, [key])[key]), F.col(key)))
         .drop("extend_info")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_user, is_click
 from shoptrail.primitives.pairs import tiled_pairs
-from shoptrail.primitives.ranking import spread
+from shoptrail.primitives.partitioning import spread
 from shoptrail.runtime import materialize
 
 
@@ -18,7 +18,7 @@ def find_similar_users(
     threshold: float = 0.5,
     min_products: int = 5,
     hashes_per_band: int = 3,
-    miss_chance: float = 0.01,
+    miss_chance: float = 0.001,
 ) -> DataFrame:
     """Pairs of users whose sets of clicked products have a Jaccard similarity of at least ``threshold``.
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.primitives.joins import lookup_join
+from shoptrail.primitives.partitioning import spread
 from shoptrail.runtime import cached, materialize, materialize_observing
 
 EDGES_PER_PART = 50_000
@@ -80,7 +81,7 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return reached
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
     """The ``score`` of each ``node`` in a graph with a ``weight`` per edge; scores sum to 1.
 
     A walker on a node without outgoing edges jumps to any node. Every score ends up within the relative
@@ -91,7 +92,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     edges = materialize(edges)
     nodes, seen = materialize_observing(
-        _out_degrees(edges), nodes=F.count("*"), stuck=F.count_if(F.col("out_weight") == 0)
+        _out_degrees(edges, edges_per_part), nodes=F.count("*"), stuck=F.count_if(F.col("out_weight") == 0), parts=F.max("parts")
     )
     size = seen["nodes"]
     if not size:
@@ -103,11 +104,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     scores = nodes.select("node", "parts", F.lit(1.0).alias("score"))
     total, stuck, change = size, seen["stuck"], math.inf
-    with cached(_walk_table(edges, nodes).repartition("node", "part")) as walk:
+    # Without hubs, scores come out of each step already partitioned for the next.
+    key = ["node", "part"] if seen["parts"] > 1 else ["node"]
+    with cached(spread(_walk_table(edges, nodes), *key)) as walk:
         while change * remaining_steps > tolerance:
             jump = ((1 - damping) * total + damping * stuck) / size
             for _ in range(STEPS_PER_CHECKPOINT):
-                scores = _walk_once(walk, scores, damping, jump)
+                scores = _walk_once(walk, scores, key, damping, jump)
             scores, seen = materialize_observing(
                 scores,
                 total=F.sum("score"),
@@ -118,12 +121,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     return scores.select("node", (F.col("score") / total).alias("score"))
 
 
-def _out_degrees(edges: DataFrame) -> DataFrame:
+def _out_degrees(edges: DataFrame, edges_per_part: int) -> DataFrame:
     """Each node with its ``out_weight`` and the number of ``parts`` that its edges are cut into."""
     ends = edges.select(F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("node", "weight"))
     return ends.groupBy("node").agg(
         F.coalesce(F.sum("weight"), F.lit(0)).alias("out_weight"),
-        F.greatest(F.ceil(F.count("weight") / EDGES_PER_PART), F.lit(1)).alias("parts"),
+        F.greatest(F.ceil(F.count("weight") / edges_per_part), F.lit(1)).alias("parts"),
     )
 
 
@@ -150,11 +153,11 @@ def _walk_table(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return moves.unionByName(loops, allowMissingColumns=True)
 
 
-def _walk_once(walk: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
+def _walk_once(walk: DataFrame, scores: DataFrame, key: list[str], damping: float, jump: float) -> DataFrame:
     sent = scores.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
-    own_score: Column = F.when(F.col("own_parts").isNotNull(), F.col("score"))
+    own_score = F.when(F.col("own_parts").isNotNull(), F.col("score"))
     return (
-        walk.join(sent.hint("shuffle_hash"), ["node", "part"])
+        walk.join(sent.hint("shuffle_hash"), key)
         .groupBy(F.col("dst").alias("node"))
         .agg(
             F.max("own_parts").alias("parts"),

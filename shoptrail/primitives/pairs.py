@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.primitives.ranking import spread, top_per_group
+from shoptrail.primitives.partitioning import spread
+from shoptrail.primitives.ranking import top_per_group
 from shoptrail.runtime import materialize, materialize_observing
 
 TILE_SIZE = 256

@@ -1,4 +1,4 @@
-"""Top-k, running totals and row multiplication for groups of any size."""
+"""Top-k and running totals for groups of any size."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOP_K_SALTS = 256
-EXPANSION_BLOCK = 10_000
 
 
 def top_per_group(
@@ -53,22 +52,3 @@ def with_total_before(
         .withColumn("total_before", F.col("_offset") + before(*group, "_cell", by=order))
         .drop("_cell", "_weight", "_offset")
     )
-
-
-def expand(rows: DataFrame, count: Column, name: str) -> DataFrame:
-    """Repeat each row ``count`` times, at least once, numbering the repeats from 1 in ``name``.
-
-    Large counts are cut into blocks that go to different tasks.
-    """
-    first = F.explode(F.sequence(F.lit(1), count, F.lit(EXPANSION_BLOCK)))
-    blocks = spread(rows.withColumn("_first", first), *rows.columns, "_first")
-    last = F.least(F.col("_first") + (EXPANSION_BLOCK - 1), count)
-    return blocks.withColumn(name, F.explode(F.sequence(F.col("_first"), last))).drop("_first")
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that multiplies them.
-
-    Adaptive execution sizes partitions by their input and would merge these into a few slow tasks.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -13,12 +13,17 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, and how it is keyed and partitioned when stored."""
+    """A table's name, its columns as DDL, and how it is keyed and partitioned when stored.
+
+    With ``gather``, rows are shuffled to their partition before a write, which keeps the files few. Tables whose
+    writes are small or fill a single partition are better off without.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    gather: bool = True
 
     @property
     def types(self) -> dict[str, str]:
@@ -37,7 +42,14 @@ class TableSpec:
     def conform(self, frame: DataFrame) -> DataFrame:
         """Select the declared columns by name, in order and with their declared types."""
         self.require_columns(frame.columns)
-        return frame.selectExpr(*(f"cast(`{name}` as {kind}) `{name}`" for name, kind in self.types.items()))
+        # Columns that already fit are left alone: a needless alias can keep Spark from reusing a shuffle.
+        fitting = set(frame.dtypes)
+        return frame.selectExpr(
+            *(
+                f"`{name}`" if (name, kind) in fitting else f"cast(`{name}` as {kind}) `{name}`"
+                for name, kind in self.types.items()
+            )
+        )
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets the optimizer drop joins and unions with it."""

@@ -167,7 +167,9 @@ class FolderTable:
         if column is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {NULL_PARTITION: folder}
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
+        if self.spec.gather:
+            rows = rows.hint("rebalance", column)
+        rows.write.partitionBy(column).parquet(f"{self.path}/{folder}")
         subfolders = (name for name in self._files.names_in(f"{self.path}/{folder}") if "=" in name)
         return {unquote(name.split("=", 1)[1]): f"{folder}/{name}" for name in subfolders}
 

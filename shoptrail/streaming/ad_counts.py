@@ -113,7 +113,7 @@ def start_user_counts(clicks: DataFrame, target: FolderStore, *, interval: str |
     def update(batch: DataFrame, store: FolderStore) -> None:
         store.table(USER_COUNTS).add_counts(ads.count_per_user(batch))
 
-    return start_batches(clicks.select("click_time", "user_id", "ad_id"), target, USER_COUNTS.name, update, interval)
+    return start_batches(clicks.select("click_time", "user_id", "ad_id"), target, USER_COUNTS.name, update, interval, cache=False)
 
 
 def start_blacklist(
@@ -130,7 +130,7 @@ def start_blacklist(
     def update(batch: DataFrame, store: FolderStore) -> None:
         _update_users_and_blacklist(batch, bans, threshold, store)
 
-    return start_batches(clicks.select("click_time", "user_id", "ad_id"), target, BLACKLIST.name, update, interval)
+    return start_batches(clicks.select("click_time", "user_id", "ad_id"), target, BLACKLIST.name, update, interval, cache=False)
 
 
 def start_city_totals(

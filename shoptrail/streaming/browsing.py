@@ -94,7 +94,7 @@ def start_page_conversion(
 
     views = for_each_task(normalize_actions(in_any_range(log, tasks)), tasks).where(is_view())
     rows = PATH_VIEWS.conform(views.withColumn("view_day", F.to_date("action_time")))
-    return start_batches(rows, target, DAILY_CONVERSION.name, update, interval)
+    return start_batches(rows, target, DAILY_CONVERSION.name, update, interval, cache=False)
 
 
 def read_page_conversion(target: FolderStore) -> DataFrame:

@@ -17,19 +17,31 @@ BatchHandler = Callable[[DataFrame, FolderStore], None]
 
 
 def start_batches(
-    stream: DataFrame, target: FolderStore, name: str, handle: BatchHandler, interval: str | None
+    stream: DataFrame,
+    target: FolderStore,
+    name: str,
+    handle: BatchHandler,
+    interval: str | None,
+    *,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call ``handle`` with the new or updated rows of each micro-batch and the target, bound to that batch.
 
     After a stop, Spark replays the unfinished batch. Tables that already have it ignore the write, so a
     handler is safe if it writes each table once and takes earlier state from ``read_before_batch``.
+
+    A handler that reads its rows once can turn ``cache`` off, unless the stream is an aggregate: the state
+    store needs every batch computed in full, even one whose writes are then ignored.
     """
 
     def run(rows: DataFrame, number: int) -> None:
-        # Counting runs the whole batch, which the state store needs even if all writes are then ignored.
+        store = FolderStore(target.spark, target.path, MicroBatch(name, number))
+        if not cache:
+            handle(rows, store)
+            return
         with cached(rows):
             if rows.count():
-                handle(rows, FolderStore(target.spark, target.path, MicroBatch(name, number)))
+                handle(rows, store)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

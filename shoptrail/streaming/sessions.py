@@ -11,7 +11,7 @@ from shoptrail.functions.numbers import DAY, MINUTE, period_number, seconds_betw
 from shoptrail.operators.sessions import merge_sessions, roll_up_sessions
 from shoptrail.runtime import cached
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore
+from shoptrail.sinks.folder import FolderStore, FolderTable
 from shoptrail.streaming.runner import days_around, start_batches
 
 LONG_SESSION_SECONDS = 30 * MINUTE
@@ -51,7 +51,7 @@ def start_session_stats(actions: DataFrame, target: FolderStore, *, interval: st
             parts.append(new)
 
     rows = actions.where(has_session()).select("session_id", "user_id", "action_time", is_payment().alias("pays"))
-    return start_batches(rows, target, DAILY_SESSIONS.name, update, interval)
+    return start_batches(rows, target, DAILY_SESSIONS.name, update, interval, cache=False)
 
 
 def _daily_share(parts: DataFrame, sign: int) -> DataFrame:
@@ -80,22 +80,27 @@ def start_user_visits(
         raise ValueError("gap_seconds must be between one second and one day")
 
     def update(batch: DataFrame, store: FolderStore) -> None:
-        visits = store.table(VISITS)
         # Rows within one period as long as the gap are surely in one visit, so they combine before the shuffle.
-        stretches = batch.groupBy("user_id", period_number("action_time", gap_seconds).alias("period")).agg(
+        periods = batch.groupBy("user_id", period_number("action_time", gap_seconds).alias("period")).agg(
             F.min("action_time").alias("visit_start"),
             F.max("action_time").alias("visit_end"),
             F.count("*").alias("actions"),
             F.count_if("pays").alias("payments"),
         )
-        nearby = visits.read_before_batch([None, *days_around(batch, "action_time", before=2, after=1)])
-        with cached(nearby.join(batch.select("user_id").distinct(), "user_id", "left_semi")) as reopened:
-            merged = merge_visits(reopened.drop("visit_day").unionByName(stretches.drop("period")), gap_seconds)
-            short = seconds_between("visit_start", "visit_end") <= DAY
-            visits.swap(reopened, merged.withColumn("visit_day", F.when(short, F.to_date("visit_start"))))
+        with cached(periods.drop("period")) as stretches:
+            _store_visits(stretches, store.table(VISITS), gap_seconds)
 
     rows = actions.where(has_user() & is_timed()).select("user_id", "action_time", is_payment().alias("pays"))
-    return start_batches(rows, target, VISITS.name, update, interval)
+    return start_batches(rows, target, VISITS.name, update, interval, cache=False)
+
+
+def _store_visits(stretches: DataFrame, visits: FolderTable, gap_seconds: int) -> None:
+    # A filed visit, a stretch and a gap each last a day at most, so visits that can merge start within two days.
+    nearby = visits.read_before_batch([None, *days_around(stretches, "visit_start", before=2, after=2)])
+    with cached(nearby.join(stretches.select("user_id").distinct(), "user_id", "left_semi")) as reopened:
+        merged = merge_visits(reopened.drop("visit_day").unionByName(stretches), gap_seconds)
+        short = seconds_between("visit_start", "visit_end") <= DAY
+        visits.swap(reopened, merged.withColumn("visit_day", F.when(short, F.to_date("visit_start"))))
 
 
 def merge_visits(stretches: DataFrame, gap_seconds: int) -> DataFrame:
