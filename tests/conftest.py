@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shoptrail import FolderStore, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_shop import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> FolderStore:
     return FolderStore(spark, str(tmp_path / "results"))
