@@ -1,0 +1,236 @@
+"""Run the shop's analysis tasks, loads, streams and ready-made queries."""
+
+from __future__ import annotations
+
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shoptrail import schemas
+from shoptrail.jobs import ad_totals, loading, reports, session_table
+from shoptrail.jobs.backlog import run_session_backlog
+from shoptrail.operators.actions import normalize_actions
+from shoptrail.operators.ads import OFFENCE_THRESHOLD
+from shoptrail.operators.tasks import TaskError, load_task
+from shoptrail.plans import available_queries
+from shoptrail.runtime import build_session
+from shoptrail.sinks import ResultStore
+from shoptrail.sinks.database import DatabaseStore
+from shoptrail.sinks.folder import FolderStore
+from shoptrail.sources.database import Database
+from shoptrail.sources.streams import stream_topic
+from shoptrail.sources.tables import Location, ShopTables
+from shoptrail.streaming import ad_counts, ad_feedback, ad_intake, browsing, follow_ups, sessions
+
+TASK_JOBS = {
+    "session-report": reports.run_session_report,
+    "session-stats": reports.run_session_stats,
+    "session-sample": reports.run_session_sample,
+    "cohort-sessions": reports.run_cohort_sessions,
+    "cohort-export": reports.run_cohort_export,
+    "top-categories": reports.run_top_categories,
+    "top-sessions": reports.run_top_sessions,
+    "page-conversion": reports.run_page_conversion,
+    "area-products": reports.run_area_products,
+}
+
+
+class Invocation:
+    """The sources, target and settings that a command line names."""
+
+    def __init__(self, spark: SparkSession, options: Namespace) -> None:
+        self.spark = spark
+        self.options = options
+        elsewhere = {name: self._location(place) for name, place in options.source}
+        if options.data:
+            self.tables = ShopTables.in_folder(spark, options.data, **elsewhere)
+        else:
+            self.tables = ShopTables.in_catalog(spark, options.catalog, **elsewhere)
+
+    @property
+    def target(self) -> ResultStore:
+        place = self._location(self.options.target)
+        return DatabaseStore(self.spark, place) if isinstance(place, Database) else FolderStore(self.spark, place)
+
+    @property
+    def folder(self) -> FolderStore:
+        if not isinstance(self.target, FolderStore):
+            raise SystemExit("this command needs a folder as its target")
+        return self.target
+
+    @property
+    def load(self) -> DataFrame:
+        """The chosen dates of the action log, or all of it."""
+        dates = [day.isoformat() for day in self.options.dates]
+        return self.tables.log.where(F.col("date").isin(dates)) if dates else self.tables.log
+
+    @property
+    def clicks(self) -> DataFrame:
+        if self.options.kafka:
+            return ad_intake.clicks_from_messages(self.messages)
+        return self._stream(schemas.AD_CLICKS)
+
+    @property
+    def messages(self) -> DataFrame:
+        if self.options.kafka:
+            return stream_topic(self.spark, *self.options.kafka, **dict(self.options.source_option))
+        return self._stream(schemas.AD_MESSAGES)
+
+    @property
+    def log(self) -> DataFrame:
+        return self._stream(schemas.ACTION_LOG)
+
+    @property
+    def actions(self) -> DataFrame:
+        return normalize_actions(self.log)
+
+    def start(self, job: Callable[..., StreamingQuery], *inputs: object, **settings: object) -> StreamingQuery:
+        return job(*inputs, self.folder, interval=self.options.interval, **settings)
+
+    def _stream(self, spec: schemas.TableSpec) -> DataFrame:
+        return self.tables.stream(spec, **dict(self.options.source_option))
+
+    def _location(self, place: str) -> Location:
+        if not place.startswith("jdbc:"):
+            return place
+        file = self.options.database_options
+        return Database(place, json.loads(file.read_text(), parse_int=str) if file else {})
+
+
+LOADS: dict[str, Callable[[Invocation], object]] = {
+    "log-lines": lambda run: loading.ingest_log_lines(run.tables.log_lines, run.folder),
+    "typed-actions": lambda run: loading.store_typed_actions(run.load, run.folder),
+    "clean-actions": lambda run: loading.backfill_actions(run.load, run.folder),
+    "sessions": lambda run: session_table.merge_session_load(run.load, run.folder),
+    "ad-totals": lambda run: ad_totals.store_city_totals(run.tables.ad_clicks, run.folder),
+    "ad-bans": lambda run: ad_totals.apply_bans(run.tables.ad_clicks, run.tables.banned_users, run.folder),
+    "ad-audiences": lambda run: ad_totals.store_daily_audiences(run.tables.ad_clicks, run.folder),
+}
+
+STREAMS: dict[str, Callable[[Invocation], StreamingQuery]] = {
+    "ad-report": lambda run: run.start(
+        ad_counts.start_ad_report, run.clicks, run.tables.banned_users, threshold=run.options.threshold
+    ),
+    "ad-blacklist": lambda run: run.start(
+        ad_counts.start_blacklist, run.clicks, run.tables.banned_users, threshold=run.options.threshold
+    ),
+    "ad-feedback": lambda run: run.start(
+        ad_feedback.start_blacklist_feedback, run.clicks, threshold=run.options.threshold
+    ),
+    "ad-messages": lambda run: run.start(ad_intake.start_message_decoding, run.messages),
+    "ad-archive": lambda run: run.start(ad_intake.start_click_archive, run.clicks),
+    "ad-dedup": lambda run: run.start(ad_intake.start_click_dedup, run.clicks),
+    "ad-user-counts": lambda run: run.start(ad_counts.start_user_counts, run.clicks),
+    "ad-city-totals": lambda run: run.start(ad_counts.start_city_totals, run.clicks, run.tables.banned_users),
+    "ad-leaders": lambda run: run.start(ad_counts.start_province_leaders, run.clicks, run.tables.banned_users),
+    "ad-trend": lambda run: run.start(ad_counts.start_minute_trend, run.clicks, run.tables.banned_users),
+    "ad-trailing-hour": lambda run: run.start(ad_counts.start_trailing_hour, run.clicks),
+    "ad-late-split": lambda run: run.start(ad_counts.start_late_split, run.clicks),
+    "ad-conversions": lambda run: run.start(follow_ups.start_ad_conversions, run.clicks, run.actions),
+    "session-stats": lambda run: run.start(sessions.start_session_stats, run.actions),
+    "user-visits": lambda run: run.start(sessions.start_user_visits, run.actions),
+    "category-leaders": lambda run: run.start(browsing.start_category_leaders, run.actions),
+    "unpaid-orders": lambda run: run.start(follow_ups.start_unpaid_orders, run.actions),
+    "page-conversion": lambda run: run.start(
+        browsing.start_page_conversion, run.log, [load_task(run.tables.tasks, run.options.task_id)]
+    ),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    spark = build_session(f"shoptrail {options.command}")
+    try:
+        options.run(spark, options)
+    except (TaskError, schemas.SchemaError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
+
+
+def _run_task(spark: SparkSession, options: Namespace) -> None:
+    run = Invocation(spark, options)
+    TASK_JOBS[options.job](options.task_id, run.tables, run.target)
+
+
+def _run_backlog(spark: SparkSession, options: Namespace) -> None:
+    run = Invocation(spark, options)
+    run_session_backlog(run.tables, run.target)
+
+
+def _run_load(spark: SparkSession, options: Namespace) -> None:
+    LOADS[options.table](Invocation(spark, options))
+
+
+def _run_stream(spark: SparkSession, options: Namespace) -> None:
+    STREAMS[options.job](Invocation(spark, options)).awaitTermination()
+
+
+def _run_query(spark: SparkSession, options: Namespace) -> None:
+    _deliver(available_queries()[options.name](spark, options.data), options.output)
+
+
+def _run_show(spark: SparkSession, options: Namespace) -> None:
+    _deliver(FolderStore(spark, options.target).open(options.table).read(), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> ArgumentParser:
+    places = ArgumentParser(add_help=False)
+    home = places.add_mutually_exclusive_group(required=True)
+    home.add_argument("--data", metavar="FOLDER", help="folder that holds <table>.parquet")
+    home.add_argument("--catalog", metavar="NAMESPACE", help="catalog namespace that holds the tables")
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    places.add_argument("--source", metavar=("TABLE", "PLACE"), help="a table's own path, name or JDBC URL", **pairs)
+    places.add_argument("--target", required=True, help="result folder, or a JDBC URL for task results")
+    places.add_argument("--database-options", type=Path, metavar="FILE", help="JSON object of JDBC options")
+
+    printing = ArgumentParser(add_help=False)
+    printing.add_argument("--output", metavar="FOLDER", help="write a new Parquet folder instead of printing some rows")
+
+    parser = ArgumentParser(prog="shoptrail", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, shared: ArgumentParser, summary: str) -> ArgumentParser:
+        subparser = commands.add_parser(name, parents=[shared], help=summary, description=summary)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    task = command("task", _run_task, places, "run one analysis task")
+    task.add_argument("job", choices=TASK_JOBS)
+    task.add_argument("task_id", type=int)
+
+    command("backlog", _run_backlog, places, "run all unfinished session tasks")
+
+    load = command("load", _run_load, places, "bring a stored table up to date")
+    load.add_argument("table", choices=LOADS)
+    load.add_argument(
+        "--dates", nargs="+", type=date.fromisoformat, default=[], help="days to take, for loads of the action log"
+    )
+
+    stream = command("stream", _run_stream, places, "keep tables current from a stream")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--interval", help="keep running with this trigger interval; by default, catch up and stop")
+    stream.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="take ad clicks from a topic")
+    stream.add_argument("--source-option", metavar=("KEY", "VALUE"), help="such as maxFilesPerTrigger 100", **pairs)
+    stream.add_argument("--threshold", type=int, default=OFFENCE_THRESHOLD, help="daily clicks on one ad that offend")
+    stream.add_argument("--task-id", type=int, help="the task whose flow page-conversion follows")
+
+    query = command("query", _run_query, printing, "run a ready-made query")
+    query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, metavar="FOLDER", help="folder that holds <table>.parquet")
+
+    show = command("show", _run_show, printing, "read a stored table")
+    show.add_argument("table")
+    show.add_argument("--target", required=True, metavar="FOLDER", help="result folder")
+    return parser

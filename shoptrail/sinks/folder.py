@@ -49,13 +49,33 @@ class FolderStore:
     def table(self, spec: TableSpec) -> FolderTable:
         return FolderTable(self.spark, f"{self.path}/{spec.name}", spec, self.batch)
 
+    def has(self, name: str) -> bool:
+        """Whether a table of this name has been written."""
+        first_version = _version_path(f"{self.path}/{name}", 1)
+        return FileSystem(self.spark, first_version).exists(first_version)
+
+    def open(self, name: str) -> FolderTable:
+        """An existing table, with the layout that it was created with."""
+        path = f"{self.path}/{name}"
+        if not self.has(name):
+            raise FileNotFoundError(f"there is no table at {path}")
+        layout = _Version.read(FileSystem(self.spark, path), path, 1).layout
+        return FolderTable(self.spark, path, TableSpec(**layout), self.batch)
+
 
 @dataclass(frozen=True)
 class _Version:
+    """A table at one point in time. Version 0 is the table before its first write."""
+
     number: int = 0
+    layout: dict[str, Any] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def read(cls, files: FileSystem, table: str, number: int) -> _Version:
+        return cls(**json.loads(files.read_text(_version_path(table, number)))) if number else cls()
+
 
 class FolderTable:
     """One table of a :class:`FolderStore`. Writers may run side by side if their partitions differ.
@@ -83,7 +103,7 @@ class FolderTable:
         """The rows as they were before the current micro-batch, also when that batch is being replayed."""
         version = self._latest()
         while self._holds_batch(version):
-            version = self._version(version.number - 1)
+            version = _Version.read(self._files, self.path, version.number - 1)
         return self._scan(version, partitions)
 
     @property
@@ -179,10 +199,10 @@ class FolderTable:
         folders = {name: kept for name, kept in latest.folders.items() if name not in emptied}
         for name, folder in written.items():
             folders[name] = [*folders.get(name, []), folder]
-        version = _Version(latest.number + 1, folders, latest.notes | notes)
+        version = _Version(latest.number + 1, asdict(self.spec), folders, latest.notes | notes)
         draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
         self._files.create_text(draft, json.dumps(asdict(version)))
-        return self._files.rename_if_free(draft, self._version_path(version.number))
+        return self._files.rename_if_free(draft, _version_path(self.path, version.number))
 
     def _holds_batch(self, version: _Version) -> bool:
         """Whether the current micro-batch has already been written into ``version``."""
@@ -197,19 +217,11 @@ class FolderTable:
         """Find the last version in a logarithmic number of probes; a stream leaves too many to list."""
         number, stride = 0, 1
         while stride:
-            if self._files.exists(self._version_path(number + stride)):
+            if self._files.exists(_version_path(self.path, number + stride)):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return self._version(number)
-
-    def _version(self, number: int) -> _Version:
-        if number == 0:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(self._version_path(number))))
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
+        return _Version.read(self._files, self.path, number)
 
 
 def partition_values(rows: DataFrame, value: Column) -> list[str | None]:
@@ -217,5 +229,9 @@ def partition_values(rows: DataFrame, value: Column) -> list[str | None]:
     return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]
 
 
+def _version_path(table: str, number: int) -> str:
+    return f"{table}/_versions/{number:010d}.json"
+
+
 def _partition_name(value: Any) -> str:
     return NULL_PARTITION if value is None else str(value)

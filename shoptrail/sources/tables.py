@@ -11,6 +11,7 @@ from shoptrail import schemas
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.runtime import configure
 from shoptrail.schemas import TableSpec
+from shoptrail.sinks.folder import FolderStore
 from shoptrail.sources.database import Database
 from shoptrail.sources.streams import stream_table
 
@@ -20,12 +21,15 @@ Location = str | Database
 def read_table(spark: SparkSession, spec: TableSpec, location: Location) -> DataFrame:
     """Read a table by column name, refusing it if a declared column is missing.
 
-    ``location`` is a database, a Parquet path (anything with a slash) or the name of a catalog table.
+    ``location`` is a database, the name of a catalog table, or a path (anything with a slash). A path holds
+    Parquet files or a table that a job of this library wrote, such as the action log loaded from collector lines.
     """
     if isinstance(location, Database):
         frame = location.read(spark, spec.name)
     elif "/" in location:
-        frame = spark.read.parquet(location)
+        folder, _, name = location.rstrip("/").rpartition("/")
+        store = FolderStore(spark, folder)
+        frame = store.open(name).read() if store.has(name) else spark.read.parquet(location)
     else:
         frame = spark.table(location)
     return spec.conform(frame)
