@@ -178,6 +178,13 @@ def _run_show(spark: SparkSession, options: Namespace) -> None:
     _deliver(FolderStore(spark, options.target).open(options.table).read(), options.output)
 
 
+def _run_compact(spark: SparkSession, options: Namespace) -> None:
+    table = FolderStore(spark, options.target).open(options.table)
+    table.compact()
+    for folder in table.outdated_folders():
+        print(folder)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -198,27 +205,31 @@ def _parser() -> ArgumentParser:
     printing = ArgumentParser(add_help=False)
     printing.add_argument("--output", metavar="FOLDER", help="write a new Parquet folder instead of printing some rows")
 
+    stored = ArgumentParser(add_help=False)
+    stored.add_argument("table")
+    stored.add_argument("--target", required=True, metavar="FOLDER", help="result folder")
+
     parser = ArgumentParser(prog="shoptrail", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, shared: ArgumentParser, summary: str) -> ArgumentParser:
-        subparser = commands.add_parser(name, parents=[shared], help=summary, description=summary)
+    def command(name: str, run: Callable, summary: str, *shared: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, parents=shared, help=summary, description=summary)
         subparser.set_defaults(run=run)
         return subparser
 
-    task = command("task", _run_task, places, "run one analysis task")
+    task = command("task", _run_task, "run one analysis task", places)
     task.add_argument("job", choices=TASK_JOBS)
     task.add_argument("task_id", type=int)
 
-    command("backlog", _run_backlog, places, "run all unfinished session tasks")
+    command("backlog", _run_backlog, "run all unfinished session tasks", places)
 
-    load = command("load", _run_load, places, "bring a stored table up to date")
+    load = command("load", _run_load, "bring a stored table up to date", places)
     load.add_argument("table", choices=LOADS)
     load.add_argument(
         "--dates", nargs="+", type=date.fromisoformat, default=[], help="days to take, for loads of the action log"
     )
 
-    stream = command("stream", _run_stream, places, "keep tables current from a stream")
+    stream = command("stream", _run_stream, "keep tables current from a stream", places)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="keep running with this trigger interval; by default, catch up and stop")
     stream.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="take ad clicks from a topic")
@@ -226,11 +237,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--threshold", type=int, default=OFFENCE_THRESHOLD, help="daily clicks on one ad that offend")
     stream.add_argument("--task-id", type=int, help="the task whose flow page-conversion follows")
 
-    query = command("query", _run_query, printing, "run a ready-made query")
+    query = command("query", _run_query, "run a ready-made query", printing)
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER", help="folder that holds <table>.parquet")
 
-    show = command("show", _run_show, printing, "read a stored table")
-    show.add_argument("table")
-    show.add_argument("--target", required=True, metavar="FOLDER", help="result folder")
+    command("show", _run_show, "read a stored table", stored, printing)
+    command("compact", _run_compact, "merge a stored table's small files and list its outdated folders", stored)
     return parser

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ads import BanList, count_per_city
+from shoptrail.operators.ads import BanList, count_per_city, count_per_user
 from shoptrail.operators.estimates import sketch_daily_audiences
 from shoptrail.runtime import materialize_observing
 from shoptrail.schemas import TableSpec
@@ -17,7 +17,9 @@ CITY_TOTALS = TableSpec(
     key=("date", "province", "city", "ad_id"),
     partition_by="date",
 )
-DAILY_AUDIENCES = TableSpec("ad_daily_audience", "click_day date, ad_id bigint, audience binary", partition_by="click_day")
+DAILY_AUDIENCES = TableSpec(
+    "ad_daily_audience", "click_day date, ad_id bigint, audience binary", partition_by="click_day"
+)
 
 
 def store_city_totals(clicks: DataFrame, target: FolderStore) -> None:
@@ -33,7 +35,7 @@ def apply_bans(clicks: DataFrame, banned: DataFrame, target: FolderStore) -> Dat
     changes nothing. Totals that reach zero are deleted.
     """
     totals, bans = target.table(CITY_TOTALS), BanList.snapshot(banned)
-    days = totals.partitions_of(count_per_city(clicks.join(bans.users, "user_id", "left_semi")))
+    days = totals.partitions_of(count_per_user(clicks).join(bans.users, "user_id"))
     on_those_days = clicks.where(F.to_date("click_time").cast("string").isin(days))
     old = totals.read(days).withColumnRenamed("click_count", "old_count")
     new = count_per_city(bans.drop_from(on_those_days)).withColumnRenamed("click_count", "new_count")

@@ -14,7 +14,9 @@ from shoptrail.schemas import ACTION_LOG, TableSpec
 from shoptrail.sinks.folder import FolderStore, partition_values
 
 LOADED_ACTIONS = TableSpec("user_visit_action", f"line_id bigint, {ACTION_LOG.ddl}", partition_by="date")
-LINE_QUARANTINE = TableSpec("action_log_quarantine", "line_id bigint, file_name string, line_text string, reason string")
+LINE_QUARANTINE = TableSpec(
+    "action_log_quarantine", "line_id bigint, file_name string, line_text string, reason string"
+)
 TYPED_ACTIONS = TableSpec(
     "typed_action",
     """date date, user_id bigint, session_id string, page_id bigint, action_time timestamp,

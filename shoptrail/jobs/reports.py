@@ -20,7 +20,7 @@ from shoptrail.operators.pages import measure_page_conversion
 from shoptrail.operators.products import top_products_by_area
 from shoptrail.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED, describe_sample, sample_sessions
 from shoptrail.operators.tasks import Task, TaskChoice, ids_of, load_task
-from shoptrail.runtime import cached, materialize
+from shoptrail.runtime import cached, materialize, run_together
 from shoptrail.sinks import ResultStore
 from shoptrail.sources.tables import ShopTables
 
@@ -40,8 +40,11 @@ def store_session_report(
     cohorts: DataFrame, tasks: Sequence[Task], tables: ShopTables, target: ResultStore, budget: int, seed: int
 ) -> None:
     """Write the three tables of :func:`run_session_report` for cohorts that were already selected."""
-    _store_stats(cohorts, tasks, target)
-    _store_sample(cohorts, tasks, tables, target, budget, seed)
+    run_together(
+        tables.spark,
+        lambda: _store_stats(cohorts, tasks, target),
+        lambda: _store_sample(cohorts, tasks, tables, target, budget, seed),
+    )
 
 
 def run_session_stats(task: TaskChoice, tables: ShopTables, target: ResultStore) -> None:

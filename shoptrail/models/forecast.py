@@ -35,7 +35,7 @@ def forecast_hourly_sessions(
         return history.groupBy(key).agg((F.sum("sessions") / F.lit(total)).alias(f"{key}_share"))
 
     one_hour = F.expr("interval 1 hour")
-    volume = F.coalesce("weekday_volume", F.lit(typical_day))
+    forecast = F.coalesce("weekday_volume", F.lit(typical_day)) * F.col("hour_share") * F.col("city_id_share")
     return (
         cities.select("city_id", F.explode(F.sequence(instant(cutoff), end - one_hour, one_hour)).alias("hour_start"))
         .withColumns(calendar)
@@ -43,6 +43,6 @@ def forecast_hourly_sessions(
         .join(shares("city_id"), "city_id", "left")
         .join(shares("hour"), "hour", "left")
         .join(days.groupBy("weekday").agg(F.median("sessions").alias("weekday_volume")), "weekday", "left")
-        .select("city_id", "hour_start", "sessions", (volume * F.col("hour_share") * F.col("city_id_share")).alias("forecast"))
+        .select("city_id", "hour_start", "sessions", forecast.alias("forecast"))
         .fillna(0)
     )

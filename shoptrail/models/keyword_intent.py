@@ -27,7 +27,8 @@ def predict_keyword_categories(actions: DataFrame, cutoff: datetime) -> DataFram
     examples = materialize(
         credit_clicks_to_searches(actions)
         .where(F.col("click_category_id").isNotNull())
-        .groupBy("keyword", F.col("click_category_id").alias("category"), (F.col("action_time") < instant(cutoff)).alias("past"))
+        .withColumn("past", F.col("action_time") < instant(cutoff))
+        .groupBy("keyword", F.col("click_category_id").alias("category"), "past")
         .agg(F.sum("clicks").alias("clicks"))
     )
     training = examples.where("past")
@@ -36,7 +37,7 @@ def predict_keyword_categories(actions: DataFrame, cutoff: datetime) -> DataFram
     most_clicked = category_clicks.agg(heaviest("category", F.col("clicks"))).first()[0]
 
     term = F.explode(keyword_terms(F.col("keyword"))).alias("term")
-    term_clicks = training.select(term, "category", "clicks").groupBy("term", "category").agg(F.sum("clicks").alias("clicks"))
+    term_clicks = training.select("*", term).groupBy("term", "category").agg(F.sum("clicks").alias("clicks"))
     totals = term_clicks.groupBy("term").agg(F.sum("clicks").alias("total"))
     vote = F.pow(F.col("clicks") / (F.col("total") + TERM_PRIOR_CLICKS), 2)
     predictions = (

@@ -36,4 +36,5 @@ def score_chance(
     path = scratch_path(rows.sparkSession, "model")
     model.write().session(rows.sparkSession).save(path)
     model = LogisticRegressionModel.read().session(rows.sparkSession).load(path)
-    return model.transform(hasher.transform(rows)).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    scored = model.transform(hasher.transform(rows))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

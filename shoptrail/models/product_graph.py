@@ -25,9 +25,8 @@ def find_communities(actions: DataFrame, min_gain: float = 0.01) -> DataFrame:
     gain = math.inf if total else 0.0
     while gain >= min_gain:
         mergers = materialize(_choose_mergers(graph, degrees, total))
-        graph = materialize(
-            _relabel(_relabel(graph, mergers, "src"), mergers, "dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        )
+        contracted = _relabel(_relabel(graph, mergers, "src"), mergers, "dst")
+        graph = materialize(contracted.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         degrees, _, reached = _measure(graph)
         gain, modularity = reached - modularity, reached
         if gain > 0:

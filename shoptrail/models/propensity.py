@@ -11,7 +11,7 @@ from shoptrail.functions.constants import instant
 from shoptrail.functions.kinds import has_session, has_user, is_click, is_order, is_payment, is_search, is_timed
 from shoptrail.functions.numbers import DAY, MINUTE, seconds_between
 from shoptrail.models.logistic import score_chance
-from shoptrail.primitives.joins import lookup_join
+from shoptrail.primitives.joins import lookup_join, salted_join
 from shoptrail.runtime import materialize, materialize_observing
 
 PERSON_FEATURES = ("known", "sex", "age_band", "professional")
@@ -35,7 +35,8 @@ def predict_payment(actions: DataFrame, users: DataFrame, cutoff: datetime, open
     tried = F.coalesce(F.col("tried") - past.cast("int"), F.lit(0))
     rate = seen["rate"] or 0.5
     habit = F.log((won + HISTORY_PRIOR_SESSIONS * rate) / (tried + HISTORY_PRIOR_SESSIONS) / rate)
-    sessions = materialize(_with_person(lookup_join(openings, history, "user_id", "left"), users).withColumn("habit", habit))
+    with_habit = lookup_join(openings, history, "user_id", "left").withColumn("habit", habit)
+    sessions = materialize(_with_person(with_habit, users))
 
     features = ["first_page", "last_page", "steps", "searches", "clicks", "orders", "span", "habit", *PERSON_FEATURES]
     scored = score_chance(sessions.where(past), sessions.where(~past), "paid", features)
@@ -46,15 +47,17 @@ def _describe_openings(actions: DataFrame, opening_seconds: int) -> DataFrame:
     timed = actions.where(has_session() & is_timed())
     sessions = (
         timed.groupBy("session_id")
-        .agg(F.min("action_time").alias("start_time"), F.min(F.when(is_payment(), F.col("action_time"))).alias("paid_at"))
+        .agg(
+            F.min("action_time").alias("start_time"), F.min(F.when(is_payment(), F.col("action_time"))).alias("paid_at")
+        )
         .where(F.col("paid_at").isNull() | (seconds_between("start_time", "paid_at") > opening_seconds))
         .select("session_id", "start_time", F.col("paid_at").isNotNull().alias("paid"))
     )
     kinds = {"searches": is_search(), "clicks": is_click(), "orders": is_order()}
-    rows = timed.select("session_id", "user_id", "action_time", "page_id", *(kind.alias(n) for n, kind in kinds.items()))
+    rows = timed.withColumns(kinds).select("session_id", "user_id", "action_time", "page_id", *kinds)
     elapsed, place = seconds_between("start_time", "action_time"), F.struct("action_time", "page_id")
     return (
-        lookup_join(rows, sessions, "session_id")
+        salted_join(rows, sessions, ["session_id"])
         .where(elapsed <= opening_seconds)
         .groupBy(*sessions.columns)
         .agg(

@@ -25,16 +25,21 @@ def segment_users(actions: DataFrame, segments: int = 8, restarts: int = 3) -> D
     """
     clicks = materialize(user_category_clicks(actions))
     profiles = materialize(_profile_vectors(clicks))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    vector = array_to_vector("profile")
+    points, seen = materialize_observing(profiles.groupBy("profile").count(), distinct=F.count("*"))
+    # MLlib fails unless it finds k distinct centres, which among few points only a random draw guarantees.
+    k, start = min(segments, seen["distinct"]), "k-means||" if seen["distinct"] > 8 * segments else "random"
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=15, tol=1e-3).fit(points)
+        learner = KMeans(k=k, initMode=start, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
+        return learner.fit(points.withColumn("features", vector))
 
-    if profiles.isEmpty():
+    if k < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         models = run_together(actions.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        assigned = tightest.transform(profiles.withColumn("features", vector))
     return _with_distance(materialize(assigned.select("user_id", "click_count", "segment")), clicks)
 
 
@@ -43,9 +48,8 @@ def _profile_vectors(clicks: DataFrame) -> DataFrame:
     ranked = clicks.groupBy("category_id").agg(F.sum("clicks").alias("clicks")).orderBy(F.desc("clicks"), "category_id")
     leading = [row.category_id for row in ranked.take(MAX_DIMENSIONS)]
     slot = F.array_position(constant_array(leading, "bigint"), F.col("category_id")).cast("int")
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(leading))), lambda n: F.coalesce(F.col("by_slot")[n], F.lit(0)) / F.col("click_count")
-    )
+    all_slots = F.sequence(F.lit(0), F.lit(len(leading)))
+    shares = F.transform(all_slots, lambda n: F.coalesce(F.col("by_slot")[n], F.lit(0)) / F.col("click_count"))
     return (
         clicks.groupBy("user_id", slot.alias("slot"))
         .agg(F.sum("clicks").alias("clicks"))

@@ -57,8 +57,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     The status is ``field_count``, ``bad_date`` or ``bad_number`` for the first problem found, and then the
     log columns are null; otherwise it is ``loaded``. Text stays as it is, malformed times included.
     """
-    null = re.escape(NULL_FIELD)
-    field_patterns = (f"(?:{null}|{ID_PATTERN})" if kind == "bigint" else r"[^\t]*+" for kind in ACTION_LOG.types.values())
+    id_or_null = f"(?:{ID_PATTERN}|{re.escape(NULL_FIELD)})"
+    field_patterns = (id_or_null if kind == "bigint" else r"[^\t]*+" for kind in ACTION_LOG.types.values())
     status = (
         F.when(F.size("_fields") != len(ACTION_LOG.columns), "field_count")
         .when(parse_day(F.get("_fields", 0)).isNull(), "bad_date")

@@ -93,7 +93,7 @@ class BanList:
         """
         if self.size <= max_broadcast:
             return clicks.join(F.broadcast(self.users), "user_id", "left_anti")
-        salted_clicks = clicks.withColumn("_salt", F.pmod(F.hash(*clicks.columns), BAN_SALTS))
+        salted_clicks = clicks.withColumn("_salt", F.spark_partition_id() % BAN_SALTS)
         salted_bans = self.users.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(BAN_SALTS - 1))))
         return salted_clicks.join(salted_bans, ["user_id", "_salt"], "left_anti").drop("_salt")
 
@@ -163,7 +163,9 @@ def find_click_rings(clicks: DataFrame, banned: DataFrame, min_slots: int = 3) -
     links = co_occurring_pairs(materialize(slots.distinct()), ["ad_id", "second"], "user_id", min_slots)
     components = connected_components(links.toDF("src", "dst", "shared"))
     members = mark_banned(components.toDF("user_id", "ring_id"), banned)
-    rings = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"), F.count_if("banned").alias("banned_members"))
+    rings = members.groupBy("ring_id").agg(
+        F.count("*").alias("ring_size"), F.count_if("banned").alias("banned_members")
+    )
     return lookup_join(members, rings, "ring_id").select("user_id", "ring_id", "ring_size", "banned_members")
 
 
@@ -176,21 +178,23 @@ def attribute_payments(log: DataFrame, clicks: DataFrame, lookback_seconds: int
     payments = (
         normalize_actions(log.where(has_user() & listed).select(*ACTION_LOG.columns).distinct())
         .where(is_payment() & is_timed())
-        .select("user_id", F.col("action_time").alias("time"), F.size("pay_product_ids").alias("entries"))
+        .groupBy("user_id", F.col("action_time").alias("time"))
+        .agg(F.count("*").alias("payments"), F.sum(F.size("pay_product_ids")).alias("entries"))
     )
+    # Payments fall on whole seconds, so only a user's last click up to each whole second can earn any.
+    micros = F.unix_micros("click_time")
     last_clicks = (
         complete_clicks(clicks)
-        .groupBy("user_id", F.col("click_time").alias("time"))
-        .agg(F.max_by("ad_id", "click_id").alias("ad_id"))
-        .withColumn("click", F.struct("time", "ad_id"))
+        .groupBy("user_id", F.timestamp_micros(micros + F.pmod(-micros, MICROS_PER_SECOND)).alias("time"))
+        .agg(F.max(F.struct("click_time", "click_id", "ad_id")).alias("click"))
     )
-    age = F.unix_micros("time") - F.unix_micros("click.time")
+    age = F.unix_micros("time") - F.unix_micros("click.click_time")
     credited = F.when(age <= lookback_seconds * MICROS_PER_SECOND, F.col("click.ad_id"))
     return (
         as_of_join(payments, last_clicks, "user_id", "time", "click")
         .groupBy(F.to_date("time").alias("pay_day"), credited.alias("ad_id"))
         .agg(
-            F.count("*").alias("payments"),
+            F.sum("payments").alias("payments"),
             F.count_distinct("user_id").alias("paying_users"),
             F.sum("entries").alias("paid_entries"),
         )

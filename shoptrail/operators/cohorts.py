@@ -18,7 +18,7 @@ from shoptrail.operators.actions import DETAIL_COLUMNS, normalize_actions
 from shoptrail.operators.filters import FILTER_NAMES, action_filters, set_filters, user_filters
 from shoptrail.operators.sessions import merge_sessions, roll_up_sessions, with_users
 from shoptrail.operators.tasks import Task, by_task, for_each_task, in_any_range
-from shoptrail.primitives.joins import lookup_join
+from shoptrail.primitives.joins import lookup_join, salted_join
 from shoptrail.runtime import materialize
 
 SESSION_KEY = ("task_id", "session_id")
@@ -29,7 +29,7 @@ def screen_sessions(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) ->
     """Each task's candidate sessions with their user's attributes and a ``passes_<name>`` flag per filter.
 
     Candidates are formed from the task's in-range rows and have a known user. Keywords and categories are
-    tested row by row and rolled up as flags, so no session's values are ever gathered.
+    tested row by row and rolled up as flags, so no session's values are ever gathered. A null flag fails.
     """
     verdicts: dict[str, dict[int, Column]] = {name: {} for name in FILTER_NAMES}
     row_tests: dict[str, Column] = {}
@@ -50,10 +50,7 @@ def screen_sessions(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) ->
         days = for_each_task(roll_up_sessions(actions, *matched, by=["date"]), tasks)
         sessions = merge_sessions(days, *(F.bool_or(flag).alias(flag) for flag in row_tests), by=["task_id"])
 
-    passes = {
-        f"passes_{name}": F.coalesce(by_task(verdict, F.lit(True)), F.lit(False))
-        for name, verdict in verdicts.items()
-    }
+    passes = {f"passes_{name}": by_task(verdict, F.lit(True)) for name, verdict in verdicts.items()}
     return with_users(sessions, users).withColumns(passes).drop(*row_tests)
 
 
@@ -79,7 +76,7 @@ def actions_of(
     wanted = sessions.select(*SESSION_KEY)
     if at_most is not None and at_most <= MAX_BROADCAST_SESSIONS:
         return rows.join(F.broadcast(wanted), list(SESSION_KEY), "left_semi").select(*rows.columns)
-    return lookup_join(rows, wanted, SESSION_KEY, "left_semi").select(*rows.columns)
+    return salted_join(rows, wanted, SESSION_KEY, "left_semi").select(*rows.columns)
 
 
 def within_cohorts(rows: DataFrame, cohorts: DataFrame) -> DataFrame:

@@ -34,15 +34,16 @@ def page_views(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return actions.where(is_view()).groupBy(*by, "session_id", *PATH_ORDER).agg(F.count("*").alias("copies"))
 
 
-def page_steps(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def page_steps(views: DataFrame, by: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:
     """Where the rows of :func:`page_views` lead: ``views`` of ``from_page`` go on to ``to_page`` after ``dwell``.
 
-    ``to_page`` and ``dwell`` are null for the last view of a path. Other columns of ``views`` stay.
+    ``to_page`` and ``dwell`` are null for the last view of a path. Other columns of ``views`` stay. If the
+    copies of a view are spread over several rows, the columns ``ties`` must tell those apart.
     """
     onward = (F.col("next_page_id"), seconds_between("action_time", "next_action_time"), F.lit(1).cast("bigint"))
     to_own_copy = (F.col("page_id"), F.lit(0).cast("bigint"), F.col("copies") - 1)
     return (
-        with_neighbours(views, [*by, "session_id"], PATH_ORDER)
+        with_neighbours(views, [*by, "session_id"], [*PATH_ORDER, *ties])
         .select(
             *views.drop("page_id", "copies").columns,
             F.col("page_id").alias("from_page"),

@@ -75,13 +75,13 @@ def top_products_per_keyword(actions: DataFrame, k: int = 3) -> DataFrame:
 def find_trending_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
     """Each day's ``k`` keywords whose number of searching sessions rose most over the day before."""
     history = Window.partitionBy("keyword").orderBy("search_day")
-    day_before = F.when(F.datediff("search_day", F.lag("search_day").over(history)) == 1, F.lag("sessions").over(history))
+    searched_day_before = F.datediff("search_day", F.lag("search_day").over(history)) == 1
     gain = F.col("sessions") - F.col("previous_sessions")
     rising = (
         _searches(actions)
         .groupBy(F.to_date("action_time").alias("search_day"), "keyword")
         .agg(F.count_distinct("session_id").alias("sessions"))
-        .withColumn("previous_sessions", day_before.otherwise(0))
+        .withColumn("previous_sessions", F.when(searched_day_before, F.lag("sessions").over(history)).otherwise(0))
         .where(gain > 0)
     )
     leaders = top_per_group(rising, ["search_day"], [gain.desc(), "keyword"], k)

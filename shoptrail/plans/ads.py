@@ -24,9 +24,9 @@ def ad_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the stream of broker messages, and return each one's status and, if usable, its click."""
     tables, store = open_workspace(spark, data_dir)
     ad_intake.start_message_decoding(tables.stream(AD_MESSAGES), store).awaitTermination()
-    decoded = store.table(ad_intake.DECODED_CLICKS).read().select("message_id", F.lit("ok").alias("status"), *CLICK_FIELDS)
+    decoded = store.table(ad_intake.DECODED_CLICKS).read().withColumn("status", F.lit("ok"))
     refused = store.table(ad_intake.MESSAGE_QUARANTINE).read().select("message_id", F.col("reason").alias("status"))
-    return decoded.unionByName(refused, allowMissingColumns=True)
+    return decoded.select("message_id", "status", *CLICK_FIELDS).unionByName(refused, allowMissingColumns=True)
 
 
 def ad_click_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

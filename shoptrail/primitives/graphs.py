@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.primitives.partitioning import spread
+from shoptrail.primitives.partitioning import shuffle_partitions
 from shoptrail.runtime import cached, materialize, materialize_observing
 
 EDGES_PER_PART = 50_000
@@ -81,7 +81,9 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return reached
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_part: int = EDGES_PER_PART
+) -> DataFrame:
     """The ``score`` of each ``node`` in a graph with a ``weight`` per edge; scores sum to 1.
 
     A walker on a node without outgoing edges jumps to any node. Every score ends up within the relative
@@ -90,9 +92,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
     The edges are partitioned once and stay in place; only scores move. A hub's edges are cut into parts,
     and its score is sent to each of them.
     """
-    edges = materialize(edges)
+    edges, counted = materialize_observing(edges, edges=F.count("*"))
     nodes, seen = materialize_observing(
-        _out_degrees(edges, edges_per_part), nodes=F.count("*"), stuck=F.count_if(F.col("out_weight") == 0), parts=F.max("parts")
+        _out_degrees(edges, edges_per_part),
+        nodes=F.count("*"),
+        stuck=F.count_if(F.col("out_weight") == 0),
+        parts=F.max("parts"),
     )
     size = seen["nodes"]
     if not size:
@@ -106,11 +111,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
     total, stuck, change = size, seen["stuck"], math.inf
     # Without hubs, scores come out of each step already partitioned for the next.
     key = ["node", "part"] if seen["parts"] > 1 else ["node"]
-    with cached(spread(_walk_table(edges, nodes), *key)) as walk:
+    partitions = min(shuffle_partitions(edges), math.ceil(counted["edges"] / edges_per_part))
+    with cached(_walk_table(edges, nodes).repartition(partitions, *key)) as walk:
         while change * remaining_steps > tolerance:
             jump = ((1 - damping) * total + damping * stuck) / size
             for _ in range(STEPS_PER_CHECKPOINT):
-                scores = _walk_once(walk, scores, key, damping, jump)
+                sent = scores.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
+                scored_walk = walk.join(sent.repartition(partitions, *key).hint("shuffle_hash"), key)
+                scores = _arrivals(scored_walk, damping, jump)
             scores, seen = materialize_observing(
                 scores,
                 total=F.sum("score"),
@@ -153,16 +161,11 @@ def _walk_table(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return moves.unionByName(loops, allowMissingColumns=True)
 
 
-def _walk_once(walk: DataFrame, scores: DataFrame, key: list[str], damping: float, jump: float) -> DataFrame:
-    sent = scores.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
-    own_score = F.when(F.col("own_parts").isNotNull(), F.col("score"))
-    return (
-        walk.join(sent.hint("shuffle_hash"), key)
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            F.max("own_parts").alias("parts"),
-            F.max("own_stuck").alias("stuck"),
-            F.max(own_score).alias("previous"),
-            (jump + damping * F.sum(F.col("chance") * F.col("score"))).alias("score"),
-        )
+def _arrivals(scored_walk: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The next scores, from the rows of :func:`_walk_table` with the ``score`` of the node they leave."""
+    return scored_walk.groupBy(F.col("dst").alias("node")).agg(
+        F.max("own_parts").alias("parts"),
+        F.max("own_stuck").alias("stuck"),
+        F.max(F.when(F.col("own_parts").isNotNull(), F.col("score"))).alias("previous"),
+        (jump + damping * F.sum(F.col("chance") * F.col("score"))).alias("score"),
     )

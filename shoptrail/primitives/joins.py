@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import MICROS_PER_SECOND, period_number
 from shoptrail.primitives.sequences import time_slice
 
+SALTS = 1_024
+SALTED_KEYS = 100
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have hot keys to an aggregate with one row per key.
@@ -22,6 +25,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`lookup_join`, for raw rows that cannot be aggregated first.
+
+    Adaptive execution looks for skew in bytes, and a mass of copies compresses to almost none. So the most
+    frequent keys, a fixed number that is safe to broadcast, are found by a count and split explicitly.
+    """
+    on = list(on)
+    counts = rows.groupBy(*on).count()
+    hot = F.broadcast(counts.orderBy(F.desc("count"), *on).limit(SALTED_KEYS).select(*on, F.lit(True).alias("_hot")))
+    salts = F.when(F.col("_hot"), SALTS).otherwise(1)
+    salted_rows = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    salted_lookup = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.drop("_hot").join(salted_lookup.drop("_hot"), [*on, "_salt"], how).drop("_salt")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``unwanted``, with null equal to null."""
     keys = unwanted.select(*(F.col(name).alias(f"_unwanted_{name}") for name in key))

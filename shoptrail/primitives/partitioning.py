@@ -24,7 +24,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their input and would merge these into a few slow tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_partitions(rows), *by)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:

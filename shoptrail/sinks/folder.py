@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -29,6 +29,9 @@ from shoptrail.schemas import TableSpec
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The folders of each partition, oldest first.
+Folders = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -69,7 +72,7 @@ class _Version:
 
     number: int = 0
     layout: dict[str, Any] = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
@@ -129,8 +132,7 @@ class FolderTable:
         emptied = set(written) if partitions is None else set(map(_partition_name, partitions))
         if self._batch:
             notes |= {"stream": self._batch.stream, "batch": self._batch.number}
-        while not self._commit(written, emptied, notes):
-            continue
+        self._commit(written, notes, lambda folders: {name: folders[name] for name in folders.keys() - emptied})
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, replacing stored ones that have the same key. Only their partitions are rewritten."""
@@ -156,10 +158,17 @@ class FolderTable:
         self.replace(totals, touched)
 
     def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders."""
-        scattered = [name for name, folders in self._latest().folders.items() if len(folders) > 1]
+        """Rewrite each partition that appends have spread over several folders. Appends may go on meanwhile."""
+        version = self._latest()
+        scattered = {name: folders for name, folders in version.folders.items() if len(folders) > 1}
+
+        def without_rewritten(folders: Folders) -> Folders:
+            if any(folders.get(name, [])[: len(old)] != old for name, old in scattered.items()):
+                raise RuntimeError(f"{self.path} was rewritten while it was being compacted")
+            return {name: current[len(scattered.get(name, [])) :] for name, current in folders.items()}
+
         if scattered:
-            self.replace(self.read(scattered), scattered)
+            self._commit(self._write(self._scan(version, scattered)), {}, without_rewritten)
 
     def outdated_folders(self) -> list[str]:
         """Folders that the current version does not use. They may go once no job is using the table."""
@@ -193,16 +202,21 @@ class FolderTable:
         subfolders = (name for name in self._files.names_in(f"{self.path}/{folder}") if "=" in name)
         return {unquote(name.split("=", 1)[1]): f"{folder}/{name}" for name in subfolders}
 
-    def _commit(self, written: Mapping[str, str], emptied: set[str], notes: dict[str, Any]) -> bool:
-        """Record the next version; return False if another writer took its number first."""
-        latest = self._latest()
-        folders = {name: kept for name, kept in latest.folders.items() if name not in emptied}
-        for name, folder in written.items():
-            folders[name] = [*folders.get(name, []), folder]
-        version = _Version(latest.number + 1, asdict(self.spec), folders, latest.notes | notes)
-        draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
-        self._files.create_text(draft, json.dumps(asdict(version)))
-        return self._files.rename_if_free(draft, _version_path(self.path, version.number))
+    def _commit(self, written: Mapping[str, str], notes: dict[str, Any], keep: Callable[[Folders], Folders]) -> None:
+        """Record the next version: the folders that ``keep`` leaves of the latest one, and the written ones.
+
+        If another writer takes the version's number first, this starts over from that writer's version.
+        """
+        while True:
+            latest = self._latest()
+            folders = keep(latest.folders)
+            for name, folder in written.items():
+                folders[name] = [*folders.get(name, []), folder]
+            version = _Version(latest.number + 1, asdict(self.spec), folders, latest.notes | notes)
+            draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
+            self._files.create_text(draft, json.dumps(asdict(version)))
+            if self._files.rename_if_free(draft, _version_path(self.path, version.number)):
+                return
 
     def _holds_batch(self, version: _Version) -> bool:
         """Whether the current micro-batch has already been written into ``version``."""

@@ -11,7 +11,7 @@ from shoptrail import schemas
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.runtime import configure
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore
+from shoptrail.sinks.folder import FolderStore, FolderTable
 from shoptrail.sources.database import Database
 from shoptrail.sources.streams import stream_table
 
@@ -27,14 +27,19 @@ def read_table(spark: SparkSession, spec: TableSpec, location: Location) -> Data
     if isinstance(location, Database):
         frame = location.read(spark, spec.name)
     elif "/" in location:
-        folder, _, name = location.rstrip("/").rpartition("/")
-        store = FolderStore(spark, folder)
-        frame = store.open(name).read() if store.has(name) else spark.read.parquet(location)
+        stored = _stored_table(spark, location)
+        frame = stored.read() if stored else spark.read.parquet(location)
     else:
         frame = spark.table(location)
     return spec.conform(frame)
 
 
+def _stored_table(spark: SparkSession, path: str) -> FolderTable | None:
+    folder, _, name = path.rstrip("/").rpartition("/")
+    store = FolderStore(spark, folder or ".")
+    return store.open(name) if store.has(name) else None
+
+
 class ShopTables:
     """Where each input table lives. A table is opened when it is first used, so unused ones may be absent.
 
@@ -65,8 +70,8 @@ class ShopTables:
     def stream(self, spec: TableSpec, **options: str | int) -> DataFrame:
         """Follow a table as a stream; ``options`` go to the source, as in ``maxFilesPerTrigger=100``."""
         location = self._location(spec)
-        if isinstance(location, Database):
-            raise ValueError(f"{spec.name} is in a database, which cannot be read as a stream")
+        if isinstance(location, Database) or ("/" in location and _stored_table(self.spark, location)):
+            raise ValueError(f"{spec.name} is in a database or result store, which cannot be read as a stream")
         return stream_table(self.spark, spec, location, **options)
 
     def _location(self, spec: TableSpec) -> Location:

@@ -82,7 +82,8 @@ def summarize_ad_report(target: FolderStore) -> DataFrame:
     """Per day, the clicks and rows in the tables of :func:`start_ad_report`, to check that they agree."""
 
     def per_day(spec: TableSpec, clicks: str, rows: str) -> DataFrame:
-        return target.table(spec).read().groupBy("date").agg(F.sum("click_count").alias(clicks), F.count("*").alias(rows))
+        days = target.table(spec).read().groupBy("date")
+        return days.agg(F.sum("click_count").alias(clicks), F.count("*").alias(rows))
 
     blacklisted = (
         target.table(USER_COUNTS)
@@ -113,7 +114,8 @@ def start_user_counts(clicks: DataFrame, target: FolderStore, *, interval: str |
     def update(batch: DataFrame, store: FolderStore) -> None:
         store.table(USER_COUNTS).add_counts(ads.count_per_user(batch))
 
-    return start_batches(clicks.select("click_time", "user_id", "ad_id"), target, USER_COUNTS.name, update, interval, cache=False)
+    rows = clicks.select("click_time", "user_id", "ad_id")
+    return start_batches(rows, target, USER_COUNTS.name, update, interval, cache=False)
 
 
 def start_blacklist(
@@ -130,7 +132,8 @@ def start_blacklist(
     def update(batch: DataFrame, store: FolderStore) -> None:
         _update_users_and_blacklist(batch, bans, threshold, store)
 
-    return start_batches(clicks.select("click_time", "user_id", "ad_id"), target, BLACKLIST.name, update, interval, cache=False)
+    rows = clicks.select("click_time", "user_id", "ad_id")
+    return start_batches(rows, target, BLACKLIST.name, update, interval, cache=False)
 
 
 def start_city_totals(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.ads import OFFENCE_THRESHOLD, complete_clicks
-from shoptrail.primitives.joins import lookup_join
+from shoptrail.primitives.joins import salted_join
 from shoptrail.primitives.ranking import top_per_group
 from shoptrail.runtime import cached
 from shoptrail.schemas import TableSpec
@@ -64,7 +64,7 @@ def summarize_feedback(target: FolderStore) -> DataFrame:
 def _update_blocks(batch: DataFrame, store: FolderStore, threshold: int) -> None:
     ledger, blocked = store.table(CLICK_LEDGER), store.table(BLOCKED_USERS)
     known = blocked.read_before_batch().join(batch.select("user_id").distinct(), "user_id", "left_semi")
-    same_counters = lookup_join(
+    same_counters = salted_join(
         ledger.read_before_batch(ledger.partitions_of(batch)), batch.select(*_COUNTER).distinct(), _COUNTER, "left_semi"
     )
     # A block that is found again ties with the stored one, which wins and so keeps its count of refusals.
@@ -103,4 +103,4 @@ def _offending_clicks(entries: DataFrame, threshold: int) -> DataFrame:
 def _from_block_on(entries: DataFrame, blocks: DataFrame) -> DataFrame:
     """The user of each entry that is that user's blocking click, a copy of it, or later."""
     reached = F.struct("received_time", "click_id") >= F.struct("blocked_at", "blocking_click_id")
-    return lookup_join(entries, blocks.select("user_id", *_BLOCK), "user_id").where(reached).select("user_id")
+    return salted_join(entries, blocks.select("user_id", *_BLOCK), ["user_id"]).where(reached).select("user_id")

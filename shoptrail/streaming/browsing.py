@@ -76,18 +76,21 @@ def start_page_conversion(
     """
 
     def counts(views: DataFrame, sign: int) -> DataFrame:
-        steps = page_steps(views, ["task_id"]).withColumn("views", sign * F.col("views"))
+        steps = page_steps(views, ["task_id"], ties=["stored"]).withColumn("views", sign * F.col("views"))
         return count_flow_steps(steps, tasks, by=["view_day"])
 
     def update(batch: DataFrame, store: FolderStore) -> None:
+        # The copies of stored views cancel out too, so each stands for one.
+        as_stored = {"stored": F.lit(True), "copies": F.lit(1).cast("bigint")}
         with (
             cached(page_views(batch, ["task_id", "view_day"])) as new,
-            cached(_stored_views_around(new, store).withColumn("copies", F.lit(1).cast("bigint"))) as around,
+            cached(_stored_views_around(new, store).withColumns(as_stored)) as around,
         ):
-            together = around.unionByName(new).groupBy(*PATH_VIEWS.columns).agg(F.sum("copies").alias("copies"))
+            together = around.unionByName(new.withColumn("stored", F.lit(False)))
+            change = counts(together, sign=1).unionByName(counts(around, sign=-1))
             run_together(
                 store.spark,
-                lambda: store.table(DAILY_CONVERSION).add_counts(counts(together, 1).unionByName(counts(around, -1))),
+                lambda: store.table(DAILY_CONVERSION).add_counts(change),
                 lambda: store.table(PATH_VIEWS).append(new),
                 lambda: store.table(PATH_ENDS).append(_day_ends(new)),
             )

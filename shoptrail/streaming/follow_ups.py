@@ -23,10 +23,14 @@ UNPAID_LINES = TableSpec(
     "user_id bigint, product_id bigint, order_time timestamp, overdue boolean, order_day date",
     partition_by="order_day",
 )
-PAID_PRODUCTS = TableSpec("paid_product", "user_id bigint, product_id bigint, time timestamp, day date", partition_by="day")
+PAID_PRODUCTS = TableSpec(
+    "paid_product", "user_id bigint, product_id bigint, time timestamp, day date", partition_by="day"
+)
 
 AD_CONVERSIONS = TableSpec(
-    "ad_conversion", "click_day date, ad_id bigint, click_count bigint, converted_clicks bigint", key=("click_day", "ad_id")
+    "ad_conversion", "click_day date, ad_id bigint, click_count bigint, converted_clicks bigint", key=(
+        "click_day", "ad_id"
+    )
 )
 SEEN_CLICKS = TableSpec(
     "ad_conversion_click", "click_id bigint, user_id bigint, ad_id bigint, time timestamp, day date", partition_by="day"
@@ -53,7 +57,8 @@ def start_unpaid_orders(
         latest = max(newest, unpaid.notes.get("latest_second", newest))
         overdue = F.unix_seconds("order_time") + deadline_seconds < latest
 
-        with cached(entries(batch, "order_product_ids")) as orders, cached(entries(batch, "pay_product_ids")) as payments:
+        orders, payments = entries(batch, "order_product_ids"), entries(batch, "pay_product_ids")
+        with cached(orders), cached(payments):
             expiring = unpaid.partitions_of(unpaid.read_before_batch().where(~F.col("overdue") & overdue))
             days = expiring + days_around(orders.union(payments), "time", before=reach, after=0)
             lines = unpaid.read_before_batch(days).drop("overdue").union(orders).distinct()

@@ -70,7 +70,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
 
 
 def _moment(random: Random) -> datetime:
-    return START + timedelta(days=random.randrange(6), hours=random.choice([0, 0, 7]), seconds=random.choice(EDGE_SECONDS))
+    hour = START + timedelta(days=random.randrange(6), hours=random.choice([0, 0, 7]))
+    return hour + timedelta(seconds=random.choice(EDGE_SECONDS))
 
 
 def _sometimes(random: Random, value: Any, instead: list, chance: float = 0.04) -> Any:
@@ -134,7 +135,16 @@ def _tasks() -> list[dict]:
         task(2, startDate="2025-03-21", endDate="2025-03-23"),
         task(3, "page", endDate="2025-03-26", targetPageFlow="1,2,2,1,2,77"),
         task(4, "product", startDate="2025-03-23"),
-        task(5, startAge=18, endAge=60, professionals="cook,", cities="Oslo", sex="female", keywords="tea", categoryIds="1, 2,x"),
+        task(
+            5,
+            startAge=18,
+            endAge=60,
+            professionals="cook,",
+            cities="Oslo",
+            sex="female",
+            keywords="tea",
+            categoryIds="1, 2,x",
+        ),
         task(6, finished="2025-03-30 10:00:00", startAge="40", sex="", keywords=None, note={"draft": True}),
         task(7, startDate="2025-03-24", endDate="2025-03-22"),
         task(8, keywords="café,a|b=c", categoryIds=12),
@@ -175,7 +185,8 @@ def _messages(random: Random) -> list[tuple]:
     for _ in range(120):
         click = {"click_time": f"{_moment(random)}", "province": "Nørd", "city": "Oslo", "user_id": 7, "ad_id": 1}
         key = random.choice(list(click))
-        click[key] = _sometimes(random, click[key], [None, "7", " 7", 7, -7, 7.0, True, "true", "{", [7], {key: 7}], 0.7)
+        mistyped = [None, "7", " 7", 7, -7, 7.0, True, "true", "{", [7], {key: 7}]
+        click[key] = _sometimes(random, click[key], mistyped, 0.7)
         payload = json.dumps(click)
         payloads.append(_sometimes(random, payload, [payload[:-1], f"[{payload}]", payload * 2, f" {payload}\n"], 0.2))
     return [(number, _moment(random), payload) for number, payload in enumerate(payloads)]

@@ -28,10 +28,10 @@ def stop_at(spec: TableSpec, after_commits: int = 0) -> Iterator[None]:
     """Fail the job when it is about to change the given table."""
     commit, allowed = FolderTable._commit, iter(range(after_commits))
 
-    def commit_or_stop(table: FolderTable, *arguments) -> bool:
+    def commit_or_stop(table: FolderTable, *arguments) -> None:
         if table.spec == spec and next(allowed, None) is None:
             raise OSError("stopped by the test")
-        return commit(table, *arguments)
+        commit(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
         patch.setattr(FolderTable, "_commit", commit_or_stop)
@@ -88,7 +88,9 @@ def test_loading_files_again_adds_no_line_twice(tables, store):
     with stop_at(loading.LINE_QUARANTINE):
         loading.ingest_log_lines(lines.where("file_name = 'file-1.tsv'"), store)
     loading.ingest_log_lines(lines, store)
-    stored = [rows_of(store.table(spec).read(), "line_id") for spec in (loading.LOADED_ACTIONS, loading.LINE_QUARANTINE)]
+    stored = [
+        rows_of(store.table(spec).read(), "line_id") for spec in (loading.LOADED_ACTIONS, loading.LINE_QUARANTINE)
+    ]
     assert all(stored) and sorted(stored[0] + stored[1]) == rows_of(lines, "line_id")
 
 

@@ -69,7 +69,13 @@ STATUSES = {
 
 @pytest.mark.parametrize(
     ("parse", "cases"),
-    [(parse_day, DAYS), (parse_time, TIMES), (parse_id, IDS), (parse_id_list, ID_LISTS), (has_stray_piece, STRAY_PIECES)],
+    [
+        (parse_day, DAYS),
+        (parse_time, TIMES),
+        (parse_id, IDS),
+        (parse_id_list, ID_LISTS),
+        (has_stray_piece, STRAY_PIECES),
+    ],
 )
 def test_text_parsers(spark, parse, cases):
     texts = frame(spark, "text string", [(text,) for text in cases])
@@ -82,7 +88,9 @@ def test_product_status_needs_one_strict_object_and_a_string_or_integer(spark):
 
 
 def test_task_parameters_are_typed_and_empty_ones_unset(spark):
-    row = task(7, startDate="2025-03-01", startAge=18, endAge=" 30", cities="a,, b,a", sex="", categoryIds="x,", other=[[]])
+    row = task(
+        7, startDate="2025-03-01", startAge=18, endAge=" 30", cities="a,, b,a", sex="", categoryIds="x,", other=[[]]
+    )
     assert load_task(frame(spark, TASKS, [row]), 7) == Task(7, date(2025, 3, 1), None, 18, 30, cities=["a", " b", "a"])
 
 

@@ -29,13 +29,19 @@ EVENTS = "key int, action_time timestamp, symbol int"
 def random_events(seed: int, count: int = 300) -> list[tuple]:
     """Distinct events in order, a third of them on one key, some before the epoch."""
     random = Random(seed)
-    times = [datetime(1969, 12, 31, 21) + timedelta(seconds=300 * random.randrange(72) - random.randrange(2)) for _ in range(count)]
+    times = [
+        datetime(1969, 12, 31, 21) + timedelta(seconds=300 * random.randrange(72) - random.randrange(2)) for _ in range(
+            count
+        )
+    ]
     return sorted({(max(0, random.randint(-9, 20)), time, random.randrange(3)) for time in times})
 
 
 def test_neighbours_and_positions_span_slices(spark):
     events = random_events(1)
-    placed = with_total_before(frame(spark, EVENTS, events), ["key"], time_slice("action_time"), ["action_time", "symbol"], F.lit(1))
+    placed = with_total_before(
+        frame(spark, EVENTS, events), ["key"], time_slice("action_time"), ["action_time", "symbol"], F.lit(1)
+    )
     expected = []
     for key in {event[0] for event in events}:
         path = [(None, None), *(event[1:] for event in events if event[0] == key), (None, None)]
@@ -50,7 +56,8 @@ def test_steps_reached_chains_slices_and_uses_copies(spark):
     for key, _, symbol, copies in events:
         for _ in range(copies):
             done[key] += flow[done[key] : done[key] + 1] == [symbol]
-    assert rows_of(steps_reached(frame(spark, f"{EVENTS}, copies int", events), ["key"], F.lit(flow))) == sorted(done.items())
+    reached = steps_reached(frame(spark, f"{EVENTS}, copies int", events), ["key"], F.lit(flow))
+    assert rows_of(reached) == sorted(done.items())
 
 
 def test_as_of_join_reaches_back_over_empty_slices(spark):
@@ -66,14 +73,19 @@ def test_as_of_join_reaches_back_over_empty_slices(spark):
 
 def test_followed_includes_both_ends_of_the_range(spark):
     rows, events, limit = random_events(5), random_events(6), timedelta(seconds=600)
-    expected = [(*row, any(key == row[0] and row[1] <= time <= row[1] + limit for key, time, _ in events)) for row in rows]
-    marked = mark_followed(frame(spark, EVENTS, rows), frame(spark, EVENTS, events), ["key"], "action_time", "action_time", 600)
+    expected = [
+        (*row, any(key == row[0] and row[1] <= time <= row[1] + limit for key, time, _ in events)) for row in rows
+    ]
+    marked = mark_followed(
+        frame(spark, EVENTS, rows), frame(spark, EVENTS, events), ["key"], "action_time", "action_time", 600
+    )
     assert rows_of(marked) == expected
 
 
 def test_expand_numbers_every_repeat_across_tasks(spark):
-    repeats = expand(frame(spark, "times bigint", [(1,), (50_001,)]), F.col("times"), "n").withColumn("task", F.spark_partition_id())
-    summary = repeats.groupBy("times").agg(F.count("*"), F.count_distinct("n"), F.max("n"), F.count_distinct("task") > 1)
+    repeats = expand(frame(spark, "times bigint", [(1,), (50_001,)]), F.col("times"), "n")
+    by_row = repeats.withColumn("task", F.spark_partition_id()).groupBy("times")
+    summary = by_row.agg(F.count("*"), F.count_distinct("n"), F.max("n"), F.count_distinct("task") > 1)
     assert rows_of(summary) == [(1, 1, 1, 1, False), (50_001, 50_001, 50_001, 50_001, True)]
 
 
@@ -141,7 +153,12 @@ def test_page_values_agree_in_memory_and_by_joins(spark, tmp_path, max_pages_in_
         [(3, False)],
     ]
     log = [
-        {"session_id": f"s{n}", "page_id": page, "action_time": f"2025-03-01 {hour}:00:00", "pay_product_ids": "1" * pays}
+        {
+            "session_id": f"s{n}",
+            "page_id": page,
+            "action_time": f"2025-03-01 {hour}:00:00",
+            "pay_product_ids": "1" * pays,
+        }
         for n, path in enumerate(paths)
         for hour, (page, pays) in enumerate(path)
     ]

@@ -25,8 +25,8 @@ DAY = datetime(2025, 2, 9)
 
 
 def row(session: str | None, user: int | None, clock: str, page: int, **columns) -> dict:
-    time = f"2025-02-09 {clock}"
-    return {"date": "2025-02-09", "session_id": session, "user_id": user, "action_time": time, "page_id": page} | columns
+    when = {"date": "2025-02-09", "action_time": f"2025-02-09 {clock}"}
+    return {**when, "session_id": session, "user_id": user, "page_id": page, **columns}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,16 @@ def log(spark) -> DataFrame:
             row("s3", 2, "10:30:00", 3, click_category_id=12, pay_category_ids="12"),
             row("s4", 3, "23:59:50", 1, search_keyword="a=b|c"),
             row("s4", 3, "late", 5, search_keyword=""),
-            row("s4", 3, "", 3, date="2025-02-10", action_time="2025-02-10 0:00:21", click_category_id=1, click_product_id=6),
+            row(
+                "s4",
+                3,
+                "",
+                3,
+                date="2025-02-10",
+                action_time="2025-02-10 0:00:21",
+                click_category_id=1,
+                click_product_id=6,
+            ),
             row("s5", 9, "late", 1),
             row(None, 1, "12:00:00", 1),
         ],
@@ -108,7 +117,9 @@ def test_zero_second_sessions_have_no_bucket_and_empty_cohorts_no_ratios(log, us
 def test_bucket_edges_are_inclusive_in_any_partitioning(spark):
     seconds = [0, 1, 3, 4, 6, 7, 9, 10, 30, 31, 60, 61, 180, 181, 600, 601, 1800, 1801]
     steps = [1, 3, 4, 6, 7, 9, 10, 30, 31, 60, *[61] * 8]
-    sessions, counters = observe_lengths(frame(spark, "visit_length int, step_length int", zip(seconds, steps)).repartition(5))
+    sessions, counters = observe_lengths(
+        frame(spark, "visit_length int, step_length int", zip(seconds, steps)).repartition(5)
+    )
     sessions.write.format("noop").mode("append").save()
     assert list(counters.get.values()) == [18, *[2] * 8, 1, *[2] * 5, 8]
 

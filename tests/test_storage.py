@@ -77,7 +77,9 @@ def test_the_session_report_runs_from_and_into_a_database(spark, database, awkwa
 
 
 def test_tasks_can_write_side_by_side(spark, store):
-    run_together(spark, *(partial(store.table(NOTES).replace, frame(spark, NOTES, [(n, 1, "")]), [n]) for n in range(6)))
+    run_together(
+        spark, *(partial(store.table(NOTES).replace, frame(spark, NOTES, [(n, 1, "")]), [n]) for n in range(6))
+    )
     assert rows_of(store.table(NOTES).read(), "task_id") == [(n,) for n in range(6)]
 
 
@@ -114,6 +116,24 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert [Path(folder).is_dir() for folder in table.outdated_folders()] == [True, True]
 
 
+def test_an_append_during_compaction_is_kept(spark, store, monkeypatch):
+    def append(place: str) -> None:
+        store.table(COUNTS).append(frame(spark, COUNTS, [("2025-03-01", place, 1)]))
+
+    append("a")
+    append("b")
+    table = store.open(COUNTS.name)
+    write = table._write
+
+    def write_while_appending(rows):
+        append("c")
+        return write(rows)
+
+    monkeypatch.setattr(table, "_write", write_while_appending)
+    table.compact()
+    assert rows_of(table.read(), "place") == [("a",), ("b",), ("c",)]
+
+
 def test_catalog_tables_are_read_by_column_name(spark):
     stored = frame(spark, USERS, [(1, "ann", "Ann", 30, "cook", "Oslo", "female")])
     stored.select(F.lit(0).alias("extra"), *reversed(USERS.columns)).createOrReplaceGlobalTempView("user_info")

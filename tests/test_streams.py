@@ -72,7 +72,7 @@ def stop_after_first_table() -> Iterator[None]:
     """Let one table take its write and then fail the stream, as a lost application would."""
     commit, attempts = FolderTable._commit, count()
 
-    def commit_then_stop(table: FolderTable, *arguments) -> bool:
+    def commit_then_stop(table: FolderTable, *arguments) -> None:
         if next(attempts) == 0:
             commit(table, *arguments)
         raise OSError("stopped by the test")
