@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.constants import constant_array
 from shoptrail.operators.users import user_category_clicks
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.runtime import materialize, run_together
+from shoptrail.runtime import materialize, materialize_observing, run_together
 
 MAX_DIMENSIONS = 512
 
