@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import constant_array
 from shoptrail.functions.kinds import is_click, is_order, is_payment, is_search, is_timed
-from shoptrail.functions.numbers import MINUTE
+from shoptrail.functions.numbers import DAY, MINUTE, period_number
 from shoptrail.operators.sessions import roll_up_sessions
 from shoptrail.runtime import materialize_observing
 
 BINS = 64
+_FINDING = "struct<surprise: double, reason: string, reason_value: double>"
 
 
 def score_session_anomalies(actions: DataFrame, users: DataFrame) -> DataFrame:
@@ -37,33 +38,35 @@ def score_session_anomalies(actions: DataFrame, users: DataFrame) -> DataFrame:
     for name, position, count in histograms:
         surprises[name][position] = math.log(seen["total"] / count)
 
-    def finding(name: str) -> Column:
-        surprise = constant_array(surprises[name], "double")[_bin(F.col(name))]
-        return F.struct(surprise.alias("surprise"), F.lit(name).alias("trait"), F.col(name).alias("value"))
-
-    return sessions.withColumn("findings", F.array(*map(finding, traits))).select(
-        "session_id",
-        "user_id",
-        "start_time",
-        F.aggregate("findings.surprise", F.lit(0.0), lambda total, surprise: total + surprise).alias("score"),
-        F.array_max("findings")["trait"].alias("reason"),
-        F.array_max("findings")["value"].alias("reason_value"),
+    surprise = {name: F.col(f"{name}_surprise") for name in traits}
+    looked_up = {f"{name}_surprise": constant_array(surprises[name], "double")[_bin(F.col(name))] for name in traits}
+    findings = (F.struct(surprise[name], F.lit(name), name).cast(_FINDING) for name in traits)
+    return (
+        sessions.withColumns(looked_up)
+        .withColumns({"score": sum(surprise.values()), "finding": F.greatest(*findings)})
+        .select("session_id", "user_id", "start_time", "score", "finding.reason", "finding.reason_value")
     )
 
 
 def _describe_sessions(actions: DataFrame, users: DataFrame) -> DataFrame:
+    counted = {
+        "searches": is_search(),
+        "clicks": is_click(),
+        "orders": is_order(),
+        "payments": is_payment(),
+        "untimed_rows": ~is_timed(),
+    }
+    maximized = {
+        "last_user_id": F.col("user_id"),
+        "keyword_length": F.length("search_keyword"),
+        "basket_size": F.size("order_product_ids"),
+        "filing_delay_days": F.abs(F.unix_date("date") - period_number("action_time", DAY)),
+    }
     sessions = roll_up_sessions(
         actions,
-        F.count_if(is_search()).alias("searches"),
-        F.count_if(is_click()).alias("clicks"),
-        F.count_if(is_order()).alias("orders"),
-        F.count_if(is_payment()).alias("payments"),
-        F.count_if(~is_timed()).alias("untimed_rows"),
-        F.max("user_id").alias("last_user_id"),
+        *(F.sum(kind.cast("int")).alias(name) for name, kind in counted.items()),
+        *(F.max(value).alias(name) for name, value in maximized.items()),
         (F.min("city_id") < F.max("city_id")).alias("changes_city"),
-        F.max(F.length("search_keyword")).alias("keyword_length"),
-        F.max(F.size("order_product_ids")).alias("basket_size"),
-        F.max(F.abs(F.datediff("date", "action_time"))).alias("filing_delay_days"),
     )
     return sessions.join(users.select("user_id", F.lit(True).alias("registered")), "user_id", "left")
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.constants import instant
 from shoptrail.functions.numbers import heaviest
 from shoptrail.operators.pages import PATH_ORDER, page_views
+from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.primitives.partitioning import expand
-from shoptrail.primitives.ranking import with_total_before
-from shoptrail.primitives.sequences import time_slice, with_neighbours
+from shoptrail.primitives.sequences import number_events
 from shoptrail.runtime import materialize
 
 # What follows two pages counts as much as what follows the second alone once it was seen this often.
@@ -26,31 +25,26 @@ def predict_next_pages(actions: DataFrame, cutoff: datetime) -> DataFrame:
     The prediction is the likeliest page after the last two, learned from moves completed before the cutoff.
     Unseen contexts fall back on the last page alone, and then on the most viewed page.
     """
-    copies = F.col("copies")
-    placed = with_total_before(page_views(actions), ["session_id"], time_slice("action_time"), PATH_ORDER, copies)
-    views = materialize(with_neighbours(placed, ["session_id"], PATH_ORDER).drop("previous_action_time"))
-    past = F.col("action_time") < instant(cutoff)
-    learned = F.when(F.col("next_action_time") < instant(cutoff), F.col("next_page_id")).alias("went_to")
-    moves = materialize(views.where(past).groupBy("previous_page_id", "page_id", learned).count())
+    views = materialize(
+        number_events(page_views(actions), ["session_id"], PATH_ORDER, heavy_sessions(actions)).select(
+            "session_id",
+            "position",
+            "previous_page_id",
+            "page_id",
+            "next_page_id",
+            (F.col("action_time") < instant(cutoff)).alias("past"),
+            F.when(F.col("next_action_time") < instant(cutoff), F.col("next_page_id")).alias("went_to"),
+        )
+    )
+    moves = materialize(views.where("past").groupBy("previous_page_id", "page_id", "went_to").count())
     after_two, after_one = _likeliest_pages(moves.where(F.col("went_to").isNotNull()))
     popularity = moves.groupBy("page_id").agg(F.sum("count").alias("views"))
     most_viewed = popularity.agg(heaviest("page_id", F.col("views"))).first()[0]
 
-    copy, page = F.col("copy"), F.col("page_id")
-    asked = (
-        expand(views.where(~past), copies, "copy")
-        .select(
-            "session_id",
-            (F.col("total_before") + copy).alias("position"),
-            page,
-            F.when(copy > 1, page).otherwise(F.col("previous_page_id")).alias("previous_page_id"),
-            F.when(copy < copies, page).otherwise(F.col("next_page_id")).alias("next_page_id"),
-        )
-        .where(F.col("next_page_id").isNotNull())
-    )
+    asked = views.where(~F.col("past") & F.col("next_page_id").isNotNull())
     answered = lookup_join(asked, after_two, ["previous_page_id", "page_id"], "left")
     answered = lookup_join(answered, after_one, "page_id", "left")
-    predicted = F.coalesce("after_two", "after_one", F.lit(most_viewed))
+    predicted = F.coalesce("after_two", "after_one", F.lit(most_viewed).cast("bigint"))
     return answered.select("session_id", "position", "page_id", "next_page_id", predicted.alias("predicted_page_id"))
 
 

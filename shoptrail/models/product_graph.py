@@ -94,18 +94,18 @@ def embed_products(actions: DataFrame, dimensions: int = 32, min_clicks: int = 5
     loops = clicked.select("src", F.col("src").alias("dst"), F.lit(1).alias("weight"))
     graph = materialize(_undirected(product_moves(actions)).unionByName(loops))
 
+    # A column per axis keeps the arithmetic in generated code.
+    axes = [f"x{axis}" for axis in range(dimensions)]
     # Best sellers border on everything, so they start out faint.
-    noise = (f"xxhash64({axis}, src) / 1e19 / sqrt(click_count)" for axis in range(dimensions))
-    vectors = clicked.select("src", F.expr(f"array({', '.join(noise)})").alias("vector"))
-    summed = F.expr(f"array({', '.join(f'sum(weight * vector[{axis}])' for axis in range(dimensions))})")
-    length = F.expr(f"sqrt({' + '.join(f'total[{axis}] * total[{axis}]' for axis in range(dimensions))})")
+    vectors = clicked.selectExpr("src", *(f"xxhash64('{x}', src) / 1e19 / sqrt(click_count) as {x}" for x in axes))
+    length = F.expr(f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})")
     for _ in range(steps):
         vectors = materialize(
             graph.join(vectors, "src")
             .groupBy(F.col("dst").alias("src"))
-            .agg(summed.alias("total"))
+            .agg(*(F.expr(f"sum(weight * {x}) as {x}") for x in axes))
             .withColumn("length", length)
-            .select("src", F.transform("total", lambda value: value / F.col("length")).alias("vector"))
+            .selectExpr("src", *(f"{x} / length as {x}" for x in axes))
         )
     embedded = clicked.where(F.col("click_count") >= min_clicks).join(vectors, "src")
-    return embedded.toDF("product_id", "click_count", "embedding")
+    return embedded.select(F.col("src").alias("product_id"), "click_count", F.array(*axes).alias("embedding"))

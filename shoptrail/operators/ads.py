@@ -18,8 +18,9 @@ from shoptrail.functions.text import DAY_FORMAT, parse_id, parse_time
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.primitives.graphs import connected_components
 from shoptrail.primitives.joins import as_of_join, lookup_join
-from shoptrail.primitives.pairs import co_occurring_pairs
+from shoptrail.primitives.pairs import connecting_pairs
 from shoptrail.primitives.ranking import top_per_group
+from shoptrail.primitives.skew import HeavyKeys
 from shoptrail.runtime import materialize, materialize_observing
 from shoptrail.schemas import ACTION_LOG
 
@@ -157,11 +158,31 @@ def find_offenders(user_counts: DataFrame, threshold: int = OFFENCE_THRESHOLD) -
     )
 
 
+def update_offenders(known: DataFrame, earlier: DataFrame, added: DataFrame, threshold: int) -> DataFrame:
+    """Bring the ``known`` result of :func:`find_offenders` up to date with ``added`` user counts.
+
+    ``earlier`` holds what those same counts stood at before. Their old offences are exchanged for their new ones.
+    """
+    counters = earlier.unionByName(added).groupBy("date", "user_id", "ad_id")
+    current = find_offenders(counters.agg(F.sum("click_count").alias("click_count")), threshold)
+    superseded = find_offenders(earlier, threshold).withColumn("offences", -F.col("offences"))
+    return (
+        current.unionByName(superseded)
+        .unionByName(known.select(*current.columns))
+        .groupBy("user_id")
+        .agg(
+            F.min("first_offence_day").alias("first_offence_day"),
+            F.sum("offences").alias("offences"),
+            F.max("max_clicks").alias("max_clicks"),
+        )
+    )
+
+
 def find_click_rings(clicks: DataFrame, banned: DataFrame, min_slots: int = 3) -> DataFrame:
     """Rings of accounts, linked when two click the same ad in the same second at least ``min_slots`` times."""
     slots = complete_clicks(clicks).select("ad_id", F.unix_seconds("click_time").alias("second"), "user_id")
-    links = co_occurring_pairs(materialize(slots.distinct()), ["ad_id", "second"], "user_id", min_slots)
-    components = connected_components(links.toDF("src", "dst", "shared"))
+    links = connecting_pairs(materialize(slots.distinct()), ["ad_id", "second"], "user_id", min_slots)
+    components = connected_components(links.toDF("src", "dst"))
     members = mark_banned(components.toDF("user_id", "ring_id"), banned)
     rings = members.groupBy("ring_id").agg(
         F.count("*").alias("ring_size"), F.count_if("banned").alias("banned_members")
@@ -174,28 +195,28 @@ def attribute_payments(log: DataFrame, clicks: DataFrame, lookback_seconds: int
 
     Copies of a log row count once. Payments without such a click go under a null ad.
     """
-    listed = F.col("pay_category_ids").isNotNull() | F.col("pay_product_ids").isNotNull()
+    listed = log.where(has_user() & (F.col("pay_category_ids").isNotNull() | F.col("pay_product_ids").isNotNull()))
     payments = (
-        normalize_actions(log.where(has_user() & listed).select(*ACTION_LOG.columns).distinct())
+        normalize_actions(listed.select(*ACTION_LOG.columns).distinct())
         .where(is_payment() & is_timed())
-        .groupBy("user_id", F.col("action_time").alias("time"))
-        .agg(F.count("*").alias("payments"), F.sum(F.size("pay_product_ids")).alias("entries"))
+        .select("user_id", F.col("action_time").alias("time"), F.size("pay_product_ids").alias("entries"))
     )
-    # Payments fall on whole seconds, so only a user's last click up to each whole second can earn any.
+    # Payments fall on whole seconds, so a click can be moved up to the next one; the last click wins there.
     micros = F.unix_micros("click_time")
-    last_clicks = (
-        complete_clicks(clicks)
-        .groupBy("user_id", F.timestamp_micros(micros + F.pmod(-micros, MICROS_PER_SECOND)).alias("time"))
-        .agg(F.max(F.struct("click_time", "click_id", "ad_id")).alias("click"))
+    candidates = complete_clicks(clicks).select(
+        "user_id",
+        F.timestamp_micros(micros + F.pmod(-micros, MICROS_PER_SECOND)).alias("time"),
+        F.struct("click_time", "click_id", "ad_id").alias("click"),
     )
+    heavy = HeavyKeys.find(clicks.select("user_id").union(listed.select("user_id")), "user_id")
     age = F.unix_micros("time") - F.unix_micros("click.click_time")
     credited = F.when(age <= lookback_seconds * MICROS_PER_SECOND, F.col("click.ad_id"))
     return (
-        as_of_join(payments, last_clicks, "user_id", "time", "click")
+        as_of_join(payments, candidates, "user_id", "time", "click", heavy)
         .groupBy(F.to_date("time").alias("pay_day"), credited.alias("ad_id"))
         .agg(
-            F.sum("payments").alias("payments"),
+            F.sum("copies").alias("payments"),
             F.count_distinct("user_id").alias("paying_users"),
-            F.sum("entries").alias("paid_entries"),
+            F.sum(F.col("copies") * F.col("entries")).alias("paid_entries"),
         )
     )

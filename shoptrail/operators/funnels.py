@@ -11,7 +11,7 @@ from shoptrail.functions.constants import constant_array, constant_table
 from shoptrail.functions.kinds import has_session, is_click, is_order, is_payment, is_search, is_timed
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.pages import page_views
-from shoptrail.operators.sessions import roll_up_sessions
+from shoptrail.operators.sessions import heavy_sessions, roll_up_sessions
 from shoptrail.operators.tasks import Task, by_task, for_each_task, in_any_range
 from shoptrail.primitives.sequences import steps_reached
 
@@ -24,10 +24,14 @@ def page_funnel(log: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     tasks = [task for task in tasks if task.target_page_flow]
     flows = {task.task_id: constant_array(task.target_page_flow, "bigint") for task in tasks}
     flow = by_task(flows, constant_array([], "bigint"))
-    actions = for_each_task(normalize_actions(in_any_range(log, tasks)), tasks)
-    views = page_views(actions.where(F.array_contains(flow, F.col("page_id"))), ["task_id"])
+    actions = normalize_actions(in_any_range(log, tasks))
+    events = (
+        for_each_task(page_views(actions, "date"), tasks)
+        .where(F.array_contains(flow, F.col("page_id")))
+        .select("session_id", "task_id", "action_time", F.col("page_id").alias("symbol"))
+    )
     reached = (
-        steps_reached(views.withColumnRenamed("page_id", "symbol"), ["task_id", "session_id"], flow)
+        steps_reached(events, ["session_id", "task_id"], flow, heavy_sessions(actions))
         .groupBy("task_id", F.col("steps_reached").alias("step"))
         .agg(F.count("*").alias("stopped_here"))
     )
@@ -59,10 +63,9 @@ def search_to_payment_funnel(actions: DataFrame) -> DataFrame:
         actions.where(has_session() & is_timed())
         .select("session_id", "action_time", F.posexplode(F.array(*stages.values())).alias("symbol", "occurs"))
         .where("occurs")
-        .select("session_id", "action_time", "symbol", F.lit(1).alias("copies"))
-        .distinct()
+        .drop("occurs")
     )
-    progress = steps_reached(events, ["session_id"], constant_array(range(len(stages)), "int"))
+    progress = steps_reached(events, ["session_id"], constant_array(range(len(stages)), "int"), heavy_sessions(actions))
     return (
         roll_up_sessions(actions)
         .where(F.col("start_time").isNotNull())

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.kinds import is_payment, is_view
-from shoptrail.operators.pages import PATH_ORDER, page_steps, page_views
-from shoptrail.primitives.joins import lookup_join
+from shoptrail.functions.kinds import is_payment
+from shoptrail.operators.pages import PATH_ORDER, page_views
+from shoptrail.operators.sessions import heavy_sessions
+from shoptrail.primitives.sequences import with_next_in_slices
 from shoptrail.runtime import materialize, materialize_observing
 
 MAX_PAGES_IN_MEMORY = 1_000
@@ -68,16 +69,42 @@ def _fit_chain(actions: DataFrame, max_pages_in_memory: int) -> tuple[DataFrame,
 
 def _count_outcomes(actions: DataFrame) -> DataFrame:
     """Reduce the log to ``moves`` per page and outcome. This is the only step that grows with traffic."""
+    views = page_views(actions, is_payment().alias("pays"))
+    return (
+        heavy_sessions(actions)
+        .route(views, whole=_cut_paths, split=_cut_heavy_paths)
+        .groupBy(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"), "pays")
+        .agg(F.sum("copies").alias("moves"))
+    )
+
+
+def _cut_paths(views: DataFrame) -> DataFrame:
+    """Each view up to its session's first payment, with the page that it leads to."""
+    path = Window.partitionBy("session_id").orderBy(*PATH_ORDER, F.desc("pays"))
+    paid_before = F.count_if("pays").over(path.rowsBetween(Window.unboundedPreceding, -1)) > 0
+    next_page = F.when(~F.col("pays"), F.lead("page_id").over(path))
+    return (
+        views.withColumns({"paid_before": paid_before, "next_page_id": next_page})
+        .where(~F.col("paid_before"))
+        .select("page_id", "next_page_id", "pays", F.lit(1).alias("copies"))
+    )
+
+
+def _cut_heavy_paths(views: DataFrame) -> DataFrame:
+    """:func:`_cut_paths` without sorting a session whole. Heavy sessions are few, so their cuts are broadcast."""
     place = F.struct(*PATH_ORDER)
-    cuts = actions.where(is_payment() & is_view()).groupBy("session_id").agg(F.min(place).alias("cut"))
-    pays = place.eqNullSafe(F.col("cut"))
-    views = (
-        lookup_join(page_views(actions), cuts, "session_id", "left")
+    cuts = views.where("pays").groupBy("session_id").agg(F.min(place).alias("cut"))
+    kept = (
+        views.join(F.broadcast(cuts), "session_id", "left")
         .where(F.col("cut").isNull() | (place <= F.col("cut")))
-        .withColumns({"pays": pays, "copies": F.when(pays, 1).otherwise(F.col("copies"))})
-        .drop("cut")
+        .select("session_id", *PATH_ORDER, place.eqNullSafe(F.col("cut")).alias("pays"))
+    )
+    # Of several views at the cut only one stays, as the payment comes first among them.
+    return (
+        with_next_in_slices(kept, ["session_id"], PATH_ORDER)
+        .where(~F.col("pays") | F.col("next_page_id").isNull())
+        .select("page_id", "next_page_id", "pays", "copies")
     )
-    return page_steps(views).groupBy("from_page", "to_page", "pays").agg(F.sum("views").alias("moves"))
 
 
 def _value_pages(pages: DataFrame, visits: DataFrame) -> DataFrame:

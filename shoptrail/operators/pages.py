@@ -6,6 +6,7 @@ view, and repeated rows stay in the path.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -17,39 +18,33 @@ from shoptrail.functions.kinds import has_session, is_payment, is_view
 from shoptrail.functions.numbers import seconds_between
 from shoptrail.functions.text import join_values
 from shoptrail.operators.actions import normalize_actions
+from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.operators.tasks import Task, for_each_task, in_any_range
-from shoptrail.primitives.joins import lookup_join
-from shoptrail.primitives.sequences import collect_in_order, with_neighbours
+from shoptrail.primitives.sequences import collect_in_order, with_neighbours, with_next
+from shoptrail.primitives.skew import HeavyKeys
 from shoptrail.runtime import materialize
 
 PATH_ORDER = ("action_time", "page_id")
 ROUTE_SEPARATOR = ">"
 
 
-def page_views(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per session, second and page, with the number of ``copies`` of that view.
-
-    However many clients share a session id, a stretch of its path then holds a bounded number of rows.
-    """
-    return actions.where(is_view()).groupBy(*by, "session_id", *PATH_ORDER).agg(F.count("*").alias("copies"))
+def page_views(actions: DataFrame, *keep: Column | str) -> DataFrame:
+    """The session, time and page of every view, and the ``keep`` columns."""
+    return actions.where(is_view()).select(*keep, "session_id", *PATH_ORDER)
 
 
-def page_steps(views: DataFrame, by: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:
+def page_steps(views: DataFrame, heavy: HeavyKeys, by: Sequence[str] = ()) -> DataFrame:
     """Where the rows of :func:`page_views` lead: ``views`` of ``from_page`` go on to ``to_page`` after ``dwell``.
 
-    ``to_page`` and ``dwell`` are null for the last view of a path. Other columns of ``views`` stay. If the
-    copies of a view are spread over several rows, the columns ``ties`` must tell those apart.
+    Each value of ``by`` has paths of its own. ``to_page`` and ``dwell`` are null for the last view of a path.
+    Other columns of ``views`` stay.
     """
-    onward = (F.col("next_page_id"), seconds_between("action_time", "next_action_time"), F.lit(1).cast("bigint"))
-    to_own_copy = (F.col("page_id"), F.lit(0).cast("bigint"), F.col("copies") - 1)
-    return (
-        with_neighbours(views, [*by, "session_id"], [*PATH_ORDER, *ties])
-        .select(
-            *views.drop("page_id", "copies").columns,
-            F.col("page_id").alias("from_page"),
-            F.stack(F.lit(2), *onward, *to_own_copy).alias("to_page", "dwell", "views"),
-        )
-        .where(F.col("views") > 0)
+    return with_next(views, ["session_id", *by], PATH_ORDER, heavy).select(
+        *views.drop("page_id").columns,
+        F.col("page_id").alias("from_page"),
+        F.col("next_page_id").alias("to_page"),
+        seconds_between("action_time", "next_action_time").alias("dwell"),
+        F.col("copies").alias("views"),
     )
 
 
@@ -86,9 +81,10 @@ def measure_page_conversion(log: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     Paths are formed from the task's in-range rows. A step that nobody takes still has its row.
     """
     tasks = [task for task in tasks if len(task.target_page_flow or ()) > 1]
-    views = page_views(for_each_task(normalize_actions(in_any_range(log, tasks)), tasks), ["task_id"])
+    actions = normalize_actions(in_any_range(log, tasks))
+    views = for_each_task(page_views(actions, "date"), tasks).drop("date")
     layout = flow_steps(log.sparkSession, tasks)
-    counts = count_flow_steps(page_steps(views, ["task_id"]), tasks)
+    counts = count_flow_steps(page_steps(views, heavy_sessions(actions), by=["task_id"]), tasks)
     return with_convert_rate(layout.join(counts, layout.columns, "left").fillna(0))
 
 
@@ -96,7 +92,7 @@ def count_transitions(actions: DataFrame) -> DataFrame:
     """For every page, how often and in how many sessions it leads to each other page, or out (null)."""
     page_total = F.sum("transitions").over(Window.partitionBy("from_page"))
     return (
-        page_steps(page_views(actions))
+        page_steps(page_views(actions), heavy_sessions(actions))
         .groupBy("from_page", "to_page")
         .agg(F.sum("views").alias("transitions"), F.count_distinct("session_id").alias("sessions"))
         .withColumn("probability", F.col("transitions") / page_total)
@@ -136,7 +132,7 @@ def measure_dwell_times(actions: DataFrame) -> DataFrame:
     """
     page = Window.partitionBy("page_id")
     histogram = (
-        page_steps(page_views(actions))
+        page_steps(page_views(actions), heavy_sessions(actions))
         .where(F.col("dwell").isNotNull())
         .groupBy(F.col("from_page").alias("page_id"), "dwell")
         .agg(F.sum("views").alias("views"))
@@ -155,35 +151,39 @@ def measure_dwell_times(actions: DataFrame) -> DataFrame:
 
 
 def rank_routes(actions: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most common whole routes that at least two sessions took, with each run of a page once.
-
-    A session whose route has a length that no other route has cannot share it. Leaving those out changes
-    nothing, and it means that the endless route of a shared session id is never put together.
-    """
-    runs = materialize(
-        with_neighbours(page_views(actions), ["session_id"], PATH_ORDER)
-        .where(~F.col("page_id").eqNullSafe(F.col("previous_page_id")))
-        .select("session_id", *PATH_ORDER)
+    """The ``k`` most common whole routes that at least two sessions took, with each run of a page once."""
+    heavy = heavy_sessions(actions)
+    views = heavy.route(
+        page_views(actions),
+        whole=lambda views: views,
+        split=lambda views: _shareable_runs(views, actions.where(has_session() & heavy.is_ordinary)),
     )
-    one_of_a_kind = (
-        runs.groupBy("session_id")
-        .agg(F.count("*").alias("length"))
-        .groupBy("length")
-        .agg(F.count("*").alias("sessions"), F.min("session_id").alias("session_id"))
-        .where(F.col("sessions") == 1)
-        .select("session_id")
-    )
-    paying = actions.where(is_payment()).select("session_id", F.lit(True).alias("pays")).distinct()
+    opens_run = F.filter("pages", lambda page, n: ~page.eqNullSafe(F.get("pages", n - 1)))
+    paying = actions.where(is_payment()).groupBy("session_id").agg(F.count("*").alias("payments"))
     order = [F.desc("sessions"), F.asc("route")]
     return (
-        lookup_join(runs, one_of_a_kind, "session_id", "left_anti")
-        .groupBy("session_id")
-        .agg(join_values(collect_in_order("page_id", "action_time"), ROUTE_SEPARATOR).alias("route"))
+        views.groupBy("session_id")
+        .agg(collect_in_order("page_id", "action_time").alias("pages"))
         .join(paying, "session_id", "left")
-        .groupBy("route")
-        .agg(F.count("*").alias("sessions"), F.count("pays").alias("paying_sessions"))
+        .groupBy(join_values(opens_run, ROUTE_SEPARATOR).alias("route"))
+        .agg(F.count("*").alias("sessions"), F.count("payments").alias("paying_sessions"))
         .where(F.col("sessions") > 1)
         .orderBy(*order)
         .limit(k)
         .select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
     )
+
+
+def _shareable_runs(heavy_views: DataFrame, other_rows: DataFrame) -> DataFrame:
+    """One view per run of a page, for the heavy sessions whose route another session could have too.
+
+    A route that no other can equal in length is not shared. Leaving it out changes no result, and means that the
+    endless route of a shared session id is never put together.
+    """
+    linked = with_neighbours(heavy_views.distinct(), ["session_id"], PATH_ORDER)
+    runs = materialize(linked.where(~F.col("page_id").eqNullSafe(F.col("next_page_id"))).select(*heavy_views.columns))
+    lengths = dict(runs.groupBy("session_id").count().collect())
+    sessions_of_length = Counter(lengths.values())
+    longest_other = other_rows.groupBy("session_id").count().agg(F.max("count")).first()[0] or 0
+    shareable = [session for session, n in lengths.items() if n <= longest_other or sessions_of_length[n] > 1]
+    return runs.where(F.col("session_id").isin(shareable))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.kinds import has_session, is_category_click
 from shoptrail.functions.text import join_values
 from shoptrail.operators.pages import PATH_ORDER, ROUTE_SEPARATOR, page_views
+from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.primitives.partitioning import spread
 from shoptrail.primitives.sequences import collect_in_order, time_slice
+from shoptrail.primitives.skew import count_copies
 from shoptrail.runtime import materialize, materialize_observing
 
 SHORTEN_FROM_VIEWS = 1_000
@@ -85,19 +87,25 @@ def mine_page_sequences(
 
 
 def _weighted_paths(actions: DataFrame, max_length: int) -> DataFrame:
-    """The distinct paths and their ``sessions``. Slices are shortened before they are put together."""
-    run = F.array_repeat("page_id", F.least("copies", F.lit(max_length)).cast("int"))
-    return (
-        page_views(actions)
-        .groupBy("session_id", time_slice("action_time").alias("slice"))
-        .agg(F.flatten(collect_in_order(run, *PATH_ORDER)).alias("pages"))
-        .withColumn("pages", shorten_path(F.col("pages"), max_length))
-        .groupBy("session_id")
-        .agg(F.flatten(collect_in_order("pages", "slice")).alias("pages"))
-        .withColumn("pages", shorten_path(F.col("pages"), max_length))
-        .groupBy("pages")
-        .agg(F.count("*").alias("sessions"))
-    )
+    """The distinct paths and their ``sessions``. A heavy session's slices are shortened before they are joined."""
+
+    def whole(views: DataFrame) -> DataFrame:
+        return views.groupBy("session_id").agg(collect_in_order("page_id", "action_time").alias("pages"))
+
+    def split(views: DataFrame) -> DataFrame:
+        run = F.array_repeat("page_id", F.least("copies", F.lit(max_length)).cast("int"))
+        return (
+            count_copies(views)
+            .groupBy("session_id", time_slice("action_time").alias("slice"))
+            .agg(F.flatten(collect_in_order(run, *PATH_ORDER)).alias("pages"))
+            .withColumn("pages", shorten_path(F.col("pages"), max_length))
+            .groupBy("session_id")
+            .agg(F.flatten(collect_in_order("pages", "slice")).alias("pages"))
+            .withColumn("pages", shorten_path(F.col("pages"), max_length))
+        )
+
+    paths = heavy_sessions(actions).route(page_views(actions), whole=whole, split=split)
+    return spread(paths.groupBy("pages").agg(F.count("*").alias("sessions")), "pages")
 
 
 def _count_extensions(paths: DataFrame, prefixes: Sequence[list[int]], alphabet: list[int]) -> DataFrame:

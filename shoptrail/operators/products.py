@@ -11,12 +11,13 @@ from shoptrail.functions.json import is_string_or_integer, read_object, read_typ
 from shoptrail.functions.kinds import has_session, is_click, is_timed
 from shoptrail.functions.text import join_values, parse_id_list
 from shoptrail.operators.categories import EVENT_COUNTS, item_events, sum_events
+from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.operators.tasks import Task, for_each_task, in_any_range
 from shoptrail.primitives.graphs import page_rank, shortest_hops
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.pairs import co_occurring_pairs
 from shoptrail.primitives.ranking import top_per_group
-from shoptrail.primitives.sequences import with_neighbours
+from shoptrail.primitives.sequences import with_next
 from shoptrail.runtime import materialize, materialize_observing
 from shoptrail.schemas import ACTION_LOG
 
@@ -111,9 +112,9 @@ def find_products_ordered_together(log: DataFrame, min_baskets: int = 2) -> Data
 def product_moves(actions: DataFrame) -> DataFrame:
     """How often (``weight``) a click on product ``src`` is followed in its session by one on another, ``dst``."""
     clicks = actions.where(has_session() & is_click() & is_timed())
-    distinct_clicks = clicks.select("session_id", "action_time", F.col("click_product_id").alias("src")).distinct()
+    clicks = clicks.select("session_id", "action_time", F.col("click_product_id").alias("src"))
     return (
-        with_neighbours(distinct_clicks, ["session_id"], ["action_time", "src"])
+        with_next(clicks, ["session_id"], ["action_time", "src"], heavy_sessions(actions))
         .where(F.col("src") != F.col("next_src"))
         .groupBy("src", F.col("next_src").alias("dst"))
         .agg(F.count("*").alias("weight"))

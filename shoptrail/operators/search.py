@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_click, is_payment, is_search, is_timed
+from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.primitives.joins import as_of_join, lookup_join
 from shoptrail.primitives.ranking import top_per_group
-from shoptrail.primitives.sequences import with_neighbours
+from shoptrail.primitives.sequences import with_next
 from shoptrail.runtime import materialize
 
 
@@ -51,13 +52,12 @@ def credit_clicks_to_searches(actions: DataFrame) -> DataFrame:
     Returns ``action_time``, the click's product and category, and the number of such ``clicks``. Among
     simultaneous searches the smallest keyword wins. Clicks without an earlier search are left out.
     """
-    searches = _searches(actions).groupBy("session_id", "action_time").agg(F.min("keyword").alias("keyword"))
-    clicks = (
-        actions.where(has_session() & is_click() & is_timed())
-        .groupBy("session_id", "action_time", "click_product_id", "click_category_id")
-        .agg(F.count("*").alias("clicks"))
+    clicks = actions.where(has_session() & is_click() & is_timed())
+    clicks = clicks.select("session_id", "action_time", "click_product_id", "click_category_id")
+    credited = as_of_join(
+        clicks, _searches(actions), "session_id", "action_time", "keyword", heavy_sessions(actions), smallest_wins=True
     )
-    return as_of_join(clicks, searches, "session_id", "action_time", "keyword").where(F.col("keyword").isNotNull())
+    return credited.where(F.col("keyword").isNotNull()).withColumnRenamed("copies", "clicks")
 
 
 def top_products_per_keyword(actions: DataFrame, k: int = 3) -> DataFrame:
@@ -91,7 +91,7 @@ def find_trending_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
 def count_refinements(actions: DataFrame) -> DataFrame:
     """How often each keyword is followed by each different one as the next search of a session."""
     counts = materialize(
-        with_neighbours(_searches(actions).distinct(), ["session_id"], ["action_time", "keyword"])
+        with_next(_searches(actions), ["session_id"], ["action_time", "keyword"], heavy_sessions(actions))
         .where(F.col("keyword") != F.col("next_keyword"))
         .groupBy("keyword", "next_keyword")
         .agg(F.count("*").alias("refinements"), F.count_distinct("session_id").alias("sessions"))

@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_search
 from shoptrail.functions.numbers import seconds_between
+from shoptrail.primitives.skew import HeavyKeys
 
 USER_ATTRIBUTES = ("age", "professional", "city", "sex")
 
 
+def heavy_sessions(rows: DataFrame) -> HeavyKeys:
+    """The sessions too large to sort in one task, such as the one id that all clients without cookies share."""
+    return HeavyKeys.find(rows, "session_id")
+
+
 def roll_up_sessions(actions: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per session, and per value of ``by``, with its user, times, lengths and ``extra`` aggregates.
 

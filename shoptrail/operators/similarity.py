@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_user, is_click
+from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.pairs import tiled_pairs
 from shoptrail.primitives.partitioning import spread
 from shoptrail.runtime import materialize
@@ -29,35 +30,59 @@ def find_similar_users(
     clicked = materialize(
         log.where(has_user() & is_click()).select("user_id", "click_product_id").distinct().toDF("user", "product")
     )
+    owners = materialize(_name_sets(clicked, min_products))
+    sets = owners.where(F.col("user") == F.col("set")).select("set", "size")
+    contents = clicked.withColumnRenamed("user", "set").join(sets, "set", "left_semi")
+
     band_match = threshold**hashes_per_band
     bands = math.ceil(math.log(miss_chance) / math.log1p(-band_match)) if band_match < 1 else 1
-    signatures = materialize(_sign(clicked, bands, hashes_per_band).where(F.col("products") >= min_products))
+    buckets = materialize(_sign(contents, bands, hashes_per_band)).select("set", F.explode("buckets").alias("bucket"))
+    similar = _verify(tiled_pairs(buckets, ["bucket"], "set").distinct(), sets, clicked, threshold)
 
-    buckets = signatures.select("user", F.explode("buckets").alias("bucket"))
-    candidates = tiled_pairs(buckets, ["bucket"], "user").distinct()
     for side in "ab":
-        sizes = signatures.select(F.col("user").alias(f"user_{side}"), F.col("products").alias(f"size_{side}"))
-        candidates = candidates.join(sizes, f"user_{side}")
-    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-
-    jaccard = F.col("shared_products") / (F.col("size_a") + F.col("size_b") - F.col("shared_products"))
+        similar = similar.join(owners.select("user", "set").toDF(side, f"set_{side}"), f"set_{side}")
+    equal = tiled_pairs(owners, ["set"], "user").join(owners.withColumnRenamed("user", "user_a"), "user_a")
     return (
-        spread(candidates.where(close_in_size), "user_a", "user_b")
-        .join(clicked.toDF("user_a", "product"), "user_a")
-        .join(clicked.toDF("user_b", "product"), ["user_b", "product"])
-        .groupBy("user_a", "user_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared_products"))
-        .select("user_a", "user_b", "shared_products", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= threshold)
+        similar.select(F.least("a", "b"), F.greatest("a", "b"), "shared", "jaccard")
+        .union(equal.select("user_a", "user_b", "size", F.lit(1.0)))
+        .toDF("user_a", "user_b", "shared_products", "jaccard")
     )
 
 
-def _sign(clicked: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """Each user's number of ``products``, and one bucket per band of minimum hashes."""
+def _name_sets(clicked: DataFrame, min_products: int) -> DataFrame:
+    """Each ``user`` with the ``size`` of their ``set``, which is named after the smallest user who has it.
+
+    Sets are recognised by a fingerprint of 128 bits, so that a farm of identical accounts is compared only once.
+    """
+    halves = {name: F.bit_xor(F.xxhash64(F.lit(name), "product")).alias(name) for name in ("high", "low")}
+    prints = clicked.groupBy("user").agg(F.count("*").alias("size"), *halves.values())
+    prints = prints.where(F.col("size") >= min_products)
+    names = prints.groupBy("size", *halves).agg(F.min("user").alias("set"))
+    return lookup_join(prints, names, ["size", *halves]).select("user", "set", "size")
+
+
+def _sign(contents: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """Each set's ``buckets``: one per band of minimum hashes."""
 
     def bucket(band: int) -> str:
-        minima = (f"min(xxhash64({band}, {row}, product))" for row in range(hashes_per_band))
+        minima = (f"min(xxhash64({band * hashes_per_band + row}, product))" for row in range(hashes_per_band))
         return f"xxhash64({', '.join(minima)})"
 
-    buckets = F.expr(f"array({', '.join(map(bucket, range(bands)))})")
-    return clicked.groupBy("user").agg(F.count("*").alias("products"), buckets.alias("buckets"))
+    return contents.groupBy("set").agg(F.expr(f"array({', '.join(map(bucket, range(bands)))})").alias("buckets"))
+
+
+def _verify(candidates: DataFrame, sets: DataFrame, clicked: DataFrame, threshold: float) -> DataFrame:
+    """The candidate pairs of sets that reach the threshold, with their exact ``shared`` count and ``jaccard``."""
+    for side in "ab":
+        candidates = candidates.join(sets.toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
+    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return (
+        spread(candidates.where(close_in_size), "set_a", "set_b")
+        .join(clicked.toDF("set_a", "product"), "set_a")
+        .join(clicked.toDF("set_b", "product"), ["set_b", "product"])
+        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .agg(F.count("*").alias("shared"))
+        .select("set_a", "set_b", "shared", jaccard.alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_payment
 from shoptrail.functions.numbers import HOUR, MINUTE, heaviest
-from shoptrail.operators.sessions import roll_up_sessions
+from shoptrail.operators.sessions import heavy_sessions, roll_up_sessions
 from shoptrail.primitives.sequences import SLICE_SECONDS
 
 SEGMENT_COLUMNS = ("sex", "age_band", "professional")
@@ -83,29 +83,42 @@ def hourly_peaks(actions: DataFrame) -> DataFrame:
 
 
 def find_crawlers(actions: DataFrame, threshold: int = 30, seconds: int = MINUTE) -> DataFrame:
-    """Sessions with at least ``threshold`` rows within some ``seconds``, with their largest such burst.
+    """Sessions with at least ``threshold`` rows within some ``seconds``, with their largest such burst."""
+    second = F.col("second")
 
-    Rows are counted per second, and the sliding sum runs per time slice. The opening seconds of each slice
-    are also lent to the slice before, so that no burst is cut.
-    """
-    width = max(SLICE_SECONDS, seconds)
-    own_slice, earliest_slice = F.floor(F.col("second") / width), F.floor((F.col("second") - seconds + 1) / width)
-    ahead = Window.partitionBy("session_id", "slice").orderBy("second").rangeBetween(0, seconds - 1)
-    fast = F.col("second").isNotNull() & (F.col("burst") >= threshold)
+    def with_burst(moments: DataFrame, *partition: str) -> DataFrame:
+        ahead = Window.partitionBy(*partition).orderBy(second).rangeBetween(0, seconds - 1)
+        return moments.withColumn("burst", F.sum(F.when(second.isNotNull(), F.col("rows"))).over(ahead))
+
+    def per_second(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("session_id", "second").agg(F.count("*").alias("rows"), F.min("user_id").alias("user_id"))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        # Looking a fixed number of rows ahead is cheap, and spares all but the fast sessions the sliding sum.
+        session = Window.partitionBy("session_id")
+        opens_burst = F.lead(second, max(threshold - 1, 0)).over(session.orderBy(second)) - second < seconds
+        marked = rows.withColumn("fast", opens_burst).withColumn("fast", F.bool_or("fast").over(session))
+        return with_burst(per_second(marked.where("fast")), "session_id")
+
+    def split(rows: DataFrame) -> DataFrame:
+        # The opening seconds of each slice are also lent to the slice before, so that no burst is cut.
+        width = max(SLICE_SECONDS, seconds)
+        own_slice, earliest_slice = F.floor(second / width), F.floor((second - seconds + 1) / width)
+        lent = per_second(rows).withColumn("slice", F.explode_outer(F.sequence(earliest_slice, own_slice)))
+        return with_burst(lent, "session_id", "slice").where(F.col("slice").eqNullSafe(own_slice)).drop("slice")
+
+    rows = actions.where(has_session()).select("session_id", "user_id", F.unix_seconds("action_time").alias("second"))
+    fast = F.when(F.col("burst") >= threshold, F.col("burst"))
     return (
-        actions.where(has_session())
-        .groupBy("session_id", F.unix_seconds("action_time").alias("second"))
-        .agg(F.count("*").alias("rows"), F.min("user_id").alias("user_id"))
-        .withColumn("slice", F.explode_outer(F.sequence(earliest_slice, own_slice)))
-        .withColumn("burst", F.sum("rows").over(ahead))
-        .where(F.col("slice").eqNullSafe(own_slice))
+        heavy_sessions(actions)
+        .route(rows, whole=whole, split=split)
+        .groupBy("session_id", fast.alias("burst"))
+        .agg(F.min("user_id").alias("user_id"), F.min(second).alias("second"), F.sum("rows").alias("rows"))
         .groupBy("session_id")
         .agg(
             F.min("user_id").alias("user_id"),
-            F.max(F.when(fast, F.col("burst"))).alias("peak_actions"),
-            F.timestamp_seconds(F.min_by("second", F.when(fast, F.struct(-F.col("burst"), "second")))).alias(
-                "peak_start"
-            ),
+            F.max("burst").alias("peak_actions"),
+            F.timestamp_seconds(F.max_by(second, "burst")).alias("peak_start"),
             F.sum("rows").alias("step_length"),
         )
         .where(F.col("peak_actions").isNotNull())

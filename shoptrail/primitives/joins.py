@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import MICROS_PER_SECOND, period_number
 from shoptrail.primitives.sequences import time_slice
+from shoptrail.primitives.skew import HeavyKeys, count_copies, one_copy
 
 SALTS = 1_024
-SALTED_KEYS = 100
+# Salting a key costs only copies of its one lookup row, so it pays off early.
+SALT_FROM_ROWS = 20_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,16 +30,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like :func:`lookup_join`, for raw rows that cannot be aggregated first.
 
-    Adaptive execution looks for skew in bytes, and a mass of copies compresses to almost none. So the most
-    frequent keys, a fixed number that is safe to broadcast, are found by a count and split explicitly.
+    Adaptive execution looks for skew in bytes, and a mass of copies compresses to almost none. So frequent
+    keys are found by counting. Their rows are dealt out over many tasks, each with a copy of the lookup row.
     """
-    on = list(on)
-    counts = rows.groupBy(*on).count()
-    hot = F.broadcast(counts.orderBy(F.desc("count"), *on).limit(SALTED_KEYS).select(*on, F.lit(True).alias("_hot")))
-    salts = F.when(F.col("_hot"), SALTS).otherwise(1)
-    salted_rows = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    salted_lookup = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.drop("_hot").join(salted_lookup.drop("_hot"), [*on, "_salt"], how).drop("_salt")
+    heavy = HeavyKeys.find(rows, F.xxhash64(*on), SALT_FROM_ROWS)
+    if not heavy.values:
+        return rows.join(lookup, list(on), how)
+    # Equal numbers of different types hash differently.
+    lookup = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    salts = F.when(heavy.is_heavy, SALTS).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -46,38 +50,39 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> Da
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_unwanted_{name}")) for name in key], "left_anti")
 
 
-def as_of_join(rows: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, events: DataFrame, key: str, time: str, value: str, heavy: HeavyKeys, smallest_wins: bool = False
+) -> DataFrame:
     """Add to each row the ``value`` of its key's latest event at the same time or earlier, else null.
 
-    ``events`` must have at most one row per key and time, with a non-null value. Each time slice of a key
-    is sorted on its own, after being handed the last value of the slices before it.
+    Values must not be null. Among simultaneous events the largest wins, or the smallest if so asked. A returned
+    row stands for ``copies`` equal rows.
     """
-    rows = rows.withColumns({"_slice": time_slice(time), "_is_row": F.lit(True)})
-    events = events.select(key, time, value, time_slice(time).alias("_slice"), F.lit(False).alias("_is_row"))
-    both = rows.unionByName(events, allowMissingColumns=True)
-
-    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    handed_over = (
-        both.groupBy(key, "_slice")
-        .agg(
-            F.max_by(value, F.when(~F.col("_is_row"), F.col(time))).alias(value),
-            F.bool_or("_is_row").alias("_has_rows"),
+    rows = rows.withColumn("_is_row", F.lit(True))
+    events = events.select(key, time, value, F.lit(False).alias("_is_row"))
+    winner, winner_last = (F.min(value), F.desc(value)) if smallest_wins else (F.max(value), F.asc(value))
+
+    def carry_forward(both: DataFrame, *partition: str) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(time), "_is_row", winner_last)
+        latest = F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return both.withColumn(value, latest).where("_is_row").drop("_is_row", "_slice")
+
+    def whole(rows: DataFrame, events: DataFrame) -> DataFrame:
+        return carry_forward(rows.withColumn("copies", one_copy()).unionByName(events, allowMissingColumns=True), key)
+
+    def split(rows: DataFrame, events: DataFrame) -> DataFrame:
+        winners = events.groupBy(key, time, "_is_row").agg(winner.alias(value))
+        both = count_copies(rows).unionByName(winners, allowMissingColumns=True).withColumn("_slice", time_slice(time))
+        # Each slice is sorted on its own, after being handed the last value of the slices before it.
+        earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        handed_over = (
+            both.groupBy(key, "_slice")
+            .agg(F.max_by(value, F.when(~F.col("_is_row"), F.col(time))).alias(value))
+            .withColumn(value, F.last(value, ignorenulls=True).over(earlier_slices))
         )
-        .withColumn(value, F.last(value, ignorenulls=True).over(earlier_slices))
-        .where(F.col("_has_rows") & F.col(value).isNotNull())
-        .drop("_has_rows")
-    )
-    so_far = (
-        Window.partitionBy(key, "_slice")
-        .orderBy(F.col(time).asc_nulls_first(), "_is_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        both.unionByName(handed_over, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-        .where("_is_row")
-        .drop("_slice", "_is_row")
-    )
+        return carry_forward(both.unionByName(handed_over, allowMissingColumns=True), key, "_slice")
+
+    return heavy.route(rows, events, whole=whole, split=split)
 
 
 def mark_followed(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import heaviest
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.partitioning import spread
 from shoptrail.primitives.ranking import top_per_group
@@ -15,23 +17,34 @@ from shoptrail.runtime import materialize, materialize_observing
 TILE_SIZE = 256
 
 
-def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, tile_size: int = TILE_SIZE) -> DataFrame:
+def tiled_pairs(
+    members: DataFrame, group: Sequence[str], member: str, tile_size: int = TILE_SIZE, settled: str | None = None
+) -> DataFrame:
     """Rows ``<member>_a`` < ``<member>_b``, once for each group that holds both. Reads ``members`` twice.
 
     The output is quadratic in the size of a group, so pass only groups that were pruned to candidates. A
     group is cut into tiles of about ``tile_size`` members, and any task may take any two of its tiles.
+    Members for which the boolean column ``settled`` holds are not paired with each other.
     """
-    tile_count = F.ceil(F.col("_size") / tile_size)
+    is_settled = F.col(settled) if settled else F.lit(False)
+    layout = members.groupBy(*group).agg(
+        F.count("*").alias("_size"),
+        F.ceil(F.count_if(~is_settled) / tile_size).alias("_open_tiles"),
+        F.ceil(F.count_if(is_settled) / tile_size).alias("_settled_tiles"),
+    )
+    # Tiles of settled members are numbered below zero. They host the other tiles and visit none.
+    ticket = F.xxhash64(member)
+    tile = F.when(is_settled, -1 - F.pmod(ticket, "_settled_tiles")).otherwise(F.pmod(ticket, "_open_tiles"))
     tiles = (
-        _in_shared_groups(members, group)
-        .groupBy(*group, tile_count.alias("_tiles"), F.pmod(F.xxhash64(member), tile_count).alias("_tile"))
+        lookup_join(members, layout.where(F.col("_size") > 1).drop("_size"), group)
+        .groupBy(*group, "_settled_tiles", tile.alias("_tile"))
         .agg(F.collect_list(member).alias("_members"))
     )
     meeting = [*group, "_partner"]
-    visitors = tiles.withColumn("_partner", F.explode(F.sequence("_tile", F.col("_tiles") - 1)))
+    partners = F.when(F.col("_tile") >= 0, F.sequence(-F.col("_settled_tiles"), "_tile"))
     hosts = tiles.select(*group, F.col("_tile").alias("_partner"), F.col("_members").alias("_partners"))
     return (
-        spread(visitors, *meeting)
+        spread(tiles.withColumn("_partner", F.explode(partners)), *meeting)
         .join(hosts, meeting)
         .withColumn("_one", F.explode("_members"))
         .withColumn("_other", F.explode("_partners"))
@@ -50,41 +63,87 @@ def co_occurring_pairs(
     qualifying pair still meets in the smallest group it shares. The groups that were sat out are then
     looked up for just the pairs that met.
     """
-    sized = _in_shared_groups(members, group)
-    frequent = sized.groupBy(member).count().where(F.col("count") >= min_shared).select(member)
-    eligible, seen = materialize_observing(lookup_join(sized, frequent, member), largest=F.max("_size"))
-    pair = [f"{member}_a", f"{member}_b"]
+    search = _PairSearch(list(group), member, min_shared, tile_size)
+    eligible, has_large_groups = search.prune(members)
+    counts = search.count_sitting_out(eligible) if has_large_groups else search.count_meetings(eligible)
+    return counts.where(F.col("shared") >= min_shared)
 
-    def meetings(present: DataFrame) -> DataFrame:
-        found = tiled_pairs(present.drop("_size"), group, member, tile_size)
-        return found.groupBy(*pair).agg(F.count("*").alias("shared"))
 
-    if (seen["largest"] or 0) <= tile_size:
-        return meetings(eligible).where(F.col("shared") >= min_shared)
-
-    in_large = eligible.where(F.col("_size") > tile_size)
-    sat_out = materialize(
-        top_per_group(in_large, [member], [F.desc("_size"), *group], min_shared - 1).select(*group, member)
-    )
-    met = materialize(meetings(eligible.join(sat_out, [*group, member], "left_anti")))
+def connecting_pairs(
+    members: DataFrame, group: Sequence[str], member: str, min_shared: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Enough of the :func:`co_occurring_pairs` to connect the same members, directly or through others.
 
-    def missed_by(absent: str, other: str) -> DataFrame:
+    A crowd that shares many groups has quadratically many pairs, but needs only one each to be connected. So
+    every large group gets a hub, and members that are known to pair with it are not compared with each other.
+    """
+    search = _PairSearch(list(group), member, min_shared, tile_size)
+    eligible, has_large_groups = search.prune(members)
+    if not has_large_groups:
+        return search.count_meetings(eligible).where(F.col("shared") >= min_shared).drop("shared")
+    spokes = materialize(search.attach_to_hubs(eligible))
+    marked = eligible.join(spokes, [*group, member], "left").withColumn("_settled", F.col("_hub").isNotNull())
+    others = search.count_sitting_out(marked, settled="_settled").where(F.col("shared") >= min_shared)
+    with_hubs = spokes.where(F.col(member) != F.col("_hub")).select(F.least(member, "_hub"), F.greatest(member, "_hub"))
+    return others.drop("shared").union(with_hubs).distinct()
+
+
+@dataclass(frozen=True)
+class _PairSearch:
+    """The steps of a search for members that share ``min_shared`` groups. A large group is more than one tile."""
+
+    group: list[str]
+    member: str
+    min_shared: int
+    tile_size: int
+
+    @property
+    def pair(self) -> list[str]:
+        return [f"{self.member}_a", f"{self.member}_b"]
+
+    def prune(self, members: DataFrame) -> tuple[DataFrame, bool]:
+        """The memberships that can contribute to a pair, with the group's ``_size``, and whether any is large."""
+        sizes = members.groupBy(*self.group).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+        sized = lookup_join(members, sizes, self.group)
+        frequent = sized.groupBy(self.member).count().where(F.col("count") >= self.min_shared).drop("count")
+        eligible, seen = materialize_observing(lookup_join(sized, frequent, self.member), largest=F.max("_size"))
+        return eligible, (seen["largest"] or 0) > self.tile_size
+
+    def attach_to_hubs(self, eligible: DataFrame) -> DataFrame:
+        """The memberships in large groups whose member pairs with the ``_hub``, the group's busiest member."""
+        in_large = eligible.where(F.col("_size") > self.tile_size).select(*self.group, self.member)
+        busyness = in_large.groupBy(self.member).count()
+        hubs = (
+            lookup_join(in_large, busyness, self.member)
+            .groupBy(*self.group)
+            .agg(heaviest(self.member, F.col("count")).alias("_hub"))
+        )
+        beside_hub = lookup_join(in_large, hubs, self.group)
+        proven = beside_hub.groupBy(self.member, "_hub").count().where(F.col("count") >= self.min_shared)
+        return lookup_join(beside_hub, proven.drop("count"), [self.member, "_hub"])
+
+    def count_meetings(self, present: DataFrame, settled: str | None = None) -> DataFrame:
+        found = tiled_pairs(present, self.group, self.member, self.tile_size, settled)
+        return found.groupBy(*self.pair).agg(F.count("*").alias("shared"))
+
+    def count_sitting_out(self, eligible: DataFrame, settled: str | None = None) -> DataFrame:
+        """:meth:`count_meetings` for the pairs that still meet when members sit out of their largest groups."""
+        membership = [*self.group, self.member]
+        in_large = eligible.where(F.col("_size") > self.tile_size)
+        largest = top_per_group(in_large, [self.member], [F.desc("_size"), *self.group], self.min_shared - 1)
+        sat_out = materialize(largest.select(*membership))
+        met = materialize(self.count_meetings(eligible.join(sat_out, membership, "left_anti"), settled))
+
+        def missed_by(absent: str, other: str) -> DataFrame:
+            return (
+                met.join(sat_out.withColumnRenamed(self.member, absent), absent)
+                .join(in_large.withColumnRenamed(self.member, other), [*self.group, other], "left_semi")
+                .select(*self.pair, *self.group)
+            )
+
+        missed = missed_by(*self.pair).union(missed_by(*reversed(self.pair))).distinct()
         return (
-            met.join(sat_out.withColumnRenamed(member, absent), absent)
-            .join(in_large.withColumnRenamed(member, other), [*group, other], "left_semi")
-            .select(*pair, *group)
+            met.unionByName(missed.select(*self.pair, F.lit(1).alias("shared")))
+            .groupBy(*self.pair)
+            .agg(F.sum("shared").alias("shared"))
         )
-
-    missed = missed_by(*pair).union(missed_by(*reversed(pair))).distinct()
-    return (
-        met.unionByName(missed.select(*pair, F.lit(1).alias("shared")))
-        .groupBy(*pair)
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-
-
-def _in_shared_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The members of groups of two or more, with the group's ``_size``."""
-    sizes = members.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    return lookup_join(members, sizes, group)

@@ -1,8 +1,10 @@
-"""Work on the time-ordered events of a key without sorting the whole key in one task.
+"""Work on the time-ordered events of a key, such as a session, whatever its size.
 
-Events are cut into short time slices. Each slice is handled on its own, and a second step sees only a
-summary per slice. The first step is bounded by the length of a slice and the second by the calendar, so
-neither grows with the share of the traffic that one key holds.
+An ordinary key is sorted whole, in one shuffle. A heavy key has its copies counted and is cut into short time
+slices. Each slice is handled on its own, and a second step sees only a summary per slice. The first step is
+bounded by the length of a slice and the second by the calendar.
+
+Throughout, ``order`` starts with a non-null timestamp, and events that tie on key and order are copies.
 """
 
 from __future__ import annotations
@@ -11,8 +13,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from shoptrail.functions.numbers import MINUTE, period_number
+from shoptrail.primitives.partitioning import expand
+from shoptrail.primitives.ranking import with_total_before
+from shoptrail.primitives.skew import HeavyKeys, count_copies, one_copy
 
 SLICE_SECONDS = 15 * MINUTE
 
@@ -21,63 +27,115 @@ def time_slice(time: Column | str) -> Column:
     return period_number(time, SLICE_SECONDS)
 
 
-def with_neighbours(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``previous_<column>`` and ``next_<column>`` for each ordering column, as ``lag`` and ``lead`` do.
+def collect_in_order(value: Column | str, *order: Column | str) -> Column:
+    """An aggregate that lists ``value`` sorted by ``order`` and then by itself. Not for heavy keys."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
 
-    ``order`` starts with a non-null timestamp, and events must be unique on ``keys`` and ``order``: count
-    copies beforehand. Only the first and last event of each slice take part in the window over the key.
+
+def with_next(events: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    """Add ``next_<column>`` for each ordering column, as ``lead`` does.
+
+    A returned row stands for ``copies`` events that are equal and have an equal successor. Name the most
+    distinctive key first: Spark sorts fastest on its leading column.
     """
-    time = order[0]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     in_key = Window.partitionBy(*keys).orderBy(*order)
-    linked = events.withColumn("_slice", time_slice(time)).withColumns(
-        {
-            **{f"previous_{name}": F.lag(name).over(in_slice) for name in order},
-            **{f"next_{name}": F.lead(name).over(in_slice) for name in order},
-        }
+    return heavy.route(
+        events,
+        whole=lambda rows: rows.withColumns({**_leads(order, in_key), "copies": one_copy()}),
+        split=lambda rows: with_next_in_slices(rows, keys, order),
     )
-    opens, closes = F.col(f"previous_{time}").isNull(), F.col(f"next_{time}").isNull()
 
-    def across(at_edge: Column, outside: Column, name: str) -> Column:
-        return F.when(at_edge, outside.over(in_key)).otherwise(F.col(name))
 
-    edges = linked.where(opens | closes).withColumns(
-        {
-            **{f"previous_{name}": across(opens, F.lag(name), f"previous_{name}") for name in order},
-            **{f"next_{name}": across(closes, F.lead(name), f"next_{name}") for name in order},
-        }
+def with_next_in_slices(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`with_next` for events that all have heavy keys."""
+    following = [f"next_{name}" for name in order]
+    last_copy, earlier_copies = (*following, one_copy()), (*order, F.col("copies") - 1)
+    return (
+        with_neighbours(count_copies(events), keys, order)
+        .select(*events.columns, F.stack(F.lit(2), *last_copy, *earlier_copies).alias(*following, "copies"))
+        .where(F.col("copies") > 0)
     )
-    return linked.where(~opens & ~closes).unionByName(edges).drop("_slice")
 
 
-def collect_in_order(value: Column | str, *order: Column | str) -> Column:
-    """An aggregate that lists ``value`` sorted by ``order``. Use it on groups of bounded size only."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
+def number_events(events: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    """Give every event its ``position`` within its key, from 1, and the ``previous_`` and ``next_`` columns."""
 
+    def whole(rows: DataFrame) -> DataFrame:
+        in_key = Window.partitionBy(*keys).orderBy(*order)
+        position = F.row_number().over(in_key).cast("bigint")
+        return rows.withColumns({"position": position, **_lags(order, in_key), **_leads(order, in_key)})
 
-def steps_reached(events: DataFrame, keys: Sequence[str], flow: Column) -> DataFrame:
-    """Count per key how many leading symbols of ``flow`` occur in order, with anything in between.
+    def split(rows: DataFrame) -> DataFrame:
+        copy, copies = F.col("_copy"), F.col("copies")
+        placed = with_total_before(count_copies(rows), keys, time_slice(order[0]), order, copies)
+        own_copies = {
+            f"{side}_{name}": F.when(has_copy, F.col(name)).otherwise(F.col(f"{side}_{name}"))
+            for side, has_copy in (("previous", copy > 1), ("next", copy < copies))
+            for name in order
+        }
+        return (
+            expand(with_neighbours(placed, keys, order), copies, "_copy")
+            .withColumns({"position": F.col("total_before") + copy, **own_copies})
+            .drop("_copy", "copies", "total_before")
+        )
+
+    return heavy.route(events, whole=whole, split=split)
 
-    ``events`` has ``action_time``, ``symbol`` and ``copies``, is unique on the key and the first two, and is
-    ordered by them. ``flow`` is an array that may depend on the keys. Returns the keys and ``steps_reached``.
 
-    Each slice is reduced to a table that says, for any number of steps done before it, how many are done
-    after it. Chaining these tables gives the result for the key.
+def with_neighbours(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous_<column>`` and ``next_<column>`` to distinct events, slice by slice.
+
+    Only the first and last event of each slice take part in the window over the key.
+    """
+    time = order[0]
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    linked = events.withColumn("_slice", time_slice(time)).withColumns(_lags(order, in_slice) | _leads(order, in_slice))
+
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    opens, closes = F.col(f"previous_{time}").isNull(), F.col(f"next_{time}").isNull()
+    across_slices = {
+        name: F.when(at_edge, outside).otherwise(F.col(name))
+        for at_edge, neighbours in ((opens, _lags(order, in_key)), (closes, _leads(order, in_key)))
+        for name, outside in neighbours.items()
+    }
+    edges = linked.where(opens | closes).withColumns(across_slices)
+    return linked.where(~opens & ~closes).unionByName(edges).drop("_slice")
+
+
+def steps_reached(events: DataFrame, keys: Sequence[str], flow: Column, heavy: HeavyKeys) -> DataFrame:
+    """Count per key how many leading symbols of ``flow`` occur in order, with anything in between.
+
+    ``events`` has the keys, ``action_time`` and ``symbol``, and is ordered by the last two. ``flow`` is an array
+    that may depend on the keys. Returns the keys and ``steps_reached``.
     """
-    steps = F.size("_flow")
-
-    def advance(done: Column, symbol: Column) -> Column:
-        return F.when(F.get("_flow", done) == symbol, done + 1).otherwise(done)
-
-    run = F.array_repeat("symbol", F.least(F.col("copies"), F.size(flow)).cast("int"))
-    slices = (
-        events.groupBy(*keys, time_slice("action_time").alias("_slice"))
-        .agg(F.flatten(collect_in_order(run, "action_time", "symbol")).alias("_symbols"))
-        .withColumn("_flow", flow)
-        .withColumn(
-            "_after", F.transform(F.sequence(F.lit(0), steps), lambda done: F.aggregate("_symbols", done, advance))
+
+    def walk(done: Column) -> Column:
+        return F.aggregate("_symbols", done, lambda n, symbol: F.when(F.get("_flow", n) == symbol, n + 1).otherwise(n))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        paths = rows.groupBy(*keys).agg(collect_in_order("symbol", "action_time").alias("_symbols"))
+        return paths.withColumn("_flow", flow).select(*keys, walk(F.lit(0)).alias("steps_reached"))
+
+    def split(rows: DataFrame) -> DataFrame:
+        # A slice becomes a table that says, for any number of steps done before it, how many are done after it.
+        run = F.array_repeat("symbol", F.least(F.col("copies"), F.size(flow)).cast("int"))
+        slices = (
+            count_copies(rows)
+            .groupBy(*keys, time_slice("action_time").alias("_slice"))
+            .agg(F.flatten(collect_in_order(run, "action_time", "symbol")).alias("_symbols"))
+            .withColumn("_flow", flow)
+            .withColumn("_after", F.transform(F.sequence(F.lit(0), F.size("_flow")), walk))
         )
-    )
-    chained = F.aggregate(collect_in_order("_after", "_slice"), F.lit(0), lambda done, after: after[done])
-    return slices.groupBy(*keys).agg(chained.alias("steps_reached"))
+        chained = F.aggregate(collect_in_order("_after", "_slice"), F.lit(0), lambda done, after: after[done])
+        return slices.groupBy(*keys).agg(chained.alias("steps_reached"))
+
+    return heavy.route(events, whole=whole, split=split)
+
+
+def _lags(order: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    return {f"previous_{name}": F.lag(name).over(window) for name in order}
+
+
+def _leads(order: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    return {f"next_{name}": F.lead(name).over(window) for name in order}

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.kinds import is_timed, is_view
+from shoptrail.functions.kinds import is_timed
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.categories import EVENT_COUNTS, category_order, item_events, sum_events
 from shoptrail.operators.pages import PATH_ORDER, count_flow_steps, page_steps, page_views, with_convert_rate
+from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.operators.tasks import Task, for_each_task, in_any_range
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.ranking import top_per_group
@@ -32,11 +33,11 @@ DAILY_CONVERSION = TableSpec(
     key=("task_id", "view_day", "step", "from_page", "to_page"),
 )
 _VIEW = "task_id bigint, session_id string, view_day date, action_time timestamp, page_id bigint"
-PATH_VIEWS = TableSpec("path_view", _VIEW, partition_by="view_day")
+PATH_VIEWS = TableSpec("path_view", _VIEW, partition_by="view_day", gather=False)
 # The first and last view that each batch brought for a session and day.
 PATH_ENDS = TableSpec("path_end", _VIEW)
 
-_PATH = ["task_id", "session_id"]
+_PATH = ["session_id", "task_id"]
 
 
 def start_category_leaders(
@@ -75,29 +76,18 @@ def start_page_conversion(
     Views that merely seem adjacent in this excerpt are so both times and cancel out.
     """
 
-    def counts(views: DataFrame, sign: int) -> DataFrame:
-        steps = page_steps(views, ["task_id"], ties=["stored"]).withColumn("views", sign * F.col("views"))
-        return count_flow_steps(steps, tasks, by=["view_day"])
-
     def update(batch: DataFrame, store: FolderStore) -> None:
-        # The copies of stored views cancel out too, so each stands for one.
-        as_stored = {"stored": F.lit(True), "copies": F.lit(1).cast("bigint")}
-        with (
-            cached(page_views(batch, ["task_id", "view_day"])) as new,
-            cached(_stored_views_around(new, store).withColumns(as_stored)) as around,
-        ):
-            together = around.unionByName(new.withColumn("stored", F.lit(False)))
-            change = counts(together, sign=1).unionByName(counts(around, sign=-1))
+        with cached(_stored_views_around(batch, store)) as around:
             run_together(
                 store.spark,
-                lambda: store.table(DAILY_CONVERSION).add_counts(change),
-                lambda: store.table(PATH_VIEWS).append(new),
-                lambda: store.table(PATH_ENDS).append(_day_ends(new)),
+                lambda: store.table(DAILY_CONVERSION).add_counts(_change_in_steps(around, batch, tasks)),
+                lambda: store.table(PATH_VIEWS).append(batch),
+                lambda: store.table(PATH_ENDS).append(_day_ends(batch)),
             )
 
-    views = for_each_task(normalize_actions(in_any_range(log, tasks)), tasks).where(is_view())
+    views = for_each_task(page_views(normalize_actions(in_any_range(log, tasks)), "date"), tasks)
     rows = PATH_VIEWS.conform(views.withColumn("view_day", F.to_date("action_time")))
-    return start_batches(rows, target, DAILY_CONVERSION.name, update, interval, cache=False)
+    return start_batches(rows, target, DAILY_CONVERSION.name, update, interval)
 
 
 def read_page_conversion(target: FolderStore) -> DataFrame:
@@ -105,7 +95,15 @@ def read_page_conversion(target: FolderStore) -> DataFrame:
     return with_convert_rate(target.table(DAILY_CONVERSION).read())
 
 
+def _change_in_steps(stored: DataFrame, new: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    together = stored.unionByName(new)
+    heavy = heavy_sessions(together)
+    before = page_steps(stored, heavy, by=["task_id"]).withColumn("views", -F.col("views"))
+    return count_flow_steps(page_steps(together, heavy, by=["task_id"]).unionByName(before), tasks, by=["view_day"])
+
+
 def _stored_views_around(new: DataFrame, store: FolderStore) -> DataFrame:
+    """The stored views that can be next to new ones. Their copies would cancel out, so each is given once."""
     views, ends = store.table(PATH_VIEWS), store.table(PATH_ENDS)
 
     def matching(stored: DataFrame, key: list[str]) -> DataFrame:

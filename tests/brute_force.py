@@ -45,3 +45,12 @@ def solve_page_chain(paths: Sequence[Sequence[tuple[int, bool]]]) -> tuple[list[
     values = list(zip(pages, views.astype(int).tolist(), solve(paid).tolist(), solve(views).tolist()))
     effects = [(page, base, float(1 - starts @ solve(paid, n) / base) if base else 0.0) for page, n in index.items()]
     return values, effects
+
+
+def solve_components(pairs: set[tuple[int, int]]) -> set[frozenset[int]]:
+    """The sets of nodes that the pairs connect."""
+    component: dict[int, frozenset[int]] = {}
+    for a, b in pairs:
+        joined = component.get(a, frozenset([a])) | component.get(b, frozenset([b]))
+        component |= dict.fromkeys(joined, joined)
+    return set(component.values())

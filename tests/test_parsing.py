@@ -26,6 +26,7 @@ TIMES = {
     "2025-03-01 23:59:59": datetime(2025, 3, 1, 23, 59, 59),
     **dict.fromkeys(["2025-03-01 24:00:00", "2025-03-01 7:5:9", "2025-03-01 07:05:60", "2025-03-01T07:05:09"]),
     **dict.fromkeys([None, "2025-03-01", "2025-03-01 07:05:09.5", "2025-03-01 07:05:09Z", "2025-04-31 07:05:09"]),
+    **dict.fromkeys(["2025-03-01 07:60:00", "1899-12-31 23:59:59", "3000-01-01 0:00:00", "2025-03-01 ٧:05:09"]),
 }
 IDS = {
     " 007 ": 7,

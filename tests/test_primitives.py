@@ -16,11 +16,12 @@ from shoptrail.operators.page_values import payment_probability, removal_effect
 from shoptrail.operators.patterns import shorten_path
 from shoptrail.primitives.graphs import connected_components, page_rank, shortest_hops
 from shoptrail.primitives.joins import as_of_join, mark_followed
-from shoptrail.primitives.pairs import co_occurring_pairs, tiled_pairs
+from shoptrail.primitives.pairs import co_occurring_pairs, connecting_pairs, tiled_pairs
 from shoptrail.primitives.partitioning import expand
 from shoptrail.primitives.ranking import with_total_before
-from shoptrail.primitives.sequences import steps_reached, time_slice, with_neighbours
-from tests.brute_force import solve_page_chain, solve_page_rank
+from shoptrail.primitives.sequences import number_events, steps_reached, time_slice, with_neighbours, with_next
+from shoptrail.primitives.skew import HeavyKeys
+from tests.brute_force import solve_components, solve_page_chain, solve_page_rank
 from tests.support import assert_same_rows, frame, in_order, rows_of, write_tables
 
 EVENTS = "key int, action_time timestamp, symbol int"
@@ -29,14 +30,49 @@ EVENTS = "key int, action_time timestamp, symbol int"
 def random_events(seed: int, count: int = 300) -> list[tuple]:
     """Distinct events in order, a third of them on one key, some before the epoch."""
     random = Random(seed)
-    times = [
-        datetime(1969, 12, 31, 21) + timedelta(seconds=300 * random.randrange(72) - random.randrange(2)) for _ in range(
-            count
-        )
-    ]
+    start = datetime(1969, 12, 31, 21)
+    times = [start + timedelta(seconds=300 * random.randrange(72) - random.randrange(2)) for _ in range(count)]
     return sorted({(max(0, random.randint(-9, 20)), time, random.randrange(3)) for time in times})
 
 
+def with_copies(events: list[tuple]) -> list[tuple]:
+    """The events in order, each of them once, twice or three times."""
+    return [event for number, event in enumerate(events) for _ in range(1 + number % 3)]
+
+
+def spelled_out(rows: list[tuple]) -> list[tuple]:
+    """Rows that end in their number of copies, repeated that often."""
+    return in_order(tuple(row) for *row, copies in rows for _ in range(copies))
+
+
+@pytest.fixture(params=[[], [0], list(range(21))], ids=["no heavy key", "one heavy key", "only heavy keys"])
+def heavy(request, spark) -> HeavyKeys:
+    return HeavyKeys(F.col("key"), request.param)
+
+
+def test_keys_above_the_limit_are_found_from_a_sample(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 50)
+    assert HeavyKeys.find(spark.range(900_000).select(key.alias("key")), "key").values == [-1]
+    assert HeavyKeys.find(spark.range(0), "id").values == []
+
+
+def test_routing_keeps_rows_without_a_key(spark, heavy):
+    rows = [(None,), (0,), (1,), (99,)]
+    assert rows_of(heavy.route(frame(spark, "key int", rows), whole=lambda r: r, split=lambda r: r)) == rows
+
+
+def test_successors_and_positions_are_the_same_on_both_routes(spark, heavy):
+    events, order = with_copies(random_events(9)), ["action_time", "symbol"]
+    expected = []
+    for key in {event[0] for event in events}:
+        path = [(None, None), *(event[1:] for event in events if event[0] == key), (None, None)]
+        expected += [(key, *path[n], n, *path[n - 1], *path[n + 1]) for n in range(1, len(path) - 1)]
+    table = frame(spark, EVENTS, events)
+    assert rows_of(number_events(table, ["key"], order, heavy)) == in_order(expected)
+    successors = spelled_out(rows_of(with_next(table, ["key"], order, heavy)))
+    assert successors == in_order((*row[:3], *row[-2:]) for row in expected)
+
+
 def test_neighbours_and_positions_span_slices(spark):
     events = random_events(1)
     placed = with_total_before(
@@ -49,26 +85,29 @@ def test_neighbours_and_positions_span_slices(spark):
     assert rows_of(with_neighbours(placed, ["key"], ["action_time", "symbol"])) == in_order(expected)
 
 
-def test_steps_reached_chains_slices_and_uses_copies(spark):
+def test_steps_reached_chains_slices_and_uses_copies(spark, heavy):
     flow = [0, 1, 1, 2, 0, 0, 0]
-    events = [(*event, 1 + number % 2) for number, event in enumerate(random_events(2))]
+    events = with_copies(random_events(2))
     done = Counter()
-    for key, _, symbol, copies in events:
-        for _ in range(copies):
-            done[key] += flow[done[key] : done[key] + 1] == [symbol]
-    reached = steps_reached(frame(spark, f"{EVENTS}, copies int", events), ["key"], F.lit(flow))
-    assert rows_of(reached) == sorted(done.items())
+    for key, _, symbol in events:
+        done[key] += flow[done[key] : done[key] + 1] == [symbol]
+    assert rows_of(steps_reached(frame(spark, EVENTS, events), ["key"], F.lit(flow), heavy)) == sorted(done.items())
 
 
-def test_as_of_join_reaches_back_over_empty_slices(spark):
-    rows = random_events(3)
-    events = {(key, time): number for number, (key, time, _) in enumerate(random_events(4, count=60))}
-    marks = frame(spark, "key int, action_time timestamp, mark int", [(*at, mark) for at, mark in events.items()])
-    expected = [
-        (key, time, symbol, max((mark for at, mark in events.items() if at[0] == key and at[1] <= time), default=None))
-        for key, time, symbol in rows
-    ]
-    assert rows_of(as_of_join(frame(spark, EVENTS, rows), marks, "key", "action_time", "mark")) == expected
+@pytest.mark.parametrize("smallest_wins", [False, True])
+def test_as_of_join_reaches_back_over_empty_slices_and_breaks_ties(spark, heavy, smallest_wins):
+    rows = with_copies(random_events(3))
+    events = [(key, time, mark) for mark, (key, time, _) in enumerate(with_copies(random_events(4, count=60)))]
+
+    def latest_mark(key: int, time: datetime) -> int | None:
+        earlier = [(at, -mark if smallest_wins else mark) for of, at, mark in events if of == key and at <= time]
+        return abs(max(earlier)[1]) if earlier else None
+
+    marks = frame(spark, "key int, action_time timestamp, mark int", events)
+    table = frame(spark, EVENTS, rows)
+    joined = as_of_join(table, marks, "key", "action_time", "mark", heavy, smallest_wins=smallest_wins)
+    found = spelled_out(rows_of(joined, *table.columns, "mark", "copies"))
+    assert found == [(key, time, symbol, latest_mark(key, time)) for key, time, symbol in rows]
 
 
 def test_followed_includes_both_ends_of_the_range(spark):
@@ -110,6 +149,28 @@ def test_a_huge_group_is_not_expanded_into_pairs(spark):
     assert rows_of(co_occurring_pairs(members, ["team"], "item", 2)) == [(5, 7, 2)]
 
 
+def test_settled_members_meet_only_the_others(spark):
+    members = frame(spark, "team int, item int, known boolean", [(0, item, item % 3 > 0) for item in range(23)])
+    expected = [(a, b) for a, b in combinations(range(23), 2) if a % 3 == 0 or b % 3 == 0]
+    assert rows_of(tiled_pairs(members, ["team"], "item", tile_size=4, settled="known")) == expected
+
+
+def test_hubs_leave_out_pairs_but_connect_the_same_members(spark):
+    random = Random(11)
+    crowds = [sorted(random.sample(range(low, low + 30), 18)) for low in (0, 25, 70) for _ in range(5)]
+    teams = crowds + [sorted(random.sample(range(100), 5)) for _ in range(60)]
+    members = frame(spark, "team int, item int", [(n, item) for n, team in enumerate(teams) for item in team])
+    shared = Counter(pair for team in teams for pair in combinations(team, 2))
+    linked = {pair for pair, count in shared.items() if count >= 3}
+    found = set(rows_of(connecting_pairs(members, ["team"], "item", 3, tile_size=5)))
+    assert found < linked and solve_components(found) == solve_components(linked)
+
+
+def test_a_crowd_in_lock_step_takes_one_pair_each(spark):
+    members = spark.range(400_000).select((F.col("id") % 4).alias("team"), F.floor(F.col("id") / 4).alias("item"))
+    assert connecting_pairs(members, ["team"], "item", 3).count() == 99_999
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(7).sample(range(100), 100)
     edges = [*pairwise(chain), *((250, leaf) for leaf in range(200, 210)), (300, 300)]

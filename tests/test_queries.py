@@ -5,10 +5,28 @@ from __future__ import annotations
 import pytest
 
 from shoptrail.plans import available_queries, equivalent_sql
-from tests.support import assert_matches_sql, sample_data, write_tables
+from shoptrail.primitives.skew import HEAVY_ROWS_SETTING
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sample_data, write_tables
 
 QUERIES = available_queries()
 WITH_SQL = [name for name in QUERIES if equivalent_sql(name)]
+ORDERED_BY_KEY = [
+    "ad_payment_attribution",
+    "crawler_sessions",
+    "frequent_page_sequences",
+    "next_page_prediction",
+    "ordered_page_funnel",
+    "page_conversion",
+    "page_dwell_times",
+    "page_payment_probability",
+    "page_transitions",
+    "product_click_distance",
+    "purchase_funnel",
+    "search_click_products",
+    "search_refinements",
+    "stream_page_conversion",
+    "top_session_paths",
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -16,6 +34,13 @@ def test_on_the_awkward_shop(spark, awkward_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize("name", ORDERED_BY_KEY)
+def test_splitting_heavy_keys_changes_nothing(spark, awkward_dir, name):
+    splitting = spark.newSession()
+    splitting.conf.set(HEAVY_ROWS_SETTING, "4")
+    assert_same_rows(rows_of(QUERIES[name](splitting, awkward_dir)), rows_of(QUERIES[name](spark, awkward_dir)))
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_generated_shop(spark, name):
