@@ -9,7 +9,7 @@ from shoptrail.functions.text import parse_day, parse_time
 from shoptrail.operators.actions import normalize_actions, parse_log_lines
 from shoptrail.primitives.joins import without_keys
 from shoptrail.primitives.partitioning import fill_cores
-from shoptrail.runtime import cached, run_together
+from shoptrail.runtime import cached, materialize, run_together
 from shoptrail.schemas import ACTION_LOG, TableSpec
 from shoptrail.sinks.folder import FolderStore, partition_values
 
@@ -24,12 +24,14 @@ TYPED_ACTIONS = TableSpec(
     order_category_ids array<bigint>, order_product_ids array<bigint>,
     pay_category_ids array<bigint>, pay_product_ids array<bigint>, city_id bigint""",
     partition_by="date",
+    gather=False,
 )
 CLEAN_ACTIONS = TableSpec(
     "clean_action",
     f"action_day date, {ACTION_LOG.ddl}, copies bigint",
     key=("action_day", *(name for name in ACTION_LOG.columns if name != "date")),
     partition_by="action_day",
+    gather=False,
 )
 UNDATED_ACTIONS = TableSpec("undated_action", f"log_day date, {ACTION_LOG.ddl}", key=("date",), partition_by="log_day")
 
@@ -41,15 +43,19 @@ def ingest_log_lines(lines: DataFrame, target: FolderStore) -> None:
     the days that the lines belong to are searched for them.
     """
     actions, quarantine = target.table(LOADED_ACTIONS), target.table(LINE_QUARANTINE)
-    with cached(parse_log_lines(fill_cores(lines))) as parsed:
-        good = parsed.where(F.col("status") == "loaded")
-        bad = parsed.where(F.col("status") != "loaded").withColumnRenamed("status", "reason")
+    fits = F.col("status") == "loaded"
+    parsed = parse_log_lines(fill_cores(lines)).withColumn("line_text", F.when(~fits, F.col("line_text")))
+    with cached(parsed):
+        good, bad = parsed.where(fits), parsed.where(~fits).withColumnRenamed("status", "reason")
         actions.append(without_keys(good, actions.read_alongside(good), ["line_id"]))
         quarantine.append(without_keys(bad, quarantine.read(), ["line_id"]))
 
 
 def store_typed_actions(log: DataFrame, target: FolderStore) -> None:
-    """Store the log with real dates, times and id arrays, replacing the dates that it covers."""
+    """Store the log with real dates, times and id arrays, replacing the dates that it covers.
+
+    Collectors file the log by date already, so it is written as it is read, without a shuffle.
+    """
     target.table(TYPED_ACTIONS).replace(normalize_actions(log))
 
 
@@ -76,7 +82,8 @@ def backfill_actions(load: DataFrame, target: FolderStore) -> None:
         .groupBy(*CLEAN_ACTIONS.key)
         .agg(F.min(F.to_date("date")).alias("date"), F.sum("copies").alias("copies"))
     )
-    steps = [lambda: undated.upsert(dated.where(F.col("log_day").isNull() | F.col("action_day").isNull()))]
+    unusable = dated.where(F.col("log_day").isNull() | F.col("action_day").isNull())
+    steps = [lambda: undated.upsert(materialize(unusable))]
     if new:
         steps.append(lambda: clean.replace(merged, touched, loaded_dates=sorted(known | new)))
     run_together(target.spark, *steps)

@@ -16,7 +16,7 @@ class TableSpec:
     """A table's name, its columns as DDL, and how it is keyed and partitioned when stored.
 
     With ``gather``, rows are shuffled to their partition before a write, which keeps the files few. Tables whose
-    writes are small or fill a single partition are better off without.
+    writes are small, fill few partitions or are in partition order already are better off without.
     """
 
     name: str

@@ -28,6 +28,7 @@ from shoptrail.primitives.joins import without_keys
 from shoptrail.schemas import TableSpec
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+CHANGES_PER_COMPACTION = 32
 
 # The folders of each partition, oldest first.
 Folders = dict[str, list[str]]
@@ -99,8 +100,8 @@ class FolderTable:
         return self._scan(self._latest(), partitions)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` belong in."""
-        return self.read(self._stored_partitions_of(rows))
+        """The stored rows of the partitions that ``rows`` belong in, without the current micro-batch."""
+        return self.read_before_batch(self._stored_partitions_of(rows))
 
     def read_before_batch(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The rows as they were before the current micro-batch, also when that batch is being replayed."""
@@ -145,22 +146,18 @@ class FolderTable:
         self.replace(kept.unionByName(self.spec.conform(fresh)), touched, **notes)
 
     def add_counts(self, counts: DataFrame) -> None:
-        """Add each non-key column of ``counts`` to the stored one; drop rows that end up all zero."""
-        measures = [name for name in self.spec.columns if name not in self.spec.key]
-        touched = self._stored_partitions_of(counts)
-        totals = (
-            self.read(touched)
-            .unionByName(self.spec.conform(counts))
-            .groupBy(*self.spec.key)
-            .agg(*(F.sum(name).alias(name) for name in measures))
-            .where(" or ".join(f"{name} != 0" for name in measures))
-        )
-        self.replace(totals, touched)
-
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders. Appends may go on meanwhile."""
+        """Add each non-key column of ``counts``, which has one row per key, to the stored one.
+
+        Rows that end up all zero disappear. Only the changes are written and reads add them up, so the cost
+        follows the size of the batch and not that of the table.
+        """
+        self.append(counts, additive=True)
+        self.compact(from_folders=CHANGES_PER_COMPACTION)
+
+    def compact(self, from_folders: int = 2) -> None:
+        """Rewrite each partition that is spread over ``from_folders`` or more. Appends may go on meanwhile."""
         version = self._latest()
-        scattered = {name: folders for name, folders in version.folders.items() if len(folders) > 1}
+        scattered = {name: folders for name, folders in version.folders.items() if len(folders) >= from_folders}
 
         def without_rewritten(folders: Folders) -> Folders:
             if any(folders.get(name, [])[: len(old)] != old for name, old in scattered.items()):
@@ -185,7 +182,9 @@ class FolderTable:
         if not paths:
             return self.spec.empty(self.spark)
         reader = self.spark.read.schema(f"{self.spec.ddl}, write string").option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.spec.columns)
+        rows = reader.parquet(*paths).select(*self.spec.columns)
+        has_changes = version.notes.get("additive") and any(len(version.folders.get(name, [])) > 1 for name in names)
+        return net_counts(rows, self.spec) if has_changes else rows
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return its subfolder for each partition."""
@@ -238,6 +237,17 @@ class FolderTable:
         return _Version.read(self._files, self.path, number)
 
 
+def net_counts(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add up signed changes to a table's non-key columns, leaving out the keys on which they cancel."""
+    measures = [name for name in spec.columns if name not in spec.key]
+    return (
+        changes.groupBy(*spec.key)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .where(" or ".join(f"{name} != 0" for name in measures))
+        .select(*spec.columns)
+    )
+
+
 def partition_values(rows: DataFrame, value: Column) -> list[str | None]:
     """The distinct values of a day or task id, to name partitions with. The calendar or task list bounds them."""
     return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]

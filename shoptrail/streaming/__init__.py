@@ -8,6 +8,6 @@ Late rows always count, so state cannot simply expire. It is kept in one of two
 
 * Aggregates whose keys grow only with the calendar, such as clicks per day, city and ad, use Spark's state
   store. ``max_lateness`` adds a watermark for those who prefer dropping late rows to keeping old periods.
-* State per user, session or click lives in Parquet tables beside the results. A batch looks up only the days
-  or keys that it touches, and a hot key is combined before the shuffle like any other.
+* State per user or click lives in Parquet tables beside the results. A batch looks up only the days that it
+  touches, and a hot key is combined before the shuffle like any other.
 """

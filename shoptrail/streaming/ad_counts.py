@@ -212,25 +212,13 @@ def _kept(clicks: DataFrame, banned: DataFrame, max_lateness: str | None) -> Dat
 
 
 def _update_users_and_blacklist(batch: DataFrame, bans: ads.BanList, threshold: int, store: FolderStore) -> None:
-    """Add the batch to the user counts, and exchange the touched days' old offences for their new ones."""
-    user_counts, blacklist = store.table(USER_COUNTS), store.table(BLACKLIST)
+    """Add the batch to the user counts, and enter those of its counts that stand at the threshold or above."""
+    user_counts, blacklist, key = store.table(USER_COUNTS), store.table(BLACKLIST), list(USER_COUNTS.key)
     with cached(ads.count_per_user(batch)) as counts:
-        days = user_counts.partitions_of(counts)
+        earlier = user_counts.read_alongside(counts).join(counts, key, "left_semi")
+        offenders = ads.update_offenders(blacklist.read_before_batch(), earlier, counts, threshold)
         user_counts.add_counts(counts)
-    superseded = ads.find_offenders(user_counts.read_before_batch(days), threshold)
-    offenders = (
-        blacklist.read_before_batch()
-        .drop("already_banned")
-        .unionByName(superseded.withColumn("offences", -F.col("offences")))
-        .unionByName(ads.find_offenders(user_counts.read(days), threshold))
-        .groupBy("user_id")
-        .agg(
-            F.min("first_offence_day").alias("first_offence_day"),
-            F.sum("offences").alias("offences"),
-            F.max("max_clicks").alias("max_clicks"),
-        )
-    )
-    blacklist.replace(ads.mark_banned(offenders, bans.users, "already_banned"))
+        blacklist.replace(ads.mark_banned(offenders, bans.users, "already_banned"))
 
 
 def _update_cities_and_leaders(kept: DataFrame, store: FolderStore) -> None:

@@ -15,7 +15,7 @@ from shoptrail.operators.ads import complete_clicks
 from shoptrail.primitives.joins import mark_followed, without_keys
 from shoptrail.runtime import cached, run_together
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore
+from shoptrail.sinks.folder import FolderStore, net_counts
 from shoptrail.streaming.runner import days_around, start_batches
 
 UNPAID_LINES = TableSpec(
@@ -28,9 +28,9 @@ PAID_PRODUCTS = TableSpec(
 )
 
 AD_CONVERSIONS = TableSpec(
-    "ad_conversion", "click_day date, ad_id bigint, click_count bigint, converted_clicks bigint", key=(
-        "click_day", "ad_id"
-    )
+    "ad_conversion",
+    "click_day date, ad_id bigint, click_count bigint, converted_clicks bigint",
+    key=("click_day", "ad_id"),
 )
 SEEN_CLICKS = TableSpec(
     "ad_conversion_click", "click_id bigint, user_id bigint, ad_id bigint, time timestamp, day date", partition_by="day"
@@ -106,9 +106,10 @@ def start_ad_conversions(
             change = arrived.select("day", "ad_id", F.lit(1), F.col("followed").cast("int")).union(
                 first_answered_now.select("day", "ad_id", F.lit(0), F.lit(1))
             )
+            counts = net_counts(change.toDF(*AD_CONVERSIONS.columns), AD_CONVERSIONS)
             run_together(
                 store.spark,
-                lambda: store.table(AD_CONVERSIONS).add_counts(change.toDF(*AD_CONVERSIONS.columns)),
+                lambda: store.table(AD_CONVERSIONS).add_counts(counts),
                 lambda: seen_clicks.append(new_clicks),
                 lambda: seen_orders.append(new_orders.distinct()),
             )

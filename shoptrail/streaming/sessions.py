@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.kinds import has_session, has_user, is_payment, is_timed
-from shoptrail.functions.numbers import DAY, MINUTE, period_number, seconds_between
-from shoptrail.operators.sessions import merge_sessions, roll_up_sessions
-from shoptrail.runtime import cached
+from shoptrail.functions.kinds import has_user, is_payment, is_timed
+from shoptrail.functions.numbers import DAY, HOUR, MINUTE, period_number, seconds_between
+from shoptrail.operators.sessions import roll_up_sessions
+from shoptrail.primitives.ranking import top_per_group
+from shoptrail.runtime import cached, run_together
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore, FolderTable
+from shoptrail.sinks.folder import FolderStore, FolderTable, net_counts
 from shoptrail.streaming.runner import days_around, start_batches
 
 LONG_SESSION_SECONDS = 30 * MINUTE
@@ -23,38 +24,46 @@ DAILY_SESSIONS = TableSpec(
     long_sessions bigint, paying_sessions bigint""",
     key=("start_day",),
 )
-# One roll-up per session and batch in which it had rows.
-SESSION_PARTS = TableSpec(
-    "session_part",
-    "session_id string, user_id bigint, start_time timestamp, end_time timestamp, step_length bigint, pays boolean",
+# What each session looked like after every batch that changed it, filed under the hour it first arrived in.
+SESSION_VERSIONS = TableSpec(
+    "session_version",
+    "session_id string, start_time timestamp, visit_length bigint, step_length bigint, pays boolean, arrival bigint",
+    partition_by="arrival",
+    gather=False,
 )
 # Visits are filed by start day, except those longer than a day: they have a null day and are always read.
 VISITS = TableSpec(
     "user_visit",
     "user_id bigint, visit_start timestamp, visit_end timestamp, actions bigint, payments bigint, visit_day date",
-    key=("user_id", "visit_start"),
+    key=("user_id", "visit_start", "visit_end", "visit_day"),
     partition_by="visit_day",
 )
 
 
 def start_session_stats(actions: DataFrame, target: FolderStore, *, interval: str | None = None) -> StreamingQuery:
-    """Keep session figures per start day. When a session grows, its old share is exchanged for its new one."""
+    """Keep session figures per start day. When a session grows, its old share is exchanged for its new one.
 
-    def update(batch: DataFrame, store: FolderStore) -> None:
-        parts = store.table(SESSION_PARTS)
-        with (
-            cached(SESSION_PARTS.conform(roll_up_sessions(batch, F.bool_or("pays").alias("pays")))) as new,
-            cached(parts.read_before_batch().join(new, "session_id", "left_semi")) as earlier,
-        ):
-            change = _daily_share(earlier.unionByName(new), sign=1).union(_daily_share(earlier, sign=-1))
-            store.table(DAILY_SESSIONS).add_counts(change)
-            parts.append(new)
+    The state store rolls the sessions up. It also remembers when each first arrived, so that a batch looks for
+    the old shares under those hours only and never searches the whole history.
+    """
+
+    def update(changed: DataFrame, store: FolderStore) -> None:
+        versions = store.table(SESSION_VERSIONS)
+        earlier = versions.read_alongside(changed).join(changed, "session_id", "left_semi")
+        superseded = top_per_group(earlier, ["session_id"], [F.desc("step_length")], 1)
+        change = _daily_share(changed, sign=1).union(_daily_share(superseded, sign=-1))
+        run_together(
+            store.spark,
+            lambda: store.table(DAILY_SESSIONS).add_counts(net_counts(change, DAILY_SESSIONS)),
+            lambda: versions.append(changed),
+        )
 
-    rows = actions.where(has_session()).select("session_id", "user_id", "action_time", is_payment().alias("pays"))
-    return start_batches(rows, target, DAILY_SESSIONS.name, update, interval, cache=False)
+    stamped = actions.withColumn("arrival", period_number(F.current_timestamp(), HOUR))
+    sessions = roll_up_sessions(stamped, F.bool_or(is_payment()).alias("pays"), F.min("arrival").alias("arrival"))
+    return start_batches(SESSION_VERSIONS.conform(sessions), target, DAILY_SESSIONS.name, update, interval)
 
 
-def _daily_share(parts: DataFrame, sign: int) -> DataFrame:
+def _daily_share(sessions: DataFrame, sign: int) -> DataFrame:
     shares = {
         "sessions": F.lit(1),
         "actions": F.col("step_length"),
@@ -63,7 +72,7 @@ def _daily_share(parts: DataFrame, sign: int) -> DataFrame:
         "long_sessions": F.col("visit_length") > LONG_SESSION_SECONDS,
         "paying_sessions": F.col("pays"),
     }
-    return merge_sessions(parts, F.bool_or("pays").alias("pays")).select(
+    return sessions.select(
         F.to_date("start_time").alias("start_day"),
         *((sign * share.cast("bigint")).alias(name) for name, share in shares.items()),
     )
@@ -100,7 +109,10 @@ def _store_visits(stretches: DataFrame, visits: FolderTable, gap_seconds: int) -
     with cached(nearby.join(stretches.select("user_id").distinct(), "user_id", "left_semi")) as reopened:
         merged = merge_visits(reopened.drop("visit_day").unionByName(stretches), gap_seconds)
         short = seconds_between("visit_start", "visit_end") <= DAY
-        visits.swap(reopened, merged.withColumn("visit_day", F.when(short, F.to_date("visit_start"))))
+        filed = merged.withColumn("visit_day", F.when(short, F.to_date("visit_start")))
+        # Outdated visits are cancelled by their negatives, so only those that really changed are written.
+        cancelled = reopened.withColumns({"actions": -F.col("actions"), "payments": -F.col("payments")})
+        visits.add_counts(net_counts(filed.unionByName(cancelled), VISITS))
 
 
 def merge_visits(stretches: DataFrame, gap_seconds: int) -> DataFrame:

@@ -105,6 +105,18 @@ def test_a_micro_batch_is_taken_once(spark, store):
             replace(store, batch=stranger).table(COUNTS).add_counts(one)
 
 
+def test_counts_are_written_as_changes_until_enough_have_gathered(spark, store, monkeypatch):
+    monkeypatch.setattr("shoptrail.sinks.folder.CHANGES_PER_COMPACTION", 3)
+    changes = [[("d", "a", 1), ("d", "b", 1)], [("d", "a", -1)], [("d", "b", 4)]]
+    seen = []
+    for number, rows in enumerate(changes):
+        table = replace(store, batch=MicroBatch("clicks", number)).table(COUNTS)
+        table.add_counts(frame(spark, COUNTS, rows))
+        seen.append((rows_of(table.read(), "place", "total"), len(table.outdated_folders())))
+    assert seen == [([("a", 1), ("b", 1)], 0), ([("b", 1)], 0), ([("b", 5)], 3)]
+    assert rows_of(table.read_before_batch(), "place", "total") == [("b", 1)]
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
     table = store.table(COUNTS)
     for place in "ab":
