@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+import os
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, set up as the session is."""
@@ -31,21 +38,34 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a new file; fail if there is one already."""
-        stream = self._files.create(self._path(path), False)
+    def create_if_absent(self, path: str, text: str) -> bool:
+        """Make a file appear whole unless its name is taken, and tell whether that happened.
+
+        Of several writers that try at once, exactly one succeeds on HDFS and on local or mounted disks.
+        """
+        draft, target = self._path(f"{path}.draft-{uuid.uuid4().hex}"), self._path(path)
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        created = self._claim(draft, target)
+        self._files.delete(draft, False)
+        if not created and not self._files.exists(target):
+            raise OSError(f"cannot create {path}")
+        return created
 
-    def rename_if_free(self, source: str, target: str) -> bool:
-        """Rename a file unless ``target`` is taken, and tell whether that happened."""
-        if not self.exists(target) and self._files.rename(self._path(source), self._path(target)):
-            return True
-        if not self.exists(target):
-            raise OSError(f"cannot rename {source} to {target}")
-        return False
+    def _claim(self, draft: JavaObject, target: JavaObject) -> bool:
+        if self._files.getUri().getScheme() == "file":
+            # A rename would overwrite here, while a hard link fails if the name is taken.
+            try:
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                return True
+            except FileExistsError:
+                return False
+            except OSError as error:
+                logger.debug("falling back on a rename, as this disk has no hard links: %s", error)
+        return not self._files.exists(target) and self._files.rename(draft, target)
 
     def remove_at_exit(self, path: str) -> None:
         """Have a scratch folder that this run created removed when the application ends."""

@@ -44,12 +44,12 @@ def parse_id(text: Column) -> Column:
 def parse_id_list(text: Column) -> Column:
     """The ids in a comma-separated list, in order and with repeats. Other pieces are skipped; never null."""
     ids = F.regexp_extract_all(text, F.lit(rf"(?:\A|,){ID_PATTERN}(?=,|\z)"))
-    return F.coalesce(ids, F.array()).cast("array<bigint>")
+    return F.coalesce(ids.cast("array<bigint>"), F.array())
 
 
 def has_stray_piece(text: Column) -> Column:
     """Whether a non-empty id list holds a piece, possibly empty, that is no id."""
-    return F.coalesce((text != "") & (F.size(F.split(text, ",")) > F.size(parse_id_list(text))), F.lit(False))
+    return F.when(text != "", F.size(F.split(text, ",")) > F.size(parse_id_list(text))).otherwise(False)
 
 
 def parse_text_list(text: Column) -> Column:

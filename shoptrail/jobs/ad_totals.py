@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ads import BanList, count_per_city, count_per_user
+from shoptrail.operators.ad_abuse import BanList
+from shoptrail.operators.ads import count_per_city, count_per_user
 from shoptrail.operators.estimates import sketch_daily_audiences
 from shoptrail.runtime import materialize_observing
 from shoptrail.schemas import TableSpec

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -17,6 +18,8 @@ from shoptrail.runtime import cached
 from shoptrail.sinks import ResultStore
 from shoptrail.sources.tables import ShopTables
 
+logger = logging.getLogger(__name__)
+
 TASKS_PER_PASS = 32
 
 
@@ -44,7 +47,11 @@ def run_session_backlog(
 
 
 def _run_pass(taken: Sequence[Row], tables: ShopTables, target: ResultStore, budget: int, seed: int) -> None:
+    for row in taken:
+        if not row.valid:
+            logger.warning("rejecting task %d: %s", row.task_id, row.problem)
     tasks = [Task.from_row(row) for row in taken if row.valid]
+    logger.info("running tasks %s in one pass", ids_of(tasks))
     with cached(select_cohorts(tables.log, tables.users, tasks).select(*REPORT_COLUMNS)) as cohorts:
         store_session_report(cohorts, tasks, tables, target, budget, seed)
         outcomes = _outcomes(taken, cohorts, target.table(SESSION_SAMPLE).read(ids_of(tasks)))

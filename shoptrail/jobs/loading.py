@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from shoptrail.runtime import cached, materialize, run_together
 from shoptrail.schemas import ACTION_LOG, TableSpec
 from shoptrail.sinks.folder import FolderStore, partition_values
 
+logger = logging.getLogger(__name__)
+
 LOADED_ACTIONS = TableSpec("user_visit_action", f"line_id bigint, {ACTION_LOG.ddl}", partition_by="date")
 LINE_QUARANTINE = TableSpec(
     "action_log_quarantine", "line_id bigint, file_name string, line_text string, reason string"
@@ -73,6 +77,7 @@ def backfill_actions(load: DataFrame, target: FolderStore) -> None:
     coverage = load.select(*(day.cast("string") for day in days.values())).distinct().collect()
     new = {filed for filed, _ in coverage if filed} - known
     touched = {day for filed, day in coverage if filed in new and day}
+    logger.info("dates %s change the action days %s", sorted(new), sorted(touched))
 
     dated = load.withColumns(days)
     arrivals = dated.where(F.col("date").isin(sorted(new)) & F.col("action_day").isNotNull())

@@ -13,10 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shoptrail.jobs import results
-from shoptrail.operators.categories import cohort_category_counts, rank_categories, rank_sessions_per_category
+from shoptrail.operators.categories import (
+    cohort_category_counts,
+    measure_category_lift,
+    rank_categories,
+    rank_sessions_per_category,
+)
 from shoptrail.operators.cohorts import actions_of, select_cohorts
 from shoptrail.operators.lengths import count_lengths, length_ratios
-from shoptrail.operators.pages import measure_page_conversion
+from shoptrail.operators.pages import find_flow_detours, measure_page_conversion
 from shoptrail.operators.products import top_products_by_area
 from shoptrail.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED, describe_sample, sample_sessions
 from shoptrail.operators.tasks import Task, TaskChoice, ids_of, load_task
@@ -95,12 +100,24 @@ def run_top_sessions(
     target.table(results.TOP_SESSION_DETAIL).replace(detail, ids_of(tasks))
 
 
+def run_category_lift(task: TaskChoice, tables: ShopTables, target: ResultStore) -> None:
+    """Store how much more the cohort favours each category than everyone else does."""
+    tasks = _resolve(task, tables)
+    target.table(results.CATEGORY_LIFT).replace(measure_category_lift(tables.log, tables.users, tasks), ids_of(tasks))
+
+
 def run_page_conversion(task: TaskChoice, tables: ShopTables, target: ResultStore) -> None:
     """Store how often each page of the task's flow leads directly to the next."""
     tasks = _resolve(task, tables)
     target.table(results.PAGE_CONVERSION).replace(measure_page_conversion(tables.log, tasks), ids_of(tasks))
 
 
+def run_page_detours(task: TaskChoice, tables: ShopTables, target: ResultStore, k: int = 5) -> None:
+    """Store where visitors go instead of taking each step of the task's flow."""
+    tasks = _resolve(task, tables)
+    target.table(results.PAGE_DETOURS).replace(find_flow_detours(tables.log, tasks, k), ids_of(tasks))
+
+
 def run_area_products(task: TaskChoice, tables: ShopTables, target: ResultStore, k: int = 3) -> None:
     """Store each sales area's most clicked products within the task's dates."""
     tasks = _resolve(task, tables)

@@ -35,10 +35,19 @@ TOP_SESSIONS = _task_table(
     click_count bigint""",
 )
 TOP_SESSION_DETAIL = _task_table("top10_session_detail", _DETAIL)
+CATEGORY_LIFT = _task_table(
+    "cohort_category_lift",
+    """category_id bigint, cohort_sessions bigint, other_sessions bigint, cohort_share double, other_share double,
+    lift double, z_score double""",
+)
 PAGE_CONVERSION = _task_table(
     "page_split_convert_rate",
     "step int, from_page bigint, to_page bigint, from_views bigint, transitions bigint, convert_rate double",
 )
+PAGE_DETOURS = _task_table(
+    "page_flow_detour",
+    "step int, from_page bigint, to_page bigint, rank int, went_to bigint, views bigint, share double",
+)
 AREA_PRODUCTS = _task_table(
     "area_top3_product",
     """area string, area_level string, rank int, product_id bigint, city_infos string, click_count bigint,

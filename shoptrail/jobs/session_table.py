@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from shoptrail.runtime import cached
 from shoptrail.schemas import TableSpec
 from shoptrail.sinks.folder import FolderStore
 
+logger = logging.getLogger(__name__)
+
 # Sessions are filed by their last date, so a load rewrites only the recent days whose sessions continue.
 SESSIONS = TableSpec(
     "session",
@@ -38,6 +42,7 @@ def merge_session_load(load: DataFrame, target: FolderStore) -> None:
     sessions, keywords = target.table(SESSIONS), target.table(SESSION_KEYWORDS)
     known, number = sessions.notes.get("loaded_dates", []), sessions.notes.get("loads", 0)
     new = sorted(set(log_dates(load)) - set(known))
+    logger.info("dates to merge into the session table: %s", new)
     if not new:
         return
     actions = normalize_actions(load.where(F.col("date").isin(new) & has_session()))

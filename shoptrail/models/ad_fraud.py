@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.models.logistic import score_chance
-from shoptrail.operators.ads import complete_clicks, mark_banned
+from shoptrail.operators.ad_abuse import mark_banned
+from shoptrail.operators.ads import complete_clicks
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.runtime import materialize, run_together
 

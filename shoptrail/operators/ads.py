@@ -1,32 +1,20 @@
-"""Ad clicks: decoding, counting, abuse and attribution.
+"""Decoding and counting ad clicks.
 
-The decoding, filtering and ``count_*`` functions work alike on a table and on a stream. They count by
-event-time windows, so a watermark on ``click_time`` lets a stream forget closed periods.
+These functions work alike on a table and on a stream, except for the ranking. They count by event-time windows,
+so a watermark on ``click_time`` lets a stream forget closed periods.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.json import is_string, read_object, read_typed
-from shoptrail.functions.kinds import has_user, is_payment, is_timed
-from shoptrail.functions.numbers import DAY, HOUR, MICROS_PER_SECOND
+from shoptrail.functions.kinds import has_user
+from shoptrail.functions.numbers import HOUR, MICROS_PER_SECOND
 from shoptrail.functions.text import DAY_FORMAT, parse_id, parse_time
-from shoptrail.operators.actions import normalize_actions
-from shoptrail.primitives.graphs import connected_components
-from shoptrail.primitives.joins import as_of_join, lookup_join
-from shoptrail.primitives.pairs import connecting_pairs
 from shoptrail.primitives.ranking import top_per_group
-from shoptrail.primitives.skew import HeavyKeys
-from shoptrail.runtime import materialize, materialize_observing
-from shoptrail.schemas import ACTION_LOG
 
-OFFENCE_THRESHOLD = 20
-MAX_BROADCAST_BANS = 5_000_000
-BAN_SALTS = 64
 CLICK_FIELDS = ("click_time", "province", "city", "user_id", "ad_id")
 
 
@@ -74,37 +62,6 @@ def is_late(limit_seconds: int = HOUR) -> Column:
     return F.unix_micros("received_time") - F.unix_micros("click_time") > limit_seconds * MICROS_PER_SECOND
 
 
-@dataclass(frozen=True)
-class BanList:
-    """A fixed copy of the banned users, and how many rows it has."""
-
-    users: DataFrame
-    size: int
-
-    @classmethod
-    def snapshot(cls, banned: DataFrame) -> BanList:
-        users, seen = materialize_observing(banned.select("user_id"), size=F.count("*"))
-        return cls(users, seen["size"])
-
-    def drop_from(self, clicks: DataFrame, max_broadcast: int = MAX_BROADCAST_BANS) -> DataFrame:
-        """Leave out the clicks of banned users.
-
-        Stateful streams have no adaptive execution to split a hot user. So the list is broadcast if it has
-        at most ``max_broadcast`` rows, and the join is salted if it has more.
-        """
-        if self.size <= max_broadcast:
-            return clicks.join(F.broadcast(self.users), "user_id", "left_anti")
-        salted_clicks = clicks.withColumn("_salt", F.spark_partition_id() % BAN_SALTS)
-        salted_bans = self.users.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(BAN_SALTS - 1))))
-        return salted_clicks.join(salted_bans, ["user_id", "_salt"], "left_anti").drop("_salt")
-
-
-def mark_banned(rows: DataFrame, banned: DataFrame, name: str = "banned") -> DataFrame:
-    """Add a flag that tells whether the row's user is on the ban list, once or more often."""
-    flags = banned.select("user_id", F.lit(True).alias(name)).distinct()
-    return lookup_join(rows, flags, "user_id", "left").fillna(False, [name])
-
-
 def _count_per_period(clicks: DataFrame, period: str, labels: dict[str, str], *keys: str) -> DataFrame:
     """Count complete clicks per period and key; ``labels`` maps columns to formats of the period's start."""
     counts = complete_clicks(clicks).groupBy(F.window("click_time", period), *keys).count()
@@ -143,80 +100,3 @@ def top_ads_by_province(totals: DataFrame, k: int = 3) -> DataFrame:
     per_province = totals.groupBy("date", "province", "ad_id").agg(F.sum("click_count").alias("click_count"))
     leaders = top_per_group(per_province, ["date", "province"], [F.desc("click_count"), "ad_id"], k)
     return leaders.select("date", "province", "rank", "ad_id", "click_count")
-
-
-def find_offenders(user_counts: DataFrame, threshold: int = OFFENCE_THRESHOLD) -> DataFrame:
-    """The users who clicked one ad at least ``threshold`` times in a day, from :func:`count_per_user`."""
-    return (
-        user_counts.where(F.col("click_count") >= threshold)
-        .groupBy("user_id")
-        .agg(
-            F.min(F.to_date("date")).alias("first_offence_day"),
-            F.count("*").alias("offences"),
-            F.max("click_count").alias("max_clicks"),
-        )
-    )
-
-
-def update_offenders(known: DataFrame, earlier: DataFrame, added: DataFrame, threshold: int) -> DataFrame:
-    """Bring the ``known`` result of :func:`find_offenders` up to date with ``added`` user counts.
-
-    ``earlier`` holds what those same counts stood at before. Their old offences are exchanged for their new ones.
-    """
-    counters = earlier.unionByName(added).groupBy("date", "user_id", "ad_id")
-    current = find_offenders(counters.agg(F.sum("click_count").alias("click_count")), threshold)
-    superseded = find_offenders(earlier, threshold).withColumn("offences", -F.col("offences"))
-    return (
-        current.unionByName(superseded)
-        .unionByName(known.select(*current.columns))
-        .groupBy("user_id")
-        .agg(
-            F.min("first_offence_day").alias("first_offence_day"),
-            F.sum("offences").alias("offences"),
-            F.max("max_clicks").alias("max_clicks"),
-        )
-    )
-
-
-def find_click_rings(clicks: DataFrame, banned: DataFrame, min_slots: int = 3) -> DataFrame:
-    """Rings of accounts, linked when two click the same ad in the same second at least ``min_slots`` times."""
-    slots = complete_clicks(clicks).select("ad_id", F.unix_seconds("click_time").alias("second"), "user_id")
-    links = connecting_pairs(materialize(slots.distinct()), ["ad_id", "second"], "user_id", min_slots)
-    components = connected_components(links.toDF("src", "dst"))
-    members = mark_banned(components.toDF("user_id", "ring_id"), banned)
-    rings = members.groupBy("ring_id").agg(
-        F.count("*").alias("ring_size"), F.count_if("banned").alias("banned_members")
-    )
-    return lookup_join(members, rings, "ring_id").select("user_id", "ring_id", "ring_size", "banned_members")
-
-
-def attribute_payments(log: DataFrame, clicks: DataFrame, lookback_seconds: int = DAY) -> DataFrame:
-    """Credit each payment to its user's last ad click within the lookback, and total per day and ad.
-
-    Copies of a log row count once. Payments without such a click go under a null ad.
-    """
-    listed = log.where(has_user() & (F.col("pay_category_ids").isNotNull() | F.col("pay_product_ids").isNotNull()))
-    payments = (
-        normalize_actions(listed.select(*ACTION_LOG.columns).distinct())
-        .where(is_payment() & is_timed())
-        .select("user_id", F.col("action_time").alias("time"), F.size("pay_product_ids").alias("entries"))
-    )
-    # Payments fall on whole seconds, so a click can be moved up to the next one; the last click wins there.
-    micros = F.unix_micros("click_time")
-    candidates = complete_clicks(clicks).select(
-        "user_id",
-        F.timestamp_micros(micros + F.pmod(-micros, MICROS_PER_SECOND)).alias("time"),
-        F.struct("click_time", "click_id", "ad_id").alias("click"),
-    )
-    heavy = HeavyKeys.find(clicks.select("user_id").union(listed.select("user_id")), "user_id")
-    age = F.unix_micros("time") - F.unix_micros("click.click_time")
-    credited = F.when(age <= lookback_seconds * MICROS_PER_SECOND, F.col("click.ad_id"))
-    return (
-        as_of_join(payments, candidates, "user_id", "time", "click", heavy)
-        .groupBy(F.to_date("time").alias("pay_day"), credited.alias("ad_id"))
-        .agg(
-            F.sum("copies").alias("payments"),
-            F.count_distinct("user_id").alias("paying_users"),
-            F.sum(F.col("copies") * F.col("entries")).alias("paid_entries"),
-        )
-    )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_category_click, is_click
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.cohorts import SESSION_KEY, select_cohorts, within_cohorts
 from shoptrail.operators.tasks import Task, for_each_task, in_any_range
+from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.ranking import top_per_group
 
 EVENT_COUNTS = ("click_count", "order_count", "pay_count")
@@ -79,3 +80,32 @@ def rank_sessions_per_category(session_counts: DataFrame, categories: int = 10,
     return top_per_group(clickers, key, [F.desc("click_count"), "session_id"], k, rank="session_rank").select(
         "task_id", "category_rank", "category_id", "session_rank", "session_id", "user_id", "click_count"
     )
+
+
+def measure_category_lift(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """How much more each task's cohort favours each category than the other sessions of the same dates do.
+
+    A side's share is the part of its sessions with any category click that clicked this category. ``lift`` is the
+    cohort's share over the others', and ``z_score`` their difference in standard errors, which tells a real
+    preference from chance. Each is null where a side is too empty to give it.
+    """
+    actions = normalize_actions(in_any_range(log, tasks)).where(has_session() & is_category_click())
+    # The null category stands for any click, so the sides' sizes are counted in the same pass.
+    categories = F.explode(F.array("click_category_id", F.lit(None))).alias("category_id")
+    clicked = for_each_task(actions, tasks).select(*SESSION_KEY, categories).distinct()
+    members = select_cohorts(log, users, tasks).select(*SESSION_KEY, F.lit(True).alias("member"))
+
+    inside, outside = F.col("cohort_sessions"), F.col("other_sessions")
+    cohort_size, other_size = (F.max(side).over(Window.partitionBy("task_id")) for side in (inside, outside))
+    pooled = (inside + outside) / (cohort_size + other_size)
+    variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), cohort_size) + F.try_divide(F.lit(1), other_size))
+    return (
+        lookup_join(clicked, members, SESSION_KEY, "left")
+        .groupBy("task_id", "category_id")
+        .agg(F.count("member").alias("cohort_sessions"), F.count_if(F.col("member").isNull()).alias("other_sessions"))
+        .withColumn("cohort_share", F.try_divide(inside, cohort_size))
+        .withColumn("other_share", F.try_divide(outside, other_size))
+        .withColumn("lift", F.try_divide("cohort_share", "other_share"))
+        .withColumn("z_score", F.try_divide(F.col("cohort_share") - F.col("other_share"), F.sqrt(variance)))
+        .where(F.col("category_id").isNotNull())
+    )

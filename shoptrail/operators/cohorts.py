@@ -21,7 +21,8 @@ from shoptrail.operators.tasks import Task, by_task, for_each_task, in_any_range
 from shoptrail.primitives.joins import lookup_join, salted_join
 from shoptrail.runtime import materialize
 
-SESSION_KEY = ("task_id", "session_id")
+# Spark sorts fastest when the leading column of a key is the distinctive one.
+SESSION_KEY = ("session_id", "task_id")
 MAX_BROADCAST_SESSIONS = 1_000_000
 
 
@@ -64,19 +65,21 @@ def select_cohorts(
     return sessions.drop(*(f"passes_{name}" for name in FILTER_NAMES))
 
 
-def actions_of(
-    log: DataFrame, sessions: DataFrame, tasks: Sequence[Task], at_most: int | None = None
-) -> DataFrame:
+def actions_of(log: DataFrame, sessions: DataFrame, tasks: Sequence[Task], at_most: int | None = None) -> DataFrame:
     """The in-range log rows of the given sessions, unchanged, in the layout of a detail table.
 
     ``at_most`` is a known bound on the number of sessions, as for a sample. If it is small they are
     broadcast, and the log is not shuffled.
     """
-    rows = for_each_task(in_any_range(log, tasks).where(has_session()), tasks).select("task_id", *DETAIL_COLUMNS)
-    wanted = sessions.select(*SESSION_KEY)
-    if at_most is not None and at_most <= MAX_BROADCAST_SESSIONS:
-        return rows.join(F.broadcast(wanted), list(SESSION_KEY), "left_semi").select(*rows.columns)
-    return salted_join(rows, wanted, SESSION_KEY, "left_semi").select(*rows.columns)
+    rows, wanted = in_any_range(log, tasks).where(has_session()), sessions.select(*SESSION_KEY)
+    if at_most is None or at_most > MAX_BROADCAST_SESSIONS:
+        detail = salted_join(for_each_task(rows, tasks), wanted, SESSION_KEY, "left_semi")
+    else:
+        if len(tasks) > 1:
+            # Nearly all rows drop out here, before they are repeated for each task.
+            rows = rows.join(F.broadcast(wanted), "session_id", "left_semi")
+        detail = for_each_task(rows, tasks).join(F.broadcast(wanted), list(SESSION_KEY), "left_semi")
+    return detail.select("task_id", *DETAIL_COLUMNS)
 
 
 def within_cohorts(rows: DataFrame, cohorts: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from shoptrail.functions.text import join_values
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.operators.tasks import Task, for_each_task, in_any_range
+from shoptrail.primitives.ranking import top_per_group
 from shoptrail.primitives.sequences import collect_in_order, with_neighbours, with_next
 from shoptrail.primitives.skew import HeavyKeys
 from shoptrail.runtime import materialize
@@ -60,17 +61,29 @@ def flow_steps(spark: SparkSession, tasks: Sequence[Task]) -> DataFrame:
 
 def count_flow_steps(steps: DataFrame, tasks: Sequence[Task], by: Sequence[str] = ()) -> DataFrame:
     """``from_views`` and ``transitions`` of each flow step whose first page occurs in :func:`page_steps`."""
-    moves = steps.groupBy(*by, "task_id", "from_page", F.col("to_page").alias("went_to")).agg(
-        F.sum("views").alias("views")
-    )
     converted = F.when(F.col("went_to") == F.col("to_page"), F.col("views")).otherwise(0)
     return (
-        moves.join(flow_steps(steps.sparkSession, tasks), ["task_id", "from_page"])
+        _flow_destinations(steps, tasks, by)
         .groupBy(*by, "task_id", "step", "from_page", "to_page")
         .agg(F.sum("views").alias("from_views"), F.sum(converted).alias("transitions"))
     )
 
 
+def _flow_destinations(steps: DataFrame, tasks: Sequence[Task], by: Sequence[str] = ()) -> DataFrame:
+    """For each flow step, how many ``views`` of its first page ``went_to`` each page, or out (null)."""
+    moves = steps.groupBy(*by, "task_id", "from_page", F.col("to_page").alias("went_to"))
+    layout = flow_steps(steps.sparkSession, tasks)
+    return moves.agg(F.sum("views").alias("views")).join(layout, ["task_id", "from_page"])
+
+
+def _task_steps(log: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """The :func:`page_steps` of the paths that are formed from each task's in-range rows."""
+    tasks = [task for task in tasks if len(task.target_page_flow or ()) > 1]
+    actions = normalize_actions(in_any_range(log, tasks))
+    views = for_each_task(page_views(actions, "date"), tasks).drop("date")
+    return page_steps(views, heavy_sessions(actions), by=["task_id"])
+
+
 def with_convert_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("convert_rate", F.try_divide("transitions", "from_views"))
 
@@ -80,14 +93,27 @@ def measure_page_conversion(log: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 
     Paths are formed from the task's in-range rows. A step that nobody takes still has its row.
     """
-    tasks = [task for task in tasks if len(task.target_page_flow or ()) > 1]
-    actions = normalize_actions(in_any_range(log, tasks))
-    views = for_each_task(page_views(actions, "date"), tasks).drop("date")
     layout = flow_steps(log.sparkSession, tasks)
-    counts = count_flow_steps(page_steps(views, heavy_sessions(actions), by=["task_id"]), tasks)
+    counts = count_flow_steps(_task_steps(log, tasks), tasks)
     return with_convert_rate(layout.join(counts, layout.columns, "left").fillna(0))
 
 
+def find_flow_detours(log: DataFrame, tasks: Sequence[Task], k: int = 5) -> DataFrame:
+    """For each step of each task's flow, the ``k`` places that visitors most often go to instead of the next page.
+
+    ``went_to`` is null for leaving the shop, which wins a tie; after that the lower page does. ``share`` is out of
+    all views of the step's first page.
+    """
+    step = ["task_id", "step"]
+    detours = (
+        _flow_destinations(_task_steps(log, tasks), tasks)
+        .withColumn("share", F.col("views") / F.sum("views").over(Window.partitionBy(*step)))
+        .where(~F.col("went_to").eqNullSafe(F.col("to_page")))
+    )
+    leading = top_per_group(detours, step, [F.desc("views"), F.asc_nulls_first("went_to")], k)
+    return leading.select(*step, "from_page", "to_page", "rank", "went_to", "views", "share")
+
+
 def count_transitions(actions: DataFrame) -> DataFrame:
     """For every page, how often and in how many sessions it leads to each other page, or out (null)."""
     page_total = F.sum("transitions").over(Window.partitionBy("from_page"))

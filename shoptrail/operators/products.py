@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.json import is_string_or_integer, read_object, read_typed
-from shoptrail.functions.kinds import has_session, is_click, is_timed
+from shoptrail.functions.kinds import has_session, has_user, is_click, is_timed
 from shoptrail.functions.text import join_values, parse_id_list
 from shoptrail.operators.categories import EVENT_COUNTS, item_events, sum_events
 from shoptrail.operators.sessions import heavy_sessions
@@ -84,6 +84,33 @@ def roll_up_by_place_and_status(actions: DataFrame, cities: DataFrame, products:
     )
 
 
+def measure_product_conversion(actions: DataFrame) -> DataFrame:
+    """For every product, the users who clicked it, those of them who went on to order it, and those who paid.
+
+    A user converts if they ordered the product at or after their first click on it, in any session, and pays if
+    they also paid for it at or after that click. Only timed rows with a user count.
+    """
+    events = item_events(actions.where(has_user() & is_timed()), "product", ["user_id", "action_time"])
+    click_time, order_time, pay_time = (F.when(F.col(name) > 0, F.col("action_time")) for name in EVENT_COUNTS)
+    ordered = F.col("last_order") >= F.col("first_click")
+    return (
+        events.groupBy("product_id", "user_id")
+        .agg(
+            F.min(click_time).alias("first_click"),
+            F.max(order_time).alias("last_order"),
+            F.max(pay_time).alias("last_payment"),
+        )
+        .where(F.col("first_click").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("clicking_users"),
+            F.count_if(ordered).alias("ordering_users"),
+            F.count_if(ordered & (F.col("last_payment") >= F.col("first_click"))).alias("paying_users"),
+        )
+        .withColumn("order_rate", F.col("ordering_users") / F.col("clicking_users"))
+    )
+
+
 def find_products_ordered_together(log: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with their support and lift.
 

@@ -15,19 +15,20 @@ def audit_log(log: DataFrame, users: DataFrame, products: DataFrame, cities: Dat
     Rows with an invalid date form one group with a null day. A row can count in several columns.
     """
     log_day = parse_day(F.col("date"))
-    time = parse_time(F.col("action_time"))
+    days = {"log_day": log_day, "action_day": F.to_date(parse_time(F.col("action_time")))}
     flaws = {
         "no_session": F.col("session_id").isNull(),
-        "untimed": time.isNull(),
-        "late": F.to_date(time) < log_day,
+        "untimed": F.col("action_day").isNull(),
+        "late": F.col("action_day") < F.col("log_day"),
         "bad_lists": F.greatest(*(has_stray_piece(F.col(name)) for name in ID_LIST_COLUMNS)),
     }
     copies = F.col("count")
     findings = (
         log.groupBy(*ACTION_LOG.columns)
         .count()
+        .withColumns(days)
         .select(
-            log_day.alias("log_day"),
+            "log_day",
             copies.alias("total_rows"),
             (copies - 1).alias("repeated_rows"),
             *(F.when(flaw, copies).alias(name) for name, flaw in flaws.items()),

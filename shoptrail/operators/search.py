@@ -54,9 +54,8 @@ def credit_clicks_to_searches(actions: DataFrame) -> DataFrame:
     """
     clicks = actions.where(has_session() & is_click() & is_timed())
     clicks = clicks.select("session_id", "action_time", "click_product_id", "click_category_id")
-    credited = as_of_join(
-        clicks, _searches(actions), "session_id", "action_time", "keyword", heavy_sessions(actions), smallest_wins=True
-    )
+    searches, heavy = _searches(actions), heavy_sessions(actions)
+    credited = as_of_join(clicks, searches, ["session_id"], "action_time", "keyword", heavy, smallest_wins=True)
     return credited.where(F.col("keyword").isNotNull()).withColumnRenamed("copies", "clicks")
 
 

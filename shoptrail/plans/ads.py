@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.jobs import ad_totals
-from shoptrail.operators.ads import CLICK_FIELDS, OFFENCE_THRESHOLD, attribute_payments, find_click_rings
+from shoptrail.operators.ad_abuse import OFFENCE_THRESHOLD, find_click_rings, find_click_spikes, review_thresholds
+from shoptrail.operators.ads import CLICK_FIELDS
+from shoptrail.operators.payments import attribute_payments
 from shoptrail.plans.workspace import open_workspace
 from shoptrail.schemas import AD_CLICKS, AD_MESSAGES
 from shoptrail.sources.tables import ShopTables
@@ -116,3 +118,14 @@ def ad_click_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of accounts that keep clicking the same ads in the same second."""
     tables = ShopTables.in_folder(spark, data_dir)
     return find_click_rings(tables.ad_clicks, tables.banned_users)
+
+
+def ad_blacklist_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the blacklist would agree with the bans issued by hand, at each of nine thresholds."""
+    tables = ShopTables.in_folder(spark, data_dir)
+    return review_thresholds(tables.ad_clicks, tables.banned_users)
+
+
+def ad_click_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which an ad was clicked far more than its share of the day explains."""
+    return find_click_spikes(ShopTables.in_folder(spark, data_dir).ad_clicks)

@@ -92,6 +92,11 @@ def area_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.roll_up_by_place_and_status(tables.actions, tables.cities, tables.products)
 
 
+def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the users who clicked it and how many of them ordered and paid for it."""
+    return products.measure_product_conversion(ShopTables.in_folder(spark, data_dir).actions)
+
+
 def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least two orders, with support and lift."""
     return products.find_products_ordered_together(ShopTables.in_folder(spark, data_dir).log)

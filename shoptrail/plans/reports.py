@@ -89,11 +89,21 @@ def top_sessions_per_category(spark: SparkSession, data_dir: str, task_id: int =
     return _stored(spark, data_dir, reports.run_top_sessions, results.TOP_SESSIONS, [task_id]).drop("task_id")
 
 
+def cohort_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every session task, how much more its cohort favours each category than other sessions do."""
+    return _stored(spark, data_dir, reports.run_category_lift, results.CATEGORY_LIFT, task_type="session")
+
+
 def page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page task, how often each page of its flow leads directly to the next."""
     return _stored(spark, data_dir, reports.run_page_conversion, results.PAGE_CONVERSION, task_type="page")
 
 
+def page_flow_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page task, the five places that visitors go to instead of taking each step of its flow."""
+    return _stored(spark, data_dir, reports.run_page_detours, results.PAGE_DETOURS, task_type="page")
+
+
 def area_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product task, each sales area's three most clicked products."""
     return _stored(spark, data_dir, reports.run_area_products, results.AREA_PRODUCTS, task_type="product")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import traffic, users
+from shoptrail.operators import payments, traffic, users
 from shoptrail.sources.tables import ShopTables
 
 
@@ -43,3 +43,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that are linked by appearing in the same session."""
     return users.link_accounts(ShopTables.in_folder(spark, data_dir).log)
+
+
+def order_payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how soon products were paid for after they were ordered."""
+    return payments.measure_payment_delays(ShopTables.in_folder(spark, data_dir).actions)

@@ -5,6 +5,7 @@ Every loop stores its state between iterations and runs until it has converged.
 
 from __future__ import annotations
 
+import logging
 import math
 from itertools import count
 
@@ -15,6 +16,8 @@ from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.partitioning import shuffle_partitions
 from shoptrail.runtime import cached, materialize, materialize_observing
 
+logger = logging.getLogger(__name__)
+
 EDGES_PER_PART = 50_000
 STEPS_PER_CHECKPOINT = 6
 
@@ -50,6 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.bool_or("moved").alias("moved"))
         )
         links, seen = materialize_observing(gathered, moves=F.count_if("moved"))
+        logger.info("connected components: %d links moved", seen["moves"])
         if not seen["moves"]:
             break
     labelled = links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
@@ -73,6 +77,7 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
             .join(reached.select("node"), "node", "left_anti")
         )
         frontier, seen = materialize_observing(found.withColumn("hops", F.lit(hops)), nodes=F.count("*"))
+        logger.info("breadth-first search: %d nodes at hop %d", seen["nodes"], hops)
         if not seen["nodes"]:
             break
         reached = reached.unionByName(frontier)
@@ -126,6 +131,7 @@ def page_rank(
                 change=F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score")),
             )
             total, stuck, change = seen["total"], seen["stuck"], seen["change"]
+            logger.info("page rank: scores changed by at most %.1e in the last step", change)
     return scores.select("node", (F.col("score") / total).alias("score"))
 
 

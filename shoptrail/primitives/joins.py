@@ -51,7 +51,14 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> Da
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, time: str, value: str, heavy: HeavyKeys, smallest_wins: bool = False
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    heavy: HeavyKeys,
+    *,
+    smallest_wins: bool = False,
 ) -> DataFrame:
     """Add to each row the ``value`` of its key's latest event at the same time or earlier, else null.
 
@@ -59,7 +66,7 @@ def as_of_join(
     row stands for ``copies`` equal rows.
     """
     rows = rows.withColumn("_is_row", F.lit(True))
-    events = events.select(key, time, value, F.lit(False).alias("_is_row"))
+    events = events.select(*keys, time, value, F.lit(False).alias("_is_row"))
     winner, winner_last = (F.min(value), F.desc(value)) if smallest_wins else (F.max(value), F.asc(value))
 
     def carry_forward(both: DataFrame, *partition: str) -> DataFrame:
@@ -68,19 +75,19 @@ def as_of_join(
         return both.withColumn(value, latest).where("_is_row").drop("_is_row", "_slice")
 
     def whole(rows: DataFrame, events: DataFrame) -> DataFrame:
-        return carry_forward(rows.withColumn("copies", one_copy()).unionByName(events, allowMissingColumns=True), key)
+        return carry_forward(rows.withColumn("copies", one_copy()).unionByName(events, allowMissingColumns=True), *keys)
 
     def split(rows: DataFrame, events: DataFrame) -> DataFrame:
-        winners = events.groupBy(key, time, "_is_row").agg(winner.alias(value))
+        winners = events.groupBy(*keys, time, "_is_row").agg(winner.alias(value))
         both = count_copies(rows).unionByName(winners, allowMissingColumns=True).withColumn("_slice", time_slice(time))
         # Each slice is sorted on its own, after being handed the last value of the slices before it.
-        earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         handed_over = (
-            both.groupBy(key, "_slice")
+            both.groupBy(*keys, "_slice")
             .agg(F.max_by(value, F.when(~F.col("_is_row"), F.col(time))).alias(value))
             .withColumn(value, F.last(value, ignorenulls=True).over(earlier_slices))
         )
-        return carry_forward(both.unionByName(handed_over, allowMissingColumns=True), key, "_slice")
+        return carry_forward(both.unionByName(handed_over, allowMissingColumns=True), *keys, "_slice")
 
     return heavy.route(rows, events, whole=whole, split=split)
 

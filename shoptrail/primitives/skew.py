@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,6 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 HEAVY_ROWS_SETTING = "spark.shoptrail.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 # A key right at the limit is expected this often in the sample. One of twice that size is then never missed.
@@ -40,7 +43,10 @@ class HeavyKeys:
         sampled_rows = min(min_rows, SAMPLED_ROWS_AT_LIMIT)
         sample = rows.select(key.alias("key")).sample(sampled_rows / min_rows, seed=0).dropna()
         counts = sample.groupBy("key").count().where(F.col("count") >= sampled_rows)
-        return cls(key, [row.key for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)])
+        values = [row.key for row in counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)]
+        if values:
+            logger.info("splitting %d key(s) with about %d rows or more", len(values), min_rows)
+        return cls(key, values)
 
     @cached_property
     def is_heavy(self) -> Column:

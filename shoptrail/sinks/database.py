@@ -1,10 +1,13 @@
-"""Task results kept in a relational database."""
+"""Results kept in a relational database."""
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from shoptrail.runtime import cached
 from shoptrail.schemas import TableSpec
 from shoptrail.sources.database import Database
 
+logger = logging.getLogger(__name__)
+
 STAGING_ATTEMPTS = 3
 
 
@@ -24,56 +29,64 @@ class DatabaseStore:
     database: Database
 
     def table(self, spec: TableSpec) -> DatabaseTable:
-        if spec.partition_by != "task_id":
-            raise ValueError(f"{spec.name} is not a table of task results and needs a folder")
         return DatabaseTable(self.spark, self.database, spec)
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """One table of a :class:`DatabaseStore`."""
+    """One table of a :class:`DatabaseStore`. Its partitions are the task ids or days in its partition column."""
 
     spark: SparkSession
     database: Database
     spec: TableSpec
 
-    def read(self, task_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all or some tasks."""
+    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """The rows of all or some partitions."""
         if not self.database.has_table(self.spark, self.spec.name):
             return self.spec.empty(self.spark)
         rows = self.spec.conform(self.database.read(self.spark, self.spec.name))
-        return rows if task_ids is None else rows.where(F.col("task_id").isin(list(task_ids)))
+        return rows if partitions is None else rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
+
+    def replace(self, rows: DataFrame, partitions: Iterable[Any]) -> None:
+        """Empty the given partitions and add ``rows``, which belong in them, in one transaction."""
+        if literals := [self._literal(value) for value in partitions]:
+            (column,) = self.database.quote(self.spark, [self.spec.partition_by])
+            self._exchange(rows, f"DELETE FROM {self.spec.name} WHERE {column} IN ({', '.join(literals)})")
 
-    def replace(self, rows: DataFrame, task_ids: Iterable[int]) -> None:
-        """Replace the rows of the given tasks in one transaction.
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table, in one transaction."""
+        self._exchange(rows, f"DELETE FROM {self.spec.name}")
 
-        Executors fill a staging table in parallel, and the database then moves the rows over. An executor
-        that is lost just after its commit stages its rows twice, so the count is checked before the move.
+    def _exchange(self, rows: DataFrame, deletion: str) -> None:
+        """Have executors fill a staging table in parallel, and the database then move the rows over.
+
+        An executor that is lost just after its commit stages its rows twice, so the count is checked first.
         """
-        task_ids = [int(task_id) for task_id in task_ids]
-        if not task_ids:
-            return
-        self.database.append(self.spec.empty(self.spark), self.spec.name)
+        self.database.create(self.spark, self.spec, self.spec.name)
         with cached(self.spec.conform(rows)) as rows:
             expected = rows.count()
-            if not any(self._stage_and_move(rows, expected, task_ids) for _ in range(STAGING_ATTEMPTS)):
+            if not any(self._stage_and_move(rows, expected, deletion) for _ in range(STAGING_ATTEMPTS)):
                 raise RuntimeError(f"could not stage exactly {expected} rows for {self.spec.name}")
+        logger.info("%s: stored %d rows in the database", self.spec.name, expected)
 
-    def _stage_and_move(self, rows: DataFrame, expected: int, task_ids: list[int]) -> bool:
+    def _stage_and_move(self, rows: DataFrame, expected: int, deletion: str) -> bool:
         staging = f"staging_{uuid.uuid4().hex[:20]}"
-        self.database.append(self.spec.empty(self.spark), staging)
+        self.database.create(self.spark, self.spec, staging)
         try:
             self.database.append(rows, staging)
-            staged = self.database.read(self.spark, f"(SELECT COUNT(*) AS n FROM {staging}) counted")
-            if staged.first()[0] != expected:
+            staged = self.database.read(self.spark, f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0]
+            if staged != expected:
+                logger.warning("%s: staged %d rows instead of %d", self.spec.name, staged, expected)
                 return False
-            task_column, *columns = self.database.quote(self.spark, ["task_id", *self.spec.columns])
-            names = ", ".join(columns)
-            self.database.transact(
-                self.spark,
-                f"DELETE FROM {self.spec.name} WHERE {task_column} IN ({', '.join(map(str, task_ids))})",
-                f"INSERT INTO {self.spec.name} ({names}) SELECT {names} FROM {staging}",
-            )
+            names = ", ".join(self.database.quote(self.spark, self.spec.columns))
+            insertion = f"INSERT INTO {self.spec.name} ({names}) SELECT {names} FROM {staging}"
+            self.database.transact(self.spark, deletion, insertion)
             return True
         finally:
             self.database.transact(self.spark, f"DROP TABLE {staging}")
+
+    def _literal(self, partition: Any) -> str:
+        """A task id or day as SQL. Parsing it first means that no other text can reach a statement."""
+        if self.spec.types[self.spec.partition_by] in ("int", "bigint"):
+            return str(int(partition))
+        return f"'{date.fromisoformat(str(partition))}'"

@@ -14,6 +14,7 @@ A write that stops before that record leaves the previous version in force. Noth
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,8 @@ from shoptrail.filesystem import FileSystem
 from shoptrail.primitives.joins import without_keys
 from shoptrail.schemas import TableSpec
 
+logger = logging.getLogger(__name__)
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 CHANGES_PER_COMPACTION = 32
 
@@ -128,6 +131,7 @@ class FolderTable:
     def replace(self, rows: DataFrame, partitions: Iterable[Any] | None = None, **notes: Any) -> None:
         """Empty the given partitions and add ``rows``. By default, those are the partitions of ``rows``."""
         if self._holds_batch(self._latest()):
+            logger.info("%s: already holds %s", self.path, self._batch)
             return
         written = self._write(rows)
         emptied = set(written) if partitions is None else set(map(_partition_name, partitions))
@@ -154,8 +158,11 @@ class FolderTable:
         self.append(counts, additive=True)
         self.compact(from_folders=CHANGES_PER_COMPACTION)
 
-    def compact(self, from_folders: int = 2) -> None:
-        """Rewrite each partition that is spread over ``from_folders`` or more. Appends may go on meanwhile."""
+    def compact(self, from_folders: int = 2) -> dict[str, str]:
+        """Rewrite each partition that is spread over ``from_folders`` or more. Appends may go on meanwhile.
+
+        Returns the path of every partition that, apart from those appends, is now in a single folder.
+        """
         version = self._latest()
         scattered = {name: folders for name, folders in version.folders.items() if len(folders) >= from_folders}
 
@@ -164,8 +171,12 @@ class FolderTable:
                 raise RuntimeError(f"{self.path} was rewritten while it was being compacted")
             return {name: current[len(scattered.get(name, [])) :] for name, current in folders.items()}
 
+        single = {name: folders[0] for name, folders in version.folders.items() if len(folders) == 1}
         if scattered:
-            self._commit(self._write(self._scan(version, scattered)), {}, without_rewritten)
+            written = self._write(self._gathered(self._scan(version, scattered)))
+            self._commit(written, {}, without_rewritten)
+            single |= written
+        return {name: f"{self.path}/{folder}" for name, folder in single.items()}
 
     def outdated_folders(self) -> list[str]:
         """Folders that the current version does not use. They may go once no job is using the table."""
@@ -196,11 +207,15 @@ class FolderTable:
             rows.write.parquet(f"{self.path}/{folder}")
             return {NULL_PARTITION: folder}
         if self.spec.gather:
-            rows = rows.hint("rebalance", column)
+            rows = self._gathered(rows)
         rows.write.partitionBy(column).parquet(f"{self.path}/{folder}")
         subfolders = (name for name in self._files.names_in(f"{self.path}/{folder}") if "=" in name)
         return {unquote(name.split("=", 1)[1]): f"{folder}/{name}" for name in subfolders}
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets few files. Spark splits a partition that is too large."""
+        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows.hint("rebalance")
+
     def _commit(self, written: Mapping[str, str], notes: dict[str, Any], keep: Callable[[Folders], Folders]) -> None:
         """Record the next version: the folders that ``keep`` leaves of the latest one, and the written ones.
 
@@ -212,9 +227,8 @@ class FolderTable:
             for name, folder in written.items():
                 folders[name] = [*folders.get(name, []), folder]
             version = _Version(latest.number + 1, asdict(self.spec), folders, latest.notes | notes)
-            draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
-            self._files.create_text(draft, json.dumps(asdict(version)))
-            if self._files.rename_if_free(draft, _version_path(self.path, version.number)):
+            if self._files.create_if_absent(_version_path(self.path, version.number), json.dumps(asdict(version))):
+                logger.info("%s: version %d wrote to %d partition(s)", self.path, version.number, len(written))
                 return
 
     def _holds_batch(self, version: _Version) -> bool:

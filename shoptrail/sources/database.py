@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.schemas import TableSpec
+
 
 @dataclass(frozen=True)
 class Database:
@@ -29,6 +31,14 @@ class Database:
         """Insert rows in batches, one transaction per partition, creating the table if need be."""
         rows.write.jdbc(self.url, table, mode="append", properties=dict(self.options))
 
+    def create(self, spark: SparkSession, spec: TableSpec, table: str) -> None:
+        """Create a table with the layout of ``spec``, unless it exists."""
+        writer = spec.empty(spark).write
+        if spec.types.get(spec.partition_by) == "string":
+            # Rows are replaced by this column of days, and some databases cannot compare unbounded text.
+            writer = writer.option("createTableColumnTypes", f"`{spec.partition_by}` varchar(10)")
+        writer.jdbc(self.url, table, mode="append", properties=dict(self.options))
+
     def has_table(self, spark: SparkSession, table: str) -> bool:
         """Whether the connection's current schema holds the table."""
         with self._connect(spark) as connection:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.numbers import HOUR
 from shoptrail.jobs.ad_totals import CITY_TOTALS
 from shoptrail.operators import ads
+from shoptrail.operators.ad_abuse import OFFENCE_THRESHOLD, BanList, mark_banned, update_offenders
 from shoptrail.runtime import cached, run_together
 from shoptrail.schemas import AD_CLICKS, TableSpec
 from shoptrail.sinks.folder import FolderStore
@@ -55,7 +56,7 @@ def start_ad_report(
     clicks: DataFrame,
     banned: DataFrame,
     target: FolderStore,
-    threshold: int = ads.OFFENCE_THRESHOLD,
+    threshold: int = OFFENCE_THRESHOLD,
     *,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -64,7 +65,7 @@ def start_ad_report(
     User counts and the blacklist cover everyone. City totals, province leaders and the minute trend leave
     out the users in ``banned``. If the job stops between two tables, the replayed batch completes the rest.
     """
-    bans = ads.BanList.snapshot(banned)
+    bans = BanList.snapshot(banned)
 
     def update(batch: DataFrame, store: FolderStore) -> None:
         kept = bans.drop_from(batch)
@@ -122,12 +123,12 @@ def start_blacklist(
     clicks: DataFrame,
     banned: DataFrame,
     target: FolderStore,
-    threshold: int = ads.OFFENCE_THRESHOLD,
+    threshold: int = OFFENCE_THRESHOLD,
     *,
     interval: str | None = None,
 ) -> StreamingQuery:
     """List users as soon as they have clicked one ad ``threshold`` times in a day."""
-    bans = ads.BanList.snapshot(banned)
+    bans = BanList.snapshot(banned)
 
     def update(batch: DataFrame, store: FolderStore) -> None:
         _update_users_and_blacklist(batch, bans, threshold, store)
@@ -208,17 +209,17 @@ def start_late_split(
 
 
 def _kept(clicks: DataFrame, banned: DataFrame, max_lateness: str | None) -> DataFrame:
-    return ads.BanList.snapshot(banned).drop_from(with_lateness(clicks, "click_time", max_lateness))
+    return BanList.snapshot(banned).drop_from(with_lateness(clicks, "click_time", max_lateness))
 
 
-def _update_users_and_blacklist(batch: DataFrame, bans: ads.BanList, threshold: int, store: FolderStore) -> None:
+def _update_users_and_blacklist(batch: DataFrame, bans: BanList, threshold: int, store: FolderStore) -> None:
     """Add the batch to the user counts, and enter those of its counts that stand at the threshold or above."""
     user_counts, blacklist, key = store.table(USER_COUNTS), store.table(BLACKLIST), list(USER_COUNTS.key)
     with cached(ads.count_per_user(batch)) as counts:
         earlier = user_counts.read_alongside(counts).join(counts, key, "left_semi")
-        offenders = ads.update_offenders(blacklist.read_before_batch(), earlier, counts, threshold)
+        offenders = update_offenders(blacklist.read_before_batch(), earlier, counts, threshold)
         user_counts.add_counts(counts)
-        blacklist.replace(ads.mark_banned(offenders, bans.users, "already_banned"))
+        blacklist.replace(mark_banned(offenders, bans.users, "already_banned"))
 
 
 def _update_cities_and_leaders(kept: DataFrame, store: FolderStore) -> None:

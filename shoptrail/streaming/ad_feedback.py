@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.ads import OFFENCE_THRESHOLD, complete_clicks
+from shoptrail.operators.ad_abuse import OFFENCE_THRESHOLD
+from shoptrail.operators.ads import complete_clicks
 from shoptrail.primitives.joins import salted_join
 from shoptrail.primitives.ranking import top_per_group
 from shoptrail.runtime import cached

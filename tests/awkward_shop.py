@@ -63,7 +63,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             (5, "Turku", None, None),
         ],
         "task": _tasks(),
-        "ad_clicks": _ad_clicks(random),
+        "ad_clicks": _ad_clicks(random) + _click_spike(),
         "ad_click_messages": _messages(random),
         "ad_banned_users": [(2,), (2,), (5,), (99,)],
     }
@@ -180,6 +180,15 @@ def _ad_clicks(random: Random) -> list[dict]:
     return clicks
 
 
+def _click_spike() -> list[dict]:
+    """Twelve clicks on one ad in an otherwise quiet hour, one of them delivered twice."""
+    time = START + timedelta(days=1, hours=15)
+    return [
+        {"click_id": 5000 + n, "click_time": time, "user_id": 11 + n % 2, "ad_id": 6, "received_time": time}
+        for n in [0, *range(12)]
+    ]
+
+
 def _messages(random: Random) -> list[tuple]:
     payloads = [None, "", "ping", "null", "[]", "{}"]
     for _ in range(120):

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -43,3 +44,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> FolderStore:
     return FolderStore(spark, str(tmp_path / "results"))
+
+
+@pytest.fixture
+def namespace(spark: SparkSession) -> str:
+    """A new, empty namespace of the session's in-memory catalog."""
+    name = f"shop_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name

@@ -6,6 +6,7 @@ import pytest
 
 from shoptrail import cli
 from shoptrail.jobs import results, session_table
+from shoptrail.plans import available_queries
 from shoptrail.streaming.ad_counts import summarize_ad_report
 from tests.support import assert_matches_sql, rows_of
 
@@ -43,6 +44,30 @@ def test_a_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), "user_retention", awkward_dir)
 
 
+def test_settings_reach_the_job_and_its_table_is_published(spark, store, awkward_dir, namespace):
+    cli.main(["task", "top-categories", "1", "--k", "2", "--data", awkward_dir, "--target", store.path])
+    cli.main(["publish", "top10_category", "--target", store.path, "--to", namespace])
+    assert rows_of(spark.table(f"{namespace}.top10_category"), "task_id", "rank") == [(1, 1), (1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("task page-conversion 3 --seed 7", "--seed does not apply"),
+        ("stream page-conversion", "needs --task-id"),
+    ],
+)
+def test_options_that_do_not_fit_the_job_are_refused(spark, store, awkward_dir, command, message):
+    with pytest.raises(SystemExit, match=message):
+        cli.main([*command.split(), "--data", awkward_dir, "--target", store.path])
+
+
+def test_every_query_is_listed_with_a_summary(capsys):
+    cli.main(["queries"])
+    listing = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listing.keys() == available_queries().keys()
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "command",

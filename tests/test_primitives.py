@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import ShopTables
-from shoptrail.operators.ads import BanList
+from shoptrail.operators.ad_abuse import BanList
 from shoptrail.operators.page_values import payment_probability, removal_effect
 from shoptrail.operators.patterns import shorten_path
 from shoptrail.primitives.graphs import connected_components, page_rank, shortest_hops
@@ -105,7 +105,7 @@ def test_as_of_join_reaches_back_over_empty_slices_and_breaks_ties(spark, heavy,
 
     marks = frame(spark, "key int, action_time timestamp, mark int", events)
     table = frame(spark, EVENTS, rows)
-    joined = as_of_join(table, marks, "key", "action_time", "mark", heavy, smallest_wins=smallest_wins)
+    joined = as_of_join(table, marks, ["key"], "action_time", "mark", heavy, smallest_wins=smallest_wins)
     found = spelled_out(rows_of(joined, *table.columns, "mark", "copies"))
     assert found == [(key, time, symbol, latest_mark(key, time)) for key, time, symbol in rows]
 

@@ -13,7 +13,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoptrail import Database, DatabaseStore, ShopTables
+from shoptrail.filesystem import FileSystem
 from shoptrail.jobs import results
+from shoptrail.jobs.publishing import publish_to_catalog, publish_to_database
 from shoptrail.jobs.reports import run_session_report
 from shoptrail.runtime import run_together, scratch_path
 from shoptrail.schemas import TASKS, USERS, SchemaError, TableSpec
@@ -83,6 +85,15 @@ def test_tasks_can_write_side_by_side(spark, store):
     assert rows_of(store.table(NOTES).read(), "task_id") == [(n,) for n in range(6)]
 
 
+def test_of_racing_writers_exactly_one_creates_a_file(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    for race in range(25):
+        path = str(tmp_path / f"race-{race}")
+        won = run_together(spark, *(partial(files.create_if_absent, path, str(writer)) for writer in range(8)))
+        assert won.count(True) == 1 and files.read_text(path) == str(won.index(True))
+    assert len(list(tmp_path.iterdir())) == 25
+
+
 def test_upserts_match_null_keys_and_rewrite_only_their_partitions(spark, store):
     table = store.table(COUNTS)
     table.upsert(frame(spark, COUNTS, [("2025-03-01", "a", 1), (None, None, 1), (None, "a", 1)]))
@@ -146,6 +157,45 @@ def test_an_append_during_compaction_is_kept(spark, store, monkeypatch):
     assert rows_of(table.read(), "place") == [("a",), ("b",), ("c",)]
 
 
+def test_a_database_copy_is_refreshed_by_day_or_whole(spark, store, database):
+    table, copies = store.table(COUNTS), DatabaseStore(spark, database)
+    table.add_counts(frame(spark, COUNTS, [("2025-03-01", "a", 1), ("2025-03-02", None, 1)]))
+    publish_to_database(table, copies)
+    table.add_counts(frame(spark, COUNTS, [("2025-03-01", "a", -1), ("2025-03-02", None, 4)]))
+    publish_to_database(table, copies, ["2025-03-01"])
+    assert rows_of(copies.table(COUNTS).read()) == [("2025-03-02", None, 1)]
+    publish_to_database(table, copies)
+    assert rows_of(copies.table(COUNTS).read()) == [("2025-03-02", None, 5)]
+    with pytest.raises(ValueError, match="isoformat"):
+        publish_to_database(table, copies, ["not a day"])
+
+
+def test_a_catalog_table_shows_the_published_version_and_keeps_old_files(spark, store, namespace):
+    table = store.table(NOTES)
+    table.append(frame(spark, NOTES, [(1, 1, "a"), (2, 1, "b"), (None, 1, "c")]))
+    first_files = table.read().inputFiles()
+    publish_to_catalog(table, namespace)
+    table.replace(frame(spark, NOTES, [(1, 2, "d"), (3, 1, "e")]), [2])
+    assert rows_of(spark.table(f"{namespace}.note"), "text") == [("a",), ("b",), ("c",)]
+    publish_to_catalog(table, namespace)
+    assert rows_of(spark.table(f"{namespace}.note"), *NOTES.columns) == rows_of(table.read())
+    assert spark.read.parquet(*first_files).count() == 3
+
+
+def test_a_published_table_of_counts_holds_totals_and_not_changes(spark, store, namespace):
+    table = store.table(replace(COUNTS, partition_by=None))
+    for _ in range(2):
+        table.add_counts(frame(spark, COUNTS, [("2025-03-01", "a", 1)]))
+    publish_to_catalog(table, namespace)
+    assert rows_of(spark.table(f"{namespace}.tally")) == [("2025-03-01", "a", 2)]
+
+
+def test_publishing_leaves_someone_elses_catalog_table_alone(spark, store, namespace):
+    spark.range(1).write.saveAsTable(f"{namespace}.note")
+    with pytest.raises(ValueError, match="exists already"):
+        publish_to_catalog(store.table(NOTES), namespace)
+
+
 def test_catalog_tables_are_read_by_column_name(spark):
     stored = frame(spark, USERS, [(1, "ann", "Ann", 30, "cook", "Oslo", "female")])
     stored.select(F.lit(0).alias("extra"), *reversed(USERS.columns)).createOrReplaceGlobalTempView("user_info")
