@@ -1,44 +1,43 @@
-"""Accounts that click nearly the same products, found with MinHash and locality-sensitive hashing."""
+"""Accounts that click nearly the same products.
+
+Two sets that overlap enough must share some of their rarest products (prefix and position filtering, Xiao et al.
+2008). So sets meet only on those, and a best seller that everyone clicked brings nobody together. MinHash, in
+contrast, would put a fixed share of all its clickers into one bucket.
+"""
 
 from __future__ import annotations
 
-import math
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_user, is_click
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.pairs import tiled_pairs
-from shoptrail.primitives.partitioning import spread
+from shoptrail.primitives.ranking import with_total_before
+from shoptrail.primitives.skew import HeavyKeys
 from shoptrail.runtime import materialize
 
+# Asking for two shared rare products instead of one leaves about a tenth as many candidates to verify.
+RARE_MATCHES = 2
+TIE_CELLS = 256
+
 
-def find_similar_users(
-    log: DataFrame,
-    threshold: float = 0.5,
-    min_products: int = 5,
-    hashes_per_band: int = 3,
-    miss_chance: float = 0.001,
-) -> DataFrame:
-    """Pairs of users whose sets of clicked products have a Jaccard similarity of at least ``threshold``.
+def find_similar_users(log: DataFrame, threshold: float = 0.5, min_products: int = 5) -> DataFrame:
+    """All pairs of users whose sets of clicked products have a Jaccard similarity of at least ``threshold``.
 
-    Reported figures are exact. A pair right at the threshold is missed with ``miss_chance``, closer pairs
-    more rarely and equal sets never. More ``hashes_per_band`` cost more hashing and give fewer false
-    candidates. No user's products are ever gathered in one row, as the guest account has nearly all.
+    Only users with at least ``min_products`` are compared. No user's products are ever gathered in one row, as
+    the guest account has nearly all.
     """
-    clicked = materialize(
-        log.where(has_user() & is_click()).select("user_id", "click_product_id").distinct().toDF("user", "product")
-    )
+    clicks = log.where(has_user() & is_click())
+    clicked = materialize(clicks.select("user_id", "click_product_id").distinct().toDF("user", "product"))
     owners = materialize(_name_sets(clicked, min_products))
-    sets = owners.where(F.col("user") == F.col("set")).select("set", "size")
-    contents = clicked.withColumnRenamed("user", "set").join(sets, "set", "left_semi")
-
-    band_match = threshold**hashes_per_band
-    bands = math.ceil(math.log(miss_chance) / math.log1p(-band_match)) if band_match < 1 else 1
-    buckets = materialize(_sign(contents, bands, hashes_per_band)).select("set", F.explode("buckets").alias("bucket"))
-    similar = _verify(tiled_pairs(buckets, ["bucket"], "set").distinct(), sets, clicked, threshold)
+    entries = clicked.join(owners.where(F.col("user") == F.col("set")), "user").drop("user")
+    ranked = materialize(_rank_by_rarity(entries, clicked))
 
+    limit = Fraction(threshold).limit_denominator()
+    similar = _verify(_find_candidates(ranked, limit), clicked, limit)
     for side in "ab":
         similar = similar.join(owners.select("user", "set").toDF(side, f"set_{side}"), f"set_{side}")
     equal = tiled_pairs(owners, ["set"], "user").join(owners.withColumnRenamed("user", "user_a"), "user_a")
@@ -61,28 +60,57 @@ def _name_sets(clicked: DataFrame, min_products: int) -> DataFrame:
     return lookup_join(prints, names, ["size", *halves]).select("user", "set", "size")
 
 
-def _sign(contents: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """Each set's ``buckets``: one per band of minimum hashes."""
+def _rank_by_rarity(entries: DataFrame, clicked: DataFrame) -> DataFrame:
+    """Give each product of each set its ``place`` there, from 1 for the one that the fewest users clicked."""
+    rarity = (F.count("*") * TIE_CELLS + F.pmod(F.xxhash64("product"), TIE_CELLS)).alias("rarity")
+    rated = lookup_join(entries, clicked.groupBy("product").agg(rarity), "product")
 
-    def bucket(band: int) -> str:
-        minima = (f"min(xxhash64({band * hashes_per_band + row}, product))" for row in range(hashes_per_band))
-        return f"xxhash64({', '.join(minima)})"
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("place", F.row_number().over(Window.partitionBy("set").orderBy("rarity", "product")))
 
-    return contents.groupBy("set").agg(F.expr(f"array({', '.join(map(bucket, range(bands)))})").alias("buckets"))
+    def split(rows: DataFrame) -> DataFrame:
+        placed = with_total_before(rows, ["set"], F.col("rarity"), ["product"], F.lit(1))
+        return placed.withColumn("place", F.col("total_before") + 1).drop("total_before")
 
+    heavy = HeavyKeys.find(clicked.withColumnRenamed("user", "set"), "set")
+    return heavy.route(rated, whole=whole, split=split).select("product", "set", "size", "place")
 
-def _verify(candidates: DataFrame, sets: DataFrame, clicked: DataFrame, threshold: float) -> DataFrame:
-    """The candidate pairs of sets that reach the threshold, with their exact ``shared`` count and ``jaccard``."""
-    for side in "ab":
-        candidates = candidates.join(sets.toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
-    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+
+def _find_candidates(ranked: DataFrame, limit: Fraction) -> DataFrame:
+    """The pairs of sets, the smaller first, whose first shared products come early enough to reach the limit."""
+
+    def best_overlap(side: str) -> Column:
+        return F.col(f"size_{side}") - F.col(f"place_{side}") + RARE_MATCHES
+
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    smaller, larger = (ranked.toDF("product", f"set_{side}", f"size_{side}", f"place_{side}") for side in "ab")
+    # Before a partner is known, assume the most favourable one: of the same size, or a subset.
+    smaller = smaller.where(_reaches(limit, best_overlap("a"), size_a, size_a))
+    larger = larger.where(_reaches(limit, best_overlap("b"), best_overlap("b"), size_b))
     return (
-        spread(candidates.where(close_in_size), "set_a", "set_b")
-        .join(clicked.toDF("set_a", "product"), "set_a")
-        .join(clicked.toDF("set_b", "product"), ["set_b", "product"])
+        smaller.join(larger, "product")
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
+        .where(_reaches(limit, F.least(best_overlap("a"), best_overlap("b"), size_a), size_a, size_b))
         .groupBy("set_a", "set_b", "size_a", "size_b")
+        .count()
+        .where((F.col("count") >= RARE_MATCHES) | _reaches(limit, F.col("count"), size_a, size_b))
+        .drop("count")
+    )
+
+
+def _verify(candidates: DataFrame, clicked: DataFrame, limit: Fraction) -> DataFrame:
+    """The candidates that reach the limit, with their exact number of ``shared`` products and ``jaccard``."""
+    shared, size_a, size_b = F.col("shared"), F.col("size_a"), F.col("size_b")
+    return (
+        candidates.join(clicked.toDF("set_a", "product"), "set_a")
+        .join(clicked.toDF("set_b", "product"), ["set_b", "product"])
+        .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .select("set_a", "set_b", "shared", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= threshold)
+        .where(_reaches(limit, shared, size_a, size_b))
+        .select("set_a", "set_b", shared, (shared / (size_a + size_b - shared)).alias("jaccard"))
     )
+
+
+def _reaches(limit: Fraction, overlap: Column, size: Column, other_size: Column) -> Column:
+    """Whether two sets with this overlap are similar enough, decided in integers."""
+    return overlap * limit.denominator >= (size + other_size - overlap) * limit.numerator

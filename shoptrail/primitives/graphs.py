@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ logger = logging.getLogger(__name__)
 
 EDGES_PER_PART = 50_000
 STEPS_PER_CHECKPOINT = 6
+MAX_TAIL_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,10 +63,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labelled.distinct()
 
 
-def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def shortest_hops(edges: DataFrame, origins: DataFrame, max_tail_edges: int = MAX_TAIL_EDGES) -> DataFrame:
     """Breadth-first search from the ``node`` values in ``origins``, to any depth.
 
     Returns each reached ``node``, its ``hops`` and ``via``, the smallest predecessor one hop nearer.
+
+    Every few hops, the edges into reached nodes are dropped. What is left of a browsing graph by then is thin
+    chains, each hop of which would cost a job. So once at most ``max_tail_edges`` remain, one task follows them.
     """
     edges = materialize(edges.select(F.col("src").alias("via"), F.col("dst").alias("node")))
     reached = frontier = materialize(
@@ -82,10 +88,34 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
             break
         reached = reached.unionByName(frontier)
         if hops % STEPS_PER_CHECKPOINT == 0:
+            edges, left = materialize_observing(edges.join(reached, "node", "left_anti"), edges=F.count("*"))
+            if left["edges"] <= max_tail_edges:
+                return reached.unionByName(_follow_tail(edges, frontier, hops))
             reached = materialize(reached)
     return reached
 
 
+def _follow_tail(edges: DataFrame, frontier: DataFrame, hops_so_far: int) -> DataFrame:
+    """Finish a search over a counted, small number of edges, none of which leads to a node already reached."""
+    layout = pa.schema({"node": pa.int64(), "via": pa.int64(), "hops": pa.int32()})
+
+    def search(tail: pa.Table) -> pa.Table:
+        targets, found = defaultdict(list), {}
+        for via, node in zip(tail["via"].to_pylist(), tail["node"].to_pylist(), strict=True):
+            targets[via].append(node)
+        current, hops = set(tail.drop_null()["via"].to_pylist()), hops_so_far
+        while current:
+            hops += 1
+            # Smaller predecessors come later and overwrite the larger ones.
+            step = {node: via for via in sorted(current, reverse=True) for node in targets[via] if node not in found}
+            found |= {node: {"node": node, "via": via, "hops": hops} for node, via in step.items()}
+            current = step.keys()
+        return pa.Table.from_pylist(list(found.values()), layout)
+
+    from_frontier = edges.join(frontier.select(F.col("node").alias("via"), "hops"), "via", "left")
+    return from_frontier.groupBy().applyInArrow(search, "node bigint, via bigint, hops int")
+
+
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, edges_per_part: int = EDGES_PER_PART
 ) -> DataFrame:

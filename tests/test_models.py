@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
@@ -22,6 +24,7 @@ from shoptrail.models.recommendations import recommend_products
 from shoptrail.models.segments import segment_users
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.similarity import find_similar_users
+from shoptrail.primitives.skew import HEAVY_ROWS_SETTING
 from shoptrail.schemas import ACTION_LOG, USERS
 from tests.support import assert_same_rows, facts, frame, rows_of
 
@@ -171,3 +174,18 @@ def test_similar_users_need_five_products_and_ignore_repeats(spark):
         spark, *(session(user, BEFORE, *clicks(*products), user_id=user) for user, products in sets.items())
     )
     assert rows_of(find_similar_users(actions)) == [(1, 2, 5, 1.0), (1, 3, 4, 4 / 6), (2, 3, 4, 4 / 6)]
+
+
+@pytest.mark.parametrize(("threshold", "min_products"), [(0.5, 5), (0.3, 1), (1, 2)])
+def test_similar_users_are_all_found_whatever_the_threshold(spark, threshold, min_products):
+    random = Random(5)
+    sets = {user: {0, *random.choices(range(24), range(24, 0, -1), k=random.randrange(16))} for user in range(120)}
+    sets |= {user + 200: sets[user % 3] for user in range(9)}
+    compared = sorted(user for user, products in sets.items() if len(products) >= min_products)
+    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(compared, 2))
+    expected = [(a, b, both, both / either) for a, b, both, either in overlaps if both / either >= threshold]
+
+    splitting = spark.newSession()
+    splitting.conf.set(HEAVY_ROWS_SETTING, "10")
+    log = [{"user_id": user, "click_product_id": product} for user, products in sets.items() for product in products]
+    assert rows_of(find_similar_users(frame(splitting, ACTION_LOG, log), threshold, min_products)) == expected

@@ -178,9 +178,16 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert rows_of(connected_components(frame(spark, "src bigint, dst bigint", edges))) == expected
 
 
-def test_hops_follow_direction_to_any_depth(spark):
+def test_a_long_chain_with_a_fork_is_followed_to_its_end(spark):
+    edges = frame(spark, "src bigint, dst bigint", [*pairwise(range(5_000)), (99, -1), (-1, 101), (-2, 200), (300, 50)])
+    expected = [(-1, 100, 99), (0, 0, None), *((n, n, -1 if n == 101 else n - 1) for n in range(1, 5_000))]
+    assert rows_of(shortest_hops(edges, frame(spark, "node bigint", [(0,)])), "node", "hops", "via") == expected
+
+
+@pytest.mark.parametrize("max_tail_edges", [0, 100])
+def test_hops_follow_direction_to_any_depth(spark, max_tail_edges):
     edges = frame(spark, "src bigint, dst bigint", [*pairwise(range(9)), (0, 20), (20, 2), (8, 0), (30, 0)])
-    reached = shortest_hops(edges, frame(spark, "node bigint", [(0,)]))
+    reached = shortest_hops(edges, frame(spark, "node bigint", [(0,)]), max_tail_edges)
     assert rows_of(reached, "node", "hops", "via") == [(0, 0, None), *((n, n, n - 1) for n in range(1, 9)), (20, 1, 0)]
 
 
