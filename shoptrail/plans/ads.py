@@ -16,14 +16,21 @@ from shoptrail.streaming import ad_counts, ad_feedback, ad_intake
 
 
 def ad_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the click stream, and return every delivery as stored."""
+    """Archive the click stream, and return every delivery as stored.
+
+    Brokers keep messages only for a while. With an archive by day of arrival, any ad job can be rerun later.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_intake.start_click_archive(tables.stream(AD_CLICKS), store).awaitTermination()
     return store.table(ad_intake.DELIVERED_CLICKS).read().drop("received_day")
 
 
 def ad_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the stream of broker messages, and return each one's status and, if usable, its click."""
+    """Decode the stream of broker messages, and return each one's status and, if usable, its click.
+
+    One bad payload must neither stop the stream nor vanish, so it goes to a quarantine with the first problem
+    found.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_intake.start_message_decoding(tables.stream(AD_MESSAGES), store).awaitTermination()
     decoded = store.table(ad_intake.DECODED_CLICKS).read().withColumn("status", F.lit("ok"))
@@ -32,100 +39,152 @@ def ad_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_click_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each click of the stream exactly once."""
+    """Each click of the stream exactly once.
+
+    The broker may deliver a click again at any time, and billing must see it once. Late and incomplete clicks stay.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_intake.start_click_dedup(tables.stream(AD_CLICKS), store).awaitTermination()
     return store.table(ad_intake.UNIQUE_CLICKS).read().drop("received_day")
 
 
 def ad_realtime_report(spark: SparkSession, data_dir: str, threshold: int = OFFENCE_THRESHOLD) -> DataFrame:
-    """Run the whole real-time ad job, and summarize its five tables per day."""
+    """Run the whole real-time ad job, and summarize its five tables per day.
+
+    This is the job behind the live ad dashboards. The daily summary shows at a glance whether its tables agree with
+    each other.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_counts.start_ad_report(tables.stream(AD_CLICKS), tables.banned_users, store, threshold).awaitTermination()
     return ad_counts.summarize_ad_report(store)
 
 
 def ad_user_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running clicks per day, user and ad."""
+    """Running clicks per day, user and ad.
+
+    These counts show who keeps clicking the same ad, so banned users are included.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_counts.start_user_counts(tables.stream(AD_CLICKS), store).awaitTermination()
     return store.table(ad_counts.USER_COUNTS).read()
 
 
 def ad_blacklist(spark: SparkSession, data_dir: str, threshold: int = OFFENCE_THRESHOLD) -> DataFrame:
-    """The users who clicked one ad ``threshold`` times in a day."""
+    """The users who clicked one ad ``threshold`` times in a day.
+
+    Each offender has one row, with their first offence, how many they have, the largest, and whether they are
+    banned already. Those who are not still need a decision.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_counts.start_blacklist(tables.stream(AD_CLICKS), tables.banned_users, store, threshold).awaitTermination()
     return store.table(ad_counts.BLACKLIST).read()
 
 
 def ad_blacklist_feedback(spark: SparkSession, data_dir: str, threshold: int = OFFENCE_THRESHOLD) -> DataFrame:
-    """Each user's accepted and refused clicks when offenders are blocked on the spot."""
+    """Each user's accepted and refused clicks when offenders are blocked on the spot.
+
+    Advertisers stop paying for an abuser right after the offending click. Clicks take their turn in the order in
+    which the broker got them.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_feedback.start_blacklist_feedback(tables.stream(AD_CLICKS), store, threshold).awaitTermination()
     return ad_feedback.summarize_feedback(store)
 
 
 def ad_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running clicks per day, province, city and ad, without banned users."""
+    """Running clicks per day, province, city and ad, without banned users.
+
+    Advertisers follow in this table where their campaigns are being clicked.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_counts.start_city_totals(tables.stream(AD_CLICKS), tables.banned_users, store).awaitTermination()
     return store.table(ad_totals.CITY_TOTALS).read()
 
 
 def ad_province_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each province's three most clicked ads of each day, without banned users."""
+    """Each province's three most clicked ads of each day, without banned users.
+
+    Regional teams see what works right now. An ad that is overtaken leaves the table, and ties go to the lower id.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_counts.start_province_leaders(tables.stream(AD_CLICKS), tables.banned_users, store).awaitTermination()
     return store.table(ad_counts.PROVINCE_LEADERS).read()
 
 
 def ad_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running clicks per minute and ad, without banned users."""
+    """Running clicks per minute and ad, without banned users.
+
+    This feeds the live chart of a campaign. A minute without clicks has no row.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_counts.start_minute_trend(tables.stream(AD_CLICKS), tables.banned_users, store).awaitTermination()
     return store.table(ad_counts.MINUTE_TREND).read()
 
 
 def ad_last_hour_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad's clicks over the trailing hour, at ten-minute steps."""
+    """Each ad's clicks over the trailing hour, at ten-minute steps.
+
+    The overlapping windows are steadier than single minutes, which suits the pacing of budgets.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_counts.start_trailing_hour(tables.stream(AD_CLICKS), store).awaitTermination()
     return store.table(ad_counts.TRAILING_HOUR).read().drop("window_day")
 
 
 def ad_late_click_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly clicks per ad, split by whether they reached the broker within an hour."""
+    """Hourly clicks per ad, split by whether they reached the broker within an hour.
+
+    Hourly figures can be closed after an hour, while stragglers are kept in a table of their own for
+    reconciliation.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_counts.start_late_split(tables.stream(AD_CLICKS), store).awaitTermination()
     return store.table(ad_counts.HOURLY_COUNTS).read().drop("click_day")
 
 
 def ad_stats_ban_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store everyone's totals, take banned users' clicks back out, and return the totals that changed."""
+    """Store everyone's totals, take banned users' clicks back out, and return the totals that changed.
+
+    Bans come after the abuse, so figures that were already reported need correcting. Each row has the count before
+    and after.
+    """
     tables, store = open_workspace(spark, data_dir)
     ad_totals.store_city_totals(tables.ad_clicks, store)
     return ad_totals.apply_bans(tables.ad_clicks, tables.banned_users, store)
 
 
 def ad_payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments per day and the ad that their user clicked last within the day before."""
+    """Payments per day and the ad that their user clicked last within the day before.
+
+    Last-click credit shows which ads bring revenue. Payments that no ad preceded are under a null ad, so the rows
+    add up to all payments.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return attribute_payments(tables.log, tables.ad_clicks)
 
 
 def ad_click_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of accounts that keep clicking the same ads in the same second."""
+    """Rings of accounts that keep clicking the same ads in the same second.
+
+    Scripted accounts can each stay under the blacklist's threshold, but they move together. A ring with banned
+    members points to the rest.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return find_click_rings(tables.ad_clicks, tables.banned_users)
 
 
 def ad_blacklist_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the blacklist would agree with the bans issued by hand, at each of nine thresholds."""
+    """How well the blacklist would agree with the bans issued by hand, at each of nine thresholds.
+
+    Use it to choose the threshold: a lower one catches more abusers and also lists more innocent users.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return review_thresholds(tables.ad_clicks, tables.banned_users)
 
 
 def ad_click_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which an ad was clicked far more than its share of the day explains."""
+    """The hours in which an ad was clicked far more than its share of the day explains.
+
+    A spike from one or two users is likely abuse, and one from many is news.
+    """
     return find_click_spikes(ShopTables.in_folder(spark, data_dir).ad_clicks)

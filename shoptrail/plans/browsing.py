@@ -10,103 +10,163 @@ from shoptrail.sources.tables import ShopTables
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each page leads to each other page, or out of the shop."""
+    """How often each page leads to each other page, or out of the shop.
+
+    This is the map of how the shop is really navigated. Each page's probabilities add up to 1.
+    """
     return pages.count_transitions(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often sessions land on each page, leave from it, bounce, and pay after landing there."""
+    """How often sessions land on each page, leave from it, bounce, and pay after landing there.
+
+    It tells good landing pages from those that lose their visitors at once.
+    """
     return pages.count_entries_and_exits(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def page_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long visitors stay on each page."""
+    """How long visitors stay on each page.
+
+    A few forgotten tabs distort the mean, so the exact median and 90th percentile stand beside it.
+    """
     return pages.measure_dwell_times(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most common whole routes through the shop."""
+    """The hundred most common whole routes through the shop.
+
+    With the number of paying sessions beside each route, it shows which journeys are worth making shorter.
+    """
     return pages.rank_routes(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def ordered_page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every page task, the sessions that get to each stage of its flow, with detours allowed."""
+    """For every page task, the sessions that get to each stage of its flow, with detours allowed.
+
+    Shoppers rarely go straight through a flow, so this finds the stage that really loses them.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return funnels.page_funnel(tables.log, valid_tasks(tables.tasks, task_type="page"))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per start day, the sessions that get from search to click to order to payment."""
+    """Per start day, the sessions that get from search to click to order to payment.
+
+    A drop between two stages on a certain day is the first sign of a broken search or checkout.
+    """
     return funnels.search_to_payment_funnel(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def page_payment_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a visitor on each page goes on to pay."""
+    """The chance that a visitor on each page goes on to pay.
+
+    It ranks pages by how close they bring a visitor to paying, and gives the number of views still to be expected.
+    """
     return page_values.payment_probability(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def page_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of payments that would be lost without each page."""
+    """The share of payments that would be lost without each page.
+
+    Unlike credit for the last page, this also values the pages that lead towards a payment.
+    """
     return page_values.removal_effect(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequences of pages that many sessions follow, as candidates for new target flows."""
+    """Sequences of pages that many sessions follow, as candidates for new target flows.
+
+    A sequence has two to five pages, may be interrupted by others, and occurs in at least one path in twenty.
+    """
     return patterns.mine_page_sequences(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def keyword_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every keyword, the sessions that searched for it and went on to click or pay."""
+    """For every keyword, the sessions that searched for it and went on to click or pay.
+
+    A popular keyword with few clicks or payments points to poor results or a gap in the catalogue.
+    """
     return search.measure_keyword_conversion(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def search_click_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three products clicked most after each keyword."""
+    """The three products clicked most after each keyword.
+
+    This is what shoppers mean by a keyword, and so what the search should show first.
+    """
     return search.top_products_per_keyword(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten keywords that gained most over the day before."""
+    """Each day's ten keywords that gained most over the day before.
+
+    Buyers get early notice of rising demand. Sessions are counted, so one busy visitor makes no trend.
+    """
     return search.find_trending_keywords(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def search_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What people search for next after each keyword."""
+    """What people search for next after each keyword.
+
+    The common follow-ups of a keyword make good suggestions and spelling corrections.
+    """
     return search.count_refinements(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks, orders and payments per log day and category."""
+    """Clicks, orders and payments per log day and category.
+
+    This is the daily base table of category management. Rows without a valid date are under a null day.
+    """
     actions = ShopTables.in_folder(spark, data_dir).actions
     return categories.count_categories(actions.withColumnRenamed("date", "log_day"), ["log_day"])
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of categories that are often clicked within one session."""
+    """Sets of categories that are often clicked within one session.
+
+    Categories that are browsed together belong together in the navigation and in campaigns.
+    """
     return patterns.mine_category_sets(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def area_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product clicks, orders and payments by product status for each city, each area and the whole shop."""
+    """Product clicks, orders and payments by product status for each city, each area and the whole shop.
+
+    Sales managers can compare product statuses at any level from one table; ``level`` tells the rows apart.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return products.roll_up_by_place_and_status(tables.actions, tables.cities, tables.products)
 
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every product, the users who clicked it and how many of them ordered and paid for it."""
+    """For every product, the users who clicked it and how many of them ordered and paid for it.
+
+    Many clicks and few orders point to a wrong price or a poor description.
+    """
     return products.measure_product_conversion(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least two orders, with support and lift."""
+    """Pairs of products that share at least two orders, with support and lift.
+
+    Pairs with a lift well above 1 are candidates for bundles and suggestions in the cart.
+    """
     return products.find_products_ordered_together(ShopTables.in_folder(spark, data_dir).log)
 
 
 def product_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's PageRank in the graph of moves between products."""
+    """Each product's PageRank in the graph of moves between products.
+
+    Unlike a click count, it favours the products that browsing keeps leading to. Scores add up to 1.
+    """
     return products.rank_products_by_flow(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def product_click_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many moves separate each product from the most clicked one."""
+    """How many moves separate each product from the most clicked one.
+
+    Products that are far away, or cannot be reached at all, need better links.
+    """
     return products.distance_from_top_product(ShopTables.in_folder(spark, data_dir).actions)

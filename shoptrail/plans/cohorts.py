@@ -39,12 +39,18 @@ def _histogram(spark: SparkSession, data_dir: str, task_id: int, measure: str) -
 
 
 def task_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every task's parameters as typed columns, and whether the task is valid."""
+    """Every task's parameters as typed columns, and whether the task is valid.
+
+    Analysts can see how their JSON was understood before any log is read.
+    """
     return parse_tasks(ShopTables.in_folder(spark, data_dir).tasks).drop("problem")
 
 
 def task_lookup(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """A task's record, with the number of log rows that its dates select as a measure of its cost."""
+    """A task's record, with the number of log rows that its dates select as a measure of its cost.
+
+    A missing or invalid task has no row.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     tasks = valid_tasks(tables.tasks, [task_id])
     rows = for_each_task(in_any_range(tables.log, tasks), tasks).groupBy("task_id").agg(F.count("*").alias("log_rows"))
@@ -52,78 +58,120 @@ def task_lookup(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFra
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per session of the whole log: user, keywords, categories, duration and depth."""
+    """One record per session of the whole log: user, keywords, categories, duration and depth.
+
+    Most questions about visits can be answered from this table, which is about a tenth the size of the log.
+    """
     return summarize_sessions(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def sessions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sessions of known users, with those users' attributes."""
+    """All sessions of known users, with those users' attributes.
+
+    These are the candidates that a task without dates would select its cohort from.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return with_users(roll_up_sessions(tables.actions), tables.users).select(*_SESSION_COLUMNS)
 
 
 def filter_date_range(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """The log rows within a task's dates."""
+    """The log rows within a task's dates.
+
+    Dates are applied before sessions are formed, so this is all that the task's jobs ever see.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return in_any_range(tables.log, valid_tasks(tables.tasks, [task_id]))
 
 
 def filter_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each task with an age range, the sessions whose user is in it."""
+    """For each task with an age range, the sessions whose user is in it.
+
+    Other filters are left aside, to show the effect of this one. A lone bound does not filter.
+    """
     return _passing(spark, data_dir, "age")
 
 
 def filter_profession(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each task that lists professions, the sessions whose user has one of them."""
+    """For each task that lists professions, the sessions whose user has one of them.
+
+    Other filters are left aside, to show the effect of this one.
+    """
     return _passing(spark, data_dir, "professional")
 
 
 def filter_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each task that lists cities, the sessions whose user lives in one of them."""
+    """For each task that lists cities, the sessions whose user lives in one of them.
+
+    Other filters are left aside. The home city counts, not where the requests came from.
+    """
     return _passing(spark, data_dir, "city")
 
 
 def filter_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each task that names a sex, the sessions whose user has it."""
+    """For each task that names a sex, the sessions whose user has it.
+
+    Other filters are left aside, to show the effect of this one.
+    """
     return _passing(spark, data_dir, "sex")
 
 
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each task that lists keywords, the sessions that searched for one of them."""
+    """For each task that lists keywords, the sessions that searched for one of them.
+
+    Other filters are left aside. A keyword must match the whole phrase as it was typed.
+    """
     return _passing(spark, data_dir, "keyword")
 
 
 def filter_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each task that lists categories, the sessions that clicked one of them."""
+    """For each task that lists categories, the sessions that clicked one of them.
+
+    Other filters are left aside. Categories that were only ordered or paid for do not count.
+    """
     return _passing(spark, data_dir, "category")
 
 
 def session_cohort(spark: SparkSession, data_dir: str, task_id: int = 5) -> DataFrame:
-    """The sessions that pass all of a task's filters, with their users' attributes."""
+    """The sessions that pass all of a task's filters, with their users' attributes.
+
+    This cohort is what every report of the task describes.
+    """
     cohort, _ = _cohorts(spark, data_dir, [task_id])
     return cohort.select(*_SESSION_COLUMNS)
 
 
 def cohort_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every session task, how many sessions each filter keeps, alone and after the earlier ones."""
+    """For every session task, how many sessions each filter keeps, alone and after the earlier ones.
+
+    When a cohort comes out smaller than expected, this names the filter that is to blame.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return count_filter_passes(tables.log, tables.users, valid_tasks(tables.tasks, task_type="session"))
 
 
 def task_cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every two session tasks, the sessions and users that their cohorts share."""
+    """For every two session tasks, the sessions and users that their cohorts share.
+
+    Two tasks with nearly the same users cannot be read as a comparison of different audiences.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     tasks = valid_tasks(tables.tasks, task_type="session")
     return cohort_overlap(select_cohorts(tables.log, tables.users, tasks), tasks)
 
 
 def session_stats(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """The size of a task's cohort and its share in each duration and depth bucket."""
+    """The size of a task's cohort and its share in each duration and depth bucket.
+
+    It gives the figures of the session report without storing anything, for a quick look.
+    """
     return length_ratios(count_lengths(*_cohorts(spark, data_dir, [task_id])))
 
 
 def observed_session_stats(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """The sixteen length counters of a task's cohort, gathered on the side while the cohort is written."""
+    """The sixteen length counters of a task's cohort, gathered on the side while the cohort is written.
+
+    A job that stores the cohort anyway gets its statistics this way without a second pass.
+    """
     cohort, tasks = _cohorts(spark, data_dir, [task_id])
     cohort, counters = observe_lengths(cohort)
     materialize(cohort)
@@ -132,22 +180,34 @@ def observed_session_stats(spark: SparkSession, data_dir: str, task_id: int = 1)
 
 
 def visit_length_histogram(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """The sessions of a task's cohort in each of the nine duration buckets."""
+    """The sessions of a task's cohort in each of the nine duration buckets.
+
+    Empty buckets are listed too. Sessions of zero seconds are in none.
+    """
     return _histogram(spark, data_dir, task_id, "visit_length")
 
 
 def step_length_histogram(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """The sessions of a task's cohort in each of the six depth buckets."""
+    """The sessions of a task's cohort in each of the six depth buckets.
+
+    Empty buckets are listed too, and the counts add up to the size of the cohort.
+    """
     return _histogram(spark, data_dir, task_id, "step_length")
 
 
 def sessions_per_hour(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """The sessions of a task's cohort by start day and hour."""
+    """The sessions of a task's cohort by start day and hour.
+
+    It shows when the cohort is active. These hours are the strata of its sample.
+    """
     cohort, _ = _cohorts(spark, data_dir, [task_id])
     return count_sessions_per_hour(cohort)
 
 
 def sample_quotas(spark: SparkSession, data_dir: str, task_ids: Sequence[int] = (1, 2)) -> DataFrame:
-    """How each task's sample budget is shared out over the days and hours in which its sessions start."""
+    """How each task's sample budget is shared out over the days and hours in which its sessions start.
+
+    Quotas are rounded down, so this explains why a sample is smaller than its budget, or empty.
+    """
     cohorts, _ = _cohorts(spark, data_dir, task_ids)
     return allocate_quotas(cohorts)

@@ -12,37 +12,59 @@ from shoptrail.sources.tables import ShopTables
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users and sessions per day and clicked category."""
+    """Estimated distinct users and sessions per day and clicked category.
+
+    Only small sketches are shuffled, which makes reach about as cheap as a count. The typical error is 1%.
+    """
     return estimates.estimate_category_reach(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail of session duration and depth per day."""
+    """Estimated median and tail of session duration and depth per day.
+
+    It follows changes in engagement from day to day without sorting any sessions.
+    """
     return estimates.estimate_session_quantiles(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords with at least half a percent of all searches, with estimated counts."""
+    """The keywords with at least half a percent of all searches, with estimated counts.
+
+    Most keywords are rare, and a sketch finds the few big ones without counting the rest.
+    """
     return estimates.estimate_frequent_keywords(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def approx_weekly_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each ad's audience per day, and combine the stored sketches into weekly reach."""
+    """Store a sketch of each ad's audience per day, and combine the stored sketches into weekly reach.
+
+    Daily user counts cannot be added up, but sketches can, so no click has to be read twice.
+    """
     tables, store = open_workspace(spark, data_dir)
     store_daily_audiences(tables.ad_clicks, store)
     return estimates.estimate_weekly_reach(store.table(DAILY_AUDIENCES).read())
 
 
 def approx_ad_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated users that every two ads have in common."""
+    """Estimated users that every two ads have in common.
+
+    Planners can see whether a second ad reaches new people or the same ones again.
+    """
     return estimates.estimate_audience_overlap(ShopTables.in_folder(spark, data_dir).ad_clicks)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that click nearly the same products."""
+    """Pairs of accounts that click nearly the same products.
+
+    Such accounts are often run by the same person. Sets of at least five products that overlap by half qualify;
+    every such pair is found, with exact figures.
+    """
     return find_similar_users(ShopTables.in_folder(spark, data_dir).log)
 
 
 def approx_session_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session depth report from a random tenth of the sessions."""
+    """The session depth report from a random tenth of the sessions.
+
+    It is a preview for a tenth of the shuffle. Sessions are drawn whole, so their depth is not distorted.
+    """
     return estimates.estimate_step_ratios(ShopTables.in_folder(spark, data_dir).log)

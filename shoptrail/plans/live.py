@@ -12,28 +12,42 @@ from shoptrail.streaming import browsing, follow_ups, sessions
 
 
 def stream_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session figures per start day, kept current while sessions grow."""
+    """Session figures per start day, kept current while sessions grow.
+
+    Today's traffic can be watched without waiting for the nightly load. A session counts once, with all its rows so
+    far.
+    """
     tables, store = open_workspace(spark, data_dir)
     sessions.start_session_stats(normalize_actions(tables.stream(ACTION_LOG)), store).awaitTermination()
     return store.table(sessions.DAILY_SESSIONS).read()
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits, which end after 30 minutes without activity."""
+    """Each user's visits, which end after 30 minutes without activity.
+
+    Unlike a browser session, a visit follows the person across devices and ends when they pause.
+    """
     tables, store = open_workspace(spark, data_dir)
     sessions.start_user_visits(normalize_actions(tables.stream(ACTION_LOG)), store).awaitTermination()
     return store.table(sessions.VISITS).read().drop("visit_day")
 
 
 def stream_category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten leading categories."""
+    """Each day's ten leading categories.
+
+    Merchandisers can react to a category's rise on the same day. The order is by clicks, then orders, then
+    payments.
+    """
     tables, store = open_workspace(spark, data_dir)
     browsing.start_category_leaders(normalize_actions(tables.stream(ACTION_LOG)), store).awaitTermination()
     return store.table(browsing.CATEGORY_LEADERS).read()
 
 
 def stream_page_conversion(spark: SparkSession, data_dir: str, task_id: int = 3) -> DataFrame:
-    """A task's page-to-page conversion per day, corrected when late views arrive."""
+    """A task's page-to-page conversion per day, corrected when late views arrive.
+
+    A release that breaks a step of the flow shows up within one trigger interval.
+    """
     tables, store = open_workspace(spark, data_dir)
     tasks = valid_tasks(tables.tasks, [task_id])
     browsing.start_page_conversion(tables.stream(ACTION_LOG), tasks, store).awaitTermination()
@@ -41,14 +55,20 @@ def stream_page_conversion(spark: SparkSession, data_dir: str, task_id: int = 3)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered products that their user has not paid for within 24 hours."""
+    """Ordered products that their user has not paid for within 24 hours.
+
+    Lines that are not ``overdue`` yet are worth a reminder, and overdue ones can release their stock.
+    """
     tables, store = open_workspace(spark, data_dir)
     follow_ups.start_unpaid_orders(normalize_actions(tables.stream(ACTION_LOG)), store).awaitTermination()
     return store.table(follow_ups.UNPAID_LINES).read().drop("order_day")
 
 
 def stream_ad_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and ad, the clicks that were followed by an order within 30 minutes."""
+    """Per day and ad, the clicks that were followed by an order within 30 minutes.
+
+    It shows while a campaign is still running whether its clicks turn into orders.
+    """
     tables, store = open_workspace(spark, data_dir)
     actions = normalize_actions(tables.stream(ACTION_LOG))
     follow_ups.start_ad_conversions(tables.stream(AD_CLICKS), actions, store).awaitTermination()

@@ -13,22 +13,35 @@ from shoptrail.sources.tables import ShopTables
 
 
 def action_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The action log, checked against its declared schema."""
+    """The action log, checked against its declared schema.
+
+    A source that lacks a column is refused here, instead of giving wrong figures later.
+    """
     return ShopTables.in_folder(spark, data_dir).log
 
 
 def user_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user table, checked against its declared schema."""
+    """The user table, checked against its declared schema.
+
+    A source that lacks a column is refused here, instead of giving wrong figures later.
+    """
     return ShopTables.in_folder(spark, data_dir).users
 
 
 def product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product with its status lifted out of its JSON attributes."""
+    """Every product with its status lifted out of its JSON attributes.
+
+    Reports can then group by status without parsing JSON. It is null if the attributes are malformed or lack it.
+    """
     return with_product_status(ShopTables.in_folder(spark, data_dir).products)
 
 
 def action_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw collector lines, and return each line's status and, if it was loaded, its columns."""
+    """Load raw collector lines, and return each line's status and, if it was loaded, its columns.
+
+    This is how traffic enters the action table. A line that does not fit is quarantined with its reason, so none is
+    lost.
+    """
     tables, store = open_workspace(spark, data_dir)
     loading.ingest_log_lines(tables.log_lines, store)
     refused = store.table(loading.LINE_QUARANTINE).read().select("line_id", F.col("reason").alias("status"))
@@ -37,14 +50,20 @@ def action_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log with real dates, times and id arrays, and return the stored table."""
+    """Store the log with real dates, times and id arrays, and return the stored table.
+
+    Text is then parsed once instead of in every analysis. Malformed values become null, and every row stays.
+    """
     tables, store = open_workspace(spark, data_dir)
     loading.store_typed_actions(tables.log, store)
     return store.table(loading.TYPED_ACTIONS).read()
 
 
 def session_table_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Build the session table from successive loads of the log, and return it after the last."""
+    """Build the session table from successive loads of the log, and return it after the last.
+
+    A nightly load then reads only its own rows of the log, even where a session began days earlier.
+    """
     tables, store = open_workspace(spark, data_dir)
     for load in loading.cut_into_loads(tables.log, loads):
         session_table.merge_session_load(load, store)
@@ -52,7 +71,11 @@ def session_table_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> D
 
 
 def late_action_backfill(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Refile successive loads of the log by the day things happened, and summarize each such day."""
+    """Refile successive loads of the log by the day things happened, and summarize each such day.
+
+    Collectors file rows by arrival and sometimes twice, which distorts daily figures. The summary shows how much
+    was put right.
+    """
     tables, store = open_workspace(spark, data_dir)
     for load in loading.cut_into_loads(tables.log, loads):
         loading.backfill_actions(load, store)
@@ -60,6 +83,9 @@ def late_action_backfill(spark: SparkSession, data_dir: str, loads: int = 3) ->
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log day, the rows that are repeated, malformed or late, or refer to something unknown."""
+    """Per log day, the rows that are repeated, malformed or late, or refer to something unknown.
+
+    A jump in any column points to a faulty client, collector or dimension load before the reports suffer.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return audit_log(tables.log, tables.users, tables.products, tables.cities)

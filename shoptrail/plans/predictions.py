@@ -22,60 +22,94 @@ BACKTEST_CUTOFF = datetime(2025, 3, 24)
 
 
 def session_payment_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """Each later session's chance of paying, judged from its first minute."""
+    """Each later session's chance of paying, judged from its first minute.
+
+    The shop can offer help or an incentive while the visitor is still there. ``paid`` is what happened.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return predict_payment(tables.actions, tables.users, cutoff)
 
 
 def user_return_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """Each user's chance of coming back in the seven days from the cutoff."""
+    """Each user's chance of coming back in the seven days from the cutoff.
+
+    Low scores mark the users to win back. ``returned`` is what happened.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return predict_return(tables.actions, tables.users, cutoff)
 
 
 def ad_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad-clicking user's chance of a ban, learned from the bans of others."""
+    """Each ad-clicking user's chance of a ban, learned from the bans of others.
+
+    High scores without a ban are the accounts to look at next.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return score_ad_fraud(tables.ad_clicks, tables.banned_users)
 
 
 def next_page_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """The predicted and the real next page of every later view."""
+    """The predicted and the real next page of every later view.
+
+    A page that is likely to come next can be prefetched.
+    """
     return predict_next_pages(ShopTables.in_folder(spark, data_dir).actions, cutoff)
 
 
 def keyword_category_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """The category that each later search phrase is predicted to be after."""
+    """The category that each later search phrase is predicted to be after.
+
+    The search can then open in the right category, even for a phrase that is new.
+    """
     return predict_keyword_categories(ShopTables.in_folder(spark, data_dir).actions, cutoff)
 
 
 def hourly_session_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """Each city's forecast and real sessions for every hour of the week from the cutoff."""
+    """Each city's forecast and real sessions for every hour of the week from the cutoff.
+
+    Capacity and support shifts are planned with it.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return forecast_hourly_sessions(tables.actions, tables.cities, cutoff)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """Ten products for each user that they had not clicked before the cutoff."""
+    """Ten products for each user that they had not clicked before the cutoff.
+
+    They come from the popular products of the categories that the user favours.
+    """
     return recommend_products(ShopTables.in_folder(spark, data_dir).actions, cutoff)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in eight segments by the categories they click."""
+    """Users in eight segments by the categories they click.
+
+    Each segment can be addressed with its own campaigns. A large ``distance`` marks an untypical member.
+    """
     return segment_users(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products in communities that shoppers browse together."""
+    """Products in communities that shoppers browse together.
+
+    The groups come from behaviour alone, so they show where the catalogue's categories do not match how people
+    shop.
+    """
     return find_communities(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector of 32 numbers for each product with at least five clicks."""
+    """A vector of 32 numbers for each product with at least five clicks.
+
+    Products that are browsed together get similar vectors, for related-product lists and as input to other models.
+    """
     return embed_products(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each session is, and in what respect most."""
+    """How unusual each session is, and in what respect most.
+
+    It needs no labels, so it brings up abuse and tracking faults that no rule looks for yet.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return score_session_anomalies(tables.actions, tables.users)

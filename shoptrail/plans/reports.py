@@ -29,45 +29,71 @@ def _stored(
 
 
 def session_report(spark: SparkSession, data_dir: str, task_ids: Sequence[int] = (1, 2)) -> DataFrame:
-    """Store the statistics, sample and sampled actions of session tasks, and return the statistics."""
+    """Store the statistics, sample and sampled actions of session tasks, and return the statistics.
+
+    This is the standard answer to a session task: how large its cohort is, how long and how deep those sessions
+    are, and some of them to read.
+    """
     return _stored(spark, data_dir, reports.run_session_report, results.SESSION_STATS, task_ids)
 
 
 def session_sample(spark: SparkSession, data_dir: str, task_id: int = 2) -> DataFrame:
-    """Store a sample of a task's cohort, stratified by day and hour, and return the draws."""
+    """Store a sample of a task's cohort, stratified by day and hour, and return the draws.
+
+    Analysts read these sessions to understand the figures, so no day or time of day may dominate.
+    """
     tables, store = open_workspace(spark, data_dir)
     return reports.run_session_sample(valid_tasks(tables.tasks, [task_id]), tables, store)
 
 
 def sampled_session_detail(spark: SparkSession, data_dir: str, task_id: int = 2) -> DataFrame:
-    """Every action of a task's sampled sessions, as stored."""
+    """Every action of a task's sampled sessions, as stored.
+
+    The draw depends only on the seed and the session ids, so an audit can repeat it with any tool.
+    """
     return _stored(spark, data_dir, reports.run_session_sample, results.SESSION_DETAIL, [task_id])
 
 
 def sink_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics table after every session task has been run."""
+    """The statistics table after every session task has been run.
+
+    With a row per task, it sets all cohorts side by side.
+    """
     return _stored(spark, data_dir, reports.run_session_stats, results.SESSION_STATS, task_type="session")
 
 
 def sink_session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sample table after every session task has been run."""
+    """The sample table after every session task has been run.
+
+    This is how the samples are stored: five columns, with times and lists as text.
+    """
     return _stored(spark, data_dir, reports.run_session_sample, results.SESSION_SAMPLE, task_type="session")
 
 
 def sink_session_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of sampled actions after every session task has been run."""
+    """The table of sampled actions after every session task has been run.
+
+    A session that several tasks drew is stored under each, with the rows in that task's dates.
+    """
     return _stored(spark, data_dir, reports.run_session_sample, results.SESSION_DETAIL, task_type="session")
 
 
 def session_task_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all unfinished session tasks, and return each one's outcome and size."""
+    """Run all unfinished session tasks, and return each one's outcome and size.
+
+    The tasks share passes over the log, which is far cheaper than running each alone. A malformed task is rejected
+    without holding up the rest.
+    """
     tables, store = open_workspace(spark, data_dir)
     run_session_backlog(tables, store)
     return store.table(results.TASK_OUTCOMES).read().drop("reason")
 
 
 def session_histograms(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """Store a task's cohort, and count the stored sessions by duration and depth bucket."""
+    """Store a task's cohort, and count the stored sessions by duration and depth bucket.
+
+    The counts are taken from the stored table, so the two always agree.
+    """
     tables, store = open_workspace(spark, data_dir)
     tasks = valid_tasks(tables.tasks, [task_id])
     reports.run_cohort_sessions(tasks, tables, store)
@@ -75,35 +101,57 @@ def session_histograms(spark: SparkSession, data_dir: str, task_id: int = 1) ->
 
 
 def cohort_actions(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """Every in-range action of a task's cohort, as stored."""
+    """Every in-range action of a task's cohort, as stored.
+
+    Analysts take this extract for the questions that no report answers. Values are as they were logged.
+    """
     return _stored(spark, data_dir, reports.run_cohort_export, results.COHORT_DETAIL, [task_id])
 
 
 def top_categories(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """The ten categories that a task's cohort clicked, ordered and paid for most."""
+    """The ten categories that a task's cohort clicked, ordered and paid for most.
+
+    It shows what this audience is interested in. Orders, then payments, then the lower id break ties in clicks.
+    """
     return _stored(spark, data_dir, reports.run_top_categories, results.TOP_CATEGORIES, [task_id])
 
 
 def top_sessions_per_category(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
-    """The ten cohort sessions that clicked each of the ten leading categories most."""
+    """The ten cohort sessions that clicked each of the ten leading categories most.
+
+    Their actions are stored too, to show how the keenest visitors of a category behave.
+    """
     return _stored(spark, data_dir, reports.run_top_sessions, results.TOP_SESSIONS, [task_id]).drop("task_id")
 
 
 def cohort_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every session task, how much more its cohort favours each category than other sessions do."""
+    """For every session task, how much more its cohort favours each category than other sessions do.
+
+    Every cohort's top ten is led by the same big categories; the lift shows what sets this one apart.
+    """
     return _stored(spark, data_dir, reports.run_category_lift, results.CATEGORY_LIFT, task_type="session")
 
 
 def page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every page task, how often each page of its flow leads directly to the next."""
+    """For every page task, how often each page of its flow leads directly to the next.
+
+    The weakest step of a flow is where a redesign pays most. A step that nobody takes still has its row.
+    """
     return _stored(spark, data_dir, reports.run_page_conversion, results.PAGE_CONVERSION, task_type="page")
 
 
 def page_flow_detours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every page task, the five places that visitors go to instead of taking each step of its flow."""
+    """For every page task, the five places that visitors go to instead of taking each step of its flow.
+
+    Where a step converts badly, this tells whether visitors leave, go back or get distracted.
+    """
     return _stored(spark, data_dir, reports.run_page_detours, results.PAGE_DETOURS, task_type="page")
 
 
 def area_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every product task, each sales area's three most clicked products."""
+    """For every product task, each sales area's three most clicked products.
+
+    Regional stock and promotions are planned with it. Each product comes with its name, its status and the cities
+    that clicked it.
+    """
     return _stored(spark, data_dir, reports.run_area_products, results.AREA_PRODUCTS, task_type="product")

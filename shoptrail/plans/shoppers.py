@@ -9,42 +9,67 @@ from shoptrail.sources.tables import ShopTables
 
 
 def session_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session figures for every combination of sex, age band and profession."""
+    """Session figures for every combination of sex, age band and profession.
+
+    A dashboard can drill down without another query; ``grouped_by`` names the columns that a row is grouped on.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return traffic.segment_cube(tables.actions, tables.users)
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's peak number of sessions that are open at once."""
+    """Each hour's peak number of sessions that are open at once.
+
+    Servers are sized for the busiest second, which hourly totals hide.
+    """
     return traffic.hourly_peaks(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def crawler_sessions(spark: SparkSession, data_dir: str, threshold: int = 30) -> DataFrame:
-    """Sessions that fire at least ``threshold`` actions within a minute."""
+    """Sessions that fire at least ``threshold`` actions within a minute.
+
+    No person is that fast, and such sessions distort every average. Each comes with its largest burst.
+    """
     return traffic.find_crawlers(ShopTables.in_folder(spark, data_dir).actions, threshold)
 
 
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency, purchases and favourite category of every registered user."""
+    """Recency, frequency, purchases and favourite category of every registered user.
+
+    This is the customer record that campaigns are selected from. Users who did nothing have zeros.
+    """
     tables = ShopTables.in_folder(spark, data_dir)
     return users.profile_users(tables.actions, tables.users)
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the users first seen on each day come back on each later day."""
+    """How many of the users first seen on each day come back on each later day.
+
+    It shows whether newcomers stay, and whether that is improving from one intake to the next.
+    """
     return users.measure_retention(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and four-weekly active users for every day."""
+    """Exact daily, weekly and four-weekly active users for every day.
+
+    Daily over weekly users measures how much of a habit the shop is. Users seen for the first time are counted too.
+    """
     return users.count_active_users(ShopTables.in_folder(spark, data_dir).actions)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are linked by appearing in the same session."""
+    """Groups of accounts that are linked by appearing in the same session.
+
+    A group is usually one person or household, which matters for one-per-customer offers. Unlinked accounts are
+    groups of one.
+    """
     return users.link_accounts(ShopTables.in_folder(spark, data_dir).log)
 
 
 def order_payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how soon products were paid for after they were ordered."""
+    """Per day, how soon products were paid for after they were ordered.
+
+    It tells how long stock has to be reserved, and when a reminder is due.
+    """
     return payments.measure_payment_delays(ShopTables.in_folder(spark, data_dir).actions)
