@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.primitives.partitioning import shuffle_partitions
-from shoptrail.runtime import cached, materialize, materialize_observing
+from shoptrail.runtime import cached, materialize, materialize_observing, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -138,31 +137,38 @@ def page_rank(
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    # A relative change never grows from step to step, while the total change shrinks by the damping factor.
-    # So the error that remains is at most this many times the last step's largest relative change.
-    remaining_steps = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-
-    scores = nodes.select("node", "parts", F.lit(1.0).alias("score"))
-    total, stuck, change = size, seen["stuck"], math.inf
     # Without hubs, scores come out of each step already partitioned for the next.
     key = ["node", "part"] if seen["parts"] > 1 else ["node"]
-    partitions = min(shuffle_partitions(edges), math.ceil(counted["edges"] / edges_per_part))
+    partitions = min(shuffle_partitions(edges.sparkSession), math.ceil(counted["edges"] / edges_per_part))
+
+    scores = nodes.select("node", "parts", F.lit(1.0).alias("score"))
+    progress = {"total": size, "stuck": seen["stuck"], "change": math.inf}
     with cached(_walk_table(edges, nodes).repartition(partitions, *key)) as walk:
-        while change * remaining_steps > tolerance:
-            jump = ((1 - damping) * total + damping * stuck) / size
+        while _remaining_error(progress["change"], size, damping) > tolerance:
+            jump = ((1 - damping) * progress["total"] + damping * progress["stuck"]) / size
             for _ in range(STEPS_PER_CHECKPOINT):
-                sent = scores.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
-                scored_walk = walk.join(sent.repartition(partitions, *key).hint("shuffle_hash"), key)
-                scores = _arrivals(scored_walk, damping, jump)
-            scores, seen = materialize_observing(
+                sent = _score_per_part(scores).repartition(partitions, *key)
+                scores = _arrivals(walk.join(sent.hint("shuffle_hash"), key), damping, jump)
+            scores, progress = materialize_observing(
                 scores,
                 total=F.sum("score"),
                 stuck=F.sum(F.when(F.col("stuck"), F.col("score")).otherwise(0.0)),
                 change=F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score")),
             )
-            total, stuck, change = seen["total"], seen["stuck"], seen["change"]
-            logger.info("page rank: scores changed by at most %.1e in the last step", change)
-    return scores.select("node", (F.col("score") / total).alias("score"))
+            logger.info("page rank: scores changed by at most %.1e in the last step", progress["change"])
+    return scores.select("node", (F.col("score") / progress["total"]).alias("score"))
+
+
+def _remaining_error(change: float, size: int, damping: float) -> float:
+    """A bound on any score's relative error, given the largest relative ``change`` of the last step.
+
+    That change never grows from step to step, while the total of all changes shrinks by the damping factor.
+    """
+    return change * (math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping))
+
+
+def _score_per_part(scores: DataFrame) -> DataFrame:
+    return scores.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
 
 
 def _out_degrees(edges: DataFrame, edges_per_part: int) -> DataFrame:

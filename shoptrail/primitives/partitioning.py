@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.runtime import shuffle_partitions
+
 EXPANSION_BLOCK = 10_000
 
 
@@ -24,11 +26,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their input and would merge these into a few slow tasks.
     """
-    return rows.repartition(shuffle_partitions(rows), *by)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:

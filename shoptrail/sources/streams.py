@@ -1,4 +1,8 @@
-"""Streaming readers: a growing folder or catalog table, and a Kafka topic."""
+"""Streaming readers: a growing folder or catalog table, and a Kafka topic.
+
+A backlog is taken in batches that suit ``spark.sql.shuffle.partitions``, so that catching up on months of data
+makes steady, resumable progress. The source's own options, such as ``maxFilesPerTrigger``, override this.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.filesystem import FileSystem
+from shoptrail.runtime import shuffle_partitions
 from shoptrail.schemas import TableSpec
 
+BATCH_BYTES_PER_PARTITION = 128 * 2**20
+BATCH_MESSAGES_PER_PARTITION = 1_000_000
+
 # A message id holds the Kafka offset in its low bits and the topic partition above them.
 OFFSET_BITS = 48
 
 
 def stream_table(spark: SparkSession, spec: TableSpec, location: str, **options: str | int) -> DataFrame:
     """Follow a Parquet folder, a single Parquet file or a catalog table, with the declared schema."""
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & set(map(str.lower, options)):
+        options["maxBytesPerTrigger"] = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
     reader = spark.readStream.options(**options)
     if "/" not in location:
         return spec.conform(reader.table(location))
@@ -38,7 +48,12 @@ def _check_present_files(spark: SparkSession, spec: TableSpec, path: str) -> Non
 
 def stream_topic(spark: SparkSession, brokers: str, topic: str, **options: str | int) -> DataFrame:
     """Follow a Kafka topic as ad messages. Needs Spark's Kafka connector on the class path."""
-    settings = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_MESSAGES_PER_PARTITION * shuffle_partitions(spark),
+    }
     return messages_from_records(spark.readStream.format("kafka").options(**settings | options).load())
 
 

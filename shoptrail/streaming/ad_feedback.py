@@ -17,7 +17,7 @@ from shoptrail.primitives.joins import salted_join
 from shoptrail.primitives.ranking import top_per_group
 from shoptrail.runtime import cached
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore
+from shoptrail.sinks.folder import FolderStore, FolderTable
 from shoptrail.streaming.runner import start_batches
 
 CLICK_LEDGER = TableSpec(
@@ -42,8 +42,12 @@ def start_blacklist_feedback(
     """Block users at their offending click and count what is refused from then on."""
 
     def update(batch: DataFrame, store: FolderStore) -> None:
-        _update_blocks(batch, store, threshold)
-        store.table(CLICK_LEDGER).append(batch)
+        ledger = store.table(CLICK_LEDGER)
+        arrivals = _last_arrival_per_day(batch)
+        _update_blocks(batch, ledger, list(arrivals), store.table(BLOCKED_USERS), threshold)
+        known = ledger.notes.get("last_arrivals", {})
+        latest = {day: max(micros, known.get(day, micros)) for day, micros in arrivals.items()}
+        ledger.append(batch, last_arrivals=known | latest)
 
     entries = CLICK_LEDGER.conform(complete_clicks(clicks).withColumn("click_day", F.to_date("click_time")))
     return start_batches(entries, target, "ad_blacklist_feedback", update, interval)
@@ -62,33 +66,40 @@ def summarize_feedback(target: FolderStore) -> DataFrame:
     )
 
 
-def _update_blocks(batch: DataFrame, store: FolderStore, threshold: int) -> None:
-    ledger, blocked = store.table(CLICK_LEDGER), store.table(BLOCKED_USERS)
+def _last_arrival_per_day(batch: DataFrame) -> dict[str, int]:
+    """The latest ``received_time``, in microseconds, for each day that the batch has clicks of."""
+    days = batch.groupBy(F.col("click_day").cast("string"))
+    return dict(days.agg(F.max(F.unix_micros("received_time"))).collect())
+
+
+def _update_blocks(batch: DataFrame, ledger: FolderTable, days: list[str], blocked: FolderTable, limit: int) -> None:
+    """Store the blocks of the batch's users, each with the clicks that it has refused so far."""
     known = blocked.read_before_batch().join(batch.select("user_id").distinct(), "user_id", "left_semi")
-    same_counters = salted_join(
-        ledger.read_before_batch(ledger.partitions_of(batch)), batch.select(*_COUNTER).distinct(), _COUNTER, "left_semi"
-    )
-    # A block that is found again ties with the stored one, which wins and so keeps its count of refusals.
-    earliest = F.min(F.struct(*_BLOCK, F.col("refused_clicks").isNull().alias("is_new"), "refused_clicks"))
-    blocks = (
-        known.unionByName(_offending_clicks(same_counters.unionByName(batch), threshold), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(earliest.alias("block"))
-        .select("user_id", "block.*")
-    )
-    with cached(blocks):
-        refusals = _from_block_on(batch, blocks)
-        new_blocks = blocks.where("is_new")
-        since = new_blocks.agg(F.min(F.unix_micros("blocked_at"))).first()[0]
-        if since is not None:
-            # In broker order nothing stored is this recent, and file statistics skip the whole ledger.
-            overtaken = ledger.read_before_batch().where(F.col("received_time") >= F.timestamp_micros(F.lit(since)))
-            refusals = refusals.union(_from_block_on(overtaken, new_blocks))
+    counters = batch.select(*_COUNTER).distinct()
+    same_counters = salted_join(ledger.read_before_batch(days), counters, _COUNTER, "left_semi")
+    with cached(_earliest_blocks(known, _offending_clicks(same_counters.unionByName(batch), limit))) as blocks:
+        refusals = _from_block_on(batch, blocks).union(_overtaken_clicks(ledger, blocks.where("is_new")))
+        # A new block starts below zero, because its own accepted copies are among the clicks counted here.
         refused = F.coalesce("refused_clicks", -F.col("accepted_copies")) + F.coalesce("count", F.lit(0))
         counted = blocks.join(refusals.groupBy("user_id").count(), "user_id", "left")
         blocked.upsert(counted.withColumn("refused_clicks", refused))
 
 
+def _earliest_blocks(known: DataFrame, found: DataFrame) -> DataFrame:
+    """Each user's first block. One that is found again loses to the stored one, which has the refusals."""
+    earliest = F.min(F.struct(*_BLOCK, F.col("refused_clicks").isNull().alias("is_new"), "refused_clicks"))
+    candidates = known.unionByName(found, allowMissingColumns=True)
+    return candidates.groupBy("user_id").agg(earliest.alias("block")).select("user_id", "block.*")
+
+
+def _overtaken_clicks(ledger: FolderTable, new_blocks: DataFrame) -> DataFrame:
+    """The users of the stored clicks that a new block precedes. In broker order there are none to read."""
+    last_arrivals = ledger.notes.get("last_arrivals", {})
+    since = new_blocks.agg(F.min(F.unix_micros("blocked_at"))).first()[0] if last_arrivals else None
+    days = [day for day, micros in last_arrivals.items() if since is not None and micros >= since]
+    return _from_block_on(ledger.read_before_batch(days), new_blocks) if days else new_blocks.select("user_id").limit(0)
+
+
 def _offending_clicks(entries: DataFrame, threshold: int) -> DataFrame:
     """The click that brings each count per user, ad and day to the threshold."""
     copies_so_far = F.count("*").over(Window.partitionBy(*_COUNTER, "click_id"))

@@ -5,6 +5,8 @@ Either side may arrive first, any time later. Both are stored by day, and a batc
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,33 +48,37 @@ def start_unpaid_orders(
     A line turns ``overdue`` once the stream has seen a time past its deadline. It is withdrawn when a timely
     payment turns up, however late that arrives.
     """
-    reach = _whole_days(deadline_seconds)
-
-    def entries(batch: DataFrame, products: str) -> DataFrame:
-        return batch.select("user_id", F.explode(products).alias("product_id"), "time", "day").distinct()
-
-    def update(batch: DataFrame, store: FolderStore) -> None:
-        unpaid, paid = store.table(UNPAID_LINES), store.table(PAID_PRODUCTS)
-        newest = batch.agg(F.max(F.unix_seconds("time"))).first()[0]
-        latest = max(newest, unpaid.notes.get("latest_second", newest))
-        overdue = F.unix_seconds("order_time") + deadline_seconds < latest
-
-        orders, payments = entries(batch, "order_product_ids"), entries(batch, "pay_product_ids")
-        with cached(orders), cached(payments):
-            expiring = unpaid.partitions_of(unpaid.read_before_batch().where(~F.col("overdue") & overdue))
-            days = expiring + days_around(orders.union(payments), "time", before=reach, after=0)
-            lines = unpaid.read_before_batch(days).drop("overdue").union(orders).distinct()
-            offered = paid.read_before_batch(days_around(orders, "time", before=0, after=reach)).unionByName(payments)
-            checked = mark_followed(lines, offered, ["user_id", "product_id"], "order_time", "time", deadline_seconds)
-            still_open = checked.where(~F.col("followed")).withColumn("overdue", overdue)
-            run_together(
-                store.spark,
-                lambda: unpaid.replace(still_open, days, latest_second=latest),
-                lambda: paid.append(payments),
-            )
-
-    rows = _timed(actions.where(has_user() & is_timed()), "action_time", "order_product_ids", "pay_product_ids")
-    return start_batches(rows, target, UNPAID_LINES.name, update, interval)
+    rows = _timed(actions.where(has_user()), "action_time", "order_product_ids", "pay_product_ids")
+    return start_batches(rows, target, UNPAID_LINES.name, partial(_update_unpaid, seconds=deadline_seconds), interval)
+
+
+def _update_unpaid(batch: DataFrame, store: FolderStore, seconds: int) -> None:
+    """Check the batch's order lines, and check again the stored ones that it can settle or make overdue."""
+    unpaid, paid, reach = store.table(UNPAID_LINES), store.table(PAID_PRODUCTS), _whole_days(seconds)
+    newest = batch.agg(F.max(F.unix_seconds("time"))).first()[0]
+    if newest is None:
+        return
+    latest = max(newest, unpaid.notes.get("latest_second", newest))
+    overdue = F.unix_seconds("order_time") + seconds < latest
+
+    with cached(_lines(batch, "order_product_ids")) as orders, cached(_lines(batch, "pay_product_ids")) as payments:
+        expiring = unpaid.partitions_of(unpaid.read_before_batch().where(~F.col("overdue") & overdue))
+        days = expiring + days_around(orders.union(payments), "time", before=reach, after=0)
+        lines = unpaid.read_before_batch(days).drop("overdue").union(orders).distinct()
+        offered = paid.read_before_batch(days_around(orders, "time", before=0, after=reach)).unionByName(payments)
+        checked = mark_followed(lines, offered, ["user_id", "product_id"], "order_time", "time", seconds)
+        still_open = checked.where(~F.col("followed")).withColumn("overdue", overdue)
+        run_together(
+            store.spark,
+            lambda: unpaid.replace(still_open, days, latest_second=latest),
+            lambda: paid.append(payments),
+        )
+
+
+def _lines(batch: DataFrame, products: str) -> DataFrame:
+    """The distinct user, product and time of the entries in one of the product lists."""
+    timed = batch.where(F.col("time").isNotNull())
+    return timed.select("user_id", F.explode(products).alias("product_id"), "time", "day").distinct()
 
 
 def start_ad_conversions(
@@ -87,39 +93,40 @@ def start_ad_conversions(
 
     The two streams share one checkpoint, so they resume together.
     """
-    reach = _whole_days(window_seconds)
-
-    def followed_by(some_clicks: DataFrame, orders: DataFrame) -> DataFrame:
-        return mark_followed(some_clicks.drop("followed"), orders, ["user_id"], "time", "time", window_seconds)
-
-    def update(batch: DataFrame, store: FolderStore) -> None:
-        seen_clicks, seen_orders = store.table(SEEN_CLICKS), store.table(SEEN_ORDERS)
-        days = days_around(batch, "time", before=reach, after=reach)
-        old_clicks, old_orders = seen_clicks.read_before_batch(days), seen_orders.read_before_batch(days)
-        is_click = F.col("click_id").isNotNull()
-        new_orders = SEEN_ORDERS.conform(batch.where(~is_click))
-
-        with cached(without_keys(batch.where(is_click).distinct(), old_clicks, ["click_id"])) as new_clicks:
-            arrived = followed_by(new_clicks, old_orders.union(new_orders))
-            answered_now = followed_by(old_clicks, new_orders).where("followed")
-            first_answered_now = followed_by(answered_now, old_orders).where(~F.col("followed"))
-            change = arrived.select("day", "ad_id", F.lit(1), F.col("followed").cast("int")).union(
-                first_answered_now.select("day", "ad_id", F.lit(0), F.lit(1))
-            )
-            counts = net_counts(change.toDF(*AD_CONVERSIONS.columns), AD_CONVERSIONS)
-            run_together(
-                store.spark,
-                lambda: store.table(AD_CONVERSIONS).add_counts(counts),
-                lambda: seen_clicks.append(new_clicks),
-                lambda: seen_orders.append(new_orders.distinct()),
-            )
-
     click_rows = _timed(complete_clicks(clicks), "click_time", "click_id", "ad_id")
     order_rows = _timed(actions.where(has_user() & is_order() & is_timed()), "action_time")
     both = click_rows.unionByName(order_rows, allowMissingColumns=True)
+    update = partial(_update_conversions, seconds=window_seconds)
     return start_batches(both, target, AD_CONVERSIONS.name, update, interval)
 
 
+def _update_conversions(batch: DataFrame, store: FolderStore, seconds: int) -> None:
+    """Count the batch's new clicks, and the stored clicks that one of its orders is the first to convert."""
+    seen_clicks, seen_orders, reach = store.table(SEEN_CLICKS), store.table(SEEN_ORDERS), _whole_days(seconds)
+    days = days_around(batch, "time", before=reach, after=reach)
+    old_clicks, old_orders = seen_clicks.read_before_batch(days), seen_orders.read_before_batch(days)
+    is_click = F.col("click_id").isNotNull()
+    new_orders = SEEN_ORDERS.conform(batch.where(~is_click))
+
+    def followed_by(some_clicks: DataFrame, orders: DataFrame) -> DataFrame:
+        return mark_followed(some_clicks.drop("followed"), orders, ["user_id"], "time", "time", seconds)
+
+    with cached(without_keys(batch.where(is_click).distinct(), old_clicks, ["click_id"])) as new_clicks:
+        arrived = followed_by(new_clicks, old_orders.union(new_orders))
+        converted_now = followed_by(old_clicks, new_orders).where("followed")
+        converted_only_now = followed_by(converted_now, old_orders).where(~F.col("followed"))
+        change = arrived.select("day", "ad_id", F.lit(1), F.col("followed").cast("int")).union(
+            converted_only_now.select("day", "ad_id", F.lit(0), F.lit(1))
+        )
+        counts = net_counts(change.toDF(*AD_CONVERSIONS.columns), AD_CONVERSIONS)
+        run_together(
+            store.spark,
+            lambda: store.table(AD_CONVERSIONS).add_counts(counts),
+            lambda: seen_clicks.append(new_clicks),
+            lambda: seen_orders.append(new_orders.distinct()),
+        )
+
+
 def read_ad_conversions(target: FolderStore) -> DataFrame:
     """The current result of :func:`start_ad_conversions`, with the rate of each day and ad."""
     counts = target.table(AD_CONVERSIONS).read()

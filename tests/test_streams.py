@@ -111,6 +111,16 @@ def test_shuffled_arrivals_and_a_stop_change_nothing(spark, inbox, store, monkey
     assert assert_matches_sql(query(spark, inbox.path), name, inbox.path) > 0
 
 
+def test_a_backlog_is_taken_in_bounded_batches(spark, inbox, store, monkeypatch):
+    monkeypatch.setattr("shoptrail.sources.streams.BATCH_BYTES_PER_PARTITION", 1)
+    for click_id in range(3):
+        inbox.deliver(AD_CLICKS, [click(click_id)])
+    running = ad_counts.start_user_counts(ShopTables.in_folder(spark, inbox.path).stream(AD_CLICKS), store)
+    running.awaitTermination()
+    assert running.lastProgress["batchId"] == 2
+    assert rows_of(store.table(ad_counts.USER_COUNTS).read(), "click_count") == [(3,)]
+
+
 def test_a_late_row_joins_two_visits(spark, inbox, store):
     def visits_after(*seconds: int) -> list[tuple]:
         inbox.deliver(ACTION_LOG, map(action, seconds))
