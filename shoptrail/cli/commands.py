@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import schemas
-from shoptrail.jobs import ad_totals, loading, publishing, reports, session_table
+from shoptrail.jobs import ad_totals, backfill, loading, publishing, reports, session_table
 from shoptrail.jobs.backlog import run_session_backlog
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.tasks import Task, load_task
@@ -134,7 +134,7 @@ TASK_JOBS: dict[str, Callable[..., object]] = {
 LOADS: dict[str, Callable[[Invocation], object]] = {
     "log-lines": lambda run: loading.ingest_log_lines(run.tables.log_lines, run.folder),
     "typed-actions": lambda run: loading.store_typed_actions(run.load, run.folder),
-    "clean-actions": lambda run: loading.backfill_actions(run.load, run.folder),
+    "clean-actions": lambda run: backfill.backfill_actions(run.load, run.folder),
     "sessions": lambda run: session_table.merge_session_load(run.load, run.folder),
     "ad-totals": lambda run: ad_totals.store_city_totals(run.tables.ad_clicks, run.folder),
     "ad-bans": lambda run: ad_totals.apply_bans(run.tables.ad_clicks, run.tables.banned_users, run.folder),

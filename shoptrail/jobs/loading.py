@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.text import parse_day, parse_time
+from shoptrail.functions.text import parse_day
 from shoptrail.operators.actions import normalize_actions, parse_log_lines
 from shoptrail.primitives.joins import without_keys
 from shoptrail.primitives.partitioning import fill_cores
-from shoptrail.runtime import cached, materialize, run_together
+from shoptrail.runtime import cached
 from shoptrail.schemas import ACTION_LOG, TableSpec
-from shoptrail.sinks.folder import FolderStore, partition_values
-
-logger = logging.getLogger(__name__)
+from shoptrail.sinks.folder import FolderStore
 
 LOADED_ACTIONS = TableSpec("user_visit_action", f"line_id bigint, {ACTION_LOG.ddl}", partition_by="date")
 LINE_QUARANTINE = TableSpec(
@@ -30,14 +26,6 @@ TYPED_ACTIONS = TableSpec(
     partition_by="date",
     gather=False,
 )
-CLEAN_ACTIONS = TableSpec(
-    "clean_action",
-    f"action_day date, {ACTION_LOG.ddl}, copies bigint",
-    key=("action_day", *(name for name in ACTION_LOG.columns if name != "date")),
-    partition_by="action_day",
-    gather=False,
-)
-UNDATED_ACTIONS = TableSpec("undated_action", f"log_day date, {ACTION_LOG.ddl}", key=("date",), partition_by="log_day")
 
 
 def ingest_log_lines(lines: DataFrame, target: FolderStore) -> None:
@@ -63,51 +51,10 @@ def store_typed_actions(log: DataFrame, target: FolderStore) -> None:
     target.table(TYPED_ACTIONS).replace(normalize_actions(log))
 
 
-def backfill_actions(load: DataFrame, target: FolderStore) -> None:
-    """Merge whole dates of the log into a table that is filed by the day things happened and has no copies.
-
-    Rows are copies if they differ in ``date`` only; the earliest is kept, and ``copies`` counts them all.
-    Only the action days that the load has rows for are rewritten. Rows without a valid date or time are set
-    aside. Dates that were merged before are skipped.
-    """
-    clean, undated = target.table(CLEAN_ACTIONS), target.table(UNDATED_ACTIONS)
-    known = set(clean.notes.get("loaded_dates", []))
-    days = {"log_day": parse_day(F.col("date")), "action_day": F.to_date(parse_time(F.col("action_time")))}
-    # One row per filing day and action day: the calendar bounds them.
-    coverage = load.select(*(day.cast("string") for day in days.values())).distinct().collect()
-    new = {filed for filed, _ in coverage if filed} - known
-    touched = {day for filed, day in coverage if filed in new and day}
-    logger.info("dates %s change the action days %s", sorted(new), sorted(touched))
-
-    dated = load.withColumns(days)
-    arrivals = dated.where(F.col("date").isin(sorted(new)) & F.col("action_day").isNotNull())
-    merged = (
-        clean.read(touched)
-        .unionByName(CLEAN_ACTIONS.conform(arrivals.withColumn("copies", F.lit(1))))
-        .groupBy(*CLEAN_ACTIONS.key)
-        .agg(F.min(F.to_date("date")).alias("date"), F.sum("copies").alias("copies"))
-    )
-    unusable = dated.where(F.col("log_day").isNull() | F.col("action_day").isNull())
-    steps = [lambda: undated.upsert(materialize(unusable))]
-    if new:
-        steps.append(lambda: clean.replace(merged, touched, loaded_dates=sorted(known | new)))
-    run_together(target.spark, *steps)
-
-
-def summarize_backfill(clean_actions: DataFrame) -> DataFrame:
-    """Per action day, the stored rows, those filed late, the dropped copies and the last filing date."""
-    filed = F.to_date("date")
-    return clean_actions.groupBy("action_day").agg(
-        F.count("*").alias("stored_rows"),
-        F.count_if(filed > F.col("action_day")).alias("late_rows"),
-        F.sum(F.col("copies") - 1).alias("dropped_copies"),
-        F.max(filed).alias("last_date"),
-    )
-
-
 def log_dates(log: DataFrame) -> list[str]:
-    """The valid days that the log has rows for, in order."""
-    return sorted(day for day in partition_values(log, parse_day(F.col("date"))) if day is not None)
+    """The valid days that the log has rows for, in order. Counting first has each spelling parsed only once."""
+    days = log.groupBy("date").count().groupBy(parse_day(F.col("date"))).sum("count").collect()
+    return sorted(day.isoformat() for day, _ in days if day is not None)
 
 
 def cut_into_loads(log: DataFrame, loads: int) -> list[DataFrame]:
@@ -115,5 +62,5 @@ def cut_into_loads(log: DataFrame, loads: int) -> list[DataFrame]:
     dates = log_dates(log)
     loads = max(1, min(loads, len(dates)))
     runs = [dates[len(dates) * n // loads : len(dates) * (n + 1) // loads] for n in range(loads)]
-    undated = parse_day(F.col("date")).isNull()
+    undated = F.col("date").isNull() | ~F.col("date").isin(dates)
     return [log.where(F.col("date").isin(run) | (undated if n == 0 else False)) for n, run in enumerate(runs)]

@@ -57,7 +57,7 @@ def _describe_clickers(clicks: DataFrame) -> DataFrame:
             total.alias("click_count"),
             F.log(total).alias("volume"),
             F.log(total / F.count_distinct("ad_id")).alias("clicks_per_ad"),
-            F.log(total / F.count_distinct("day")).alias("clicks_per_day"),
+            F.log(total / F.size(F.collect_set("day"))).alias("clicks_per_day"),
             F.log(F.max("clicks")).alias("largest_burst"),
             # The added clicks keep a user with one or two from reaching an extreme share by chance.
             (F.sum("at_night") / (total + 5)).alias("night_share"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import instant
 from shoptrail.functions.kinds import has_session
+from shoptrail.operators.actions import timed
 from shoptrail.runtime import materialize
 
 
@@ -22,7 +23,8 @@ def forecast_hourly_sessions(
     """
     first, end = instant(cutoff - timedelta(days=history_days)), instant(cutoff + timedelta(hours=hours))
     observed = materialize(
-        actions.where(has_session() & (F.col("action_time") >= first) & (F.col("action_time") < end))
+        timed(actions)
+        .where(has_session() & (F.col("action_time") >= first) & (F.col("action_time") < end))
         .groupBy("city_id", F.date_trunc("hour", "action_time").alias("hour_start"))
         .agg(F.count_distinct("session_id").alias("sessions"))
     )

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import instant
-from shoptrail.functions.kinds import has_session, has_user, is_click, is_order, is_payment, is_search, is_timed
+from shoptrail.functions.kinds import has_session, has_user, is_click, is_order, is_payment, is_search
 from shoptrail.functions.numbers import DAY, MINUTE, seconds_between
 from shoptrail.models.logistic import score_chance
+from shoptrail.operators.actions import timed
 from shoptrail.primitives.joins import lookup_join, salted_join
 from shoptrail.runtime import materialize, materialize_observing
 
@@ -44,9 +45,9 @@ def predict_payment(actions: DataFrame, users: DataFrame, cutoff: datetime, open
 
 
 def _describe_openings(actions: DataFrame, opening_seconds: int) -> DataFrame:
-    timed = actions.where(has_session() & is_timed())
+    events = timed(actions).where(has_session())
     sessions = (
-        timed.groupBy("session_id")
+        events.groupBy("session_id")
         .agg(
             F.min("action_time").alias("start_time"), F.min(F.when(is_payment(), F.col("action_time"))).alias("paid_at")
         )
@@ -54,7 +55,7 @@ def _describe_openings(actions: DataFrame, opening_seconds: int) -> DataFrame:
         .select("session_id", "start_time", F.col("paid_at").isNotNull().alias("paid"))
     )
     kinds = {"searches": is_search(), "clicks": is_click(), "orders": is_order()}
-    rows = timed.withColumns(kinds).select("session_id", "user_id", "action_time", "page_id", *kinds)
+    rows = events.withColumns(kinds).select("session_id", "user_id", "action_time", "page_id", *kinds)
     elapsed, place = seconds_between("start_time", "action_time"), F.struct("action_time", "page_id")
     return (
         salted_join(rows, sessions, ["session_id"])
@@ -80,7 +81,8 @@ def predict_return(actions: DataFrame, users: DataFrame, cutoff: datetime, horiz
     # Days are counted from the cutoff, so that day -1 is the last one before it.
     day = F.floor(seconds_between(instant(cutoff), "action_time") / DAY)
     active_days = materialize(
-        actions.where(has_user() & (F.col("action_time") < instant(cutoff + timedelta(days=horizon_days))))
+        timed(actions)
+        .where(has_user() & (F.col("action_time") < instant(cutoff + timedelta(days=horizon_days))))
         .groupBy("user_id", day.alias("day"))
         .agg(F.count("*").alias("rows"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import instant
 from shoptrail.functions.kinds import has_user, is_click
+from shoptrail.operators.actions import timed
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.partitioning import expand
 from shoptrail.primitives.ranking import top_per_group, with_total_before
@@ -28,7 +29,8 @@ def recommend_products(actions: DataFrame, cutoff: datetime, k: int = 10) -> Dat
     products of a shelf finds its ``k`` best others among its first ``n + k``.
     """
     clicked = materialize(
-        actions.where(has_user() & is_click() & (F.col("action_time") < instant(cutoff)))
+        timed(actions)
+        .where(has_user() & is_click() & (F.col("action_time") < instant(cutoff)))
         .groupBy("user_id", F.col("click_product_id").alias("product_id"))
         .agg(F.min("click_category_id").alias("category"))
     )

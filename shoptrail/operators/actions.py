@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.kinds import is_timed
 from shoptrail.functions.text import ID_PATTERN, matches, parse_day, parse_id_list, parse_time
 from shoptrail.schemas import ACTION_LOG, ID_LIST_COLUMNS
 
@@ -32,6 +33,15 @@ def normalize_actions(log: DataFrame) -> DataFrame:
     )
 
 
+def timed(actions: DataFrame) -> DataFrame:
+    """The actions that have a valid time.
+
+    Spark copies the parsing of a column into every filter on it, but not past a generator. Taking the time through
+    one has it parsed once, which halves the cost of a scan. Filters on other columns still reach the source.
+    """
+    return actions.withColumn("action_time", F.explode(F.array("action_time"))).where(is_timed())
+
+
 def date_between(start: date | None, end: date | None) -> Column:
     """``date`` lies in an inclusive range; an unset bound is open.
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import STEP_BUCKETS
-from shoptrail.functions.kinds import is_category_click, is_search, is_timed
+from shoptrail.functions.kinds import is_category_click, is_search
+from shoptrail.operators.actions import timed
 from shoptrail.operators.ads import complete_clicks
 from shoptrail.operators.sessions import roll_up_sessions
 from shoptrail.primitives.pairs import tiled_pairs
@@ -33,7 +34,8 @@ def _estimate(sketch: Column) -> Column:
 def estimate_category_reach(actions: DataFrame) -> DataFrame:
     """Per day and category, the exact clicks and the estimated distinct users and sessions behind them."""
     return (
-        actions.where(is_category_click() & is_timed())
+        timed(actions)
+        .where(is_category_click())
         .groupBy(F.to_date("action_time").alias("action_day"), F.col("click_category_id").alias("category_id"))
         .agg(
             F.count("*").alias("click_count"),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import constant_array, constant_table
-from shoptrail.functions.kinds import has_session, is_click, is_order, is_payment, is_search, is_timed
-from shoptrail.operators.actions import normalize_actions
+from shoptrail.functions.kinds import has_session, is_click, is_order, is_payment, is_search
+from shoptrail.operators.actions import normalize_actions, timed
 from shoptrail.operators.pages import page_views
 from shoptrail.operators.sessions import heavy_sessions, roll_up_sessions
 from shoptrail.operators.tasks import Task, by_task, for_each_task, in_any_range
@@ -60,7 +60,8 @@ def search_to_payment_funnel(actions: DataFrame) -> DataFrame:
     stages = {"searched": is_search(), "clicked": is_click(), "ordered": is_order(), "paid": is_payment()}
     # Numbering the stages in order makes those of one second sort in the order that lets them all count.
     events = (
-        actions.where(has_session() & is_timed())
+        timed(actions)
+        .where(has_session())
         .select("session_id", "action_time", F.posexplode(F.array(*stages.values())).alias("symbol", "occurs"))
         .where("occurs")
         .drop("occurs")

@@ -17,7 +17,7 @@ from shoptrail.functions.constants import constant_table
 from shoptrail.functions.kinds import has_session, is_payment, is_view
 from shoptrail.functions.numbers import seconds_between
 from shoptrail.functions.text import join_values
-from shoptrail.operators.actions import normalize_actions
+from shoptrail.operators.actions import normalize_actions, timed
 from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.operators.tasks import Task, for_each_task, in_any_range
 from shoptrail.primitives.ranking import top_per_group
@@ -31,7 +31,7 @@ ROUTE_SEPARATOR = ">"
 
 def page_views(actions: DataFrame, *keep: Column | str) -> DataFrame:
     """The session, time and page of every view, and the ``keep`` columns."""
-    return actions.where(is_view()).select(*keep, "session_id", *PATH_ORDER)
+    return timed(actions).where(is_view()).select(*keep, "session_id", *PATH_ORDER)
 
 
 def page_steps(views: DataFrame, heavy: HeavyKeys, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_user, is_payment, is_timed
 from shoptrail.functions.numbers import DAY, HOUR, MICROS_PER_SECOND, MINUTE, seconds_between
-from shoptrail.operators.actions import normalize_actions
+from shoptrail.operators.actions import normalize_actions, timed
 from shoptrail.operators.ads import complete_clicks
 from shoptrail.primitives.joins import as_of_join
 from shoptrail.primitives.skew import HeavyKeys
@@ -54,10 +54,10 @@ def measure_payment_delays(actions: DataFrame) -> DataFrame:
     A paid line is a distinct user, time and product. ``ordered_lines`` are those with such an order at the same
     time or earlier, in any session. The mean and the three counts of prompt payments are over these.
     """
-    timed = actions.where(has_user() & is_timed())
 
     def lines(products: str) -> DataFrame:
-        return timed.select("user_id", F.explode(products).alias("product_id"), "action_time")
+        listing = timed(actions).where(has_user() & (F.size(products) > 0))
+        return listing.select("user_id", F.explode(products).alias("product_id"), "action_time")
 
     paid = lines("pay_product_ids").distinct()
     ordered = lines("order_product_ids").withColumn("order_time", F.col("action_time"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.json import is_string_or_integer, read_object, read_typed
-from shoptrail.functions.kinds import has_session, has_user, is_click, is_timed
+from shoptrail.functions.kinds import has_session, has_user, is_click
 from shoptrail.functions.text import join_values, parse_id_list
+from shoptrail.operators.actions import timed
 from shoptrail.operators.categories import EVENT_COUNTS, item_events, sum_events
 from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.operators.tasks import Task, for_each_task, in_any_range
@@ -90,7 +91,7 @@ def measure_product_conversion(actions: DataFrame) -> DataFrame:
     A user converts if they ordered the product at or after their first click on it, in any session, and pays if
     they also paid for it at or after that click. Only timed rows with a user count.
     """
-    events = item_events(actions.where(has_user() & is_timed()), "product", ["user_id", "action_time"])
+    events = item_events(timed(actions).where(has_user()), "product", ["user_id", "action_time"])
     click_time, order_time, pay_time = (F.when(F.col(name) > 0, F.col("action_time")) for name in EVENT_COUNTS)
     ordered = F.col("last_order") >= F.col("first_click")
     return (
@@ -138,7 +139,7 @@ def find_products_ordered_together(log: DataFrame, min_baskets: int = 2) -> Data
 
 def product_moves(actions: DataFrame) -> DataFrame:
     """How often (``weight``) a click on product ``src`` is followed in its session by one on another, ``dst``."""
-    clicks = actions.where(has_session() & is_click() & is_timed())
+    clicks = timed(actions).where(has_session() & is_click())
     clicks = clicks.select("session_id", "action_time", F.col("click_product_id").alias("src"))
     return (
         with_next(clicks, ["session_id"], ["action_time", "src"], heavy_sessions(actions))

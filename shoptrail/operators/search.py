@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.kinds import has_session, is_click, is_payment, is_search, is_timed
+from shoptrail.functions.kinds import has_session, is_click, is_payment, is_search
+from shoptrail.operators.actions import timed
 from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.primitives.joins import as_of_join, lookup_join
 from shoptrail.primitives.ranking import top_per_group
@@ -14,7 +15,7 @@ from shoptrail.runtime import materialize
 
 
 def _searches(actions: DataFrame) -> DataFrame:
-    searches = actions.where(has_session() & is_search() & is_timed())
+    searches = timed(actions).where(has_session() & is_search())
     return searches.select("session_id", "action_time", F.col("search_keyword").alias("keyword"))
 
 
@@ -52,7 +53,7 @@ def credit_clicks_to_searches(actions: DataFrame) -> DataFrame:
     Returns ``action_time``, the click's product and category, and the number of such ``clicks``. Among
     simultaneous searches the smallest keyword wins. Clicks without an earlier search are left out.
     """
-    clicks = actions.where(has_session() & is_click() & is_timed())
+    clicks = timed(actions).where(has_session() & is_click())
     clicks = clicks.select("session_id", "action_time", "click_product_id", "click_category_id")
     searches, heavy = _searches(actions), heavy_sessions(actions)
     credited = as_of_join(clicks, searches, ["session_id"], "action_time", "keyword", heavy, smallest_wins=True)

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.kinds import has_session, has_user, is_category_click, is_order, is_payment, is_timed
+from shoptrail.functions.kinds import has_session, has_user, is_category_click, is_order, is_payment
 from shoptrail.functions.numbers import heaviest
+from shoptrail.operators.actions import timed
 from shoptrail.primitives.graphs import connected_components
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.runtime import materialize
@@ -65,7 +66,7 @@ def profile_users(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 def _active_days(actions: DataFrame) -> DataFrame:
     """One row per user and day, so that a window over a user is bounded by the calendar."""
-    return actions.where(has_user() & is_timed()).select("user_id", F.to_date("action_time").alias("day")).distinct()
+    return timed(actions).where(has_user()).select("user_id", F.to_date("action_time").alias("day")).distinct()
 
 
 def measure_retention(actions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.jobs import loading, session_table
+from shoptrail.jobs import backfill, loading, session_table
 from shoptrail.operators.products import with_product_status
 from shoptrail.operators.quality import audit_log
 from shoptrail.plans.workspace import open_workspace
@@ -78,8 +78,8 @@ def late_action_backfill(spark: SparkSession, data_dir: str, loads: int = 3) ->
     """
     tables, store = open_workspace(spark, data_dir)
     for load in loading.cut_into_loads(tables.log, loads):
-        loading.backfill_actions(load, store)
-    return loading.summarize_backfill(store.table(loading.CLEAN_ACTIONS).read())
+        backfill.backfill_actions(load, store)
+    return backfill.summarize_backfill(store)
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.kinds import is_timed
-from shoptrail.operators.actions import normalize_actions
+from shoptrail.operators.actions import normalize_actions, timed
 from shoptrail.operators.categories import EVENT_COUNTS, category_order, item_events, sum_events
 from shoptrail.operators.pages import PATH_ORDER, count_flow_steps, page_steps, page_views, with_convert_rate
 from shoptrail.operators.sessions import heavy_sessions
@@ -56,7 +55,7 @@ def start_category_leaders(
     def update(changed: DataFrame, store: FolderStore) -> None:
         refresh_leaders(store.table(CATEGORY_LEADERS), changed, ["action_day", "category_id"], rank)
 
-    events = item_events(actions.where(is_timed()), "category", ["action_time"])
+    events = item_events(timed(actions), "category", ["action_time"])
     totals = (
         with_lateness(events, "action_time", max_lateness)
         .groupBy(F.window("action_time", "1 day"), "category_id")

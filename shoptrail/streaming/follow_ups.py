@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.kinds import has_user, is_order, is_timed
+from shoptrail.functions.kinds import has_user, is_order
 from shoptrail.functions.numbers import DAY, MINUTE
+from shoptrail.operators.actions import timed
 from shoptrail.operators.ads import complete_clicks
 from shoptrail.primitives.joins import mark_followed, without_keys
 from shoptrail.runtime import cached, run_together
@@ -48,7 +49,7 @@ def start_unpaid_orders(
     A line turns ``overdue`` once the stream has seen a time past its deadline. It is withdrawn when a timely
     payment turns up, however late that arrives.
     """
-    rows = _timed(actions.where(has_user()), "action_time", "order_product_ids", "pay_product_ids")
+    rows = _user_events(timed(actions).where(has_user()), "action_time", "order_product_ids", "pay_product_ids")
     return start_batches(rows, target, UNPAID_LINES.name, partial(_update_unpaid, seconds=deadline_seconds), interval)
 
 
@@ -56,8 +57,6 @@ def _update_unpaid(batch: DataFrame, store: FolderStore, seconds: int) -> None:
     """Check the batch's order lines, and check again the stored ones that it can settle or make overdue."""
     unpaid, paid, reach = store.table(UNPAID_LINES), store.table(PAID_PRODUCTS), _whole_days(seconds)
     newest = batch.agg(F.max(F.unix_seconds("time"))).first()[0]
-    if newest is None:
-        return
     latest = max(newest, unpaid.notes.get("latest_second", newest))
     overdue = F.unix_seconds("order_time") + seconds < latest
 
@@ -77,8 +76,7 @@ def _update_unpaid(batch: DataFrame, store: FolderStore, seconds: int) -> None:
 
 def _lines(batch: DataFrame, products: str) -> DataFrame:
     """The distinct user, product and time of the entries in one of the product lists."""
-    timed = batch.where(F.col("time").isNotNull())
-    return timed.select("user_id", F.explode(products).alias("product_id"), "time", "day").distinct()
+    return batch.select("user_id", F.explode(products).alias("product_id"), "time", "day").distinct()
 
 
 def start_ad_conversions(
@@ -93,8 +91,8 @@ def start_ad_conversions(
 
     The two streams share one checkpoint, so they resume together.
     """
-    click_rows = _timed(complete_clicks(clicks), "click_time", "click_id", "ad_id")
-    order_rows = _timed(actions.where(has_user() & is_order() & is_timed()), "action_time")
+    click_rows = _user_events(complete_clicks(clicks), "click_time", "click_id", "ad_id")
+    order_rows = _user_events(timed(actions).where(has_user() & is_order()), "action_time")
     both = click_rows.unionByName(order_rows, allowMissingColumns=True)
     update = partial(_update_conversions, seconds=window_seconds)
     return start_batches(both, target, AD_CONVERSIONS.name, update, interval)
@@ -133,7 +131,7 @@ def read_ad_conversions(target: FolderStore) -> DataFrame:
     return counts.withColumn("conversion_rate", F.col("converted_clicks") / F.col("click_count"))
 
 
-def _timed(rows: DataFrame, time: str, *keep: str) -> DataFrame:
+def _user_events(rows: DataFrame, time: str, *keep: str) -> DataFrame:
     return rows.select("user_id", F.col(time).alias("time"), F.to_date(time).alias("day"), *keep)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.kinds import has_user, is_payment, is_timed
+from shoptrail.functions.kinds import has_user, is_payment
 from shoptrail.functions.numbers import DAY, HOUR, MINUTE, period_number, seconds_between
+from shoptrail.operators.actions import timed
 from shoptrail.operators.sessions import roll_up_sessions
 from shoptrail.primitives.ranking import top_per_group
 from shoptrail.runtime import cached, run_together
@@ -99,7 +100,7 @@ def start_user_visits(
         with cached(periods.drop("period")) as stretches:
             _store_visits(stretches, store.table(VISITS), gap_seconds)
 
-    rows = actions.where(has_user() & is_timed()).select("user_id", "action_time", is_payment().alias("pays"))
+    rows = timed(actions).where(has_user()).select("user_id", "action_time", is_payment().alias("pays"))
     return start_batches(rows, target, VISITS.name, update, interval, cache=False)
 
 

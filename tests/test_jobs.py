@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import ShopTables
-from shoptrail.jobs import ad_totals, loading, reports, results, session_table
+from shoptrail.jobs import ad_totals, backfill, loading, reports, results, session_table
 from shoptrail.jobs.backlog import run_session_backlog
 from shoptrail.operators.tasks import Task, TaskError
 from shoptrail.schemas import TableSpec
@@ -118,18 +118,29 @@ def test_session_loads_may_stop_repeat_and_come_in_any_order(tables, store, awkw
 
 
 def test_backfill_loads_may_stop_repeat_and_come_in_any_order(tables, store, awkward_dir):
-    clean = store.table(loading.CLEAN_ACTIONS)
+    clean = store.table(backfill.CLEAN_ACTIONS)
     first_day = F.col("date").eqNullSafe("2025-03-21")
-    with stop_at(loading.CLEAN_ACTIONS):
-        loading.backfill_actions(tables.log, store)
-    loading.backfill_actions(tables.log.where(~first_day), store)
+    with stop_at(backfill.CLEAN_ACTIONS):
+        backfill.backfill_actions(tables.log, store)
+    backfill.backfill_actions(tables.log.where(~first_day), store)
     later_day = clean.read(["2025-03-25"]).inputFiles()
-    loading.backfill_actions(tables.log, store)
+    backfill.backfill_actions(tables.log, store)
 
-    assert_matches_sql(loading.summarize_backfill(clean.read()), "late_action_backfill", awkward_dir)
+    assert_matches_sql(backfill.summarize_backfill(store), "late_action_backfill", awkward_dir)
     assert clean.read(["2025-03-25"]).inputFiles() == later_day
     set_aside = facts(awkward_dir, "SELECT 1 FROM actions WHERE time IS NULL OR log_day IS NULL")
-    assert store.table(loading.UNDATED_ACTIONS).read().count() == len(set_aside)
+    assert store.table(backfill.UNDATED_ACTIONS).read().count() == len(set_aside)
+
+
+def test_late_rows_are_added_to_their_day_without_rewriting_it(tables, store, awkward_dir):
+    clean = store.table(backfill.CLEAN_ACTIONS)
+    early, late = loading.cut_into_loads(tables.log, 2)
+    backfill.backfill_actions(early, store)
+    first_files = set(clean.read().inputFiles())
+    for _ in range(2):
+        backfill.backfill_actions(late, store)
+    assert first_files < set(clean.read().inputFiles())
+    assert_matches_sql(backfill.summarize_backfill(store), "late_action_backfill", awkward_dir)
 
 
 def test_bans_correct_the_totals_once(tables, store, awkward_dir):
