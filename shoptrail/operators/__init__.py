@@ -3,4 +3,6 @@
 An argument named ``log`` is the action log as collected, with times and id lists in text. One named
 ``actions`` is its typed form, from :func:`shoptrail.operators.actions.normalize_actions` or from the
 table that :func:`shoptrail.jobs.loading.store_typed_actions` writes.
+
+Some operators start Spark jobs when they are called: to find heavy keys, or to store a step that is read twice.
 """

@@ -7,8 +7,9 @@ folders make up the table::
     <table>/write=<id>/<partition column>=<value>/*.parquet
     <table>/_versions/0000000007.json
 
-A write that stops before that record leaves the previous version in force. Nothing is ever deleted:
-:meth:`FolderTable.outdated_folders` lists what a retention policy may remove.
+A write that stops before that record leaves the previous version in force. No data is ever deleted:
+:meth:`FolderTable.outdated_folders` lists what a retention policy may remove. Other tools get at these
+tables through :mod:`shoptrail.jobs.publishing`.
 """
 
 from __future__ import annotations

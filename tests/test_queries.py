@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shoptrail.plans import available_queries, equivalent_sql
@@ -29,6 +32,11 @@ ORDERED_BY_KEY = [
 ]
 
 
+def test_the_catalogue_describes_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)$", catalogue, re.MULTILINE)) == sorted(QUERIES)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_awkward_shop(spark, awkward_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
