@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.filesystem import FileSystem
 from shoptrail.runtime import scratch_path
 
 # Hashing fixes the size of the model, however many values the text features take.
@@ -35,6 +36,7 @@ def score_chance(
     # A freshly fitted model refers to its session, which cannot be sent to executors once metrics were observed.
     path = scratch_path(rows.sparkSession, "model")
     model.write().session(rows.sparkSession).save(path)
+    FileSystem(rows.sparkSession, path).remove_at_exit(path)
     model = LogisticRegressionModel.read().session(rows.sparkSession).load(path)
     scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

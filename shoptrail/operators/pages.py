@@ -208,6 +208,7 @@ def _shareable_runs(heavy_views: DataFrame, other_rows: DataFrame) -> DataFrame:
     """
     linked = with_neighbours(heavy_views.distinct(), ["session_id"], PATH_ORDER)
     runs = materialize(linked.where(~F.col("page_id").eqNullSafe(F.col("next_page_id"))).select(*heavy_views.columns))
+    # One row per heavy session, and the list of those is bounded.
     lengths = dict(runs.groupBy("session_id").count().collect())
     sessions_of_length = Counter(lengths.values())
     longest_other = other_rows.groupBy("session_id").count().agg(F.max("count")).first()[0] or 0

@@ -105,7 +105,8 @@ def _weighted_paths(actions: DataFrame, max_length: int) -> DataFrame:
         )
 
     paths = heavy_sessions(actions).route(page_views(actions), whole=whole, split=split)
-    return spread(paths.groupBy("pages").agg(F.count("*").alias("sessions")), "pages")
+    distinct_paths = spread(paths.groupBy("pages").agg(F.count("*").alias("sessions")), "pages")
+    return distinct_paths.withColumn("pages", shorten_path(F.col("pages"), max_length))
 
 
 def _count_extensions(paths: DataFrame, prefixes: Sequence[list[int]], alphabet: list[int]) -> DataFrame:

@@ -19,6 +19,7 @@ from shoptrail.primitives.joins import lookup_join
 from shoptrail.primitives.pairs import co_occurring_pairs
 from shoptrail.primitives.ranking import top_per_group
 from shoptrail.primitives.sequences import with_next
+from shoptrail.primitives.skew import count_copies
 from shoptrail.runtime import materialize, materialize_observing
 from shoptrail.schemas import ACTION_LOG
 
@@ -115,26 +116,30 @@ def measure_product_conversion(actions: DataFrame) -> DataFrame:
 def find_products_ordered_together(log: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with their support and lift.
 
-    Copies of a log row are one basket. Baskets of any size count.
+    Copies of a log row are one basket. Baskets of any size count. Those with equal contents, such as a bundle
+    that everyone buys, are taken apart only once.
     """
-    orders = (
+    contents = (
         log.where(F.col("order_product_ids").isNotNull())
         .select(*ACTION_LOG.columns)
         .distinct()
-        .select(F.array_distinct(parse_id_list(F.col("order_product_ids"))).alias("products"))
+        .select(F.sort_array(F.array_distinct(parse_id_list(F.col("order_product_ids")))).alias("products"))
         .where(F.size("products") > 0)
     )
     # Generated ids differ between attempts, so they are stored before anything depends on them.
     baskets, seen = materialize_observing(
-        orders.withColumn("basket", F.monotonically_increasing_id()), total=F.count("*")
+        count_copies(contents).withColumn("basket", F.monotonically_increasing_id()), total=F.sum("copies")
     )
-    lines = baskets.select("basket", F.explode("products").alias("product"))
-    support = lines.groupBy("product").count()
-    pairs = co_occurring_pairs(lines, ["basket"], "product", min_baskets).withColumnRenamed("shared", "baskets")
+    lines = baskets.select("basket", "copies", F.explode("products").alias("product"))
+    support = lines.groupBy("product").sum("copies")
+    pairs = co_occurring_pairs(lines, ["basket", "copies"], "product", min_baskets, weight="copies")
     for side in "ab":
         pairs = lookup_join(pairs, support.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-    lift = F.col("baskets").cast("double") * seen["total"] / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+    together, all_baskets = F.col("shared"), F.lit(seen["total"]).cast("double")
+    lift = together * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.withColumns({"baskets": together, "lift": lift}).select(
+        "product_a", "product_b", "baskets", "baskets_a", "baskets_b", "lift"
+    )
 
 
 def product_moves(actions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import heaviest
@@ -18,13 +18,20 @@ TILE_SIZE = 256
 
 
 def tiled_pairs(
-    members: DataFrame, group: Sequence[str], member: str, tile_size: int = TILE_SIZE, settled: str | None = None
+    members: DataFrame,
+    group: Sequence[str],
+    member: str,
+    tile_size: int = TILE_SIZE,
+    *,
+    settled: str | None = None,
+    keep: Sequence[Column] = (),
 ) -> DataFrame:
     """Rows ``<member>_a`` < ``<member>_b``, once for each group that holds both. Reads ``members`` twice.
 
     The output is quadratic in the size of a group, so pass only groups that were pruned to candidates. A
     group is cut into tiles of about ``tile_size`` members, and any task may take any two of its tiles.
-    Members for which the boolean column ``settled`` holds are not paired with each other.
+    Members for which the boolean column ``settled`` holds are not paired with each other. ``keep`` adds
+    expressions over the group's columns to each pair.
     """
     is_settled = F.col(settled) if settled else F.lit(False)
     layout = members.groupBy(*group).agg(
@@ -43,18 +50,25 @@ def tiled_pairs(
     meeting = [*group, "_partner"]
     partners = F.when(F.col("_tile") >= 0, F.sequence(-F.col("_settled_tiles"), "_tile"))
     hosts = tiles.select(*group, F.col("_tile").alias("_partner"), F.col("_members").alias("_partners"))
+    pair = (F.least("_one", "_other").alias(f"{member}_a"), F.greatest("_one", "_other").alias(f"{member}_b"))
     return (
         spread(tiles.withColumn("_partner", F.explode(partners)), *meeting)
         .join(hosts, meeting)
         .withColumn("_one", F.explode("_members"))
         .withColumn("_other", F.explode("_partners"))
         .where((F.col("_tile") != F.col("_partner")) | (F.col("_one") < F.col("_other")))
-        .select(F.least("_one", "_other").alias(f"{member}_a"), F.greatest("_one", "_other").alias(f"{member}_b"))
+        .select(*pair, *keep)
     )
 
 
 def co_occurring_pairs(
-    members: DataFrame, group: Sequence[str], member: str, min_shared: int, tile_size: int = TILE_SIZE
+    members: DataFrame,
+    group: Sequence[str],
+    member: str,
+    min_shared: int,
+    tile_size: int = TILE_SIZE,
+    *,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exactly the pairs of members that share at least ``min_shared`` groups, with that number in ``shared``.
 
@@ -62,8 +76,10 @@ def co_occurring_pairs(
     Each member sits out of its ``min_shared - 1`` largest ones (prefix filtering, Chaudhuri et al. 2006): a
     qualifying pair still meets in the smallest group it shares. The groups that were sat out are then
     looked up for just the pairs that met.
+
+    ``weight`` names one of the group's columns that says how many equal groups it stands for.
     """
-    search = _PairSearch(list(group), member, min_shared, tile_size)
+    search = _PairSearch(list(group), member, min_shared, tile_size, F.col(weight) if weight else F.lit(1))
     eligible, has_large_groups = search.prune(members)
     counts = search.count_sitting_out(eligible) if has_large_groups else search.count_meetings(eligible)
     return counts.where(F.col("shared") >= min_shared)
@@ -77,7 +93,7 @@ def connecting_pairs(
     A crowd that shares many groups has quadratically many pairs, but needs only one each to be connected. So
     every large group gets a hub, and members that are known to pair with it are not compared with each other.
     """
-    search = _PairSearch(list(group), member, min_shared, tile_size)
+    search = _PairSearch(list(group), member, min_shared, tile_size, weight=F.lit(1))
     eligible, has_large_groups = search.prune(members)
     if not has_large_groups:
         return search.count_meetings(eligible).where(F.col("shared") >= min_shared).drop("shared")
@@ -88,7 +104,7 @@ def connecting_pairs(
     return others.drop("shared").union(with_hubs).distinct()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _PairSearch:
     """The steps of a search for members that share ``min_shared`` groups. A large group is more than one tile."""
 
@@ -96,6 +112,7 @@ class _PairSearch:
     member: str
     min_shared: int
     tile_size: int
+    weight: Column
 
     @property
     def pair(self) -> list[str]:
@@ -105,7 +122,8 @@ class _PairSearch:
         """The memberships that can contribute to a pair, with the group's ``_size``, and whether any is large."""
         sizes = members.groupBy(*self.group).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
         sized = lookup_join(members, sizes, self.group)
-        frequent = sized.groupBy(self.member).count().where(F.col("count") >= self.min_shared).drop("count")
+        totals = sized.groupBy(self.member).agg(F.sum(self.weight).alias("total"))
+        frequent = totals.where(F.col("total") >= self.min_shared).drop("total")
         eligible, seen = materialize_observing(lookup_join(sized, frequent, self.member), largest=F.max("_size"))
         return eligible, (seen["largest"] or 0) > self.tile_size
 
@@ -123,13 +141,15 @@ class _PairSearch:
         return lookup_join(beside_hub, proven.drop("count"), [self.member, "_hub"])
 
     def count_meetings(self, present: DataFrame, settled: str | None = None) -> DataFrame:
-        found = tiled_pairs(present, self.group, self.member, self.tile_size, settled)
-        return found.groupBy(*self.pair).agg(F.count("*").alias("shared"))
+        """The pairs that meet in a group, and in how many (``shared``)."""
+        weight = self.weight.alias("shared")
+        found = tiled_pairs(present, self.group, self.member, self.tile_size, settled=settled, keep=[weight])
+        return found.groupBy(*self.pair).agg(F.sum("shared").alias("shared"))
 
     def count_sitting_out(self, eligible: DataFrame, settled: str | None = None) -> DataFrame:
         """:meth:`count_meetings` for the pairs that still meet when members sit out of their largest groups."""
         membership = [*self.group, self.member]
-        in_large = eligible.where(F.col("_size") > self.tile_size)
+        in_large = eligible.where((F.col("_size") > self.tile_size) & (self.weight == 1))
         largest = top_per_group(in_large, [self.member], [F.desc("_size"), *self.group], self.min_shared - 1)
         sat_out = materialize(largest.select(*membership))
         met = materialize(self.count_meetings(eligible.join(sat_out, membership, "left_anti"), settled))

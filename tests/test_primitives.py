@@ -143,6 +143,16 @@ def test_pairs_stay_exact_when_large_groups_are_sat_out(spark, min_shared):
     assert rows_of(co_occurring_pairs(members, ["team"], "item", min_shared, tile_size=5)) == expected
 
 
+def test_a_weighted_group_counts_as_that_many_equal_ones(spark):
+    random = Random(10)
+    teams = [(1 + n % 2, sorted(random.sample(range(30), size))) for n, size in enumerate([25, 12, 9, 9, 8, *[3] * 20])]
+    rows = [(n, copies, item) for n, (copies, team) in enumerate(teams) for item in team]
+    shared = Counter(pair for copies, team in teams for pair in list(combinations(team, 2)) * copies)
+    members = frame(spark, "team int, copies int, item int", rows)
+    found = co_occurring_pairs(members, ["team", "copies"], "item", 3, tile_size=5, weight="copies")
+    assert rows_of(found) == sorted((*pair, count) for pair, count in shared.items() if count >= 3)
+
+
 def test_a_huge_group_is_not_expanded_into_pairs(spark):
     members = spark.range(300_000).select(F.lit(0).alias("team"), F.col("id").alias("item"))
     members = members.union(frame(spark, "team int, item bigint", [(1, 5), (1, 7)]))
