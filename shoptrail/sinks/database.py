@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -23,7 +24,11 @@ STAGING_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class DatabaseStore:
-    """A database of result tables. Missing tables are created; existing ones are filled by column name."""
+    """A database of result tables.
+
+    Missing tables are created. An existing one is filled by column name, or by position if it has the right
+    number of columns under names of its own.
+    """
 
     spark: SparkSession
     database: Database
@@ -44,47 +49,69 @@ class DatabaseTable:
         """The rows of all or some partitions."""
         if not self.database.has_table(self.spark, self.spec.name):
             return self.spec.empty(self.spark)
-        rows = self.spec.conform(self.database.read(self.spark, self.spec.name))
+        stored = self.database.read(self.spark, self.spec.name)
+        names = self._match_columns(stored.columns)
+        rows = self.spec.conform(stored.select(*(F.col(f"`{own}`").alias(name) for name, own in names.items())))
         return rows if partitions is None else rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
 
     def replace(self, rows: DataFrame, partitions: Iterable[Any]) -> None:
         """Empty the given partitions and add ``rows``, which belong in them, in one transaction."""
         if literals := [self._literal(value) for value in partitions]:
-            (column,) = self.database.quote(self.spark, [self.spec.partition_by])
-            self._exchange(rows, f"DELETE FROM {self.spec.name} WHERE {column} IN ({', '.join(literals)})")
+            self._exchange(rows, literals)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, in one transaction."""
-        self._exchange(rows, f"DELETE FROM {self.spec.name}")
+        self._exchange(rows, None)
 
-    def _exchange(self, rows: DataFrame, deletion: str) -> None:
+    def _exchange(self, rows: DataFrame, partitions: list[str] | None) -> None:
         """Have executors fill a staging table in parallel, and the database then move the rows over.
 
         An executor that is lost just after its commit stages its rows twice, so the count is checked first.
         """
         self.database.create(self.spark, self.spec, self.spec.name)
+        names = self._match_columns(self.database.read(self.spark, self.spec.name).columns)
         with cached(self.spec.conform(rows)) as rows:
             expected = rows.count()
-            if not any(self._stage_and_move(rows, expected, deletion) for _ in range(STAGING_ATTEMPTS)):
-                raise RuntimeError(f"could not stage exactly {expected} rows for {self.spec.name}")
-        logger.info("%s: stored %d rows in the database", self.spec.name, expected)
+            for _ in range(STAGING_ATTEMPTS):
+                with self._staged(rows) as (staging, staged):
+                    if staged == expected:
+                        self._move(staging, names, partitions)
+                        logger.info("%s: stored %d rows in the database", self.spec.name, expected)
+                        return
+                logger.warning("%s: staged %d rows instead of %d", self.spec.name, staged, expected)
+        raise RuntimeError(f"could not stage exactly {expected} rows for {self.spec.name}")
 
-    def _stage_and_move(self, rows: DataFrame, expected: int, deletion: str) -> bool:
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """A new table that holds the rows inside the block, and how many arrived in it."""
         staging = f"staging_{uuid.uuid4().hex[:20]}"
         self.database.create(self.spark, self.spec, staging)
         try:
             self.database.append(rows, staging)
-            staged = self.database.read(self.spark, f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0]
-            if staged != expected:
-                logger.warning("%s: staged %d rows instead of %d", self.spec.name, staged, expected)
-                return False
-            names = ", ".join(self.database.quote(self.spark, self.spec.columns))
-            insertion = f"INSERT INTO {self.spec.name} ({names}) SELECT {names} FROM {staging}"
-            self.database.transact(self.spark, deletion, insertion)
-            return True
+            yield staging, self.database.read(self.spark, f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0]
         finally:
             self.database.transact(self.spark, f"DROP TABLE {staging}")
 
+    def _move(self, staging: str, names: dict[str, str], partitions: list[str] | None) -> None:
+        sources = self.database.quote(self.spark, list(names))
+        targets = dict(zip(names, self.database.quote(self.spark, list(names.values())), strict=True))
+        scope = f" WHERE {targets[self.spec.partition_by]} IN ({', '.join(partitions)})" if partitions else ""
+        self.database.transact(
+            self.spark,
+            f"DELETE FROM {self.spec.name}{scope}",
+            f"INSERT INTO {self.spec.name} ({', '.join(targets.values())}) SELECT {', '.join(sources)} FROM {staging}",
+        )
+
+    def _match_columns(self, present: list[str]) -> dict[str, str]:
+        """The table's own name for each declared column. Position never overrules a name that is there."""
+        declared, by_name = self.spec.columns, {own.lower(): own for own in present}
+        if len(present) == len(declared):
+            by_position = dict(zip(declared, present, strict=True))
+            if all(by_name.get(name, own) == own for name, own in by_position.items()):
+                return by_position
+        self.spec.require_columns(present)
+        return {name: by_name[name] for name in declared}
+
     def _literal(self, partition: Any) -> str:
         """A task id or day as SQL. Parsing it first means that no other text can reach a statement."""
         if self.spec.types[self.spec.partition_by] in ("int", "bigint"):

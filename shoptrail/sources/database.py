@@ -33,6 +33,8 @@ class Database:
 
     def create(self, spark: SparkSession, spec: TableSpec, table: str) -> None:
         """Create a table with the layout of ``spec``, unless it exists."""
+        if self.has_table(spark, table):
+            return
         writer = spec.empty(spark).write
         if spec.types.get(spec.partition_by) == "string":
             # Rows are replaced by this column of days, and some databases cannot compare unbounded text.

@@ -109,9 +109,8 @@ def test_next_page_uses_two_pages_of_context_and_falls_back(spark):
 
     history = [path(n, BEFORE, *((1, 2, 3) if n % 3 else (4, 2, 5))) for n in range(150)]
     actions = typed(spark, *history, path("x", AFTER, 4, 2, 9, 2, 1))
-    assert rows_of(predict_next_pages(actions, CUTOFF), "position", "predicted_page_id") == [
-        (1, 2), (2, 5), (3, 2), (4, 3)
-    ]
+    found = rows_of(predict_next_pages(actions, CUTOFF), "position", "predicted_page_id")
+    assert found == [(1, 2), (2, 5), (3, 2), (4, 3)]
 
 
 def test_unseen_phrases_are_judged_by_their_known_words(spark):

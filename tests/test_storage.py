@@ -69,6 +69,25 @@ def test_rows_staged_twice_by_a_retried_task_are_stored_once(spark, database, mo
     assert rows_of(table.read()) == [(1, 1, "once")]
 
 
+@pytest.mark.parametrize(
+    "columns",
+    ['taskid BIGINT, "1st" INT, remark VARCHAR(20)', "text VARCHAR(20), rank INT, task_id BIGINT"],
+    ids=["by position", "by name"],
+)
+def test_a_table_that_the_team_created_itself_is_filled(spark, database, columns):
+    database.transact(spark, f"CREATE TABLE note ({columns})")
+    table = DatabaseStore(spark, database).table(NOTES)
+    table.replace(frame(spark, NOTES, [(1, 5, "old"), (2, 6, None)]), [1, 2])
+    table.replace(frame(spark, NOTES, [(1, 7, "new")]), [1])
+    assert rows_of(table.read()) == [(1, 7, "new"), (2, 6, None)]
+
+
+def test_a_table_whose_names_contradict_their_positions_is_refused(spark, database):
+    database.transact(spark, "CREATE TABLE note (rank INT, task_id BIGINT, remark VARCHAR(20))")
+    with pytest.raises(SchemaError, match="text"):
+        DatabaseStore(spark, database).table(NOTES).replace(frame(spark, NOTES, [(1, 1, "a")]), [1])
+
+
 def test_the_session_report_runs_from_and_into_a_database(spark, database, awkward_dir):
     database.append(ShopTables.in_folder(spark, awkward_dir).tasks, TASKS.name)
     tables, target = ShopTables.in_folder(spark, awkward_dir, task=database), DatabaseStore(spark, database)
