@@ -48,6 +48,7 @@ def backfill_actions(load: DataFrame, target: FolderStore) -> None:
     has_time = parse_time(F.col("action_time")).isNotNull()
     unusable = F.col("date").isNull() | ~F.col("date").isin(list(coverage)) | ~has_time
     on_stored_day = _action_day().isin(sorted(arriving.keys() & received.keys()))
+    # One pass picks out the few rows that need more than deduplication within the load.
     stragglers = materialize(load.where(on_stored_day | unusable))
 
     def arrivals(rows: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def backfill_actions(load: DataFrame, target: FolderStore) -> None:
         return CLEAN_ACTIONS.conform(usable.withColumn("action_day", _action_day()))
 
     late, stored = arrivals(stragglers), clean.read(arriving)
-    if sorted(loaded + dates) == loaded + dates:
+    in_date_order = sorted(loaded + dates) == loaded + dates
+    if in_date_order:
         for_stored_days, rewritten = without_keys(late.distinct(), stored, CLEAN_ACTIONS.key), []
     else:
         for_stored_days, rewritten = late.unionByName(stored), list(arriving)

@@ -18,6 +18,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -38,6 +39,10 @@ CHANGES_PER_COMPACTION = 32
 Folders = dict[str, list[str]]
 
 
+class CompactionOvertakenError(RuntimeError):
+    """Another writer rewrote a partition while it was being compacted. The table is as that writer left it."""
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """One numbered batch of a named stream."""
@@ -153,11 +158,12 @@ class FolderTable:
     def add_counts(self, counts: DataFrame) -> None:
         """Add each non-key column of ``counts``, which has one row per key, to the stored one.
 
-        Rows that end up all zero disappear. Only the changes are written and reads add them up, so the cost
-        follows the size of the batch and not that of the table.
+        Rows that end up all zero disappear. Only the changes are written, and reads add them up. A partition is
+        rewritten just once for every :data:`CHANGES_PER_COMPACTION` changes.
         """
         self.append(counts, additive=True)
-        self.compact(from_folders=CHANGES_PER_COMPACTION)
+        with suppress(CompactionOvertakenError):
+            self.compact(from_folders=CHANGES_PER_COMPACTION)
 
     def compact(self, from_folders: int = 2) -> dict[str, str]:
         """Rewrite each partition that is spread over ``from_folders`` or more. Appends may go on meanwhile.
@@ -169,7 +175,7 @@ class FolderTable:
 
         def without_rewritten(folders: Folders) -> Folders:
             if any(folders.get(name, [])[: len(old)] != old for name, old in scattered.items()):
-                raise RuntimeError(f"{self.path} was rewritten while it was being compacted")
+                raise CompactionOvertakenError(f"{self.path} was rewritten while it was being compacted")
             return {name: current[len(scattered.get(name, [])) :] for name, current in folders.items()}
 
         single = {name: folders[0] for name, folders in version.folders.items() if len(folders) == 1}

@@ -18,6 +18,7 @@ from shoptrail.streaming.runner import days_around, start_batches
 
 LONG_SESSION_SECONDS = 30 * MINUTE
 VISIT_GAP_SECONDS = 30 * MINUTE
+ARRIVAL_PERIOD_SECONDS = HOUR
 
 DAILY_SESSIONS = TableSpec(
     "daily_session_stat",
@@ -59,7 +60,7 @@ def start_session_stats(actions: DataFrame, target: FolderStore, *, interval: st
             lambda: versions.append(changed),
         )
 
-    stamped = actions.withColumn("arrival", period_number(F.current_timestamp(), HOUR))
+    stamped = actions.withColumn("arrival", period_number(F.current_timestamp(), ARRIVAL_PERIOD_SECONDS))
     sessions = roll_up_sessions(stamped, F.bool_or(is_payment()).alias("pays"), F.min("arrival").alias("arrival"))
     return start_batches(SESSION_VERSIONS.conform(sessions), target, DAILY_SESSIONS.name, update, interval)
 

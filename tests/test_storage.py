@@ -176,6 +176,21 @@ def test_an_append_during_compaction_is_kept(spark, store, monkeypatch):
     assert rows_of(table.read(), "place") == [("a",), ("b",), ("c",)]
 
 
+def test_counts_survive_two_compactions_at_once(spark, store, monkeypatch):
+    monkeypatch.setattr("shoptrail.sinks.folder.CHANGES_PER_COMPACTION", 2)
+    table, one = store.table(COUNTS), frame(spark, COUNTS, [("2025-03-01", "a", 1)])
+    table.add_counts(one)
+    write = table._write
+
+    def write_while_compacting(rows):
+        store.table(COUNTS).compact()
+        return write(rows)
+
+    monkeypatch.setattr(table, "_write", write_while_compacting)
+    table.add_counts(one)
+    assert rows_of(table.read(), "total") == [(2,)]
+
+
 def test_a_database_copy_is_refreshed_by_day_or_whole(spark, store, database):
     table, copies = store.table(COUNTS), DatabaseStore(spark, database)
     table.add_counts(frame(spark, COUNTS, [("2025-03-01", "a", 1), ("2025-03-02", None, 1)]))

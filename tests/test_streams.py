@@ -133,6 +133,20 @@ def test_a_late_row_joins_two_visits(spark, inbox, store):
     assert visits_after(five_days[-1] + 1) == [(NOON, 243)]
 
 
+def test_a_session_that_continues_much_later_moves_to_its_true_start_day(spark, inbox, store, monkeypatch):
+    monkeypatch.setattr(sessions, "ARRIVAL_PERIOD_SECONDS", 1)
+
+    def days_after(*seconds: int) -> list[tuple]:
+        inbox.deliver(ACTION_LOG, map(action, seconds))
+        actions = normalize_actions(ShopTables.in_folder(spark, inbox.path).stream(ACTION_LOG))
+        sessions.start_session_stats(actions, store).awaitTermination()
+        return rows_of(store.table(sessions.DAILY_SESSIONS).read(), "start_day", "sessions", "actions")
+
+    assert days_after(0) == [(NOON.date(), 1, 1)]
+    assert days_after(5) == [(NOON.date(), 1, 2)]
+    assert days_after(-86_400) == [(NOON.date() - timedelta(days=1), 1, 3)]
+
+
 def test_a_late_view_corrects_a_step_across_days(spark, inbox, store):
     def steps_after(*rows: dict) -> list[tuple]:
         inbox.deliver(ACTION_LOG, rows)
