@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import instant
@@ -12,7 +12,9 @@ from shoptrail.functions.kinds import has_session, has_user, is_click, is_order,
 from shoptrail.functions.numbers import DAY, MINUTE, seconds_between
 from shoptrail.models.logistic import score_chance
 from shoptrail.operators.actions import timed
-from shoptrail.primitives.joins import lookup_join, salted_join
+from shoptrail.operators.sessions import heavy_sessions
+from shoptrail.primitives.joins import lookup_join
+from shoptrail.primitives.skew import HeavyKeys
 from shoptrail.runtime import materialize, materialize_observing
 
 PERSON_FEATURES = ("known", "sex", "age_band", "professional")
@@ -45,22 +47,20 @@ def predict_payment(actions: DataFrame, users: DataFrame, cutoff: datetime, open
 
 
 def _describe_openings(actions: DataFrame, opening_seconds: int) -> DataFrame:
-    events = timed(actions).where(has_session())
-    sessions = (
-        events.groupBy("session_id")
-        .agg(
-            F.min("action_time").alias("start_time"), F.min(F.when(is_payment(), F.col("action_time"))).alias("paid_at")
-        )
-        .where(F.col("paid_at").isNull() | (seconds_between("start_time", "paid_at") > opening_seconds))
-        .select("session_id", "start_time", F.col("paid_at").isNotNull().alias("paid"))
-    )
+    """The features of each session's opening and whether it ``paid`` later, unless it paid within the opening."""
     kinds = {"searches": is_search(), "clicks": is_click(), "orders": is_order()}
-    rows = events.withColumns(kinds).select("session_id", "user_id", "action_time", "page_id", *kinds)
+    rows = (
+        timed(actions)
+        .where(has_session())
+        .withColumns({**kinds, "pays": is_payment()})
+        .select("session_id", "user_id", "action_time", "page_id", "pays", *kinds)
+    )
     elapsed, place = seconds_between("start_time", "action_time"), F.struct("action_time", "page_id")
     return (
-        salted_join(rows, sessions, ["session_id"])
+        _with_start_and_payment(rows, heavy_sessions(actions))
+        .where(F.col("paid_at").isNull() | (seconds_between("start_time", "paid_at") > opening_seconds))
         .where(elapsed <= opening_seconds)
-        .groupBy(*sessions.columns)
+        .groupBy("session_id", "start_time", F.col("paid_at").isNotNull().alias("paid"))
         .agg(
             F.min("user_id").alias("user_id"),
             F.min(place)["page_id"].cast("string").alias("first_page"),
@@ -72,6 +72,21 @@ def _describe_openings(actions: DataFrame, opening_seconds: int) -> DataFrame:
     )
 
 
+def _with_start_and_payment(rows: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """Give each row its session's ``start_time`` and the time that it first paid, ``paid_at``."""
+    firsts = {"start_time": F.min("action_time"), "paid_at": F.min(F.when(F.col("pays"), F.col("action_time")))}
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: first.over(Window.partitionBy("session_id")) for name, first in firsts.items()})
+
+    def split(rows: DataFrame) -> DataFrame:
+        # The list of heavy sessions is bounded, so their times can be broadcast and their rows stay in place.
+        sessions = rows.groupBy("session_id").agg(*(first.alias(name) for name, first in firsts.items()))
+        return rows.join(F.broadcast(sessions), "session_id")
+
+    return heavy.route(rows, whole=whole, split=split)
+
+
 def predict_return(actions: DataFrame, users: DataFrame, cutoff: datetime, horizon_days: int = 7) -> DataFrame:
     """Score each user seen before the cutoff by their chance of coming back within the horizon.
 

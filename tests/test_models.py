@@ -69,6 +69,16 @@ def test_payment_scores_ignore_what_follows_the_opening(spark):
     assert a[2] == b[2] > 0.5 > c[2]
 
 
+def test_payment_scores_are_the_same_when_heavy_sessions_are_split(spark, tables, awkward_dir):
+    splitting = spark.newSession()
+    splitting.conf.set(HEAVY_ROWS_SETTING, "4")
+    whole, split = (
+        {row[:2]: row[2] for row in rows_of(predict_payment(shop.actions, shop.users, CUTOFF))}
+        for shop in (tables, ShopTables.in_folder(splitting, awkward_dir))
+    )
+    assert whole and split == pytest.approx(whole)
+
+
 def test_return_scores_ignore_rows_from_the_cutoff_on(tables):
     earlier = tables.actions.where(F.col("action_time") < instant(CUTOFF))
     with_later, without = (
