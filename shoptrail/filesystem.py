@@ -38,17 +38,30 @@ class FileSystem:
         finally:
             stream.close()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a new file; an existing one is never overwritten."""
+        stream = self._files.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, which names the same file on every machine."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._files.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def create_if_absent(self, path: str, text: str) -> bool:
         """Make a file appear whole unless its name is taken, and tell whether that happened.
 
         Of several writers that try at once, exactly one succeeds on HDFS and on local or mounted disks.
         """
-        draft, target = self._path(f"{path}.draft-{uuid.uuid4().hex}"), self._path(path)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft_path = f"{path}.draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft_path, text.encode())
+        draft, target = self._path(draft_path), self._path(path)
         created = self._claim(draft, target)
         self._files.delete(draft, False)
         if not created and not self._files.exists(target):
