@@ -117,11 +117,12 @@ def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _links_to_centres(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Verify each document against the one in its buckets that has the most neighbours, usually the original."""
     neighbours = members.groupBy("doc_id").agg(F.sum(F.col("bucket_size") - 1).alias("neighbours"))
-    centres = members.join(neighbours, "doc_id").groupBy("bucket").agg(F.max(F.struct("neighbours", "doc_id")).alias("c"))
+    most_central = F.max(F.struct("neighbours", "doc_id"))
+    centres = members.join(neighbours, "doc_id").groupBy("bucket").agg(most_central.alias("centre"))
     pairs = (
         lookup_join(members, centres, "bucket")
         .groupBy(F.col("doc_id").alias("src"))
-        .agg(F.max("c")["doc_id"].alias("dst"))
+        .agg(F.max("centre")["doc_id"].alias("dst"))
         .where("src != dst")
     )
 

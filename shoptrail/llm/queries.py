@@ -2,17 +2,76 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.bpe import encode_documents
+from shoptrail.llm.decontamination import contamination_report
+from shoptrail.llm.extraction import extract_main_text, train_block_labeller
+from shoptrail.llm.language import LanguageModel, identify_languages
 from shoptrail.llm.near_duplicates import near_duplicate_classes
+from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.repeated_spans import find_repeated_spans
+from shoptrail.llm.token_counts import count_tokens
+from shoptrail.llm.tokenizer import Tokenizer
+from shoptrail.llm.warc import read_archives, write_archives
+from shoptrail.runtime import scratch_path
+
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+ENCODING_VOCABULARY = "word_bpe_49k.json"
+TOKEN_LIMIT = 512
+LANGUAGE_FOLDS = 5
+
+# The counts and the base rules of quality_rules, stated independently in DuckDB's SQL.
+RULE_STATISTICS_SQL = (files(__package__) / "sql" / "rule_statistics.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds, literally or with other numbers, names and units."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether it passes both the base rules and the isolation forest."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score", "threshold")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, chosen by a block labeller that is trained on these pages."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_block_labeller(pages))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a new folder under ``spark.checkpoint.dir``, and list the records that it then holds."""
+    folder = scratch_path(spark, "warc")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = read_archives(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "stored_bytes")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of them is held out of training, to measure accuracy on."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS == 0
+    predicted = identify_languages(documents, LanguageModel.train(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it exceeds a context of 512 tokens."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), Tokenizer.from_file(COUNTING_VOCABULARY))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes from earlier in the corpus, and a digest of what remains."""
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
@@ -25,6 +84,17 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document; digests of both let another tokenizer's output be checked against them."""
+    documents = read_table(spark, data_dir, "documents")
+    return encode_documents(documents, Tokenizer.from_file(ENCODING_VOCABULARY), with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies (five-word shingles, similarity 0.8), and whether it is the one to keep."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))

@@ -87,7 +87,8 @@ def _with_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         partial(_route_segments, length=length, shards=shards),
         "shard bigint, doc_id bigint, start int, end int, bytes binary",
     )
-    repeats = map_groups(routed, "shard", partial(_repeats_in_shard, length=length), "doc_id bigint, start int, end int")
+    sort_shard = partial(_repeats_in_shard, length=length)
+    repeats = map_groups(routed, "shard", sort_shard, "doc_id bigint, start int, end int")
     return texts.join(_merge_spans(repeats), "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 

@@ -19,15 +19,18 @@ ODD_TEXTS = (
     "x",
     "  two  spaces   and a tab\tthen trailing  ",
     "It's 12,345.67 km — isn't it? I'LL say 'tis   'so",
-    "no break  and　wide 　 spaces   \x1c \x85 here",
-    "é and é, İstanbul ΟΔΟΣ Straße ǅ ́x",
-    "日本語のテキスト 中文 한국어 русский текст 👩‍👩‍👧 🙂🙂",
-    "nul\x00inside \x00 and �",
+    "no\u00a0break \u00a0and\u3000wide \u3000 spaces \u2028 \x1c \x85 here",
+    "e\u0301 and é, İstanbul ΟΔΟΣ Straße ǅ \u0301x",
+    "日本語のテキスト 中文 한국어 русский текст 👩\u200d👩\u200d👧 🙂🙂",
+    "nul\x00inside \x00 and \ufffd",
     "a <|endoftext|> b  <|endoftext|><|startoftext|>c <|ENDOFTEXT|> <|endof",
     "#*$%&|<> 123 ... ½ ²",
     "a" * 3000,
 )
 
+# Names that the operators give to their results and working columns.
+CLASHING_COLUMNS = "count rows row place slot term score spans kept class_id n_tokens host rule payload key a.b".split()
+
 
 def prose(seed: int, words: int, syllables: Iterable[str] = SYLLABLES) -> str:
     draw, syllables = random.Random(seed), list(syllables)
