@@ -80,6 +80,11 @@ class FileSystem:
                 logger.debug("falling back on a rename, as this disk has no hard links: %s", error)
         return not self._files.exists(target) and self._files.rename(draft, target)
 
+    def remove(self, path: str) -> None:
+        """Remove a scratch folder that this run created."""
+        self._files.delete(self._path(path), True)
+        self._files.cancelDeleteOnExit(self._path(path))
+
     def remove_at_exit(self, path: str) -> None:
         """Have a scratch folder that this run created removed when the application ends."""
         self._files.deleteOnExit(self._path(path))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.kinds import has_session, is_click, is_timed
 from shoptrail.operators.products import product_moves
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.runtime import materialize, materialize_observing
+from shoptrail.runtime import materialize, materialize_observing, release
 
 
 def find_communities(actions: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -26,7 +26,8 @@ def find_communities(actions: DataFrame, min_gain: float = 0.01) -> DataFrame:
     while gain >= min_gain:
         mergers = materialize(_choose_mergers(graph, degrees, total))
         contracted = _relabel(_relabel(graph, mergers, "src"), mergers, "dst")
-        graph = materialize(contracted.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        finer, graph = graph, materialize(contracted.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        release(finer)
         degrees, _, reached = _measure(graph)
         gain, modularity = reached - modularity, reached
         if gain > 0:

@@ -1,27 +1,26 @@
 """Graph algorithms as loops of joins over an edge table with the columns ``src`` and ``dst``.
 
-Every loop stores its state between iterations and runs until it has converged.
+Every loop stores its latest state between iterations and runs until it has converged.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
-from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.runtime import cached, materialize, materialize_observing, shuffle_partitions
+from shoptrail.runtime import cached, materialize, materialize_observing, release, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
 EDGES_PER_PART = 50_000
 STEPS_PER_CHECKPOINT = 6
-MAX_TAIL_EDGES = 200_000
+
+# How a search came by a distance in its last pass. Of equal distances, the first of these counts.
+_KNOWN, _BY_EDGE, _BY_SHORTCUT = range(3)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,7 +53,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("high", "low")
             .agg(F.bool_or("moved").alias("moved"))
         )
+        outdated = links
         links, seen = materialize_observing(gathered, moves=F.count_if("moved"))
+        release(outdated)
         logger.info("connected components: %d links moved", seen["moves"])
         if not seen["moves"]:
             break
@@ -62,57 +63,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labelled.distinct()
 
 
-def shortest_hops(edges: DataFrame, origins: DataFrame, max_tail_edges: int = MAX_TAIL_EDGES) -> DataFrame:
-    """Breadth-first search from the ``node`` values in ``origins``, to any depth.
+def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Search outwards from the ``node`` values in ``origins``, to any depth.
 
     Returns each reached ``node``, its ``hops`` and ``via``, the smallest predecessor one hop nearer.
 
-    Every few hops, the edges into reached nodes are dropped. What is left of a browsing graph by then is thin
-    chains, each hop of which would cost a job. So once at most ``max_tail_edges`` remain, one task follows them.
+    Each pass follows the edges of the nodes whose distance just fell. Every node also has one shortcut, from an
+    ancestor whose distance doubles while that helps, so a long chain takes a logarithmic number of passes.
     """
     edges = materialize(edges.select(F.col("src").alias("via"), F.col("dst").alias("node")))
-    reached = frontier = materialize(
-        origins.select("node", F.lit(None).cast("bigint").alias("via"), F.lit(0).alias("hops"))
-    )
-    for hops in count(1):
-        found = (
-            edges.join(frontier.select(F.col("node").alias("via")), "via", "left_semi")
-            .groupBy("node")
-            .agg(F.min("via").alias("via"))
-            .join(reached.select("node"), "node", "left_anti")
+    parents = materialize(edges.groupBy("node").agg(F.min("via").alias("via")))
+    reached = materialize(origins.select("node", F.lit(0).alias("hops"), F.lit(_BY_EDGE).alias("how")))
+
+    def follow(steps: DataFrame, sources: DataFrame, length: int, how: int) -> DataFrame:
+        ahead = sources.select(F.col("node").alias("via"), (F.col("hops") + length).alias("hops"))
+        return steps.join(ahead, "via").withColumn("how", F.lit(how))
+
+    shortcuts, length = parents.limit(0), 1
+    while True:
+        offers = follow(edges, reached.where(F.col("how") != _KNOWN), 1, _BY_EDGE)
+        offers = offers.unionByName(follow(shortcuts, reached, length, _BY_SHORTCUT)).drop("via")
+        nearest = offers.unionByName(reached.withColumn("how", F.lit(_KNOWN))).groupBy("node")
+        outdated = reached, shortcuts
+        reached, seen = materialize_observing(
+            nearest.agg(F.min(F.struct("hops", "how")).alias("best")).select("node", "best.*"), how=F.max("how")
         )
-        frontier, seen = materialize_observing(found.withColumn("hops", F.lit(hops)), nodes=F.count("*"))
-        logger.info("breadth-first search: %d nodes at hop %d", seen["nodes"], hops)
-        if not seen["nodes"]:
+        if seen["how"] in (None, _KNOWN):
             break
-        reached = reached.unionByName(frontier)
-        if hops % STEPS_PER_CHECKPOINT == 0:
-            edges, left = materialize_observing(edges.join(reached, "node", "left_anti"), edges=F.count("*"))
-            if left["edges"] <= max_tail_edges:
-                return reached.unionByName(_follow_tail(edges, frontier, hops))
-            reached = materialize(reached)
-    return reached
-
-
-def _follow_tail(edges: DataFrame, frontier: DataFrame, hops_so_far: int) -> DataFrame:
-    """Finish a search over a counted, small number of edges, none of which leads to a node already reached."""
-    layout = pa.schema({"node": pa.int64(), "via": pa.int64(), "hops": pa.int32()})
-
-    def search(tail: pa.Table) -> pa.Table:
-        targets, found = defaultdict(list), {}
-        for via, node in zip(tail["via"].to_pylist(), tail["node"].to_pylist(), strict=True):
-            targets[via].append(node)
-        current, hops = set(tail.drop_null()["via"].to_pylist()), hops_so_far
-        while current:
-            hops += 1
-            # Smaller predecessors come later and overwrite the larger ones.
-            step = {node: via for via in sorted(current, reverse=True) for node in targets[via] if node not in found}
-            found |= {node: {"node": node, "via": via, "hops": hops} for node, via in step.items()}
-            current = step.keys()
-        return pa.Table.from_pylist(list(found.values()), layout)
-
-    from_frontier = edges.join(frontier.select(F.col("node").alias("via"), "hops"), "via", "left")
-    return from_frontier.groupBy().applyInArrow(search, "node bigint, via bigint, hops int")
+        if seen["how"] != _BY_SHORTCUT:
+            shortcuts, length = parents, 1
+        halves = shortcuts.toDF("node", "middle").join(shortcuts.toDF("middle", "via"), "middle")
+        shortcuts, length = materialize(halves.select("node", "via")), 2 * length
+        release(*outdated)
+    last_steps = follow(edges, reached, 1, _BY_EDGE).groupBy("node", "hops").agg(F.min("via").alias("via"))
+    return reached.join(last_steps, ["node", "hops"], "left").select("node", "via", "hops")
 
 
 def page_rank(
@@ -146,6 +130,7 @@ def page_rank(
     with cached(_walk_table(edges, nodes).repartition(partitions, *key)) as walk:
         while _remaining_error(progress["change"], size, damping) > tolerance:
             jump = ((1 - damping) * progress["total"] + damping * progress["stuck"]) / size
+            outdated = scores
             for _ in range(STEPS_PER_CHECKPOINT):
                 sent = _score_per_part(scores).repartition(partitions, *key)
                 scores = _arrivals(walk.join(sent.hint("shuffle_hash"), key), damping, jump)
@@ -155,6 +140,7 @@ def page_rank(
                 stuck=F.sum(F.when(F.col("stuck"), F.col("score")).otherwise(0.0)),
                 change=F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score")),
             )
+            release(outdated)
             logger.info("page rank: scores changed by at most %.1e in the last step", progress["change"])
     return scores.select("node", (F.col("score") / progress["total"]).alias("score"))
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,6 +38,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Where each frame that materialize() returned in this process is stored.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "shoptrail", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -80,13 +84,25 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that survives the loss of executors. Unlike ``checkpoint()`` it also gives
     the planner the true size of the data, where estimates would compound over the self-joins of a loop.
-    The table is removed when the application ends.
+    The table is removed by :func:`release`, or else when the application ends.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
     frame.write.parquet(path)
     FileSystem(spark, path).remove_at_exit(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _scratch_tables[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the scratch tables of frames that :func:`materialize` returned and that nothing will read again.
+
+    Any other frame is left alone, so a loop may start from its caller's input.
+    """
+    for frame in frames:
+        if path := _scratch_tables.pop(frame, None):
+            FileSystem(frame.sparkSession, path).remove(path)
 
 
 def materialize_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
