@@ -12,29 +12,39 @@ from shoptrail.functions.kinds import has_session
 from shoptrail.operators.actions import timed
 from shoptrail.runtime import materialize
 
+# The weight of the last day of history. A weighted median needs whole numbers, and no day gets less than 1.
+FULL_WEIGHT = 10_000
+
 
 def forecast_hourly_sessions(
-    actions: DataFrame, cities: DataFrame, cutoff: datetime, hours: int = 168, history_days: int = 56
+    actions: DataFrame, cities: DataFrame, cutoff: datetime, hours: int = 168, half_life_days: float = 28
 ) -> DataFrame:
     """Forecast each city's distinct sessions for the hours from a cutoff on the hour, beside the real number.
 
     The forecast is the shop's typical volume on that weekday, times the hour's share of a day, times the
-    city's share of the shop. Pooling keeps small cities' noise out, and the median keeps sale days out.
+    city's share of the shop. Pooling keeps small cities' noise out, and the median keeps sale days out. All
+    history counts, but a day's weight halves every ``half_life_days``, so rows from reset clocks do no harm.
     """
-    first, end = instant(cutoff - timedelta(days=history_days)), instant(cutoff + timedelta(hours=hours))
+    end = instant(cutoff + timedelta(hours=hours))
     observed = materialize(
         timed(actions)
-        .where(has_session() & (F.col("action_time") >= first) & (F.col("action_time") < end))
+        .where(has_session() & (F.col("action_time") < end))
         .groupBy("city_id", F.date_trunc("hour", "action_time").alias("hour_start"))
         .agg(F.count_distinct("session_id").alias("sessions"))
     )
     calendar = {"hour": F.hour("hour_start"), "weekday": F.weekday("hour_start")}
-    history = observed.where(F.col("hour_start") < instant(cutoff)).withColumns(calendar)
-    days = history.groupBy(F.to_date("hour_start"), "weekday").agg(F.sum("sessions").alias("sessions"))
-    total, typical_day = days.agg(F.sum("sessions"), F.median("sessions")).first()
+    recency = F.pow(0.5, F.date_diff(instant(cutoff), "hour_start") / half_life_days)
+    weight = F.greatest(F.ceil(FULL_WEIGHT * recency), F.lit(1))
+    history = observed.where(F.col("hour_start") < instant(cutoff)).withColumns(calendar | {"weight": weight})
+    days = history.groupBy(F.to_date("hour_start"), "weekday", "weight").agg(F.sum("sessions").alias("sessions"))
+    weighted_sum, median = F.sum(F.col("sessions") * F.col("weight")), F.percentile("sessions", 0.5, F.col("weight"))
+    total, typical_day, heaviest = days.agg(weighted_sum, median, F.max("weight")).first()
+    # A weekday that is known only from long ago is no guide, and is taken for a typical day.
+    trusted = F.sum("weight") * 100 >= F.lit(heaviest)
+    weekdays = days.groupBy("weekday").agg(F.when(trusted, median).alias("weekday_volume"))
 
     def shares(key: str) -> DataFrame:
-        return history.groupBy(key).agg((F.sum("sessions") / F.lit(total)).alias(f"{key}_share"))
+        return history.groupBy(key).agg((weighted_sum / F.lit(total)).alias(f"{key}_share"))
 
     one_hour = F.expr("interval 1 hour")
     forecast = F.coalesce("weekday_volume", F.lit(typical_day)) * F.col("hour_share") * F.col("city_id_share")
@@ -44,7 +54,7 @@ def forecast_hourly_sessions(
         .join(observed, ["city_id", "hour_start"], "left")
         .join(shares("city_id"), "city_id", "left")
         .join(shares("hour"), "hour", "left")
-        .join(days.groupBy("weekday").agg(F.median("sessions").alias("weekday_volume")), "weekday", "left")
+        .join(weekdays, "weekday", "left")
         .select("city_id", "hour_start", "sessions", forecast.alias("forecast"))
         .fillna(0)
     )

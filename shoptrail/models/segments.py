@@ -5,17 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoptrail.functions.constants import constant_array
 from shoptrail.operators.users import user_category_clicks
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.runtime import materialize, materialize_observing, run_together
 
-MAX_DIMENSIONS = 512
-
 
 def segment_users(actions: DataFrame, segments: int = 8, restarts: int = 3) -> DataFrame:
     """Cluster users with k-means on their profiles: each category's share of their clicks.
@@ -24,14 +22,15 @@ def segment_users(actions: DataFrame, segments: int = 8, restarts: int = 3) -> D
     several differently seeded runs, the tightest is kept.
     """
     clicks = materialize(user_category_clicks(actions))
-    profiles = materialize(_profile_vectors(clicks))
-    vector = array_to_vector("profile")
+    slots, categories = materialize_observing(_category_slots(clicks), total=F.count("*"))
+    profiles = materialize(_profiles(clicks.join(slots, "category_id")))
+    vector = _sparse_vector(F.col("profile"), categories["total"])
     points, seen = materialize_observing(profiles.groupBy("profile").count(), distinct=F.count("*"))
-    # MLlib fails unless it finds k distinct centres, which among few points only a random draw guarantees.
-    k, start = min(segments, seen["distinct"]), "k-means||" if seen["distinct"] > 8 * segments else "random"
+    k = min(segments, seen["distinct"])
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=k, initMode=start, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
+        # MLlib fails unless it starts from k distinct centres, which only a draw of distinct points guarantees.
+        learner = KMeans(k=k, initMode="random", seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
         return learner.fit(points.withColumn("features", vector))
 
     if k < 2:
@@ -43,23 +42,27 @@ def segment_users(actions: DataFrame, segments: int = 8, restarts: int = 3) -> D
     return _with_distance(materialize(assigned.select("user_id", "click_count", "segment")), clicks)
 
 
-def _profile_vectors(clicks: DataFrame) -> DataFrame:
-    """Each user's shares as an array. Categories beyond the most clicked ``MAX_DIMENSIONS`` share slot 0."""
-    ranked = clicks.groupBy("category_id").agg(F.sum("clicks").alias("clicks")).orderBy(F.desc("clicks"), "category_id")
-    leading = [row.category_id for row in ranked.take(MAX_DIMENSIONS)]
-    slot = F.array_position(constant_array(leading, "bigint"), F.col("category_id")).cast("int")
-    all_slots = F.sequence(F.lit(0), F.lit(len(leading)))
-    shares = F.transform(all_slots, lambda n: F.coalesce(F.col("by_slot")[n], F.lit(0)) / F.col("click_count"))
-    return (
-        clicks.groupBy("user_id", slot.alias("slot"))
-        .agg(F.sum("clicks").alias("clicks"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("clicks").alias("click_count"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "clicks"))).alias("by_slot"),
-        )
-        .select("user_id", "click_count", shares.alias("profile"))
+def _category_slots(clicks: DataFrame) -> DataFrame:
+    """Each category's ``slot`` in a vector. The list is no longer than one of the model's centres."""
+    in_order = Window.partitionBy(F.lit(0)).orderBy("category_id")
+    return clicks.select("category_id").distinct().withColumn("slot", F.row_number().over(in_order) - 1)
+
+
+def _profiles(clicks: DataFrame) -> DataFrame:
+    """Each user's ``profile``: the ``slot`` and ``share`` of just the categories that they clicked."""
+    users = clicks.groupBy("user_id").agg(
+        F.sum("clicks").alias("click_count"), F.sort_array(F.collect_list(F.struct("slot", "clicks"))).alias("own")
     )
+    shares = F.transform("own.clicks", lambda own: own / F.col("click_count"))
+    profile = F.struct(F.col("own.slot").alias("slot"), shares.alias("share"))
+    return users.select("user_id", "click_count", profile.alias("profile"))
+
+
+def _sparse_vector(profile: Column, size: int) -> Column:
+    """A profile as an MLlib vector. Reading its stored form is the one way to make a sparse one within the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": profile["slot"], "values": profile["share"]}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _with_distance(members: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -98,6 +98,18 @@ def test_forecasts_ignore_rows_from_the_cutoff_on(tables):
     assert with_later == without and any(forecast > 0 for _, _, forecast in without)
 
 
+def test_forecasts_learn_from_old_days_but_not_from_reset_clocks(spark):
+    def forecasts(*visits: tuple[str, int]) -> dict[int, float]:
+        actions = typed(spark, *(session(n, day, {}, city_id=city) for n, (day, city) in enumerate(visits)))
+        cities = frame(spark, "city_id bigint", [(1,), (2,)])
+        return dict(rows_of(forecast_hourly_sessions(actions, cities, CUTOFF).groupBy("city_id").sum("forecast")))
+
+    recent = [(BEFORE, 1)] * 10
+    assert forecasts(*recent) == {1: 70, 2: 0}
+    assert forecasts(*recent, *[("2024-12-20", 2)] * 10)[2] > 5
+    assert forecasts(*recent, *((f"2001-01-0{day}", 1) for day in range(1, 8)))[1] == pytest.approx(70)
+
+
 def test_a_fraud_score_ignores_the_users_own_ban(tables):
     (banned,), (pardoned,) = (
         rows_of(score_ad_fraud(tables.ad_clicks, bans).where("user_id = 2"), "banned", "score")
@@ -159,6 +171,16 @@ def test_equal_profiles_share_a_segment_when_there_are_few_users(spark):
     assert [row[3] for row in (first, second, third)] == [0, 0, 0]
 
 
+def test_users_are_told_apart_by_their_rare_categories_however_many_there_are(spark):
+    categories = {0: [*range(600)] * 2} | {user: [600 + user] for user in range(1, 8)}
+    log = [
+        {"user_id": user, "click_product_id": 1, "click_category_id": category}
+        for user, clicked in categories.items()
+        for category in clicked
+    ]
+    assert rows_of(segment_users(typed(spark, log)), "segment") == [(segment,) for segment in range(8)]
+
+
 def test_two_browsed_groups_become_communities_and_neighbours(spark):
     routes = [(10, 11, 12, 10)] * 6 + [(20, 21, 22, 20)] * 6 + [(12, 20), (30,) * 5]
     actions = typed(spark, *(session(n, BEFORE, *clicks(*route)) for n, route in enumerate(routes)))
