@@ -6,6 +6,8 @@ Paths are cut after their first payment. That view leads to "paid", the last vie
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -15,26 +17,26 @@ from shoptrail.functions.kinds import is_payment
 from shoptrail.operators.pages import PATH_ORDER, page_views
 from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.primitives.sequences import with_next_in_slices
-from shoptrail.runtime import materialize, materialize_observing
+from shoptrail.runtime import materialize, materialize_observing, release
 
-MAX_PAGES_IN_MEMORY = 1_000
+PAGES_PER_BLOCK = 512
 NEGLIGIBLE_CHANCE = 1e-16
 
 
-def payment_probability(actions: DataFrame, max_pages_in_memory: int = MAX_PAGES_IN_MEMORY) -> DataFrame:
+def payment_probability(actions: DataFrame) -> DataFrame:
     """For each page, the chance that a walker starting there pays, and the pages it is expected to see."""
-    pages, visits = _fit_chain(actions, max_pages_in_memory)
+    pages, visits = _fit_chain(actions)
     return _value_pages(pages, visits).select("page_id", "views", "pay_probability", "expected_views")
 
 
-def removal_effect(actions: DataFrame, max_pages_in_memory: int = MAX_PAGES_IN_MEMORY) -> DataFrame:
+def removal_effect(actions: DataFrame) -> DataFrame:
     """For each page, the fraction of payments that would be lost if it turned all its visitors away.
 
     Lost are just the walkers who reach the page and would have paid from there, so one solution of the
     chain serves all pages. The chance of reaching a page is the visits expected from the start, divided by
     those expected once there.
     """
-    pages, visits = _fit_chain(actions, max_pages_in_memory)
+    pages, visits = _fit_chain(actions)
     # Every path starts once and ends once, so a walker's expected visits equal the observed views per path,
     # and its chance of paying equals the observed share of paying paths.
     paths, payments = pages.agg(F.sum("ends"), F.sum("payments")).first()
@@ -46,7 +48,7 @@ def removal_effect(actions: DataFrame, max_pages_in_memory: int = MAX_PAGES_IN_M
     )
 
 
-def _fit_chain(actions: DataFrame, max_pages_in_memory: int) -> tuple[DataFrame, DataFrame]:
+def _fit_chain(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return each page's totals, and the ``visits`` to ``to_page`` expected of a walker on ``from_page``."""
     outcomes = materialize(_count_outcomes(actions))
     ending = F.col("to_page").isNull()
@@ -63,8 +65,7 @@ def _fit_chain(actions: DataFrame, max_pages_in_memory: int) -> tuple[DataFrame,
         .join(pages.select(F.col("page_id").alias("from_page"), "views"), "from_page")
         .select("from_page", "to_page", (F.col("moves") / F.col("views")).alias("visits"))
     )
-    solve = _visits_in_memory if seen["pages"] <= max_pages_in_memory else _visits_by_joins
-    return pages, solve(pages.select("page_id"), chances)
+    return pages, _expected_visits(pages, chances, blocks=math.ceil(seen["pages"] / PAGES_PER_BLOCK) + 1)
 
 
 def _count_outcomes(actions: DataFrame) -> DataFrame:
@@ -121,33 +122,46 @@ def _value_pages(pages: DataFrame, visits: DataFrame) -> DataFrame:
     return pages.join(values, "page_id")
 
 
-def _visits_in_memory(pages: DataFrame, chances: DataFrame) -> DataFrame:
-    """Sum ``I + Q + Q² + …`` for a small chain. Nothing is subtracted, so impossible visits stay exactly 0."""
-    ids = np.sort(pages.toArrow()["page_id"].to_numpy())
-    origin, destination, chance = (column.to_numpy() for column in chances.toArrow().columns)
-    power = np.zeros((len(ids), len(ids)))
-    power[np.searchsorted(ids, origin), np.searchsorted(ids, destination)] = chance
-    total = np.eye(len(ids))
-    while power.sum() > NEGLIGIBLE_CHANCE:
-        total, power = total + power @ total, power @ power
-    rows, columns = np.nonzero(total)
-    table = pa.table({"from_page": ids[rows], "to_page": ids[columns], "visits": total[rows, columns]})
-    return pages.sparkSession.createDataFrame(table)
-
-
-def _visits_by_joins(pages: DataFrame, chances: DataFrame) -> DataFrame:
-    """The same sum as sparse matrix products. Each pass doubles the number of steps that it covers."""
-
-    def terms(left: DataFrame, right: DataFrame) -> DataFrame:
-        paths = left.toDF("from_page", "via", "first").join(right.toDF("via", "to_page", "second"), "via")
-        return paths.select("from_page", "to_page", (F.col("first") * F.col("second")).alias("visits"))
-
-    def add_up(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("from_page", "to_page").agg(F.sum("visits").alias("visits"))
-
-    total = pages.select("page_id", "page_id", F.lit(1.0)).toDF("from_page", "to_page", "visits")
-    power, seen = materialize_observing(chances, mass=F.sum("visits"))
-    while (seen["mass"] or 0) > NEGLIGIBLE_CHANCE:
-        total = materialize(add_up(total.unionByName(terms(power, total))))
-        power, seen = materialize_observing(add_up(terms(power, power)), mass=F.sum("visits"))
-    return total
+def _expected_visits(pages: DataFrame, chances: DataFrame, blocks: int) -> DataFrame:
+    """Sum ``I + Q + Q² + …``. Nothing is subtracted, so impossible visits stay exactly 0.
+
+    One table holds the sum so far and, marked ``is_power``, the first power that it lacks. Multiplying both by that
+    power doubles the steps covered. Going step by step instead would take as many passes as the longest walk has
+    views, and a crawler that circles on pages of its own makes that millions.
+    """
+    is_power = F.col("is_power")
+    identity = pages.select("page_id", "page_id", F.lit(1.0), F.lit(False))
+    pending, entries = chances.withColumn("is_power", F.lit(True)).union(identity), identity
+    while True:
+        outdated = entries
+        entries, seen = materialize_observing(pending, mass=F.sum(F.when(is_power, F.col("visits"))))
+        release(outdated)
+        if (seen["mass"] or 0) <= NEGLIGIBLE_CHANCE:
+            return entries.where(~is_power).drop("is_power")
+        terms = _block_products(entries.where(is_power), entries, blocks).unionByName(entries.where(~is_power))
+        pending = terms.groupBy("from_page", "to_page", "is_power").agg(F.sum("visits").alias("visits"))
+
+
+def _block_products(left: DataFrame, right: DataFrame, blocks: int) -> DataFrame:
+    """Terms that add up to ``left`` times either matrix in ``right``. A task multiplies one block of each."""
+    rows, columns = (F.pmod(F.hash(page), F.lit(blocks)) for page in ("from_page", "to_page"))
+    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def multiply(first: pa.Table, second: pa.Table) -> pa.Table:
+        vias = np.union1d(first["to_page"], second["from_page"])
+        origins, origin_of = np.unique(first["from_page"], return_inverse=True)
+        targets, target_of = np.unique(second["to_page"], return_inverse=True)
+        outward, onward = np.zeros((len(origins), len(vias))), np.zeros((2, len(vias), len(targets)))
+        outward[origin_of, np.searchsorted(vias, first["to_page"])] = first["visits"]
+        matrix_of = np.asarray(second["is_power"], int)
+        onward[matrix_of, np.searchsorted(vias, second["from_page"]), target_of] = second["visits"]
+        product = outward @ onward
+        matrix, origin, target = found = np.nonzero(product)
+        names = ["from_page", "to_page", "visits", "is_power"]
+        return pa.table([origins[origin], targets[target], product[found], matrix == 1], names=names)
+
+    tile = ["row_block", "via_block", "column_block"]
+    firsts = left.withColumns({"row_block": rows, "via_block": columns}).withColumn("column_block", each)
+    seconds = right.withColumns({"via_block": rows, "column_block": columns}).withColumn("row_block", each)
+    paired = firsts.groupBy(*tile).cogroup(seconds.toDF(*seconds.columns).groupBy(*tile))
+    return paired.applyInArrow(multiply, "from_page bigint, to_page bigint, visits double, is_power boolean")

@@ -3,29 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_category_click
 from shoptrail.functions.text import join_values
 from shoptrail.operators.pages import PATH_ORDER, ROUTE_SEPARATOR, page_views
 from shoptrail.operators.sessions import heavy_sessions
+from shoptrail.primitives.joins import as_of_join
 from shoptrail.primitives.partitioning import spread
-from shoptrail.primitives.sequences import collect_in_order, time_slice
-from shoptrail.primitives.skew import count_copies
+from shoptrail.primitives.sequences import collect_in_order, number_events
+from shoptrail.primitives.skew import HeavyKeys
 from shoptrail.runtime import materialize, materialize_observing
 
-SHORTEN_FROM_VIEWS = 1_000
-PREFIXES_PER_PASS = 50_000
-
 
 def mine_category_sets(actions: DataFrame, min_support: float = 0.002, min_sessions: int = 10) -> DataFrame:
     """All sets of categories that enough sessions clicked together, by parallel FP-growth."""
@@ -55,117 +50,65 @@ def mine_page_sequences(
 ) -> DataFrame:
     """All sequences of two to ``max_length`` pages that enough paths hold in order, with gaps allowed.
 
-    Sequences grow by one page per pass over the paths. The work is split by path and not by prefix,
-    because a prefix such as the home page occurs in most paths.
+    This is PrefixSpan as joins. A *match* is a sequence, one column per page, with what is left of a path after its
+    earliest occurrence there. Each pass extends the matches of frequent sequences by a page and counts them. The
+    work is split by path and not by prefix, because a prefix such as the home page occurs in most paths.
     """
-    paths, seen = materialize_observing(_weighted_paths(actions, max_length), total=F.sum("sessions"))
+    views, heavy = page_views(actions), heavy_sessions(actions)
+    path = collect_in_order("page_id", "action_time")
+    paths = views.where(heavy.is_ordinary).groupBy("session_id").agg(path.alias("rest"))
+    distinct_paths = spread(paths.groupBy("rest").agg(F.count("*").alias("sessions")), "rest")
+    matches, seen = materialize_observing(distinct_paths, total=F.sum("sessions"))
     total = seen["total"] or 0
+    if heavy.values:
+        heavy_matches, extend_heavy = _match_heavy_sessions(views.where(heavy.is_heavy), heavy)
+        total += heavy_matches.count()
     needed = _sessions_needed(total, min_support, min_sessions)
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("pages").agg(F.sum("sessions").alias("sessions"))
-        return materialize(totals.where(F.col("sessions") >= needed).hint("rebalance"))
-
-    page_counts = paths.select(F.explode(F.array_distinct("pages")).alias("page"), "sessions")
-    level = frequent(page_counts.select(F.array("page").alias("pages"), "sessions"))
-    # There are at most (mean path length / min_support) frequent pages.
-    alphabet = [row.pages[0] for row in level.collect()]
-    found = level.limit(0)
-    for _ in range(max_length - 1):
-        prefixes = (row.pages for row in level.toLocalIterator())
-        passes = [frequent(_count_extensions(paths, some, alphabet)) for some in batched(prefixes, PREFIXES_PER_PASS)]
-        if not passes:
-            break
-        level = reduce(DataFrame.union, passes)
-        found = found.union(level)
-    return found.select(
-        join_values(F.col("pages"), ROUTE_SEPARATOR).alias("page_sequence"),
-        F.size("pages").alias("sequence_length"),
-        "sessions",
-        (F.col("sessions") / total).alias("support"),
+    sequence, levels = [], []
+    for page in (f"page_{number}" for number in range(max_length)):
+        sequence.append(page)
+        extended = matches.withColumn(page, F.explode(F.array_distinct("rest")))
+        votes = extended.select(*sequence, "sessions")
+        if heavy.values:
+            heavy_matches = materialize(extend_heavy(heavy_matches).withColumnRenamed("page_id", page))
+            votes = votes.union(heavy_matches.select(*sequence, F.lit(1)))
+        counts = votes.groupBy(*sequence).agg(F.sum("sessions").alias("sessions"))
+        frequent = materialize(counts.where(F.col("sessions") >= needed))
+        levels.append(frequent.select(F.array(*sequence).alias("pages"), "sessions"))
+        after_page = F.slice("rest", F.array_position("rest", F.col(page)) + 1, F.size("rest"))
+        matches = extended.join(frequent.select(*sequence), sequence).withColumn("rest", after_page)
+        if heavy.values:
+            heavy_matches = heavy_matches.join(frequent, sequence, "left_semi")
+    return (
+        reduce(DataFrame.union, levels)
+        .where(F.size("pages") > 1)
+        .select(
+            join_values(F.col("pages"), ROUTE_SEPARATOR).alias("page_sequence"),
+            F.size("pages").alias("sequence_length"),
+            "sessions",
+            (F.col("sessions") / total).alias("support"),
+        )
     )
 
 
-def _weighted_paths(actions: DataFrame, max_length: int) -> DataFrame:
-    """The distinct paths and their ``sessions``. A heavy session's slices are shortened before they are joined."""
-
-    def whole(views: DataFrame) -> DataFrame:
-        return views.groupBy("session_id").agg(collect_in_order("page_id", "action_time").alias("pages"))
+def _match_heavy_sessions(views: DataFrame, heavy: HeavyKeys) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Matches for paths too long to be one array: those of the empty sequence, and a way to extend any by ``page_id``.
 
-    def split(views: DataFrame) -> DataFrame:
-        run = F.array_repeat("page_id", F.least("copies", F.lit(max_length)).cast("int"))
-        return (
-            count_copies(views)
-            .groupBy("session_id", time_slice("action_time").alias("slice"))
-            .agg(F.flatten(collect_in_order(run, *PATH_ORDER)).alias("pages"))
-            .withColumn("pages", shorten_path(F.col("pages"), max_length))
-            .groupBy("session_id")
-            .agg(F.flatten(collect_in_order("pages", "slice")).alias("pages"))
-            .withColumn("pages", shorten_path(F.col("pages"), max_length))
-        )
-
-    paths = heavy_sessions(actions).route(page_views(actions), whole=whole, split=split)
-    distinct_paths = spread(paths.groupBy("pages").agg(F.count("*").alias("sessions")), "pages")
-    return distinct_paths.withColumn("pages", shorten_path(F.col("pages"), max_length))
-
-
-def _count_extensions(paths: DataFrame, prefixes: Sequence[list[int]], alphabet: list[int]) -> DataFrame:
-    """Per partition, the sessions that hold each prefix followed by each page of the alphabet."""
-    column_of = {page: column for column, page in enumerate(alphabet)}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(prefixes), len(alphabet)), dtype=np.int64)
-        for batch in batches:
-            views, weights = batch["pages"].flatten().to_numpy(), batch["sessions"].to_numpy()
-            bounds = np.concatenate([[0], batch["pages"].value_lengths().to_numpy().cumsum()])
-            # With the batch's paths end to end, upcoming[i, c] is the first view of page c from place i on.
-            upcoming = np.full((len(views) + 1, len(alphabet)), len(views), dtype=np.int32)
-            places, columns = np.nonzero(views[:, None] == alphabet)
-            upcoming[places, columns] = places
-            upcoming = np.minimum.accumulate(upcoming[::-1])[::-1]
-            for row, prefix in enumerate(prefixes):
-                place, end, weight = bounds[:-1], bounds[1:], weights
-                for page in prefix:
-                    place = upcoming[place, column_of[page]] + 1
-                    holds = place <= end
-                    place, end, weight = place[holds], end[holds], weight[holds]
-                totals[row] += weight @ (upcoming[place] < end[:, None])
-        rows, columns = np.nonzero(totals)
-        extended = pa.array(([*prefixes[r], alphabet[c]] for r, c in zip(rows, columns)), pa.list_(pa.int64()))
-        yield pa.record_batch({"pages": extended, "sessions": totals[rows, columns]})
-
-    return paths.mapInArrow(count, "pages array<bigint>, sessions bigint")
-
-
-def shorten_path(pages: Column, max_length: int, from_views: int = SHORTEN_FROM_VIEWS) -> Column:
-    """Cut a path of ``from_views`` or more down to one with the same subsequences of up to ``max_length``.
-
-    The two are interchangeable also as pieces of a longer path (Simon's congruence; Fleischer and Kufleitner
-    2018). A view is needed only if the shortest subsequence that first ends at it and the shortest that last
-    starts at it fit into ``max_length`` together.
+    Such a match holds only the ``position`` at which it ends. The next view of each page is found by an as-of join
+    on a clock that runs backwards through the path.
     """
+    numbered = number_events(views, ["session_id"], PATH_ORDER, heavy)
+    numbered = materialize(numbered.select("session_id", "page_id", "position"))
+    own_pages = materialize(numbered.select("session_id", "page_id").distinct())
+    events = numbered.withColumn("clock", F.timestamp_seconds(-F.col("position")))
+
+    def extend(matches: DataFrame) -> DataFrame:
+        wanted = matches.join(own_pages, "session_id").withColumn("clock", F.timestamp_seconds(-F.col("position") - 1))
+        found = as_of_join(wanted.drop("position"), events, own_pages.columns, "clock", "position", heavy)
+        return found.dropna().drop("clock", "copies")
 
-    def sweep(views: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-        """Keep the views whose shortest new subsequence fits their allowance, each with what is left of it."""
-        shortest, kept = {}, []
-        for page, allowance in views:
-            length = shortest.get(page, 1)
-            if length <= allowance:
-                kept.append((page, allowance - length + 1))
-                shortest = {other: min(known, length + 1) for other, known in shortest.items()} | {page: length + 1}
-        return kept
-
-    def shorten(path: list[int]) -> list[int]:
-        forwards = sweep((page, max_length) for page in path)
-        return [page for page, _ in reversed(sweep(reversed(forwards)))]
-
-    @F.arrow_udf("array<bigint>")
-    def shorten_long(paths: pa.Array) -> pa.Array:
-        if (paths.value_lengths().to_numpy() < from_views).all():
-            return paths
-        return pa.array([shorten(path) if len(path) >= from_views else path for path in paths.to_pylist()], paths.type)
-
-    return shorten_long(pages)
+    return own_pages.select("session_id", F.lit(0).alias("position")).distinct(), extend
 
 
 def _sessions_needed(total: int, min_support: float, min_sessions: int) -> int:

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from shoptrail import ShopTables
 from shoptrail.operators.ad_abuse import BanList
 from shoptrail.operators.page_values import payment_probability, removal_effect
-from shoptrail.operators.patterns import shorten_path
+from shoptrail.operators.patterns import mine_page_sequences
 from shoptrail.primitives.graphs import connected_components, page_rank, shortest_hops
 from shoptrail.primitives.joins import as_of_join, mark_followed
 from shoptrail.primitives.pairs import co_occurring_pairs, connecting_pairs, tiled_pairs
 from shoptrail.primitives.partitioning import expand
 from shoptrail.primitives.ranking import with_total_before
 from shoptrail.primitives.sequences import number_events, steps_reached, time_slice, with_neighbours, with_next
-from shoptrail.primitives.skew import HeavyKeys
+from shoptrail.primitives.skew import HEAVY_ROWS_SETTING, HeavyKeys
 from tests.brute_force import solve_components, solve_page_chain, solve_page_rank
 from tests.support import assert_same_rows, frame, in_order, rows_of, write_tables
 
@@ -194,10 +194,9 @@ def test_a_long_chain_with_a_fork_is_followed_to_its_end(spark):
     assert rows_of(shortest_hops(edges, frame(spark, "node bigint", [(0,)])), "node", "hops", "via") == expected
 
 
-@pytest.mark.parametrize("max_tail_edges", [0, 100])
-def test_hops_follow_direction_to_any_depth(spark, max_tail_edges):
+def test_hops_follow_direction_to_any_depth(spark):
     edges = frame(spark, "src bigint, dst bigint", [*pairwise(range(9)), (0, 20), (20, 2), (8, 0), (30, 0)])
-    reached = shortest_hops(edges, frame(spark, "node bigint", [(0,)]), max_tail_edges)
+    reached = shortest_hops(edges, frame(spark, "node bigint", [(0,)]))
     assert rows_of(reached, "node", "hops", "via") == [(0, 0, None), *((n, n, n - 1) for n in range(1, 9)), (20, 1, 0)]
 
 
@@ -207,7 +206,8 @@ def test_page_rank_with_a_split_hub_and_dead_ends(spark):
     assert dict(rows_of(page_rank(edges, edges_per_part=4))) == pytest.approx(solve_page_rank(weights), rel=1e-3)
 
 
-def test_shortened_paths_hold_the_same_subsequences(spark):
+@pytest.mark.parametrize("heavy_rows", [500, 100_000])
+def test_sequences_equal_brute_force_with_one_very_long_session(spark, tmp_path, heavy_rows):
     def subsequences(path: list[int]) -> set[tuple]:
         found = {()}
         for page in path:
@@ -215,15 +215,25 @@ def test_shortened_paths_hold_the_same_subsequences(spark):
         return found
 
     random = Random(8)
-    paths = [random.choices(range(6), [60, 20, 8, 3, 1, 1], k=random.randint(1, 300)) for _ in range(200)]
-    table = spark.createDataFrame([(path,) for path in paths], "pages array<bigint>")
-    for path, shortened in table.select("pages", shorten_path(F.col("pages"), 3, from_views=1)).collect():
-        assert subsequences(shortened) == subsequences(path)
-        assert len(shortened) <= 30
+    paths = [random.choices(range(6), [60, 20, 8, 3, 1, 1], k=random.randint(1, 30)) for _ in range(60)]
+    paths.append([5, *random.choices(range(3), k=20_000), 4, 4, *random.choices(range(2), k=5_000), 3])
+    start = datetime(2025, 3, 1)
+    log = [
+        {"session_id": f"s{n}", "page_id": page, "action_time": str(start + timedelta(seconds=second))}
+        for n, path in enumerate(paths)
+        for second, page in enumerate(path)
+    ]
+    session = spark.newSession()
+    session.conf.set(HEAVY_ROWS_SETTING, str(heavy_rows))
+    actions = ShopTables.in_folder(session, write_tables(tmp_path, user_visit_action=log)).actions
+    found = mine_page_sequences(actions, min_support=0, min_sessions=2, max_length=3)
+    counts = Counter(">".join(map(str, held)) for path in paths for held in subsequences(path) if len(held) > 1)
+    assert dict(rows_of(found, "page_sequence", "sessions")) == {held: n for held, n in counts.items() if n >= 2}
 
 
-@pytest.mark.parametrize("max_pages_in_memory", [0, 10])
-def test_page_values_agree_in_memory_and_by_joins(spark, tmp_path, max_pages_in_memory):
+@pytest.mark.parametrize("pages_per_block", [2, 512])
+def test_page_values_equal_the_solved_chain_in_any_blocks(spark, tmp_path, monkeypatch, pages_per_block):
+    monkeypatch.setattr("shoptrail.operators.page_values.PAGES_PER_BLOCK", pages_per_block)
     paths = [
         [(1, False), (2, False), (1, False), (3, True), (4, False)],
         [(1, False), (5, False), (6, False)],
@@ -242,8 +252,8 @@ def test_page_values_agree_in_memory_and_by_joins(spark, tmp_path, max_pages_in_
     ]
     actions = ShopTables.in_folder(spark, write_tables(tmp_path, user_visit_action=log)).actions
     values, effects = solve_page_chain(paths)
-    assert_same_rows(rows_of(payment_probability(actions, max_pages_in_memory)), values)
-    found = rows_of(removal_effect(actions, max_pages_in_memory))
+    assert_same_rows(rows_of(payment_probability(actions)), values)
+    found = rows_of(removal_effect(actions))
     assert_same_rows(found, effects)
     assert [page for page, _, effect in found if effect == 0] == [5, 6]
 
