@@ -1,7 +1,7 @@
 """Strict reading of JSON objects with Spark's own parser.
 
 ``from_json`` alone is too forgiving for validation: it stops after the first value, ignoring what follows,
-and it turns any value into text when asked for a string.
+it turns any value into text when asked for a string, and it reads ``-0`` as ``0``.
 """
 
 from __future__ import annotations
@@ -15,13 +15,20 @@ from shoptrail.functions.text import matches
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_VALUE_END = r"\s*+[,\]}]"
+# Everything from the last match up to a bare -0, which is neither in a string nor an exponent.
+_UP_TO_MINUS_ZERO = rf'\G((?:[^"-]++|"{_STRING_BODY}"|(?<=[eE])-|-(?!0{_VALUE_END}))*+)-0'
+
 
 def read_object(document: Column, keys: Sequence[str]) -> Column:
     """A struct of the given top-level values as text; null unless the document is exactly one JSON object."""
     # The parser only reaches a marker placed after the document if nothing else trails the document.
     marker = F.xxhash64(document).cast("string")
-    followed = F.concat(F.lit("["), document, F.lit(',{"_end":"'), marker, F.lit('"}]'))
-    parsed = F.from_json(followed, f"array<{_struct([*keys, '_end'], 'string')}>", STRICT)
+    quoted = F.regexp_replace(document, _UP_TO_MINUS_ZERO, '$1"-0"')
+    as_written = F.when(document.rlike(f"-0{_VALUE_END}"), quoted).otherwise(document)
+    followed = F.concat(F.lit("["), as_written, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    parsed = F.from_json(followed, f"array<{_struct([*keys, '_end'])}>", STRICT)
 
     def first_if_alone(values: Column) -> Column:
         return F.when((F.size(values) == 2) & (F.get(values, 1)["_end"] == marker), F.get(values, 0))
@@ -30,24 +37,24 @@ def read_object(document: Column, keys: Sequence[str]) -> Column:
     return F.when(document.rlike(r"\A[ \t\r\n]*\{"), F.transform(F.array(parsed), first_if_alone)[0])
 
 
-def read_typed(document: Column, keys: Sequence[str]) -> Column:
-    """A struct of the given top-level values as variants, which still know their JSON type."""
-    return F.from_json(document, _struct(keys, "variant"), STRICT)
+def read_shapes(document: Column, keys: Sequence[str]) -> Column:
+    """The given top-level values of a valid object as text, with all strings emptied so that only types show."""
+    emptied = F.regexp_replace(document, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"', "$1$2$2")
+    return F.from_json(emptied, _struct(keys), STRICT)
 
 
-def has_type(typed: Column, json_type: str) -> Column:
-    """Whether a variant is a ``STRING``, an ``ARRAY`` or an ``OBJECT``."""
-    return F.coalesce(F.schema_of_variant(typed).startswith(json_type), F.lit(False))
+def is_array(shape: Column) -> Column:
+    return shape.startswith("[")
 
 
-def is_string(text: Column, typed: Column) -> Column:
-    """Whether a value is a JSON string. ``typed`` is only evaluated if the text could be something else."""
-    return ~text.rlike(r"\A([-0-9{\[]|true\z|false\z)") | has_type(typed, "STRING")
+def is_string(text: Column, shape: Column) -> Column:
+    """Whether a value is a JSON string. ``shape`` is only evaluated if the text could be something else."""
+    return ~text.rlike(r"\A([-0-9{\[]|true\z|false\z)") | (shape == "")
 
 
-def is_string_or_integer(text: Column, typed: Column) -> Column:
-    return matches(text, "-?[0-9]+") | is_string(text, typed)
+def is_string_or_integer(text: Column, shape: Column) -> Column:
+    return matches(text, "-?[0-9]+") | is_string(text, shape)
 
 
-def _struct(keys: Sequence[str], kind: str) -> str:
-    return f"struct<{', '.join(f'`{key}`: {kind}' for key in keys)}>"
+def _struct(keys: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'`{key}`: string' for key in keys)}>"

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json import is_string, read_object, read_typed
+from shoptrail.functions.json import is_string, read_object, read_shapes
 from shoptrail.functions.kinds import has_user
 from shoptrail.functions.numbers import HOUR, MICROS_PER_SECOND
 from shoptrail.functions.text import DAY_FORMAT, parse_id, parse_time
 from shoptrail.primitives.ranking import top_per_group
 
 CLICK_FIELDS = ("click_time", "province", "city", "user_id", "ad_id")
+# What the ad report counts by, besides day and ad.
+LEVELS = {"user": ("user_id",), "city": ("province", "city"), "province": ("province",), "minute": ("hour", "minute")}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     text = F.col("_json")
 
     def place(key: str) -> Column:
-        return F.when(is_string(text[key], read_typed(F.col("payload"), [key])[key]), text[key])
+        return F.when(is_string(text[key], read_shapes(F.col("payload"), [key])[key]), text[key])
 
     fields = {
         "click_time": parse_time(text["click_time"]),
@@ -89,6 +91,28 @@ def count_per_minute(clicks: DataFrame) -> DataFrame:
     return _count_per_period(clicks, "1 minute", {"date": DAY_FORMAT, "hour": "HH", "minute": "mm"}, "ad_id")
 
 
+def count_at_every_level(clicks: DataFrame) -> DataFrame:
+    """Complete clicks per day and ad at each ``level`` of :data:`LEVELS`, with null for the other levels' keys.
+
+    Clicks that are marked ``banned`` count per user only.
+    """
+    level = F.col("level")
+    keys = {
+        key: F.when(level.isin([name for name, own in LEVELS.items() if key in own]), F.col(key))
+        for own_keys in LEVELS.values()
+        for key in own_keys
+    }
+    counts = (
+        clicks.withColumns({"hour": F.date_format("click_time", "HH"), "minute": F.date_format("click_time", "mm")})
+        .withColumn("level", F.explode(F.lit(list(LEVELS))))
+        .where(~F.col("banned") | (level == "user"))
+        .withColumns(keys)
+        .groupBy(F.window("click_time", "1 day"), "ad_id", "level", *keys)
+        .agg(F.count("*").alias("click_count"))
+    )
+    return counts.withColumn("date", F.date_format("window.start", DAY_FORMAT)).drop("window")
+
+
 def count_trailing(clicks: DataFrame, length: str = "60 minutes", step: str = "10 minutes") -> DataFrame:
     """Clicks per ad in sliding windows, each named by its exclusive ``window_end``."""
     counts = complete_clicks(clicks).groupBy(F.window("click_time", length, step), "ad_id").count()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json import is_string_or_integer, read_object, read_typed
+from shoptrail.functions.json import is_string_or_integer, read_object, read_shapes
 from shoptrail.functions.kinds import has_session, has_user, is_click
 from shoptrail.functions.text import join_values, parse_id_list
 from shoptrail.operators.actions import timed
@@ -29,7 +29,7 @@ def with_product_status(products: DataFrame) -> DataFrame:
     info, key = F.col("extend_info"), "product_status"
     return (
         products.withColumn(key, read_object(info, [key])[key])
-        .withColumn(key, F.when(is_string_or_integer(F.col(key), read_typed(info, [key])[key]), F.col(key)))
+        .withColumn(key, F.when(is_string_or_integer(F.col(key), read_shapes(info, [key])[key]), F.col(key)))
         .drop("extend_info")
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import constant_table
-from shoptrail.functions.json import has_type, is_string_or_integer, read_object, read_typed
+from shoptrail.functions.json import is_array, is_string_or_integer, read_object, read_shapes
 from shoptrail.functions.text import null_if_empty, parse_day, parse_id, parse_id_list, parse_text_list
 from shoptrail.operators.actions import date_between, has_valid_date
 
@@ -88,8 +88,8 @@ def parse_tasks(task_table: DataFrame) -> DataFrame:
     """Expand each task into ``task_id``, ``valid``, ten typed parameters and, if invalid, its ``problem``."""
     keys = [parameter.key for parameter in _PARAMETERS]
     document = F.col("task_param")
-    readings = F.struct(read_object(document, keys).alias("text"), read_typed(document, keys).alias("typed"))
-    firsts = F.zip_with(F.array("text.*"), F.array("typed.*"), _first_element)
+    readings = F.struct(read_object(document, keys).alias("text"), read_shapes(document, keys).alias("shape"))
+    firsts = F.zip_with(F.array("text.*"), F.array("shape.*"), _first_element)
     # Generators keep the optimizer from copying the JSON parsing into each of the many uses of its result.
     unpacked = task_table.select("task_id", F.inline(F.array(readings))).select(
         "task_id", F.col("text").isNotNull().alias("is_object"), F.explode(F.array(firsts)).alias("firsts")
@@ -114,11 +114,11 @@ def parse_tasks(task_table: DataFrame) -> DataFrame:
     )
 
 
-def _first_element(array_text: Column, array_typed: Column) -> Column:
+def _first_element(array_text: Column, array_shape: Column) -> Column:
     """A struct of a parameter's ``value`` as non-empty text and any ``problem`` with its shape."""
     text = F.get(F.from_json(array_text, "array<string>"), 0)
-    value = F.when(is_string_or_integer(text, F.try_variant_get(array_typed, "$[0]", "variant")), text)
-    problem = F.when(array_text.isNotNull() & ~has_type(array_typed, "ARRAY"), "is not an array").when(
+    value = F.when(is_string_or_integer(text, F.get(F.from_json(array_shape, "array<string>"), 0)), text)
+    problem = F.when(array_text.isNotNull() & ~is_array(array_shape), "is not an array").when(
         text.isNotNull() & value.isNull(), "holds neither a string nor an integer"
     )
     return F.struct(F.when(value != "", value).alias("value"), problem.alias("problem"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import has_stray_piece, parse_day, parse_id, parse_id_list, parse_time
+from shoptrail.operators.ads import decode_messages
 from shoptrail.operators.products import with_product_status
 from shoptrail.operators.tasks import Task, TaskError, load_task, parse_tasks
 from shoptrail.schemas import PRODUCTS, TASKS
@@ -47,6 +48,10 @@ STATUSES = {
     '{"product_status": -123456789012345678901234567890}': "-123456789012345678901234567890",
     '{"a": {"b": 1, "b": 2}, "a": 2, "product_status": "[x"}': "[x",
     '{"product_status": 1.0}': None,
+    '{"product_status": -0}': "-0",
+    '{"a": "-0, \\"-0}", "b": [1e-0, -0], "product_status": -0 }': "-0",
+    '{"a": -0, "product_status": "a-0}"}': "a-0}",
+    '{"product_status": -0.0}': None,
     '{"product_status": 1e2}': None,
     '{"product_status": true}': None,
     '{"product_status": [1]}': None,
@@ -88,6 +93,13 @@ def test_product_status_needs_one_strict_object_and_a_string_or_integer(spark):
     assert dict(rows_of(with_product_status(products), "product_name", "product_status")) == STATUSES
 
 
+def test_minus_zero_in_a_message_is_neither_an_id_nor_a_place(spark):
+    payload = '{{"click_time": "2025-03-10 12:00:00", "city": {}, "user_id": {}, "ad_id": 4}}'
+    values = [('"Oslo"', "-0"), ("-0", "0"), ('"-0"', "0")]
+    decoded = decode_messages(frame(spark, "payload string", [(payload.format(*pair),) for pair in values]))
+    assert rows_of(decoded, "status", "city") == [("bad_id", None), ("ok", None), ("ok", "-0")]
+
+
 def test_task_parameters_are_typed_and_empty_ones_unset(spark):
     row = task(
         7, startDate="2025-03-01", startAge=18, endAge=" 30", cities="a,, b,a", sex="", categoryIds="x,", other=[[]]
@@ -99,6 +111,8 @@ def test_each_malformed_task_has_a_reason(spark):
     problems = {
         '{"sex": ["male", {}], "cities": [], "keywords": null, "startdate": 1}': None,
         '{"sex": "[\\"male\\"]"}': "sex is not an array",
+        '{"sex": ["m", {"x": 1, "x": 2}], "cities" : ["1.5", {"x": 1, "x": 2}]}': None,
+        '{"startAge": [-0]}': "startAge is not a whole number",
         '{"sex": [true]}': "sex holds neither a string nor an integer",
         '{"keywords": [["tea"]]}': "keywords holds neither a string nor an integer",
         '{"endAge": [20.0]}': "endAge holds neither a string nor an integer",
