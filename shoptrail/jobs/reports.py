@@ -19,7 +19,7 @@ from shoptrail.operators.categories import (
     rank_categories,
     rank_sessions_per_category,
 )
-from shoptrail.operators.cohorts import actions_of, select_cohorts
+from shoptrail.operators.cohorts import actions_of, export_cohorts, select_cohorts
 from shoptrail.operators.lengths import count_lengths, length_ratios
 from shoptrail.operators.pages import find_flow_detours, measure_page_conversion
 from shoptrail.operators.products import top_products_by_area
@@ -77,7 +77,7 @@ def run_cohort_sessions(task: TaskChoice, tables: ShopTables, target: ResultStor
 def run_cohort_export(task: TaskChoice, tables: ShopTables, target: ResultStore) -> None:
     """Store every in-range action of the cohort."""
     tasks = _resolve(task, tables)
-    detail = actions_of(tables.log, select_cohorts(tables.log, tables.users, tasks), tasks)
+    detail = export_cohorts(tables.log, tables.users, tasks)
     target.table(results.COHORT_DETAIL).replace(detail, ids_of(tasks))
 
 

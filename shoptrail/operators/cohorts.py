@@ -18,13 +18,17 @@ from shoptrail.operators.actions import DETAIL_COLUMNS, normalize_actions
 from shoptrail.operators.filters import FILTER_NAMES, action_filters, set_filters, user_filters
 from shoptrail.operators.sessions import merge_sessions, roll_up_sessions, with_users
 from shoptrail.operators.tasks import Task, by_task, for_each_task, in_any_range
-from shoptrail.primitives.joins import lookup_join, salted_join
+from shoptrail.primitives.joins import SALT_FROM_ROWS, lookup_join, salted_join
+from shoptrail.primitives.skew import MAX_HEAVY_KEYS, HeavyKeys
 from shoptrail.runtime import materialize
 
 # Spark sorts fastest when the leading column of a key is the distinctive one.
 SESSION_KEY = ("session_id", "task_id")
 MAX_BROADCAST_SESSIONS = 1_000_000
 
+# For a filter on actions and a task id, the column that tells whether a session has a row that passes it.
+RowTests = dict[tuple[str, int], str]
+
 
 def screen_sessions(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Each task's candidate sessions with their user's attributes and a ``passes_<name>`` flag per filter.
@@ -32,34 +36,41 @@ def screen_sessions(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) ->
     Candidates are formed from the task's in-range rows and have a known user. Keywords and categories are
     tested row by row and rolled up as flags, so no session's values are ever gathered. A null flag fails.
     """
-    verdicts: dict[str, dict[int, Column]] = {name: {} for name in FILTER_NAMES}
-    row_tests: dict[str, Column] = {}
-    for task in tasks:
-        for name, predicate in user_filters(task).items():
-            verdicts[name][task.task_id] = predicate
-        for name, predicate in action_filters(task).items():
-            flag = f"_matched_{len(row_tests)}"
-            row_tests[flag] = predicate
-            verdicts[name][task.task_id] = F.col(flag)
+    return _screen(*_roll_up_for_tasks(log, tasks), users, tasks)
 
+
+def _roll_up_for_tasks(log: DataFrame, tasks: Sequence[Task]) -> tuple[DataFrame, RowTests]:
+    predicates = {(name, task.task_id): test for task in tasks for name, test in action_filters(task).items()}
+    row_tests = {key: f"_matched_{number}" for number, key in enumerate(predicates)}
     actions = normalize_actions(in_any_range(log, tasks))
-    matched = [F.bool_or(predicate).alias(flag) for flag, predicate in row_tests.items()]
+    matched = [F.bool_or(predicates[key]).alias(flag) for key, flag in row_tests.items()]
     if len(tasks) == 1:
-        sessions = roll_up_sessions(for_each_task(actions, tasks), *matched, by=["task_id"])
-    else:
-        # Rolling up per day first means that overlapping tasks multiply session-days instead of rows.
-        days = for_each_task(roll_up_sessions(actions, *matched, by=["date"]), tasks)
-        sessions = merge_sessions(days, *(F.bool_or(flag).alias(flag) for flag in row_tests), by=["task_id"])
+        return roll_up_sessions(for_each_task(actions, tasks), *matched, by=["task_id"]), row_tests
+    # Rolling up per day first means that overlapping tasks multiply session-days instead of rows.
+    days = for_each_task(roll_up_sessions(actions, *matched, by=["date"]), tasks)
+    flags = (F.bool_or(flag).alias(flag) for flag in row_tests.values())
+    return merge_sessions(days, *flags, by=["task_id"]), row_tests
 
+
+def _screen(sessions: DataFrame, row_tests: RowTests, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    verdicts: dict[str, dict[int, Column]] = {name: {} for name in FILTER_NAMES}
+    for task in tasks:
+        for name, predicate in user_filters(task).items():
+            verdicts[name][task.task_id] = predicate
+    for (name, task_id), flag in row_tests.items():
+        verdicts[name][task_id] = F.col(flag)
     passes = {f"passes_{name}": by_task(verdict, F.lit(True)) for name, verdict in verdicts.items()}
-    return with_users(sessions, users).withColumns(passes).drop(*row_tests)
+    return with_users(sessions, users).withColumns(passes).drop(*row_tests.values())
 
 
 def select_cohorts(
     log: DataFrame, users: DataFrame, tasks: Sequence[Task], filters: Sequence[str] = FILTER_NAMES
 ) -> DataFrame:
     """The sessions of each task that pass all of its filters, or just the named ``filters``."""
-    sessions = screen_sessions(log, users, tasks)
+    return _passing(screen_sessions(log, users, tasks), filters)
+
+
+def _passing(sessions: DataFrame, filters: Sequence[str]) -> DataFrame:
     for name in filters:
         sessions = sessions.where(F.col(f"passes_{name}"))
     return sessions.drop(*(f"passes_{name}" for name in FILTER_NAMES))
@@ -82,6 +93,20 @@ def actions_of(log: DataFrame, sessions: DataFrame, tasks: Sequence[Task], at_mo
     return detail.select("task_id", *DETAIL_COLUMNS)
 
 
+def export_cohorts(log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """:func:`actions_of` whole cohorts, in two scans of the log.
+
+    The roll-up counts each session's rows anyway, so it also names the heavy ones, in a cohort or not.
+    """
+    sessions, row_tests = _roll_up_for_tasks(log, tasks)
+    sessions = materialize(sessions.select(*SESSION_KEY, "user_id", "step_length", *row_tests.values()))
+    largest = sessions.where(F.col("step_length") >= SALT_FROM_ROWS).orderBy(F.desc("step_length"))
+    heavy = HeavyKeys(F.col("session_id"), [row.session_id for row in largest.take(MAX_HEAVY_KEYS)])
+    wanted = _passing(_screen(sessions, row_tests, users, tasks), FILTER_NAMES).select(*SESSION_KEY)
+    rows = for_each_task(in_any_range(log, tasks).where(has_session()), tasks)
+    return salted_join(rows, wanted, SESSION_KEY, "left_semi", heavy).select("task_id", *DETAIL_COLUMNS)
+
+
 def within_cohorts(rows: DataFrame, cohorts: DataFrame) -> DataFrame:
     """The rows that belong to a cohort session, with that session's ``user_id``."""
     return lookup_join(rows, cohorts.select(*SESSION_KEY, "user_id"), SESSION_KEY)

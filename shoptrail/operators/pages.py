@@ -77,11 +77,18 @@ def _flow_destinations(steps: DataFrame, tasks: Sequence[Task], by: Sequence[str
 
 
 def _task_steps(log: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The :func:`page_steps` of the paths that are formed from each task's in-range rows."""
+    """The :func:`page_steps` of the paths that are formed from each task's in-range rows, added up by pages.
+
+    Tasks with the same dates have the same paths, so the views are sorted for one of them only.
+    """
     tasks = [task for task in tasks if len(task.target_page_flow or ()) > 1]
+    by_range = {(task.start_date, task.end_date): task for task in tasks}
     actions = normalize_actions(in_any_range(log, tasks))
-    views = for_each_task(page_views(actions, "date"), tasks).drop("date")
-    return page_steps(views, heavy_sessions(actions), by=["task_id"])
+    views = for_each_task(page_views(actions, "date"), list(by_range.values())).drop("date")
+    steps = page_steps(views, heavy_sessions(actions), by=["task_id"]).withColumnRenamed("task_id", "range_id")
+    ranges = ({"task_id": own.task_id, "range_id": by_range[own.start_date, own.end_date].task_id} for own in tasks)
+    counts = steps.groupBy("range_id", "from_page", "to_page").agg(F.sum("views").alias("views"))
+    return counts.join(constant_table(log.sparkSession, ranges, "task_id bigint, range_id bigint"), "range_id")
 
 
 def with_convert_rate(counts: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import has_stray_piece, parse_day, parse_time
@@ -22,28 +24,35 @@ def audit_log(log: DataFrame, users: DataFrame, products: DataFrame, cities: Dat
         "late": F.col("action_day") < F.col("log_day"),
         "bad_lists": F.greatest(*(has_stray_piece(F.col(name)) for name in ID_LIST_COLUMNS)),
     }
-    copies = F.col("count")
-    findings = (
+    references = {
+        "unknown_user": ("user_id", users.select("user_id")),
+        "unknown_product": ("click_product_id", products.select("product_id")),
+        "unknown_city": ("city_id", cities.select("city_id")),
+    }
+    mentions = F.create_map(*(part for kind, (column, _) in references.items() for part in (F.lit(kind), column)))
+    known = (ids.select(F.lit(kind), "*", F.lit(True)) for kind, (_, ids) in references.items())
+    copies, unknown = F.col("count"), F.col("id").isNotNull() & F.col("known").isNull()
+    counts = {"total_rows": copies, "repeated_rows": copies - 1} | {
+        name: F.when(flaw, copies) for name, flaw in flaws.items()
+    }
+
+    def total(column: str, kind: str, condition: Column | bool = True) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("kind") == kind) & condition, F.col(column))), F.lit(0))
+
+    # The log is read once. Each row goes on under each id that it mentions, and counting per day and id before the
+    # join leaves that without hot keys.
+    return (
         log.groupBy(*ACTION_LOG.columns)
         .count()
         .withColumns(days)
-        .select(
-            "log_day",
-            copies.alias("total_rows"),
-            (copies - 1).alias("repeated_rows"),
-            *(F.when(flaw, copies).alias(name) for name, flaw in flaws.items()),
+        .withColumns(counts)
+        .select("log_day", *counts, F.explode(mentions).alias("kind", "id"))
+        .groupBy("log_day", "kind", "id")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .join(reduce(DataFrame.union, known).toDF("kind", "id", "known"), ["kind", "id"], "left")
+        .groupBy("log_day")
+        .agg(
+            *(total(name, "unknown_city").alias(name) for name in counts),
+            *(total("total_rows", kind, unknown).alias(kind) for kind in references),
         )
     )
-    for name, column, known in (
-        ("unknown_user", "user_id", users.select("user_id")),
-        ("unknown_product", "click_product_id", products.select("product_id")),
-        ("unknown_city", "city_id", cities.select("city_id")),
-    ):
-        # Counting per day and id first leaves the join without hot keys.
-        mentions = log.where(F.col(column).isNotNull()).groupBy("date", column).count()
-        matched = mentions.join(known.toDF(column).withColumn("known", F.lit(True)), column, "left")
-        unknown = matched.select(log_day.alias("log_day"), F.when(F.col("known").isNull(), copies).alias(name))
-        findings = findings.unionByName(unknown, allowMissingColumns=True)
-
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in findings.drop("log_day").columns)
-    return findings.groupBy("log_day").agg(*totals)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, has_user, is_category_click, is_order, is_payment
-from shoptrail.functions.numbers import heaviest
 from shoptrail.operators.actions import timed
 from shoptrail.primitives.graphs import connected_components
 from shoptrail.primitives.joins import lookup_join
@@ -26,42 +25,42 @@ def user_category_clicks(actions: DataFrame) -> DataFrame:
 
 def profile_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Recency, frequency, purchases and favourite category of every registered user, idle ones included."""
-    own = actions.where(has_user())
-    activity = (
-        own.groupBy("user_id", "session_id", F.to_date("action_time").alias("day"))
+    own = actions.where(has_user()).withColumns({"orders": is_order(), "pays": is_payment()})
+
+    def fact(kind: str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
+
+    # One scan serves all distinct counts. Every row has a day, if only a null one, which carries its measures.
+    about_row = F.array(
+        fact("day", F.unix_date(F.to_date("action_time"))),
+        fact("session", F.col("session_id")),
+        fact("category", F.when(is_category_click(), F.col("click_category_id"))),
+    )
+    paid_for = F.transform("pay_product_ids", lambda product: fact("product", product))
+    kind, has_value = F.col("kind"), F.col("value").isNotNull()
+    facts = (
+        own.select("user_id", "action_time", "orders", "pays", F.inline(F.concat(about_row, paid_for)))
+        .where(has_value | (kind == "day"))
+        .groupBy("user_id", "kind", "value")
         .agg(
             F.count("*").alias("actions"),
-            F.count_if(is_order()).alias("order_rows"),
-            F.count_if(is_payment()).alias("payment_rows"),
+            F.count_if("orders").alias("order_rows"),
+            F.count_if("pays").alias("payment_rows"),
             F.max("action_time").alias("last_seen"),
         )
-        .groupBy("user_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("actions", "order_rows", "payment_rows")),
-            F.count_distinct("session_id").alias("sessions"),
-            F.count_distinct("day").alias("active_days"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-    purchases = (
-        own.select("user_id", F.explode("pay_product_ids").alias("product_id"))
-        .groupBy("user_id")
-        .agg(F.count_distinct("product_id").alias("paid_products"))
     )
-    favourites = (
-        user_category_clicks(actions)
-        .groupBy("user_id")
-        .agg(heaviest("category_id", F.col("clicks")).alias("favourite_category"))
+    distinct = {"sessions": "session", "active_days": "day", "paid_products": "product"}
+    most_clicked_first = F.struct(-F.col("actions"), F.col("value").try_cast("bigint").alias("id"))
+    favourite = F.min(F.when(kind == "category", most_clicked_first))
+    activity = facts.groupBy("user_id").agg(
+        *(F.sum(F.when(kind == "day", F.col(name))).alias(name) for name in ("actions", "order_rows", "payment_rows")),
+        *(F.count_if((kind == counted) & has_value).alias(name) for name, counted in distinct.items()),
+        F.max("last_seen").alias("last_seen"),
+        favourite["id"].alias("favourite_category"),
     )
     counts = ["actions", "sessions", "order_rows", "payment_rows", "paid_products", "active_days"]
-    return (
-        users.select("user_id")
-        .join(activity, "user_id", "left")
-        .join(purchases, "user_id", "left")
-        .join(favourites, "user_id", "left")
-        .fillna(0, counts)
-        .select("user_id", *counts, "last_seen", "favourite_category")
-    )
+    profiles = users.select("user_id").join(activity, "user_id", "left").fillna(0, counts)
+    return profiles.select("user_id", *counts, "last_seen", "favourite_category")
 
 
 def _active_days(actions: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from shoptrail.primitives.skew import HeavyKeys, count_copies, one_copy
 SALTS = 1_024
 # Salting a key costs only copies of its one lookup row, so it pays off early.
 SALT_FROM_ROWS = 20_000
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_PUSHED_KEYS = 1_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,13 +29,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
+) -> DataFrame:
     """Like :func:`lookup_join`, for raw rows that cannot be aggregated first.
 
-    Adaptive execution looks for skew in bytes, and a mass of copies compresses to almost none. So frequent
-    keys are found by counting. Their rows are dealt out over many tasks, each with a copy of the lookup row.
+    Adaptive execution looks for skew in bytes, and a mass of copies compresses to almost none. So the ``heavy``
+    keys are counted, unless given. Their rows are dealt out over many tasks, each with a copy of the lookup row.
     """
-    heavy = HeavyKeys.find(rows, F.xxhash64(*on), SALT_FROM_ROWS)
+    heavy = heavy or HeavyKeys.find(rows, F.xxhash64(*on), SALT_FROM_ROWS)
     if not heavy.values:
         return rows.join(lookup, list(on), how)
     # Equal numbers of different types hash differently.
@@ -44,6 +48,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted_rows.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
 
 
+def with_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a stored table whose key is in ``wanted``, which is usually far smaller.
+
+    The keys are counted first. Few are handed to the scan, which then skips row groups without them, and up to a
+    million are broadcast. In both cases no unrelated row is shuffled. A table without files costs nothing.
+    """
+    if not stored.inputFiles():
+        return stored.join(wanted.select(*key), list(key), "left_semi")
+    keys = wanted.select(*key).distinct()
+    if len(some := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+        stored = stored.where(F.col(key[0]).isin({row[0] for row in some}))
+    elif keys.count() > MAX_BROADCAST_KEYS:
+        return salted_join(stored, keys, key, "left_semi")
+    return stored.join(F.broadcast(keys), list(key), "left_semi")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``unwanted``, with null equal to null."""
     keys = unwanted.select(*(F.col(name).alias(f"_unwanted_{name}") for name in key))

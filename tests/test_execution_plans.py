@@ -19,6 +19,14 @@ from shoptrail.primitives.joins import lookup_join, salted_join
 from tests.support import assert_matches_sql
 
 TASK = Task(1, start_date=date(2025, 3, 22), end_date=date(2025, 3, 23), start_age=18, end_age=55)
+SINGLE_SCANS = [
+    "cohort_filter_counts",
+    "crawler_sessions",
+    "log_quality_audit",
+    "page_dwell_times",
+    "page_transitions",
+    "user_activity_profile",
+]
 
 
 @pytest.fixture
@@ -63,7 +71,7 @@ def test_a_sample_is_trimmed_before_the_shuffle_and_broadcast_to_the_log(fresh,
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
 
 
-@pytest.mark.parametrize("name", ["page_transitions", "page_dwell_times", "crawler_sessions", "cohort_filter_counts"])
+@pytest.mark.parametrize("name", SINGLE_SCANS)
 def test_the_log_is_scanned_once_and_stays_in_the_jvm(fresh, awkward_dir, final_plan, name):
     plan = final_plan(available_queries()[name](fresh, awkward_dir))
     assert plan.count("user_visit_action.parquet") == 1
