@@ -45,7 +45,9 @@ def build_parser() -> ArgumentParser:
 
     load = _with_places(command("load", commands.run_load))
     load.add_argument("table", choices=commands.LOADS)
-    load.add_argument("--dates", nargs="+", type=date.fromisoformat, help="days to take from the action log")
+    part = load.add_mutually_exclusive_group()
+    part.add_argument("--dates", nargs="+", type=date.fromisoformat, help="days to take from the action log")
+    part.add_argument("--undated", action="store_true", help="take the rows that no choice of days would")
 
     stream = _with_places(command("stream", commands.run_stream, "interval", "max_lateness", "threshold", "k"))
     stream.add_argument("job", choices=commands.STREAMS)
@@ -53,6 +55,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument(
         "--source-option", metavar=("KEY", "VALUE"), help="such as maxFilesPerTrigger 100", **_REPEATED_PAIR
     )
+    stream.add_argument("--progress", metavar="FOLDER", help="where a stream into a database keeps its progress")
     stream.add_argument("--task-id", type=int, help="the task whose flow page-conversion follows")
 
     command("queries", commands.list_queries)
@@ -77,7 +80,7 @@ def _with_places(command: ArgumentParser) -> ArgumentParser:
     command.add_argument(
         "--source", metavar=("TABLE", "PLACE"), help="a table's own path, name or JDBC URL", **_REPEATED_PAIR
     )
-    command.add_argument("--target", required=True, help="result folder, or a JDBC URL for task results")
+    command.add_argument("--target", required=True, help="result folder, or a JDBC URL for task results and ad totals")
     return _with_database(command)
 
 

@@ -6,6 +6,7 @@ import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 from typing import Any
 
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail import schemas
 from shoptrail.jobs import ad_totals, backfill, loading, publishing, reports, session_table
 from shoptrail.jobs.backlog import run_session_backlog
-from shoptrail.operators.actions import normalize_actions
+from shoptrail.operators.actions import has_valid_date, normalize_actions
 from shoptrail.operators.tasks import Task, load_task
 from shoptrail.plans import available_queries
 from shoptrail.runtime import build_session
@@ -75,7 +76,9 @@ class Invocation:
 
     @property
     def load(self) -> DataFrame:
-        """The chosen dates of the action log, or all of it."""
+        """The chosen dates of the action log, its rows without a valid date, or all of it."""
+        if self.options.undated:
+            return self.tables.log.where(~has_valid_date())
         if not self.options.dates:
             return self.tables.log
         return self.tables.log.where(F.col("date").isin([day.isoformat() for day in self.options.dates]))
@@ -116,6 +119,14 @@ class Invocation:
     def start(self, job: Callable[..., StreamingQuery], *inputs: object) -> StreamingQuery:
         return self.call(job, *inputs, self.folder)
 
+    def serve(self, job: Callable[..., StreamingQuery], *inputs: object) -> StreamingQuery:
+        """Start a stream whose target may also be a database."""
+        if isinstance(self.target, FolderStore):
+            return self.start(job, *inputs)
+        if not self.options.progress:
+            raise UsageError("a stream into a database needs --progress")
+        return self.call(job, *inputs, replace(self.target, path=self.options.progress))
+
 
 TASK_JOBS: dict[str, Callable[..., object]] = {
     "session-report": reports.run_session_report,
@@ -142,17 +153,18 @@ LOADS: dict[str, Callable[[Invocation], object]] = {
 }
 
 STREAMS: dict[str, Callable[[Invocation], StreamingQuery]] = {
-    "ad-report": lambda run: run.start(ad_counts.start_ad_report, run.clicks, run.tables.banned_users),
+    "ad-dashboard": lambda run: run.serve(ad_intake.start_ad_dashboard, run.messages, run.tables.banned_users),
+    "ad-report": lambda run: run.serve(ad_counts.start_ad_report, run.clicks, run.tables.banned_users),
     "ad-blacklist": lambda run: run.start(ad_counts.start_blacklist, run.clicks, run.tables.banned_users),
     "ad-feedback": lambda run: run.start(ad_feedback.start_blacklist_feedback, run.clicks),
     "ad-messages": lambda run: run.start(ad_intake.start_message_decoding, run.messages),
     "ad-archive": lambda run: run.start(ad_intake.start_click_archive, run.clicks),
     "ad-dedup": lambda run: run.start(ad_intake.start_click_dedup, run.clicks),
-    "ad-user-counts": lambda run: run.start(ad_counts.start_user_counts, run.clicks),
-    "ad-city-totals": lambda run: run.start(ad_counts.start_city_totals, run.clicks, run.tables.banned_users),
-    "ad-leaders": lambda run: run.start(ad_counts.start_province_leaders, run.clicks, run.tables.banned_users),
-    "ad-trend": lambda run: run.start(ad_counts.start_minute_trend, run.clicks, run.tables.banned_users),
-    "ad-trailing-hour": lambda run: run.start(ad_counts.start_trailing_hour, run.clicks),
+    "ad-user-counts": lambda run: run.serve(ad_counts.start_user_counts, run.clicks),
+    "ad-city-totals": lambda run: run.serve(ad_counts.start_city_totals, run.clicks, run.tables.banned_users),
+    "ad-leaders": lambda run: run.serve(ad_counts.start_province_leaders, run.clicks, run.tables.banned_users),
+    "ad-trend": lambda run: run.serve(ad_counts.start_minute_trend, run.clicks, run.tables.banned_users),
+    "ad-trailing-hour": lambda run: run.serve(ad_counts.start_trailing_hour, run.clicks),
     "ad-late-split": lambda run: run.start(ad_counts.start_late_split, run.clicks),
     "ad-conversions": lambda run: run.start(follow_ups.start_ad_conversions, run.clicks, run.actions),
     "session-stats": lambda run: run.start(sessions.start_session_stats, run.actions),

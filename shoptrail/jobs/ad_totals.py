@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ad_abuse import BanList
-from shoptrail.operators.ads import count_per_city, count_per_user
+from shoptrail.operators.ads import complete_clicks, count_per_city, count_per_user
 from shoptrail.operators.estimates import sketch_daily_audiences
-from shoptrail.runtime import materialize_observing
-from shoptrail.schemas import TableSpec
+from shoptrail.runtime import cached, materialize_observing
+from shoptrail.schemas import AD_CLICKS, TableSpec
 from shoptrail.sinks.folder import FolderStore
 
 CITY_TOTALS = TableSpec(
@@ -17,15 +17,26 @@ CITY_TOTALS = TableSpec(
     "date string, province string, city string, ad_id bigint, click_count bigint",
     key=("date", "province", "city", "ad_id"),
     partition_by="date",
+    merge={"click_count": "max"},
 )
+# The clicks behind the totals. Counts alone could not tell a late click from one that is loaded again.
+COUNTED_CLICKS = TableSpec("ad_stat_click", f"{AD_CLICKS.ddl}, click_day date", partition_by="click_day")
 DAILY_AUDIENCES = TableSpec(
     "ad_daily_audience", "click_day date, ad_id bigint, audience binary", partition_by="click_day"
 )
 
 
 def store_city_totals(clicks: DataFrame, target: FolderStore) -> None:
-    """Store everyone's clicks per day, place and ad, replacing the days that the clicks cover."""
-    target.table(CITY_TOTALS).replace(count_per_city(clicks))
+    """Store everyone's clicks per day, place and ad, adding to what earlier loads brought.
+
+    Clicks that were loaded before do not count again. The days that the load has clicks of are counted afresh, so
+    bans must then be applied to them again.
+    """
+    counted = target.table(COUNTED_CLICKS)
+    arriving = COUNTED_CLICKS.conform(complete_clicks(clicks).withColumn("click_day", F.to_date("click_time")))
+    days = counted.partitions_of(arriving)
+    counted.append(arriving.exceptAll(counted.read(days)))
+    target.table(CITY_TOTALS).replace(count_per_city(counted.read(days)))
 
 
 def apply_bans(clicks: DataFrame, banned: DataFrame, target: FolderStore) -> DataFrame:
@@ -54,5 +65,8 @@ def apply_bans(clicks: DataFrame, banned: DataFrame, target: FolderStore) -> Dat
 
 
 def store_daily_audiences(clicks: DataFrame, target: FolderStore) -> None:
-    """Store a sketch of each ad's audience per day, replacing the days that the clicks cover."""
-    target.table(DAILY_AUDIENCES).replace(sketch_daily_audiences(clicks))
+    """Merge the clicks' users into a stored sketch per day and ad. Loading the same clicks again changes nothing."""
+    audiences = target.table(DAILY_AUDIENCES)
+    with cached(sketch_daily_audiences(clicks)) as new:
+        both = audiences.read_alongside(new).unionByName(new)
+        audiences.replace(both.groupBy("click_day", "ad_id").agg(F.hll_union_agg("audience").alias("audience")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.constants import constant_table
 from shoptrail.functions.text import DAY_FORMAT, parse_day, parse_time
+from shoptrail.jobs.loading import set_aside
 from shoptrail.primitives.joins import without_keys
 from shoptrail.runtime import materialize, run_together
 from shoptrail.schemas import ACTION_LOG, TableSpec
@@ -29,7 +30,7 @@ CLEAN_ACTIONS = TableSpec(
     partition_by="action_day",
     gather=False,
 )
-UNDATED_ACTIONS = TableSpec("undated_action", f"log_day date, {ACTION_LOG.ddl}", key=("date",), partition_by="log_day")
+UNDATED_ACTIONS = TableSpec("undated_action", f"log_day date, {ACTION_LOG.ddl}", partition_by="log_day")
 
 
 def backfill_actions(load: DataFrame, target: FolderStore) -> None:
@@ -64,7 +65,7 @@ def backfill_actions(load: DataFrame, target: FolderStore) -> None:
     rows = _first_copies(arrivals(load.where(~on_stored_day)).unionByName(for_stored_days))
     notes = {"loaded_dates": sorted(loaded + dates), "received_rows": dict(received + arriving)}
 
-    writes = [lambda: undated.upsert(stragglers.where(unusable).withColumn("log_day", parse_day(F.col("date"))))]
+    writes = [lambda: set_aside(stragglers.where(unusable), sorted(coverage), undated)]
     if dates:
         writes.append(lambda: clean.replace(rows, rewritten, **notes))
     run_together(target.spark, *writes)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import parse_day
-from shoptrail.operators.actions import normalize_actions, parse_log_lines
+from shoptrail.operators.actions import has_valid_date, normalize_actions, parse_log_lines
 from shoptrail.primitives.joins import without_keys
 from shoptrail.primitives.partitioning import fill_cores
 from shoptrail.runtime import cached
 from shoptrail.schemas import ACTION_LOG, TableSpec
-from shoptrail.sinks.folder import FolderStore
+from shoptrail.sinks.folder import FolderStore, FolderTable
 
 LOADED_ACTIONS = TableSpec("user_visit_action", f"line_id bigint, {ACTION_LOG.ddl}", partition_by="date")
 LINE_QUARANTINE = TableSpec(
@@ -26,6 +26,8 @@ TYPED_ACTIONS = TableSpec(
     partition_by="date",
     gather=False,
 )
+# The rows behind the null date of the typed table, as they came.
+UNDATED_SOURCES = TableSpec("typed_action_undated", f"log_day date, {ACTION_LOG.ddl}", partition_by="log_day")
 
 
 def ingest_log_lines(lines: DataFrame, target: FolderStore) -> None:
@@ -46,9 +48,30 @@ def ingest_log_lines(lines: DataFrame, target: FolderStore) -> None:
 def store_typed_actions(log: DataFrame, target: FolderStore) -> None:
     """Store the log with real dates, times and id arrays, replacing the dates that it covers.
 
-    Collectors file the log by date already, so it is written as it is read, without a shuffle.
+    Collectors file the log by date already, so it is written as it is read, without a shuffle. Rows without a
+    valid date gather under the null date, from all loads.
     """
-    target.table(TYPED_ACTIONS).replace(normalize_actions(log))
+    dates, undated = log_dates(log), target.table(UNDATED_SOURCES)
+    set_aside(log.where(~has_valid_date()), dates, undated)
+    rows = ACTION_LOG.conform(log).where(F.col("date").isin(dates)).union(ACTION_LOG.conform(undated.read()))
+    target.table(TYPED_ACTIONS).replace(normalize_actions(rows))
+
+
+def set_aside(rows: DataFrame, dates: list[str], table: FolderTable) -> None:
+    """Add unusable rows of a load with these valid ``dates`` to a side table, unless they are there already.
+
+    A row is filed under its own date, or else under the load's first, which so serves as the load's id. Equal rows
+    of different loads all stay, while a load that shares a date with earlier ones adds only what those lacked. A
+    load without any valid date is compared with all stored rows.
+    """
+    loads, load_id = table.notes.get("dates_of_loads", {}), min(dates, default=None)
+    related = [earlier for earlier, own_dates in loads.items() if not set(dates).isdisjoint(own_dates)]
+    stored = table.read([*dates, *related, None] if dates else None)
+    new = ACTION_LOG.conform(rows).exceptAll(ACTION_LOG.conform(stored))
+    if dates:
+        loads[load_id] = sorted({*dates, *loads.get(load_id, ())})
+    filed_under = F.coalesce(parse_day(F.col("date")), F.lit(load_id).cast("date"))
+    table.append(new.withColumn("log_day", filed_under), dates_of_loads=loads)
 
 
 def log_dates(log: DataFrame) -> list[str]:

@@ -11,9 +11,10 @@ from shoptrail.functions.kinds import has_session, is_search
 from shoptrail.jobs.loading import log_dates
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.sessions import merge_sessions, roll_up_sessions
-from shoptrail.runtime import cached
+from shoptrail.primitives.joins import with_keys
+from shoptrail.runtime import cached, materialize
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore
+from shoptrail.sinks.folder import FolderStore, FolderTable
 
 logger = logging.getLogger(__name__)
 
@@ -26,42 +27,47 @@ SESSIONS = TableSpec(
     partition_by="last_date",
 )
 
-# The keywords already counted, a row each, so that no session's record grows with its searches. They are
-# filed under the number of the load that brought them; a load that stopped is replaced by the next attempt.
+# The keywords already counted, a row each, so that no session's record grows with its searches. They are filed
+# under their session's first date, and count only once the ``date`` that brought them has been merged.
 SESSION_KEYWORDS = TableSpec(
-    "session_keyword", "session_id string, search_keyword string, load int", partition_by="load", gather=False
+    "session_keyword", "session_id string, search_keyword string, date date, first_date date", partition_by="first_date"
 )
 
+_SEARCH = ["session_id", "search_keyword"]
+
 
 def merge_session_load(load: DataFrame, target: FolderStore) -> None:
     """Insert the new sessions of whole dates of the log, and update those that continue.
 
-    Earlier log rows are not read again. Dates that were merged before are skipped, and the table changes in
-    one step, together with its record of merged dates.
+    Earlier log rows are not read again. Of the stored table, the id column alone serves as the index; records and
+    keywords are read only from the days that hold continuing sessions. Dates that were merged before are skipped,
+    and the table changes in one step, together with its record of merged dates.
     """
     sessions, keywords = target.table(SESSIONS), target.table(SESSION_KEYWORDS)
-    known, number = sessions.notes.get("loaded_dates", []), sessions.notes.get("loads", 0)
+    known = sessions.notes.get("loaded_dates", [])
     new = sorted(set(log_dates(load)) - set(known))
     logger.info("dates to merge into the session table: %s", new)
     if not new:
         return
     actions = normalize_actions(load.where(F.col("date").isin(new) & has_session()))
+    dates = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    searched = actions.where(is_search()).groupBy(*_SEARCH).agg(F.min("date").alias("date"))
+    arrivals = roll_up_sessions(actions.withColumns({"first_date": F.col("date"), "last_date": F.col("date")}), *dates)
+
+    with cached(arrivals), cached(searched), cached(_continuing(sessions, arrivals)) as continuing:
+        counted = with_keys(keywords.read_alongside(continuing), continuing, ["session_id"])
+        counted = counted.where(F.col("date").isin(known))
+        unseen = searched.join(counted, _SEARCH, "left_anti").groupBy("session_id")
+        added = arrivals.join(unseen.agg(F.count("*").alias("keyword_count")), "session_id", "left")
+        total = F.coalesce(F.sum("keyword_count"), F.lit(0)).alias("keyword_count")
+        with cached(merge_sessions(continuing.unionByName(added), total, *dates)) as merged:
+            # Besides new keywords, this refiles those of a session whose first date an earlier load has moved.
+            filed = searched.unionByName(counted.drop("first_date")).join(merged, "session_id")
+            keywords.append(filed.join(counted, [*_SEARCH, "first_date"], "left_anti"))
+            sessions.swap(continuing, merged, loaded_dates=sorted(known + new))
 
-    searched = actions.where(is_search()).select("session_id", "search_keyword").distinct()
-    unseen = searched.join(keywords.read(range(number)), searched.columns, "left_anti")
-    keywords.replace(unseen.withColumn("load", F.lit(number)), [number])
-    keyword_counts = keywords.read([number]).groupBy("session_id").agg(F.count("*").alias("keyword_count"))
 
-    arrivals = (
-        roll_up_sessions(actions, F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-        .join(keyword_counts, "session_id", "left")
-        .fillna(0, ["keyword_count"])
-    )
-    with cached(arrivals), cached(sessions.read().join(arrivals, "session_id", "left_semi")) as continuing:
-        merged = merge_sessions(
-            continuing.unionByName(arrivals),
-            F.sum("keyword_count").alias("keyword_count"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-        sessions.swap(continuing, merged, loads=number + 1, loaded_dates=sorted(known + new))
+def _continuing(sessions: FolderTable, arrivals: DataFrame) -> DataFrame:
+    """The stored records of the sessions that arrive again."""
+    index = materialize(with_keys(sessions.read().select("session_id", "last_date"), arrivals, ["session_id"]))
+    return with_keys(sessions.read_alongside(index), index, ["session_id"])

@@ -31,20 +31,27 @@ class BanList:
 
     @classmethod
     def snapshot(cls, banned: DataFrame) -> BanList:
-        users, seen = materialize_observing(banned.select("user_id"), size=F.count("*"))
+        users, seen = materialize_observing(banned.select("user_id").distinct(), size=F.count("*"))
         return cls(users, seen["size"])
 
-    def drop_from(self, clicks: DataFrame, max_broadcast: int = MAX_BROADCAST_BANS) -> DataFrame:
-        """Leave out the clicks of banned users.
+    def mark(self, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_BANS) -> DataFrame:
+        """Add ``banned``: whether the row's user is on the list.
 
         Stateful streams have no adaptive execution to split a hot user. So the list is broadcast if it has
         at most ``max_broadcast`` rows, and the join is salted if it has more.
         """
+        flags = self.users.withColumn("banned", F.lit(True))
         if self.size <= max_broadcast:
-            return clicks.join(F.broadcast(self.users), "user_id", "left_anti")
-        salted_clicks = clicks.withColumn("_salt", F.spark_partition_id() % BAN_SALTS)
-        salted_bans = self.users.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(BAN_SALTS - 1))))
-        return salted_clicks.join(salted_bans, ["user_id", "_salt"], "left_anti").drop("_salt")
+            marked = rows.join(F.broadcast(flags), "user_id", "left")
+        else:
+            salted_rows = rows.withColumn("_salt", F.spark_partition_id() % BAN_SALTS)
+            salted_flags = flags.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(BAN_SALTS - 1))))
+            marked = salted_rows.join(salted_flags, ["user_id", "_salt"], "left").drop("_salt")
+        return marked.withColumn("banned", F.col("banned").isNotNull())
+
+    def drop_from(self, clicks: DataFrame, max_broadcast: int = MAX_BROADCAST_BANS) -> DataFrame:
+        """Leave out the clicks of banned users."""
+        return self.mark(clicks, max_broadcast).where(~F.col("banned")).drop("banned")
 
 
 def mark_banned(rows: DataFrame, banned: DataFrame, name: str = "banned") -> DataFrame:
@@ -66,22 +73,16 @@ def find_offenders(user_counts: DataFrame, threshold: int = OFFENCE_THRESHOLD) -
     )
 
 
-def update_offenders(known: DataFrame, earlier: DataFrame, added: DataFrame, threshold: int) -> DataFrame:
-    """Bring the ``known`` result of :func:`find_offenders` up to date with ``added`` user counts.
-
-    ``earlier`` holds what those same counts stood at before. Their old offences are exchanged for their new ones.
-    """
-    counters = earlier.unionByName(added).groupBy("date", "user_id", "ad_id")
-    current = find_offenders(counters.agg(F.sum("click_count").alias("click_count")), threshold)
-    superseded = find_offenders(earlier, threshold).withColumn("offences", -F.col("offences"))
+def offender_changes(offences: DataFrame, known: DataFrame) -> DataFrame:
+    """What new and grown offences add to the result of :func:`find_offenders`. The ``known`` ones count no more."""
+    key = ["date", "user_id", "ad_id"]
     return (
-        current.unionByName(superseded)
-        .unionByName(known.select(*current.columns))
+        offences.join(known.select(*key, F.lit(True).alias("known")), key, "left")
         .groupBy("user_id")
         .agg(
-            F.min("first_offence_day").alias("first_offence_day"),
-            F.sum("offences").alias("offences"),
-            F.max("max_clicks").alias("max_clicks"),
+            F.min(F.to_date("date")).alias("first_offence_day"),
+            F.count_if(F.col("known").isNull()).alias("offences"),
+            F.max("click_count").alias("max_clicks"),
         )
     )
 

@@ -11,6 +11,7 @@ from shoptrail.operators.ads import CLICK_FIELDS
 from shoptrail.operators.payments import attribute_payments
 from shoptrail.plans.workspace import open_workspace
 from shoptrail.schemas import AD_CLICKS, AD_MESSAGES
+from shoptrail.sinks import ResultStore
 from shoptrail.sources.tables import ShopTables
 from shoptrail.streaming import ad_counts, ad_feedback, ad_intake
 
@@ -59,6 +60,20 @@ def ad_realtime_report(spark: SparkSession, data_dir: str, threshold: int = OFFE
     return ad_counts.summarize_ad_report(store)
 
 
+def ad_broker_to_database(
+    spark: SparkSession, data_dir: str, threshold: int = OFFENCE_THRESHOLD, target: ResultStore | None = None
+) -> DataFrame:
+    """Turn raw broker messages into the five live ad tables, and return every stored row under its table's name.
+
+    With a database as the ``target``, a dashboard sees each batch as soon as it is counted. Without one, a new
+    folder stands in. Unusable messages go to a quarantine.
+    """
+    tables, folder = open_workspace(spark, data_dir)
+    store = target or folder
+    ad_intake.start_ad_dashboard(tables.stream(AD_MESSAGES), tables.banned_users, store, threshold).awaitTermination()
+    return ad_counts.read_report_tables(store)
+
+
 def ad_user_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running clicks per day, user and ad.
 

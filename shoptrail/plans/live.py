@@ -61,7 +61,7 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, store = open_workspace(spark, data_dir)
     follow_ups.start_unpaid_orders(normalize_actions(tables.stream(ACTION_LOG)), store).awaitTermination()
-    return store.table(follow_ups.UNPAID_LINES).read().drop("order_day")
+    return follow_ups.read_unpaid_lines(store)
 
 
 def stream_ad_conversions(spark: SparkSession, data_dir: str) -> DataFrame:

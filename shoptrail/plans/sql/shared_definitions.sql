@@ -222,4 +222,29 @@ WITH log_rows AS (
         date, province, row_number() OVER (PARTITION BY date, province ORDER BY count(*) DESC, ad_id)::INT AS rank,
         ad_id, count(*) AS click_count
     FROM clicks WHERE NOT banned GROUP BY date, province, ad_id QUALIFY rank <= 3
+), decoded_messages AS (
+    WITH documents AS (
+        SELECT message_id, CASE WHEN json_valid(payload) THEN payload END AS document FROM ad_click_messages
+    ), checked AS (
+        SELECT
+            *,
+            CASE
+                WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
+                WHEN try_strptime(document ->> 'click_time', '%Y-%m-%d %H:%M:%S') IS NULL OR NOT regexp_full_match(
+                    document ->> 'click_time', '(19|2\d)\d\d-\d\d-\d\d ([01]?\d|2[0-3]):[0-5]\d:[0-5]\d'
+                ) THEN 'bad_time'
+                WHEN (
+                    regexp_full_match(document ->> 'user_id', ' *\d{1,18} *')
+                    AND regexp_full_match(document ->> 'ad_id', ' *\d{1,18} *')
+                ) IS NOT TRUE THEN 'bad_id'
+                ELSE 'ok'
+            END AS status
+        FROM documents
+    )
+    SELECT
+        message_id, status, try_strptime(click ->> 'click_time', '%Y-%m-%d %H:%M:%S') AS click_time,
+        CASE WHEN json_type(click, 'province') = 'VARCHAR' THEN click ->> 'province' END AS province,
+        CASE WHEN json_type(click, 'city') = 'VARCHAR' THEN click ->> 'city' END AS city,
+        (click ->> 'user_id')::BIGINT AS user_id, (click ->> 'ad_id')::BIGINT AS ad_id
+    FROM (SELECT message_id, status, CASE WHEN status = 'ok' THEN document END AS click FROM checked)
 )

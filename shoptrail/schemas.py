@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,9 @@ class TableSpec:
 
     With ``gather``, rows are shuffled to their partition before a write, which keeps the files few. Tables whose
     writes are small, fill few partitions or are in partition order already are better off without.
+
+    Where a stream stores changes, those of one key add up, unless ``merge`` names another aggregate for a column:
+    ``max`` suits a total that only grows. ``codes`` are text columns of a short, fixed format, such as days.
     """
 
     name: str
@@ -24,15 +27,22 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     gather: bool = True
+    merge: dict[str, str] = field(default_factory=dict, hash=False)
+    codes: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(field.split() for field in self.ddl.split(","))
+        return dict(column.split() for column in self.ddl.split(","))
 
     @property
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def has_plain_key(self) -> bool:
+        """Whether there is a key without free text, which every database compares just as Spark does."""
+        return bool(self.key) and all(self.types[name] != "string" or name in self.codes for name in self.key)
+
     def require_columns(self, present: list[str]) -> None:
         """Raise :class:`SchemaError` unless every declared column is among ``present``."""
         folded = {name.lower() for name in present}

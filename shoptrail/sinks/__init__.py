@@ -1,6 +1,7 @@
 """Places to keep results. Both stores replace a task's rows in one atomic step."""
 
-from shoptrail.sinks.database import DatabaseStore
-from shoptrail.sinks.folder import FolderStore
+from shoptrail.sinks.database import DatabaseStore, DatabaseTable
+from shoptrail.sinks.folder import FolderStore, FolderTable
 
 ResultStore = FolderStore | DatabaseStore
+ResultTable = FolderTable | DatabaseTable

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -13,25 +13,31 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.primitives.joins import without_keys
 from shoptrail.runtime import cached
 from shoptrail.schemas import TableSpec
+from shoptrail.sinks.changes import partition_values
 from shoptrail.sources.database import Database
 
 logger = logging.getLogger(__name__)
 
 STAGING_ATTEMPTS = 3
 
+# Given the staging table and each column's quoted name in the stored table, the SQL condition for rows that go.
+Scope = Callable[[str, dict[str, str]], str]
+
 
 @dataclass(frozen=True)
 class DatabaseStore:
     """A database of result tables.
 
     Missing tables are created. An existing one is filled by column name, or by position if it has the right
-    number of columns under names of its own.
+    number of columns under names of its own. A stream that writes here keeps its progress in the folder ``path``.
     """
 
     spark: SparkSession
     database: Database
+    path: str | None = None
 
     def table(self, spec: TableSpec) -> DatabaseTable:
         return DatabaseTable(self.spark, self.database, spec)
@@ -56,14 +62,32 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[Any]) -> None:
         """Empty the given partitions and add ``rows``, which belong in them, in one transaction."""
-        if literals := [self._literal(value) for value in partitions]:
-            self._exchange(rows, literals)
+        if literals := ", ".join(map(self._literal, partitions)):
+            self._exchange(rows, lambda _, stored: f"{stored[self.spec.partition_by]} IN ({literals})")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, in one transaction."""
-        self._exchange(rows, None)
+        self._exchange(rows, lambda *_: "1 = 1")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows in place of the stored ones with the same key, in one transaction.
+
+        Databases may ignore case and trailing spaces. So a key with free text is matched by Spark, and its days are
+        replaced whole. Any other key is matched by the database, and must not be null.
+        """
+        if not self.spec.has_plain_key:
+            days = partition_values(rows, F.col(self.spec.partition_by))
+            self.replace(without_keys(self.read(days), rows, self.spec.key).union(self.spec.conform(rows)), days)
+            return
+
+        def has_staged_key(staging: str, stored: dict[str, str]) -> str:
+            names = zip(self.spec.key, self.database.quote(self.spark, self.spec.key), strict=True)
+            equal = " AND ".join(f"s.{staged} = {self.spec.name}.{stored[name]}" for name, staged in names)
+            return f"EXISTS (SELECT 1 FROM {staging} s WHERE {equal})"
+
+        self._exchange(rows, has_staged_key)
 
-    def _exchange(self, rows: DataFrame, partitions: list[str] | None) -> None:
+    def _exchange(self, rows: DataFrame, scope: Scope) -> None:
         """Have executors fill a staging table in parallel, and the database then move the rows over.
 
         An executor that is lost just after its commit stages its rows twice, so the count is checked first.
@@ -75,7 +99,7 @@ class DatabaseTable:
             for _ in range(STAGING_ATTEMPTS):
                 with self._staged(rows) as (staging, staged):
                     if staged == expected:
-                        self._move(staging, names, partitions)
+                        self._move(staging, names, scope)
                         logger.info("%s: stored %d rows in the database", self.spec.name, expected)
                         return
                 logger.warning("%s: staged %d rows instead of %d", self.spec.name, staged, expected)
@@ -92,13 +116,12 @@ class DatabaseTable:
         finally:
             self.database.transact(self.spark, f"DROP TABLE {staging}")
 
-    def _move(self, staging: str, names: dict[str, str], partitions: list[str] | None) -> None:
+    def _move(self, staging: str, names: dict[str, str], scope: Scope) -> None:
         sources = self.database.quote(self.spark, list(names))
         targets = dict(zip(names, self.database.quote(self.spark, list(names.values())), strict=True))
-        scope = f" WHERE {targets[self.spec.partition_by]} IN ({', '.join(partitions)})" if partitions else ""
         self.database.transact(
             self.spark,
-            f"DELETE FROM {self.spec.name}{scope}",
+            f"DELETE FROM {self.spec.name} WHERE {scope(staging, targets)}",
             f"INSERT INTO {self.spec.name} ({', '.join(targets.values())}) SELECT {', '.join(sources)} FROM {staging}",
         )
 

@@ -4,12 +4,12 @@ Overwriting a Parquet folder first removes the old rows, so a stop loses data, a
 folder it writes. Here every write goes to a new folder, and then a small numbered file records which
 folders make up the table::
 
-    <table>/write=<id>/<partition column>=<value>/*.parquet
+    <table>/_data/write=<id>/<partition column>=<value>/*.parquet
     <table>/_versions/0000000007.json
 
 A write that stops before that record leaves the previous version in force. No data is ever deleted:
-:meth:`FolderTable.outdated_folders` lists what a retention policy may remove. Other tools get at these
-tables through :mod:`shoptrail.jobs.publishing`.
+:meth:`FolderTable.outdated_folders` lists what a retention policy may remove. The underscores make a plain
+Parquet read fail instead of mixing versions; other tools go through :mod:`shoptrail.jobs.publishing`.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.filesystem import FileSystem
 from shoptrail.primitives.joins import without_keys
 from shoptrail.schemas import TableSpec
+from shoptrail.sinks.changes import net_counts, partition_values
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +40,8 @@ CHANGES_PER_COMPACTION = 32
 Folders = dict[str, list[str]]
 
 
-class CompactionOvertakenError(RuntimeError):
-    """Another writer rewrote a partition while it was being compacted. The table is as that writer left it."""
+class WriteConflictError(RuntimeError):
+    """Another writer changed a partition while it was being rewritten. The table is as that writer left it."""
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ class FolderTable:
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong in, without the current micro-batch."""
-        return self.read_before_batch(self._stored_partitions_of(rows))
+        return self.read_before_batch(self.partitions_of(rows) if self._latest().folders else [])
 
     def read_before_batch(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The rows as they were before the current micro-batch, also when that batch is being replayed."""
@@ -136,33 +137,22 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[Any] | None = None, **notes: Any) -> None:
         """Empty the given partitions and add ``rows``. By default, those are the partitions of ``rows``."""
-        if self._holds_batch(self._latest()):
-            logger.info("%s: already holds %s", self.path, self._batch)
-            return
-        written = self._write(rows)
-        emptied = set(written) if partitions is None else set(map(_partition_name, partitions))
-        if self._batch:
-            notes |= {"stream": self._batch.stream, "batch": self._batch.number}
-        self._commit(written, notes, lambda folders: {name: folders[name] for name in folders.keys() - emptied})
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, replacing stored ones that have the same key. Only their partitions are rewritten."""
-        self.swap(rows, rows)
+        self._exchange(rows, partitions, notes)
 
     def swap(self, outdated: DataFrame, fresh: DataFrame, **notes: Any) -> None:
-        """Delete the keys of ``outdated`` from their partitions and insert ``fresh``."""
-        touched = self._stored_partitions_of(outdated)
-        kept = without_keys(self.read(touched), outdated, self.spec.key)
-        self.replace(kept.unionByName(self.spec.conform(fresh)), touched, **notes)
+        """Delete the keys of ``outdated`` and insert ``fresh``. Only the partitions of the former are rewritten."""
+        read, touched = self._latest(), self.partitions_of(outdated)
+        kept = without_keys(self._scan(read, touched), outdated, self.spec.key)
+        self._exchange(kept.unionByName(self.spec.conform(fresh)), touched, notes, read)
 
-    def add_counts(self, counts: DataFrame) -> None:
-        """Add each non-key column of ``counts``, which has one row per key, to the stored one.
+    def add_counts(self, counts: DataFrame, **notes: Any) -> None:
+        """Merge each non-key column of ``counts``, which has one row per key, with the stored one.
 
-        Rows that end up all zero disappear. Only the changes are written, and reads add them up. A partition is
+        Rows that end up all zero disappear. Only the changes are written, and reads merge them. A partition is
         rewritten just once for every :data:`CHANGES_PER_COMPACTION` changes.
         """
-        self.append(counts, additive=True)
-        with suppress(CompactionOvertakenError):
+        self.append(counts, additive=True, **notes)
+        with suppress(WriteConflictError):
             self.compact(from_folders=CHANGES_PER_COMPACTION)
 
     def compact(self, from_folders: int = 2) -> dict[str, str]:
@@ -175,7 +165,7 @@ class FolderTable:
 
         def without_rewritten(folders: Folders) -> Folders:
             if any(folders.get(name, [])[: len(old)] != old for name, old in scattered.items()):
-                raise CompactionOvertakenError(f"{self.path} was rewritten while it was being compacted")
+                raise WriteConflictError(f"{self.path} was rewritten while it was being compacted")
             return {name: current[len(scattered.get(name, [])) :] for name, current in folders.items()}
 
         single = {name: folders[0] for name, folders in version.folders.items() if len(folders) == 1}
@@ -187,26 +177,36 @@ class FolderTable:
 
     def outdated_folders(self) -> list[str]:
         """Folders that the current version does not use. They may go once no job is using the table."""
-        used = {folder.split("/")[0] for folders in self._latest().folders.values() for folder in folders}
-        writes = (name for name in self._files.names_in(self.path) if name.startswith("write="))
-        return [f"{self.path}/{name}" for name in writes if name not in used]
+        used = {folder.split("/")[1] for folders in self._latest().folders.values() for folder in folders}
+        return [f"{self.path}/_data/{name}" for name in self._files.names_in(f"{self.path}/_data") if name not in used]
 
-    def _stored_partitions_of(self, rows: DataFrame) -> list[str | None]:
-        return self.partitions_of(rows) if self._latest().folders else []
+    def _exchange(self, rows: DataFrame, partitions: Any, notes: dict[str, Any], read: _Version | None = None) -> None:
+        if self._holds_batch(self._latest()):
+            return
+        written = self._write(rows)
+        emptied = set(written) if partitions is None else set(map(_partition_name, partitions))
+
+        def without_emptied(folders: Folders) -> Folders:
+            if read and any(folders.get(name) != read.folders.get(name) for name in emptied):
+                raise WriteConflictError(f"{self.path} was changed while it was being rewritten")
+            return {name: folders[name] for name in folders.keys() - emptied}
+
+        source = {"stream": self._batch.stream, "batch": self._batch.number} if self._batch else {}
+        self._commit(written, notes | source, without_emptied)
 
     def _scan(self, version: _Version, partitions: Iterable[Any] | None) -> DataFrame:
         names = version.folders if partitions is None else set(map(_partition_name, partitions))
         paths = [f"{self.path}/{folder}" for name in names for folder in version.folders.get(name, [])]
         if not paths:
             return self.spec.empty(self.spark)
-        reader = self.spark.read.schema(f"{self.spec.ddl}, write string").option("basePath", self.path)
+        reader = self.spark.read.schema(f"{self.spec.ddl}, write string").option("basePath", f"{self.path}/_data")
         rows = reader.parquet(*paths).select(*self.spec.columns)
         has_changes = version.notes.get("additive") and any(len(version.folders.get(name, [])) > 1 for name in names)
         return net_counts(rows, self.spec) if has_changes else rows
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return its subfolder for each partition."""
-        folder = f"write={uuid.uuid4().hex}"
+        folder = f"_data/write={uuid.uuid4().hex}"
         column = self.spec.partition_by
         # The union runs the write in this table's session: that of a stateful stream cannot rebalance.
         rows = self.spec.empty(self.spark).unionByName(self.spec.conform(rows))
@@ -258,22 +258,6 @@ class FolderTable:
         return _Version.read(self._files, self.path, number)
 
 
-def net_counts(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add up signed changes to a table's non-key columns, leaving out the keys on which they cancel."""
-    measures = [name for name in spec.columns if name not in spec.key]
-    return (
-        changes.groupBy(*spec.key)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .where(" or ".join(f"{name} != 0" for name in measures))
-        .select(*spec.columns)
-    )
-
-
-def partition_values(rows: DataFrame, value: Column) -> list[str | None]:
-    """The distinct values of a day or task id, to name partitions with. The calendar or task list bounds them."""
-    return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]
-
-
 def _version_path(table: str, number: int) -> str:
     return f"{table}/_versions/{number:010d}.json"
 

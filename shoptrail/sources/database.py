@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -36,10 +36,12 @@ class Database:
         if self.has_table(spark, table):
             return
         writer = spec.empty(spark).write
-        if spec.types.get(spec.partition_by) == "string":
-            # Rows are replaced by this column of days, and some databases cannot compare unbounded text.
-            writer = writer.option("createTableColumnTypes", f"`{spec.partition_by}` varchar(10)")
+        # Rows are found by these columns, and some databases cannot compare unbounded text.
+        if codes := [name for name in {*spec.codes, spec.partition_by} if spec.types.get(name) == "string"]:
+            writer = writer.option("createTableColumnTypes", ", ".join(f"`{name}` varchar(10)" for name in codes))
         writer.jdbc(self.url, table, mode="append", properties=dict(self.options))
+        if spec.has_plain_key:
+            self.transact(spark, f"CREATE INDEX {table}_key ON {table} ({', '.join(self.quote(spark, spec.key))})")
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         """Whether the connection's current schema holds the table."""
@@ -48,7 +50,7 @@ class Database:
             stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
             return about.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next()
 
-    def quote(self, spark: SparkSession, names: list[str]) -> list[str]:
+    def quote(self, spark: SparkSession, names: Iterable[str]) -> list[str]:
         """Quote column names the way this database wants."""
         with self._connect(spark) as connection:
             mark = connection.getMetaData().getIdentifierQuoteString().strip()

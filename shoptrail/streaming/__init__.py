@@ -6,9 +6,8 @@ target, it resumes where it was. Arrival order, batch cuts and restarts do not c
 
 Late rows always count, so state cannot simply expire. It is kept in one of two places:
 
-* Aggregates whose keys grow only with the calendar, such as clicks per day, city and ad, use Spark's state
-  store. ``max_lateness`` adds a watermark for those who prefer dropping late rows to keeping old periods.
-  The roll-up of sessions is there too, since a session cannot be looked up by day.
-* State per user or click lives in Parquet tables beside the results. A batch looks up only the days that it
-  touches, and a hot key is combined before the shuffle like any other.
+* Counters, seen click ids and the roll-up of sessions use Spark's state store, so a batch touches only its own
+  keys. ``max_lateness`` adds a watermark for those who prefer dropping late rows to keeping old periods.
+* Events that a late row may have to meet live in Parquet tables beside the results. A batch looks up only its own
+  keys on the days that it touches, and writes only what changed.
 """

@@ -5,6 +5,9 @@ Repeated and late clicks count. Jobs that take a ban list read it once, when the
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,21 +15,30 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.numbers import HOUR
 from shoptrail.jobs.ad_totals import CITY_TOTALS
 from shoptrail.operators import ads
-from shoptrail.operators.ad_abuse import OFFENCE_THRESHOLD, BanList, mark_banned, update_offenders
-from shoptrail.runtime import cached, run_together
+from shoptrail.operators.ad_abuse import OFFENCE_THRESHOLD, BanList, find_offenders, offender_changes
+from shoptrail.primitives.joins import with_keys
+from shoptrail.runtime import run_together
 from shoptrail.schemas import AD_CLICKS, TableSpec
+from shoptrail.sinks import ResultStore
 from shoptrail.sinks.folder import FolderStore
-from shoptrail.streaming.runner import refresh_leaders, start_batches, start_upserts, with_lateness
+from shoptrail.streaming.runner import refresh_leaders, start_batches, start_upserts, upsert, with_lateness
 
 USER_COUNTS = TableSpec(
     "ad_user_click_count",
     "date string, user_id bigint, ad_id bigint, click_count bigint",
     key=("date", "user_id", "ad_id"),
     partition_by="date",
+    merge={"click_count": "max"},
+    codes=("date",),
 )
+# The user counts that have reached the threshold.
+OFFENCES = replace(USER_COUNTS, name="ad_offence")
+BLACKLISTED_USERS = TableSpec("ad_blacklist", "user_id bigint", key=("user_id",))
 BLACKLIST = TableSpec(
     "ad_blacklist",
     "user_id bigint, first_offence_day date, offences bigint, max_clicks bigint, already_banned boolean",
+    key=("user_id",),
+    merge={"first_offence_day": "min", "max_clicks": "max", "already_banned": "max"},
 )
 PROVINCE_LEADERS = TableSpec(
     "ad_province_top3", "date string, province string, rank int, ad_id bigint, click_count bigint", partition_by="date"
@@ -36,12 +48,15 @@ MINUTE_TREND = TableSpec(
     "date string, hour string, minute string, ad_id bigint, click_count bigint",
     key=("date", "hour", "minute", "ad_id"),
     partition_by="date",
+    merge={"click_count": "max"},
+    codes=("date", "hour", "minute"),
 )
 TRAILING_HOUR = TableSpec(
     "ad_last_hour_click",
     "window_day date, window_end timestamp, ad_id bigint, click_count bigint",
-    key=("window_end", "ad_id"),
+    key=("window_day", "window_end", "ad_id"),
     partition_by="window_day",
+    merge={"click_count": "max"},
 )
 HOURLY_COUNTS = TableSpec(
     "ad_hourly_click",
@@ -51,35 +66,54 @@ HOURLY_COUNTS = TableSpec(
 )
 LATE_CLICKS = TableSpec("ad_late_click", AD_CLICKS.ddl)
 
+REPORT_TABLES = (USER_COUNTS, BLACKLISTED_USERS, CITY_TOTALS, PROVINCE_LEADERS, MINUTE_TREND)
+
 
 def start_ad_report(
     clicks: DataFrame,
     banned: DataFrame,
-    target: FolderStore,
+    target: ResultStore,
     threshold: int = OFFENCE_THRESHOLD,
     *,
     interval: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep all five ad tables current from one read of the stream.
 
     User counts and the blacklist cover everyone. City totals, province leaders and the minute trend leave
     out the users in ``banned``. If the job stops between two tables, the replayed batch completes the rest.
     """
-    bans = BanList.snapshot(banned)
+    totals = report_totals(with_lateness(clicks, "click_time", max_lateness), banned)
+    return start_batches(totals, target, "ad_report", partial(store_report, threshold=threshold), interval)
 
-    def update(batch: DataFrame, store: FolderStore) -> None:
-        kept = bans.drop_from(batch)
-        run_together(
-            store.spark,
-            lambda: _update_users_and_blacklist(batch, bans, threshold, store),
-            lambda: _update_cities_and_leaders(kept, store),
-            lambda: store.table(MINUTE_TREND).add_counts(ads.count_per_minute(kept)),
-        )
 
-    return start_batches(ads.complete_clicks(clicks).select(*ads.CLICK_FIELDS), target, "ad_report", update, interval)
+def report_totals(clicks: DataFrame, banned: DataFrame) -> DataFrame:
+    """The one streaming aggregate behind all five tables."""
+    return ads.count_at_every_level(BanList.snapshot(banned).mark(ads.complete_clicks(clicks)))
 
 
-def summarize_ad_report(target: FolderStore) -> DataFrame:
+def store_report(changed: DataFrame, store: ResultStore, threshold: int) -> None:
+    """Write the rows of :func:`report_totals` that a batch changed. No stored user count is ever read."""
+    users, cities, provinces, minutes = (changed.where(F.col("level") == level) for level in ads.LEVELS)
+    run_together(
+        store.spark,
+        lambda: upsert(store.table(USER_COUNTS), users),
+        lambda: upsert(store.table(BLACKLISTED_USERS), find_offenders(users, threshold)),
+        lambda: upsert(store.table(CITY_TOTALS), cities),
+        lambda: _store_leaders(provinces, store),
+        lambda: upsert(store.table(MINUTE_TREND), minutes),
+    )
+
+
+def read_report_tables(target: ResultStore) -> DataFrame:
+    """Every stored row of the five tables under its ``table_name``, with null in the columns that its table lacks."""
+    tables = (target.table(spec).read().withColumn("table_name", F.lit(spec.name)) for spec in REPORT_TABLES)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables).select(
+        "table_name", "date", "hour", "minute", "province", "city", "user_id", "ad_id", "click_count"
+    )
+
+
+def summarize_ad_report(target: ResultStore) -> DataFrame:
     """Per day, the clicks and rows in the tables of :func:`start_ad_report`, to check that they agree."""
 
     def per_day(spec: TableSpec, clicks: str, rows: str) -> DataFrame:
@@ -89,7 +123,7 @@ def summarize_ad_report(target: FolderStore) -> DataFrame:
     blacklisted = (
         target.table(USER_COUNTS)
         .read()
-        .join(target.table(BLACKLIST).read(), "user_id", "left_semi")
+        .join(target.table(BLACKLISTED_USERS).read(), "user_id", "left_semi")
         .groupBy("date")
         .agg(F.count_distinct("user_id").alias("blacklisted_users"))
     )
@@ -109,14 +143,12 @@ def summarize_ad_report(target: FolderStore) -> DataFrame:
     )
 
 
-def start_user_counts(clicks: DataFrame, target: FolderStore, *, interval: str | None = None) -> StreamingQuery:
+def start_user_counts(
+    clicks: DataFrame, target: ResultStore, *, interval: str | None = None, max_lateness: str | None = None
+) -> StreamingQuery:
     """Keep each user's clicks per day and ad."""
-
-    def update(batch: DataFrame, store: FolderStore) -> None:
-        store.table(USER_COUNTS).add_counts(ads.count_per_user(batch))
-
-    rows = clicks.select("click_time", "user_id", "ad_id")
-    return start_batches(rows, target, USER_COUNTS.name, update, interval, cache=False)
+    counts = ads.count_per_user(with_lateness(clicks, "click_time", max_lateness))
+    return start_upserts(counts, target, USER_COUNTS, interval)
 
 
 def start_blacklist(
@@ -126,21 +158,29 @@ def start_blacklist(
     threshold: int = OFFENCE_THRESHOLD,
     *,
     interval: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """List users as soon as they have clicked one ad ``threshold`` times in a day."""
+    """List users as soon as they have clicked one ad ``threshold`` times in a day.
+
+    Only counts at the threshold leave the state store, and only their users' entries are written.
+    """
     bans = BanList.snapshot(banned)
 
-    def update(batch: DataFrame, store: FolderStore) -> None:
-        _update_users_and_blacklist(batch, bans, threshold, store)
+    def update(changed: DataFrame, store: FolderStore) -> None:
+        offences = store.table(OFFENCES)
+        known = with_keys(offences.read_alongside(changed), changed, ["user_id"])
+        entries = bans.mark(offender_changes(changed, known))
+        store.table(BLACKLIST).add_counts(entries.withColumnRenamed("banned", "already_banned"))
+        upsert(offences, changed)
 
-    rows = clicks.select("click_time", "user_id", "ad_id")
-    return start_batches(rows, target, BLACKLIST.name, update, interval, cache=False)
+    counts = ads.count_per_user(with_lateness(clicks, "click_time", max_lateness))
+    return start_batches(counts.where(F.col("click_count") >= threshold), target, BLACKLIST.name, update, interval)
 
 
 def start_city_totals(
     clicks: DataFrame,
     banned: DataFrame,
-    target: FolderStore,
+    target: ResultStore,
     *,
     interval: str | None = None,
     max_lateness: str | None = None,
@@ -152,7 +192,7 @@ def start_city_totals(
 def start_minute_trend(
     clicks: DataFrame,
     banned: DataFrame,
-    target: FolderStore,
+    target: ResultStore,
     *,
     interval: str | None = None,
     max_lateness: str | None = None,
@@ -164,24 +204,19 @@ def start_minute_trend(
 def start_province_leaders(
     clicks: DataFrame,
     banned: DataFrame,
-    target: FolderStore,
+    target: ResultStore,
     k: int = 3,
     *,
     interval: str | None = None,
     max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep each province's ``k`` most clicked ads of the day, without banned users."""
-
-    def update(changed: DataFrame, store: FolderStore) -> None:
-        key = ["date", "province", "ad_id"]
-        refresh_leaders(store.table(PROVINCE_LEADERS), changed, key, lambda totals: ads.top_ads_by_province(totals, k))
-
     totals = ads.count_per_province(_kept(clicks, banned, max_lateness))
-    return start_batches(totals, target, PROVINCE_LEADERS.name, update, interval)
+    return start_batches(totals, target, PROVINCE_LEADERS.name, partial(_store_leaders, k=k), interval)
 
 
 def start_trailing_hour(
-    clicks: DataFrame, target: FolderStore, *, interval: str | None = None, max_lateness: str | None = None
+    clicks: DataFrame, target: ResultStore, *, interval: str | None = None, max_lateness: str | None = None
 ) -> StreamingQuery:
     """Keep each ad's clicks over the trailing hour, at ten-minute steps."""
     counts = ads.count_trailing(with_lateness(clicks, "click_time", max_lateness))
@@ -212,19 +247,7 @@ def _kept(clicks: DataFrame, banned: DataFrame, max_lateness: str | None) -> Dat
     return BanList.snapshot(banned).drop_from(with_lateness(clicks, "click_time", max_lateness))
 
 
-def _update_users_and_blacklist(batch: DataFrame, bans: BanList, threshold: int, store: FolderStore) -> None:
-    """Add the batch to the user counts, and enter those of its counts that stand at the threshold or above."""
-    user_counts, blacklist, key = store.table(USER_COUNTS), store.table(BLACKLIST), list(USER_COUNTS.key)
-    with cached(ads.count_per_user(batch)) as counts:
-        earlier = user_counts.read_alongside(counts).join(counts, key, "left_semi")
-        offenders = update_offenders(blacklist.read_before_batch(), earlier, counts, threshold)
-        user_counts.add_counts(counts)
-        blacklist.replace(mark_banned(offenders, bans.users, "already_banned"))
-
-
-def _update_cities_and_leaders(kept: DataFrame, store: FolderStore) -> None:
-    totals = store.table(CITY_TOTALS)
-    with cached(ads.count_per_city(kept)) as counts:
-        days = totals.partitions_of(counts)
-        totals.add_counts(counts)
-    store.table(PROVINCE_LEADERS).replace(ads.top_ads_by_province(totals.read(days)), days)
+def _store_leaders(changed: DataFrame, store: ResultStore, k: int = 3) -> None:
+    key = ["date", "province", "ad_id"]
+    rank = partial(ads.top_ads_by_province, k=k)
+    refresh_leaders(store.table(PROVINCE_LEADERS), changed.select(*key, "click_count"), key, rank)

@@ -3,6 +3,9 @@
 Clicks take their turn in broker order: by ``received_time``, then ``click_id``. The click that brings a
 user's count for one ad and day to the threshold is still accepted and blocks the user; all their later
 clicks are refused. If a source delivers clicks out of that order, the block moves to where it belongs.
+
+The counts are in the state store. The ledger of all clicks is searched only when a count that stands at the
+threshold gets a click from before its user's block, which in broker order happens once per offender.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.ad_abuse import OFFENCE_THRESHOLD
 from shoptrail.operators.ads import complete_clicks
-from shoptrail.primitives.joins import salted_join
+from shoptrail.primitives.joins import salted_join, with_keys
 from shoptrail.primitives.ranking import top_per_group
 from shoptrail.runtime import cached
 from shoptrail.schemas import TableSpec
+from shoptrail.sinks.changes import net_difference
 from shoptrail.sinks.folder import FolderStore, FolderTable
 from shoptrail.streaming.runner import start_batches
 
@@ -29,7 +33,7 @@ CLICK_LEDGER = TableSpec(
 BLOCKED_USERS = TableSpec(
     "ad_blocked_user",
     "user_id bigint, blocked_at timestamp, blocking_click_id bigint, accepted_copies bigint, refused_clicks bigint",
-    key=("user_id",),
+    key=("user_id", "blocked_at", "blocking_click_id"),
 )
 
 _COUNTER = ["user_id", "ad_id", "click_day"]
@@ -41,16 +45,18 @@ def start_blacklist_feedback(
 ) -> StreamingQuery:
     """Block users at their offending click and count what is refused from then on."""
 
-    def update(batch: DataFrame, store: FolderStore) -> None:
-        ledger = store.table(CLICK_LEDGER)
-        arrivals = _last_arrival_per_day(batch)
-        _update_blocks(batch, ledger, list(arrivals), store.table(BLOCKED_USERS), threshold)
-        known = ledger.notes.get("last_arrivals", {})
+    def update(rows: DataFrame, store: FolderStore) -> None:
+        ledger, is_entry = store.table(CLICK_LEDGER), F.col("count").isNull()
+        batch, full = rows.where(is_entry).drop("count"), rows.where(~is_entry).select(*_COUNTER)
+        _update_blocks(batch, full, ledger, store.table(BLOCKED_USERS), threshold)
+        known, arrivals = ledger.notes.get("last_arrivals", {}), _last_arrival_per_day(batch)
         latest = {day: max(micros, known.get(day, micros)) for day, micros in arrivals.items()}
         ledger.append(batch, last_arrivals=known | latest)
 
     entries = CLICK_LEDGER.conform(complete_clicks(clicks).withColumn("click_day", F.to_date("click_time")))
-    return start_batches(entries, target, "ad_blacklist_feedback", update, interval)
+    full_counters = entries.groupBy(*_COUNTER).count().where(F.col("count") >= threshold)
+    both = entries.unionByName(full_counters, allowMissingColumns=True)
+    return start_batches(both, target, "ad_blacklist_feedback", update, interval)
 
 
 def summarize_feedback(target: FolderStore) -> DataFrame:
@@ -72,17 +78,25 @@ def _last_arrival_per_day(batch: DataFrame) -> dict[str, int]:
     return dict(days.agg(F.max(F.unix_micros("received_time"))).collect())
 
 
-def _update_blocks(batch: DataFrame, ledger: FolderTable, days: list[str], blocked: FolderTable, limit: int) -> None:
-    """Store the blocks of the batch's users, each with the clicks that it has refused so far."""
-    known = blocked.read_before_batch().join(batch.select("user_id").distinct(), "user_id", "left_semi")
-    counters = batch.select(*_COUNTER).distinct()
-    same_counters = salted_join(ledger.read_before_batch(days), counters, _COUNTER, "left_semi")
-    with cached(_earliest_blocks(known, _offending_clicks(same_counters.unionByName(batch), limit))) as blocks:
-        refusals = _from_block_on(batch, blocks).union(_overtaken_clicks(ledger, blocks.where("is_new")))
-        # A new block starts below zero, because its own accepted copies are among the clicks counted here.
-        refused = F.coalesce("refused_clicks", -F.col("accepted_copies")) + F.coalesce("count", F.lit(0))
-        counted = blocks.join(refusals.groupBy("user_id").count(), "user_id", "left")
-        blocked.upsert(counted.withColumn("refused_clicks", refused))
+def _update_blocks(batch: DataFrame, full: DataFrame, ledger: FolderTable, blocked: FolderTable, limit: int) -> None:
+    """Store what changes about the blocks of the batch's users and the clicks that they have refused so far."""
+    known = with_keys(blocked.read_before_batch(), batch, ["user_id"])
+    with cached(_undecided_counters(batch, full, known)) as counters:
+        earlier = with_keys(ledger.read_alongside(counters), counters, _COUNTER)
+        found = _offending_clicks(earlier.unionByName(salted_join(batch, counters, _COUNTER, "left_semi")), limit)
+        with cached(_earliest_blocks(known, found)) as blocks:
+            refusals = _from_block_on(batch, blocks).union(_overtaken_clicks(ledger, blocks.where("is_new")))
+            # A new block starts below zero, because its own accepted copies are among the clicks counted here.
+            refused = F.coalesce("refused_clicks", -F.col("accepted_copies")) + F.coalesce("count", F.lit(0))
+            counted = blocks.join(refusals.groupBy("user_id").count(), "user_id", "left")
+            blocked.add_counts(net_difference(known, counted.withColumn("refused_clicks", refused), BLOCKED_USERS))
+
+
+def _undecided_counters(batch: DataFrame, full: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``full`` counters to which the batch brings a click that no ``known`` block precedes."""
+    firsts = batch.groupBy(*_COUNTER).agg(F.min(F.struct("received_time", "click_id")).alias("first"))
+    in_time = F.col("blocked_at").isNull() | (F.col("first") <= F.struct("blocked_at", "blocking_click_id"))
+    return firsts.join(full, _COUNTER).join(known, "user_id", "left").where(in_time).select(*_COUNTER)
 
 
 def _earliest_blocks(known: DataFrame, found: DataFrame) -> DataFrame:

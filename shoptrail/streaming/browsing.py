@@ -13,12 +13,13 @@ from shoptrail.operators.categories import EVENT_COUNTS, category_order, item_ev
 from shoptrail.operators.pages import PATH_ORDER, count_flow_steps, page_steps, page_views, with_convert_rate
 from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.operators.tasks import Task, for_each_task, in_any_range
-from shoptrail.primitives.joins import lookup_join
+from shoptrail.primitives.joins import with_keys
 from shoptrail.primitives.ranking import top_per_group
 from shoptrail.runtime import cached, run_together
 from shoptrail.schemas import TableSpec
 from shoptrail.sinks.folder import FolderStore
 from shoptrail.streaming.runner import refresh_leaders, start_batches, with_lateness
+from shoptrail.streaming.sessions import with_arrival
 
 CATEGORY_LEADERS = TableSpec(
     "category_leader",
@@ -33,8 +34,8 @@ DAILY_CONVERSION = TableSpec(
 )
 _VIEW = "task_id bigint, session_id string, view_day date, action_time timestamp, page_id bigint"
 PATH_VIEWS = TableSpec("path_view", _VIEW, partition_by="view_day", gather=False)
-# The first and last view that each batch brought for a session and day.
-PATH_ENDS = TableSpec("path_end", _VIEW)
+# The first and last view that each batch brought for a session and day, under the hour the session first arrived in.
+PATH_ENDS = TableSpec("path_end", f"{_VIEW}, arrival bigint", partition_by="arrival", gather=False)
 
 _PATH = ["session_id", "task_id"]
 
@@ -73,20 +74,26 @@ def start_page_conversion(
     A batch changes the counts by the steps of a path with its views minus the steps without them. That only
     needs the stored views next to the new ones: those of the same days, and the ends of the other days.
     Views that merely seem adjacent in this excerpt are so both times and cancel out.
+
+    The state store remembers when each session first arrived, so its ends are looked for under that hour only.
     """
 
-    def update(batch: DataFrame, store: FolderStore) -> None:
-        with cached(_stored_views_around(batch, store)) as around:
+    def update(rows: DataFrame, store: FolderStore) -> None:
+        batch = rows.where(F.col("arrival").isNull()).drop("arrival")
+        sessions = rows.select("session_id", "arrival").dropna()
+        with cached(_stored_views_around(batch, sessions, store)) as around:
             run_together(
                 store.spark,
                 lambda: store.table(DAILY_CONVERSION).add_counts(_change_in_steps(around, batch, tasks)),
                 lambda: store.table(PATH_VIEWS).append(batch),
-                lambda: store.table(PATH_ENDS).append(_day_ends(batch)),
+                lambda: store.table(PATH_ENDS).append(_day_ends(batch).join(sessions, "session_id")),
             )
 
     views = for_each_task(page_views(normalize_actions(in_any_range(log, tasks)), "date"), tasks)
     rows = PATH_VIEWS.conform(views.withColumn("view_day", F.to_date("action_time")))
-    return start_batches(rows, target, DAILY_CONVERSION.name, update, interval)
+    arrivals = with_arrival(rows).groupBy("session_id").agg(F.min("arrival").alias("arrival"))
+    both = rows.unionByName(arrivals, allowMissingColumns=True)
+    return start_batches(both, target, DAILY_CONVERSION.name, update, interval)
 
 
 def read_page_conversion(target: FolderStore) -> DataFrame:
@@ -101,15 +108,11 @@ def _change_in_steps(stored: DataFrame, new: DataFrame, tasks: Sequence[Task]) -
     return count_flow_steps(page_steps(together, heavy, by=["task_id"]).unionByName(before), tasks, by=["view_day"])
 
 
-def _stored_views_around(new: DataFrame, store: FolderStore) -> DataFrame:
+def _stored_views_around(new: DataFrame, sessions: DataFrame, store: FolderStore) -> DataFrame:
     """The stored views that can be next to new ones. Their copies would cancel out, so each is given once."""
-    views, ends = store.table(PATH_VIEWS), store.table(PATH_ENDS)
-
-    def matching(stored: DataFrame, key: list[str]) -> DataFrame:
-        return lookup_join(stored, new.select(*key).distinct(), key, "left_semi")
-
-    same_days = matching(views.read_before_batch(views.partitions_of(new)), [*_PATH, "view_day"])
-    return same_days.unionByName(matching(ends.read_before_batch(), _PATH)).distinct()
+    same_days = with_keys(store.table(PATH_VIEWS).read_alongside(new), new, [*_PATH, "view_day"])
+    ends = with_keys(store.table(PATH_ENDS).read_alongside(sessions), new, _PATH)
+    return same_days.unionByName(ends.drop("arrival")).distinct()
 
 
 def _day_ends(views: DataFrame) -> DataFrame:

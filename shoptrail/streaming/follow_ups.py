@@ -1,10 +1,12 @@
 """Jobs that wait for one event to follow another: a payment for an order, an order for an ad click.
 
-Either side may arrive first, any time later. Both are stored by day, and a batch meets only the adjacent days.
+Either side may arrive first, any time later. Both are stored by day, and a batch meets only the rows of its
+own users on the adjacent days.
 """
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,15 +17,18 @@ from shoptrail.functions.kinds import has_user, is_order
 from shoptrail.functions.numbers import DAY, MINUTE
 from shoptrail.operators.actions import timed
 from shoptrail.operators.ads import complete_clicks
-from shoptrail.primitives.joins import mark_followed, without_keys
+from shoptrail.primitives.joins import mark_followed, with_keys, without_keys
 from shoptrail.runtime import cached, run_together
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore, net_counts
+from shoptrail.sinks.changes import net_counts, net_difference
+from shoptrail.sinks.folder import FolderStore, FolderTable
 from shoptrail.streaming.runner import days_around, start_batches
 
+# A stored line has one alert, and a change of -1 withdraws it.
 UNPAID_LINES = TableSpec(
     "unpaid_order_line",
-    "user_id bigint, product_id bigint, order_time timestamp, overdue boolean, order_day date",
+    "user_id bigint, product_id bigint, order_time timestamp, overdue boolean, order_day date, alerts bigint",
+    key=("user_id", "product_id", "order_time", "overdue", "order_day"),
     partition_by="order_day",
 )
 PAID_PRODUCTS = TableSpec(
@@ -57,23 +62,36 @@ def _update_unpaid(batch: DataFrame, store: FolderStore, seconds: int) -> None:
     """Check the batch's order lines, and check again the stored ones that it can settle or make overdue."""
     unpaid, paid, reach = store.table(UNPAID_LINES), store.table(PAID_PRODUCTS), _whole_days(seconds)
     newest = batch.agg(F.max(F.unix_seconds("time"))).first()[0]
-    latest = max(newest, unpaid.notes.get("latest_second", newest))
-    overdue = F.unix_seconds("order_time") + seconds < latest
+    previous, key = unpaid.notes.get("latest_second", newest), ["user_id", "product_id"]
+    latest = max(newest, previous)
+    state = {"overdue": F.unix_seconds("order_time") + seconds < latest, "alerts": F.lit(1)}
 
     with cached(_lines(batch, "order_product_ids")) as orders, cached(_lines(batch, "pay_product_ids")) as payments:
-        expiring = unpaid.partitions_of(unpaid.read_before_batch().where(~F.col("overdue") & overdue))
-        days = expiring + days_around(orders.union(payments), "time", before=reach, after=0)
-        lines = unpaid.read_before_batch(days).drop("overdue").union(orders).distinct()
-        offered = paid.read_before_batch(days_around(orders, "time", before=0, after=reach)).unionByName(payments)
-        checked = mark_followed(lines, offered, ["user_id", "product_id"], "order_time", "time", seconds)
-        still_open = checked.where(~F.col("followed")).withColumn("overdue", overdue)
+        arriving = orders.union(payments)
+        nearby = unpaid.read_before_batch(days_around(arriving, "time", before=reach, after=0))
+        expiring = _ordered_between(unpaid, previous - seconds, latest - seconds)
+        reopened = with_keys(nearby, arriving, key).unionByName(expiring).distinct()
+        lines = reopened.drop(*state).union(orders).distinct()
+        offered = with_keys(paid.read_before_batch(days_around(orders, "time", before=0, after=reach)), orders, key)
+        checked = mark_followed(lines, offered.unionByName(payments), key, "order_time", "time", seconds)
+        changes = net_difference(reopened, checked.where(~F.col("followed")).withColumns(state), UNPAID_LINES)
         run_together(
-            store.spark,
-            lambda: unpaid.replace(still_open, days, latest_second=latest),
-            lambda: paid.append(payments),
+            store.spark, lambda: unpaid.add_counts(changes, latest_second=latest), lambda: paid.append(payments)
         )
 
 
+def read_unpaid_lines(target: FolderStore) -> DataFrame:
+    """The current result of :func:`start_unpaid_orders`."""
+    return target.table(UNPAID_LINES).read().drop("order_day", "alerts")
+
+
+def _ordered_between(unpaid: FolderTable, start: int, end: int) -> DataFrame:
+    """The stored lines from one second since the epoch up to another, exclusive."""
+    days = (datetime.fromtimestamp(second, UTC).date() for second in range(start - start % DAY, end, DAY))
+    first, last = (F.timestamp_seconds(F.lit(second)) for second in (start, end - 1))
+    return unpaid.read_before_batch(days).where(F.col("order_time").between(first, last))
+
+
 def _lines(batch: DataFrame, products: str) -> DataFrame:
     """The distinct user, product and time of the entries in one of the product lists."""
     return batch.select("user_id", F.explode(products).alias("product_id"), "time", "day").distinct()
@@ -102,16 +120,20 @@ def _update_conversions(batch: DataFrame, store: FolderStore, seconds: int) -> N
     """Count the batch's new clicks, and the stored clicks that one of its orders is the first to convert."""
     seen_clicks, seen_orders, reach = store.table(SEEN_CLICKS), store.table(SEEN_ORDERS), _whole_days(seconds)
     days = days_around(batch, "time", before=reach, after=reach)
-    old_clicks, old_orders = seen_clicks.read_before_batch(days), seen_orders.read_before_batch(days)
+    stored = seen_clicks.read_before_batch(days).unionByName(seen_orders.read_before_batch(days), True)
     is_click = F.col("click_id").isNotNull()
     new_orders = SEEN_ORDERS.conform(batch.where(~is_click))
 
     def followed_by(some_clicks: DataFrame, orders: DataFrame) -> DataFrame:
         return mark_followed(some_clicks.drop("followed"), orders, ["user_id"], "time", "time", seconds)
 
-    with cached(without_keys(batch.where(is_click).distinct(), old_clicks, ["click_id"])) as new_clicks:
+    with (
+        cached(with_keys(stored, batch, ["user_id"])) as old,
+        cached(without_keys(batch.where(is_click).distinct(), old.where(is_click), ["click_id"])) as new_clicks,
+    ):
+        old_orders = SEEN_ORDERS.conform(old.where(~is_click))
         arrived = followed_by(new_clicks, old_orders.union(new_orders))
-        converted_now = followed_by(old_clicks, new_orders).where("followed")
+        converted_now = followed_by(old.where(is_click), new_orders).where("followed")
         converted_only_now = followed_by(converted_now, old_orders).where(~F.col("followed"))
         change = arrived.select("day", "ad_id", F.lit(1), F.col("followed").cast("int")).union(
             converted_only_now.select("day", "ad_id", F.lit(0), F.lit(1))

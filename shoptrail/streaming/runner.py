@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.primitives.joins import without_keys
 from shoptrail.runtime import cached
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore, FolderTable, MicroBatch, partition_values
+from shoptrail.sinks import ResultStore, ResultTable
+from shoptrail.sinks.changes import partition_values
+from shoptrail.sinks.folder import FolderStore, FolderTable, MicroBatch
 
-BatchHandler = Callable[[DataFrame, FolderStore], None]
+BatchHandler = Callable[[DataFrame, ResultStore], None]
 
 
 def start_batches(
     stream: DataFrame,
-    target: FolderStore,
+    target: ResultStore,
     name: str,
     handle: BatchHandler,
     interval: str | None,
@@ -28,14 +31,17 @@ def start_batches(
     """Call ``handle`` with the new or updated rows of each micro-batch and the target, bound to that batch.
 
     After a stop, Spark replays the unfinished batch. Tables that already have it ignore the write, so a
-    handler is safe if it writes each table once and takes earlier state from ``read_before_batch``.
+    handler is safe if it writes each table once and takes earlier state from ``read_before_batch``. A database
+    takes the write again, so a handler for one may only upsert and replace.
 
     A handler that reads its rows once can turn ``cache`` off, unless the stream is an aggregate: the state
     store needs every batch computed in full, even one whose writes are then ignored.
     """
+    if not target.path:
+        raise ValueError("a stream into a database needs a folder to keep its progress in")
 
     def run(rows: DataFrame, number: int) -> None:
-        store = FolderStore(target.spark, target.path, MicroBatch(name, number))
+        store = replace(target, batch=MicroBatch(name, number)) if isinstance(target, FolderStore) else target
         if not cache:
             handle(rows, store)
             return
@@ -48,9 +54,17 @@ def start_batches(
     return writer.option("checkpointLocation", f"{target.path}/_checkpoints/{name}").start()
 
 
-def start_upserts(totals: DataFrame, target: FolderStore, spec: TableSpec, interval: str | None) -> StreamingQuery:
+def start_upserts(totals: DataFrame, target: ResultStore, spec: TableSpec, interval: str | None) -> StreamingQuery:
     """Mirror a streaming aggregate in a table by upserting the rows that each batch changes."""
-    return start_batches(totals, target, spec.name, lambda rows, store: store.table(spec).upsert(rows), interval)
+    return start_batches(totals, target, spec.name, lambda rows, store: upsert(store.table(spec), rows), interval)
+
+
+def upsert(table: ResultTable, rows: DataFrame) -> None:
+    """Store new rows and grown totals, writing nothing else. The table must merge its totals by ``max``."""
+    if isinstance(table, FolderTable):
+        table.add_counts(rows)
+    else:
+        table.upsert(rows)
 
 
 def with_lateness(stream: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
@@ -59,14 +73,15 @@ def with_lateness(stream: DataFrame, time: str, max_lateness: str | None) -> Dat
 
 
 def refresh_leaders(
-    leaders: FolderTable, changed: DataFrame, key: Sequence[str], rank: Callable[[DataFrame], DataFrame]
+    leaders: ResultTable, changed: DataFrame, key: Sequence[str], rank: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Update a top-k table from the totals that a batch changed.
 
     Totals only grow, so the new leaders are among the old ones and the changed ones.
     """
-    standing = without_keys(leaders.read_alongside(changed), changed, key).select(*changed.columns)
-    leaders.replace(rank(standing.unionByName(changed)))
+    days = partition_values(changed, F.col(leaders.spec.partition_by))
+    standing = without_keys(leaders.read(days), changed, key).select(*changed.columns)
+    leaders.replace(rank(standing.unionByName(changed)), days)
 
 
 def days_around(rows: DataFrame, time: Column | str, before: int, after: int) -> list[str | None]:

@@ -10,10 +10,12 @@ from shoptrail.functions.kinds import has_user, is_payment
 from shoptrail.functions.numbers import DAY, HOUR, MINUTE, period_number, seconds_between
 from shoptrail.operators.actions import timed
 from shoptrail.operators.sessions import roll_up_sessions
+from shoptrail.primitives.joins import with_keys
 from shoptrail.primitives.ranking import top_per_group
 from shoptrail.runtime import cached, run_together
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.folder import FolderStore, FolderTable, net_counts
+from shoptrail.sinks.changes import net_counts, net_difference
+from shoptrail.sinks.folder import FolderStore, FolderTable
 from shoptrail.streaming.runner import days_around, start_batches
 
 LONG_SESSION_SECONDS = 30 * MINUTE
@@ -51,7 +53,7 @@ def start_session_stats(actions: DataFrame, target: FolderStore, *, interval: st
 
     def update(changed: DataFrame, store: FolderStore) -> None:
         versions = store.table(SESSION_VERSIONS)
-        earlier = versions.read_alongside(changed).join(changed, "session_id", "left_semi")
+        earlier = with_keys(versions.read_alongside(changed), changed, ["session_id"])
         superseded = top_per_group(earlier, ["session_id"], [F.desc("step_length")], 1)
         change = _daily_share(changed, sign=1).union(_daily_share(superseded, sign=-1))
         run_together(
@@ -60,11 +62,16 @@ def start_session_stats(actions: DataFrame, target: FolderStore, *, interval: st
             lambda: versions.append(changed),
         )
 
-    stamped = actions.withColumn("arrival", period_number(F.current_timestamp(), ARRIVAL_PERIOD_SECONDS))
+    stamped = with_arrival(actions)
     sessions = roll_up_sessions(stamped, F.bool_or(is_payment()).alias("pays"), F.min("arrival").alias("arrival"))
     return start_batches(SESSION_VERSIONS.conform(sessions), target, DAILY_SESSIONS.name, update, interval)
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add ``arrival``, the number of the hour in which a row's batch began. A replay gives the same."""
+    return stream.withColumn("arrival", period_number(F.current_timestamp(), ARRIVAL_PERIOD_SECONDS))
+
+
 def _daily_share(sessions: DataFrame, sign: int) -> DataFrame:
     shares = {
         "sessions": F.lit(1),
@@ -108,13 +115,11 @@ def start_user_visits(
 def _store_visits(stretches: DataFrame, visits: FolderTable, gap_seconds: int) -> None:
     # A filed visit, a stretch and a gap each last a day at most, so visits that can merge start within two days.
     nearby = visits.read_before_batch([None, *days_around(stretches, "visit_start", before=2, after=2)])
-    with cached(nearby.join(stretches.select("user_id").distinct(), "user_id", "left_semi")) as reopened:
+    with cached(with_keys(nearby, stretches, ["user_id"])) as reopened:
         merged = merge_visits(reopened.drop("visit_day").unionByName(stretches), gap_seconds)
         short = seconds_between("visit_start", "visit_end") <= DAY
         filed = merged.withColumn("visit_day", F.when(short, F.to_date("visit_start")))
-        # Outdated visits are cancelled by their negatives, so only those that really changed are written.
-        cancelled = reopened.withColumns({"actions": -F.col("actions"), "payments": -F.col("payments")})
-        visits.add_counts(net_counts(filed.unionByName(cancelled), VISITS))
+        visits.add_counts(net_difference(reopened, filed, VISITS))
 
 
 def merge_visits(stretches: DataFrame, gap_seconds: int) -> DataFrame:

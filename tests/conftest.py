@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shoptrail import FolderStore, build_session
+from shoptrail import Database, FolderStore, build_session
 from tests.awkward_shop import awkward_tables
-from tests.support import write_tables
+from tests.support import Inbox, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,17 @@ def store(spark: SparkSession, tmp_path: Path) -> FolderStore:
     return FolderStore(spark, str(tmp_path / "results"))
 
 
+@pytest.fixture
+def database() -> Database:
+    """An in-memory Derby inside the test's own JVM."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> Inbox:
+    return Inbox(tmp_path / "inbox")
+
+
 @pytest.fixture
 def namespace(spark: SparkSession) -> str:
     """A new, empty namespace of the session's in-memory catalog."""

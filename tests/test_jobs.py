@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from shoptrail import ShopTables
 from shoptrail.jobs import ad_totals, backfill, loading, reports, results, session_table
 from shoptrail.jobs.backlog import run_session_backlog
-from shoptrail.operators.tasks import Task, TaskError
-from shoptrail.schemas import TableSpec
+from shoptrail.operators.actions import DETAIL_COLUMNS, normalize_actions
+from shoptrail.operators.ads import count_per_city
+from shoptrail.operators.estimates import estimate_weekly_reach, sketch_daily_audiences
+from shoptrail.operators.tasks import Task, TaskError, in_any_range, load_task
+from shoptrail.schemas import ACTION_LOG, TableSpec
 from shoptrail.sinks.folder import FolderTable
-from tests.support import assert_matches_sql, facts, rows_of
+from tests.support import assert_matches_sql, facts, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +95,7 @@ def test_loading_files_again_adds_no_line_twice(tables, store):
         rows_of(store.table(spec).read(), "line_id") for spec in (loading.LOADED_ACTIONS, loading.LINE_QUARANTINE)
     ]
     assert all(stored) and sorted(stored[0] + stored[1]) == rows_of(lines, "line_id")
+    assert set(rows_of(store.table(loading.LINE_QUARANTINE).read(), *lines.columns)) < set(rows_of(lines))
 
 
 def test_the_typed_table_is_read_one_date_at_a_time(tables, store):
@@ -148,3 +152,38 @@ def test_bans_correct_the_totals_once(tables, store, awkward_dir):
     assert not ad_totals.apply_bans(tables.ad_clicks, tables.banned_users, store).isEmpty()
     assert ad_totals.apply_bans(tables.ad_clicks, tables.banned_users, store).isEmpty()
     assert_matches_sql(store.table(ad_totals.CITY_TOTALS).read(), "ad_stats", awkward_dir)
+
+
+def test_undated_rows_of_every_load_stay_and_repeating_a_load_changes_nothing(spark, store):
+    undated = [{"user_id": 1}, {"user_id": 1}, {"date": "03/01/2025", "user_id": 2}]
+    first, second = (
+        frame(spark, ACTION_LOG, [{"date": day, "action_time": f"{day} 10:00:00"}, *undated, {"session_id": day}])
+        for day in ("2025-03-01", "2025-03-02")
+    )
+    stray = frame(spark, ACTION_LOG, [{"user_id": 3}])
+    for load in (first, second, first, first.union(second), second.where("action_time is null").union(stray), stray):
+        backfill.backfill_actions(load, store)
+        loading.store_typed_actions(load, store)
+    everything = first.union(second).union(stray)
+    set_aside = store.table(backfill.UNDATED_ACTIONS).read().drop("log_day")
+    assert rows_of(set_aside) == rows_of(everything.where("action_time is null"))
+    assert rows_of(store.table(loading.TYPED_ACTIONS).read()) == rows_of(normalize_actions(everything))
+
+
+def test_ad_loads_cut_by_arrival_equal_one_load(tables, store):
+    clicks = tables.ad_clicks
+    early = F.col("received_time") < clicks.agg(F.percentile_approx("received_time", 0.5)).first()[0]
+    for load in (clicks.where(early), clicks.where(~early), clicks.where(early)):
+        ad_totals.store_daily_audiences(load, store)
+        ad_totals.store_city_totals(load, store)
+    reach = estimate_weekly_reach(store.table(ad_totals.DAILY_AUDIENCES).read())
+    assert rows_of(reach) == rows_of(estimate_weekly_reach(sketch_daily_audiences(clicks)))
+    assert rows_of(store.table(ad_totals.CITY_TOTALS).read()) == rows_of(count_per_city(clicks))
+
+
+def test_the_actions_of_leading_sessions_are_stored_once_each(tables, store):
+    reports.run_top_sessions(1, tables, store)
+    leading = store.table(results.TOP_SESSIONS).read()
+    assert leading.count() > leading.select("session_id").distinct().count() > 0
+    own = in_any_range(tables.log, [load_task(tables.tasks, 1)]).join(leading, "session_id", "left_semi")
+    assert rows_of(store.table(results.TOP_SESSION_DETAIL).read()) == rows_of(own.select(F.lit(1), *DETAIL_COLUMNS))

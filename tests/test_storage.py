@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from shoptrail import Database, DatabaseStore, ShopTables
@@ -17,9 +16,9 @@ from shoptrail.filesystem import FileSystem
 from shoptrail.jobs import results
 from shoptrail.jobs.publishing import publish_to_catalog, publish_to_database
 from shoptrail.jobs.reports import run_session_report
-from shoptrail.runtime import run_together, scratch_path
+from shoptrail.runtime import materialize, release, run_together, scratch_path
 from shoptrail.schemas import TASKS, USERS, SchemaError, TableSpec
-from shoptrail.sinks.folder import MicroBatch
+from shoptrail.sinks.folder import MicroBatch, WriteConflictError
 from shoptrail.sources.tables import read_table
 from tests.support import assert_matches_sql, frame, rows_of
 
@@ -27,11 +26,6 @@ NOTES = TableSpec("note", "task_id bigint, rank int, text string", partition_by=
 COUNTS = TableSpec("tally", "day string, place string, total bigint", key=("day", "place"), partition_by="day")
 
 
-@pytest.fixture
-def database() -> Database:
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-
 @pytest.fixture(params=["folder", "database"])
 def target(request, spark, store, database):
     return store if request.param == "folder" else DatabaseStore(spark, database)
@@ -113,16 +107,38 @@ def test_of_racing_writers_exactly_one_creates_a_file(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 25
 
 
-def test_upserts_match_null_keys_and_rewrite_only_their_partitions(spark, store):
+def test_swaps_match_null_keys_and_rewrite_only_their_partitions(spark, store):
     table = store.table(COUNTS)
-    table.upsert(frame(spark, COUNTS, [("2025-03-01", "a", 1), (None, None, 1), (None, "a", 1)]))
+    table.append(frame(spark, COUNTS, [("2025-03-01", "a", 1), (None, None, 1), (None, "a", 1)]))
     untouched = table.read(["2025-03-01"]).inputFiles()
-    table.upsert(frame(spark, COUNTS, [(None, None, 5)]))
+    changed = frame(spark, COUNTS, [(None, None, 5)])
+    table.swap(changed, changed)
     table.add_counts(frame(spark, COUNTS, [(None, None, 2), (None, "a", -1)]))
     assert rows_of(table.read()) == [(None, None, 7), ("2025-03-01", "a", 1)]
     assert table.read(["2025-03-01"]).inputFiles() == untouched
 
 
+def test_a_swap_refuses_to_lose_an_append_made_meanwhile(spark, store, monkeypatch):
+    table, row = store.table(COUNTS), frame(spark, COUNTS, [("2025-03-01", "a", 1)])
+    table.append(row)
+    write = table._write
+
+    def write_while_appending(rows):
+        store.table(COUNTS).append(row.withColumn("place", F.lit("b")))
+        return write(rows)
+
+    monkeypatch.setattr(table, "_write", write_while_appending)
+    with pytest.raises(WriteConflictError):
+        table.swap(row, row.withColumn("total", F.lit(5)))
+    assert rows_of(table.read(), "place", "total") == [("a", 1), ("b", 1)]
+
+
+def test_a_plain_parquet_read_fails_instead_of_mixing_versions(spark, store):
+    store.table(NOTES).append(frame(spark, NOTES, [(1, 1, "a")]))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(store.table(NOTES).path)
+
+
 def test_a_micro_batch_is_taken_once(spark, store):
     one = frame(spark, COUNTS, [("2025-03-01", "a", 1)])
     for number in (0, 1, 1):
@@ -246,3 +262,11 @@ def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
     first, second = scratch_path(spark, "test"), scratch_path(spark, "test")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def test_only_tables_that_this_run_materialized_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    frames = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3))
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in frames]
+    release(*frames)
+    assert [file.exists() for file in files] == [True, False]

@@ -8,22 +8,22 @@ from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail import ShopTables
+from shoptrail import DatabaseStore, ShopTables
 from shoptrail.jobs.ad_totals import CITY_TOTALS
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.tasks import Task
 from shoptrail.plans import available_queries, workspace
 from shoptrail.schemas import ACTION_LOG, AD_CLICKS, AD_MESSAGES, BANNED_USERS, INPUT_TABLES, SchemaError, TableSpec
+from shoptrail.sinks.database import DatabaseTable
 from shoptrail.sinks.folder import FolderTable
 from shoptrail.sources.streams import messages_from_records
 from shoptrail.streaming import ad_counts, browsing, follow_ups, sessions
-from shoptrail.streaming.ad_intake import clicks_from_messages
+from shoptrail.streaming.ad_intake import MESSAGE_QUARANTINE, clicks_from_messages, start_message_decoding
 from tests.awkward_shop import awkward_tables
-from tests.support import Rows, assert_matches_sql, frame, rows_of, to_arrow
+from tests.support import assert_matches_sql, assert_same_rows, facts, frame, rows_of
 
 STREAMED_TABLES = (ACTION_LOG, AD_CLICKS, AD_MESSAGES)
 STREAMING_QUERIES = [
@@ -31,6 +31,7 @@ STREAMING_QUERIES = [
     "ad_message_decode",
     "ad_click_dedup",
     "ad_realtime_report",
+    "ad_broker_to_database",
     "ad_user_click_counts",
     "ad_blacklist",
     "ad_blacklist_feedback",
@@ -47,24 +48,8 @@ STREAMING_QUERIES = [
     "stream_ad_conversions",
 ]
 NOON = datetime(2025, 3, 10, 12)
-
-
-class Inbox:
-    """A folder of tables that files keep arriving in."""
-
-    def __init__(self, folder: Path) -> None:
-        self.path = str(folder)
-        self._numbers = count()
-
-    def deliver(self, spec: TableSpec, rows: Rows) -> None:
-        table = Path(self.path, f"{spec.name}.parquet")
-        table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(to_arrow(spec, rows), table / f"{next(self._numbers)}.parquet")
-
-
-@pytest.fixture
-def inbox(tmp_path: Path) -> Inbox:
-    return Inbox(tmp_path / "inbox")
+REFUSED_MESSAGES = """SELECT ad_click_messages.*, status
+    FROM ad_click_messages JOIN decoded_messages USING (message_id) WHERE status != 'ok'"""
 
 
 @contextmanager
@@ -111,6 +96,46 @@ def test_shuffled_arrivals_and_a_stop_change_nothing(spark, inbox, store, monkey
     assert assert_matches_sql(query(spark, inbox.path), name, inbox.path) > 0
 
 
+def test_a_database_follows_the_broker_through_a_stop_and_a_replay(spark, inbox, store, database, monkeypatch):
+    query, tables = available_queries()["ad_broker_to_database"], awkward_tables(seed=2)
+    target, messages = DatabaseStore(spark, database, store.path), tables[AD_MESSAGES.name]
+    payload = '{{"click_time": "2025-03-10 12:00:00", "province": "{}", "user_id": 77, "ad_id": {}}}'
+
+    def burst(first_id: int, province: str, *ad_ids: int) -> list[tuple]:
+        return [(first_id + n, NOON, payload.format(province, ad_id)) for n, ad_id in enumerate(ad_ids)]
+
+    for spec in set(INPUT_TABLES) - {AD_MESSAGES}:
+        inbox.deliver(spec, tables[spec.name])
+    inbox.deliver(AD_MESSAGES, [*messages[::2], *burst(10_000, "North", 2, 3, *[1] * 19)])
+    query(spark, inbox.path, target=target)
+    inbox.deliver(AD_MESSAGES, [*messages[1::2], *burst(20_000, "North", 1, 4, 4), *burst(30_000, "North ", 2)])
+    upsert = DatabaseTable.upsert
+
+    def stop_after_last_table(table: DatabaseTable, rows) -> None:
+        upsert(table, rows)
+        if table.spec == MESSAGE_QUARANTINE:
+            raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(DatabaseTable, "upsert", stop_after_last_table)
+        query(spark, inbox.path, target=target)
+    before_replay = rows_of(ad_counts.read_report_tables(target))
+    after_replay = query(spark, inbox.path, target=target)
+    assert rows_of(after_replay) == before_replay
+    assert_matches_sql(after_replay, "ad_broker_to_database", inbox.path)
+    assert_same_rows(rows_of(target.table(MESSAGE_QUARANTINE).read()), facts(inbox.path, REFUSED_MESSAGES))
+
+
+def test_late_clicks_and_refused_messages_are_kept_whole(spark, store, awkward_dir):
+    tables = ShopTables.in_folder(spark, awkward_dir)
+    ad_counts.start_late_split(tables.stream(AD_CLICKS), store).awaitTermination()
+    start_message_decoding(tables.stream(AD_MESSAGES), store).awaitTermination()
+    late = "FROM ad_clicks WHERE user_id + ad_id IS NOT NULL AND received_time > click_time + INTERVAL 1 HOUR"
+    for spec, statement in ((ad_counts.LATE_CLICKS, late), (MESSAGE_QUARANTINE, REFUSED_MESSAGES)):
+        assert (expected := facts(awkward_dir, statement))
+        assert_same_rows(rows_of(store.table(spec).read()), expected)
+
+
 def test_a_backlog_is_taken_in_bounded_batches(spark, inbox, store, monkeypatch):
     monkeypatch.setattr("shoptrail.sources.streams.BATCH_BYTES_PER_PARTITION", 1)
     for click_id in range(3):
