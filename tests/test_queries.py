@@ -30,6 +30,17 @@ ORDERED_BY_KEY = [
     "stream_page_conversion",
     "top_session_paths",
 ]
+# One of each kind of job: a report, a load, a stream, two loops, a miner and two models.
+ALWAYS_ON_EMPTY = [
+    "session_report",
+    "late_action_backfill",
+    "ad_realtime_report",
+    "product_click_distance",
+    "page_removal_effect",
+    "frequent_page_sequences",
+    "user_segments",
+    "hourly_session_forecast",
+]
 
 
 def test_the_catalogue_describes_every_query():
@@ -56,8 +67,9 @@ def test_on_the_generated_shop(spark, name):
     assert assert_matches_sql(QUERIES[name](spark, data), name, data) > 0
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize(
+    "name", [name if name in ALWAYS_ON_EMPTY else pytest.param(name, marks=pytest.mark.exhaustive) for name in QUERIES]
+)
 def test_on_empty_tables(spark, tmp_path, name):
     rows = QUERIES[name](spark, write_tables(tmp_path)).collect()
     assert len(rows) == (6 if name == "approx_session_ratios" else 0)
