@@ -23,7 +23,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, generated, prose
 
 VOCABULARIES = (queries.COUNTING_VOCABULARY, queries.ENCODING_VOCABULARY)
 TEXTS = (*ODD_TEXTS, prose(1, 200), prose(1, 200), prose(2, 40_000), "xyz" * 30_000)
-FRAGMENTS = st.sampled_from([" ", " ", "\n", "\t", "\r", "'s", "'", "a", "The", "12", ".", "<|endoftext|>", " ", "\u0301"])
+FRAGMENTS = st.sampled_from([*"  \n\t\r'a.", "'s", "The", "12", "\u00a0", "<|endoftext|>", " ", "\u0301"])
 
 
 @cache
