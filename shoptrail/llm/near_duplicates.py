@@ -225,4 +225,5 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, settings: NearDuplicateS
 
     # Near copies compress so well that adaptive execution would otherwise put all tiles into a few tasks.
     placed = tiles.join(texts, "doc_id").repartition(shuffle_partitions(tiles.sparkSession), "tile")
-    return map_partitions(placed.sortWithinPartitions("tile"), compare, _LINKS)
+    # Which links are enough depends on the order, and a task that is run again must report the same ones.
+    return map_partitions(placed.sortWithinPartitions("tile", "doc_id"), compare, _LINKS)

@@ -8,7 +8,8 @@ can hold the array of a corpus. So it is built in shards, which equal windows ar
 2. A segment whose anchor occurs once in the corpus cannot repeat, and stays where it is.
 3. The others go to the shard of their anchor, where :mod:`shoptrail.llm.suffix_sort` orders their suffixes.
 
-Hashes only route. Whether two windows are equal is always decided on their bytes.
+Hashes only route. Whether two windows are equal is always decided on their bytes. Batches are formed in id order,
+so a task that is run again after a lost executor sends every row where it went the first time.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def _with_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "windows", "anchor", "hot"))).alias("segments")
     )
     routed = map_batches(
-        texts.join(per_document, "doc_id"),
+        texts.join(per_document, "doc_id").sortWithinPartitions("doc_id"),
         partial(_route_segments, length=length, shards=shards),
         "shard bigint, doc_id bigint, start int, end int, bytes binary",
     )
@@ -98,7 +99,7 @@ def _shared_segments(texts: DataFrame, length: int, shard_bytes: int) -> tuple[D
     An anchor is ``hot`` if its segments would fill a shard, or half of what a task should get.
     """
     segments = map_batches(
-        texts,
+        texts.sortWithinPartitions("doc_id"),
         partial(_list_segments, length=length),
         "anchor bigint, doc_id bigint, start int, windows int, copies int",
     )
@@ -179,7 +180,6 @@ def _route_segments(batch: pa.RecordBatch, length: int, shards: int) -> Columns:
             rows.append([(xxhash.xxh3_64_intdigest(piece) if hot else anchor) % shards, doc_id, start, end, piece])
         sent.add(piece)
 
-    batch = batch.sort_by("doc_id")
     segments = list(zip(*map(python_values, batch["segments"].flatten().flatten()), strict=True))
     texts = python_values(batch["text"].cast(pa.binary()))
     bounds = pairwise(python_values(batch["segments"].offsets))
