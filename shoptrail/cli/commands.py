@@ -147,6 +147,7 @@ LOADS: dict[str, Callable[[Invocation], object]] = {
     "typed-actions": lambda run: loading.store_typed_actions(run.load, run.folder),
     "clean-actions": lambda run: backfill.backfill_actions(run.load, run.folder),
     "sessions": lambda run: session_table.merge_session_load(run.load, run.folder),
+    "resolved-actions": lambda run: loading.store_resolved_actions(run.tables.log, run.tables.users, run.folder),
     "ad-totals": lambda run: ad_totals.store_city_totals(run.tables.ad_clicks, run.folder),
     "ad-bans": lambda run: ad_totals.apply_bans(run.tables.ad_clicks, run.tables.banned_users, run.folder),
     "ad-audiences": lambda run: ad_totals.store_daily_audiences(run.tables.ad_clicks, run.folder),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import parse_day
 from shoptrail.operators.actions import has_valid_date, normalize_actions, parse_log_lines
+from shoptrail.operators.identity import GUEST_NAME, SHARED_SESSION, resolve_guests
 from shoptrail.primitives.joins import without_keys
 from shoptrail.primitives.partitioning import fill_cores
 from shoptrail.runtime import cached
@@ -28,6 +29,7 @@ TYPED_ACTIONS = TableSpec(
 )
 # The rows behind the null date of the typed table, as they came.
 UNDATED_SOURCES = TableSpec("typed_action_undated", f"log_day date, {ACTION_LOG.ddl}", partition_by="log_day")
+RESOLVED_ACTIONS = TableSpec("resolved_action", f"{ACTION_LOG.ddl}, resolved_user_id bigint, basis string")
 
 
 def ingest_log_lines(lines: DataFrame, target: FolderStore) -> None:
@@ -57,6 +59,17 @@ def store_typed_actions(log: DataFrame, target: FolderStore) -> None:
     target.table(TYPED_ACTIONS).replace(normalize_actions(rows))
 
 
+def store_resolved_actions(
+    log: DataFrame,
+    users: DataFrame,
+    target: FolderStore,
+    guest_name: str = GUEST_NAME,
+    shared_session: str = SHARED_SESSION,
+) -> None:
+    """Store the log with the account behind each signed-out row. A rerun replaces the whole table."""
+    target.table(RESOLVED_ACTIONS).replace(resolve_guests(log, users, guest_name, shared_session))
+
+
 def set_aside(rows: DataFrame, dates: list[str], table: FolderTable) -> None:
     """Add unusable rows of a load with these valid ``dates`` to a side table, unless they are there already.
 

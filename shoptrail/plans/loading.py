@@ -82,6 +82,16 @@ def late_action_backfill(spark: SparkSession, data_dir: str, loads: int = 3) ->
     return backfill.summarize_backfill(store)
 
 
+def guest_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log with each signed-out action given to the account used in its session, and return it.
+
+    Shoppers browse before they sign in, and reports by user would miss that. ``basis`` says how a row was resolved.
+    """
+    tables, store = open_workspace(spark, data_dir)
+    loading.store_resolved_actions(tables.log, tables.users, store)
+    return store.table(loading.RESOLVED_ACTIONS).read()
+
+
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log day, the rows that are repeated, malformed or late, or refer to something unknown.
 

@@ -17,6 +17,7 @@ ORDERED_BY_KEY = [
     "ad_payment_attribution",
     "crawler_sessions",
     "frequent_page_sequences",
+    "guest_identity_stitching",
     "next_page_prediction",
     "ordered_page_funnel",
     "page_conversion",

@@ -122,3 +122,14 @@ def test_a_payment_is_timed_from_the_latest_order_before_it(run):
     log = [action(second, user_id=1, order_product_ids=ids) for second, ids in ((-61, "1,2"), (-60, "1"), (1, "3"))]
     log.append(action(user_id=1, pay_product_ids="1,2,3,3"))
     assert run("order_payment_delays", user_visit_action=log) == [(TODAY, 3, 2, 1, 2, 2, 60.5)]
+
+
+def test_a_guest_takes_the_account_before_and_only_else_the_one_after(run):
+    rows = [(0, 9), (1, 5), (1, 4), (1, None), (500, 9), (501, 3)]
+    log = [action(second, session_id="s", user_id=user) for second, user in rows]
+    log += [action(session_id="0" * 32, user_id=user) for user in (9, 1)] + [{"session_id": "s"}]
+    numbered = [row | {"page_id": number} for number, row in enumerate(log)]
+    found = run("guest_identity_stitching", user_visit_action=numbered, user_info=[{"user_id": 9, "username": "guest"}])
+    users, bases = zip(*(row[-2:] for row in sorted(found, key=lambda row: row[3])), strict=True)
+    assert users == (4, 5, 4, 4, 4, 3, None, 1, None)
+    assert bases == ("later", "own", "own", "earlier", "earlier", "own", "none", "own", "none")
