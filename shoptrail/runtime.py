@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -40,6 +41,7 @@ RECOMMENDED_SETTINGS = {
 
 # Where each frame that materialize() returned in this process is stored.
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def build_session(
@@ -92,6 +94,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     FileSystem(spark, path).remove_at_exit(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _scratch_tables[stored] = path
+    _intermediates.get([]).append(stored)
     return stored
 
 
@@ -105,6 +108,18 @@ def release(*frames: DataFrame) -> None:
             FileSystem(frame.sparkSession, path).remove(path)
 
 
+def materialize_outcome(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and release the scratch tables that it made on the way."""
+    outer = _intermediates.set(made := [])
+    try:
+        frame = build()
+    finally:
+        _intermediates.reset(outer)
+    outcome = materialize(frame)
+    release(*made)
+    return outcome
+
+
 def materialize_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, and evaluate the aggregates in ``metrics`` during the same pass."""
     observation = Observation()

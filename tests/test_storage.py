@@ -16,7 +16,7 @@ from shoptrail.filesystem import FileSystem
 from shoptrail.jobs import results
 from shoptrail.jobs.publishing import publish_to_catalog, publish_to_database
 from shoptrail.jobs.reports import run_session_report
-from shoptrail.runtime import materialize, release, run_together, scratch_path
+from shoptrail.runtime import materialize, materialize_outcome, release, run_together, scratch_path
 from shoptrail.schemas import TASKS, USERS, SchemaError, TableSpec
 from shoptrail.sinks.folder import MicroBatch, WriteConflictError
 from shoptrail.sources.tables import read_table
@@ -270,3 +270,15 @@ def test_only_tables_that_this_run_materialized_are_released(spark, tmp_path):
     files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in frames]
     release(*frames)
     assert [file.exists() for file in files] == [True, False]
+
+
+def test_an_outcome_outlives_the_steps_that_led_to_it(spark):
+    given, files = materialize(spark.range(3)), []
+
+    def build():
+        step = materialize(given.where("id > 0"))
+        files.extend(Path(file.removeprefix("file://")) for file in step.inputFiles())
+        return step
+
+    assert rows_of(materialize_outcome(build)) == [(1,), (2,)] and given.count() == 3
+    assert files and not any(file.exists() for file in files)
