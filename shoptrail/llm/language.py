@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.term_sums import FREQUENT_TERMS, count_terms, sum_over_terms
 from shoptrail.llm.words import Words
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, materialize_outcome
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -105,8 +105,8 @@ def keep_languages(
     Rows without an id are left out. Rows that share one all stay, unless one of them is rejected.
     """
     accepted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
-    judged = identify_languages(documents, model)
-    rejected = materialize(judged.where(~accepted | (F.col("score") < min_score)).select("doc_id"))
+    accepted &= F.col("score") >= min_score
+    rejected = materialize_outcome(lambda: identify_languages(documents, model).where(~accepted).select("doc_id"))
     identified = documents.where(F.col("doc_id").isNotNull())
     return identified.join(rejected, identified["doc_id"] == rejected["doc_id"], "left_anti")
 

@@ -31,7 +31,7 @@ from shoptrail.llm.probminhash import band_keys, shingle, signatures, similarity
 from shoptrail.llm.tables import one_row_per_id
 from shoptrail.primitives.graphs import connected_components
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.runtime import materialize, shuffle_partitions
+from shoptrail.runtime import materialize, materialize_outcome, shuffle_partitions
 
 _LINKS = "src bigint, dst bigint"
 
@@ -69,8 +69,8 @@ def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings
 def drop_near_duplicates(documents: DataFrame, settings: NearDuplicateSettings | None = None) -> DataFrame:
     """Keep the document with the smallest id in each class of :func:`near_duplicate_classes`, once."""
     documents = one_row_per_id(documents)
-    classes = _classes(documents.select("doc_id", "text"), settings or NearDuplicateSettings())
-    dropped = materialize(classes.where("doc_id != class_id").select("doc_id"))
+    texts, settings = documents.select("doc_id", "text"), settings or NearDuplicateSettings()
+    dropped = materialize_outcome(lambda: _classes(texts, settings).where("doc_id != class_id").select("doc_id"))
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
