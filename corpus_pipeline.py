@@ -17,7 +17,7 @@ from shoptrail.llm.near_duplicates import drop_near_duplicates
 from shoptrail.llm.queries import ENCODING_VOCABULARY, read_table
 from shoptrail.llm.repeated_spans import remove_repeated_spans
 from shoptrail.llm.tokenizer import Tokenizer
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written as Parquet under ``spark.checkpoint.dir`` and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(given)
     return docs
