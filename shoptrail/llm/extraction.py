@@ -33,7 +33,7 @@ _BLOCKS_AT_ONCE = 1 << 14
 
 
 def train_block_labeller(
-    pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, laid_out_pages: int = LAID_OUT_PAGES, epochs: int = 3
+    pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, laid_out_pages: int = LAID_OUT_PAGES, epochs: int = 6
 ) -> SequenceLabeller:
     """Fit the network to at most ``max_pages`` pages of up to 128 kB, and to other layouts of their paragraphs.
 
@@ -98,7 +98,10 @@ def _block_features(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.nd
     cells = rows_of(words.offsets) * WORD_FEATURES + (words.hashes() % WORD_FEATURES).view(np.int64)[words.codes]
     hashed = np.bincount(cells, minlength=len(blocks) * WORD_FEATURES).reshape(-1, WORD_FEATURES)
     steps = [moved > levels for moved in (closed, opened) for levels in range(3)]
-    shape = np.column_stack([np.minimum(depth, 8) / 8, np.log1p(np.minimum(lengths, 200)) / 3, link_share, *steps])
-    # Paths are scaled up so that, where markup is explicit, the network learns to trust it first.
-    features = np.hstack([2 * paths, shape, hashed / np.maximum(lengths, 1)[:, None]], dtype=np.float32)
-    return features, offsets_of([len(page) for page in pages])
+    sizes = [len(page) for page in pages]
+    page_names_article = np.repeat([any(block.path & ARTICLE for block in page) for page in pages], sizes)
+    extent = np.minimum(depth, 8) / 8, np.log1p(np.minimum(lengths, 200)) / 3
+    shape = np.column_stack([*extent, link_share, *steps, page_names_article])
+    # Paths are scaled up and the words of short blocks down, so that explicit markup outweighs a chance collision.
+    features = np.hstack([2 * paths, shape, hashed / (lengths[:, None] + 4)], dtype=np.float32)
+    return features, offsets_of(sizes)

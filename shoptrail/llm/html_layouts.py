@@ -38,10 +38,12 @@ class _Layout:
     def __init__(self, paragraphs: Sequence[str], seed: int) -> None:
         self._paragraphs, self._random = paragraphs, random.Random(seed)
         self._marked = self._chance(0.7)
-        self._tag_share = self._random.choice((0.0, 0.7, 1.0))
+        self._names_article = self._marked and self._chance(0.85)
+        self._tag_share, self._unnamed_share = self._random.choice((0.0, 0.7, 1.0)), 0.0
 
     def page(self) -> str:
-        before = self._some(0.6, self._header, self._menu, self._notice, self._advert)
+        if self._chance(0.08):
+            return self._wrap(self._random.choice(("", "p", "body")), _ARTICLE_MARK + self._words(1, 40))
         after = self._some(0.4, self._comments, self._sidebar, self._form, self._advert)
         columns = [self._some(0.25, self._sidebar), self._article() + after, self._some(0.3, self._sidebar)]
         if self._chance(0.15):
@@ -49,8 +51,12 @@ class _Layout:
         else:
             wrappers = ("", "div", "main", "div id=content") if self._marked else ("", "div")
             middle = self._wrap(self._random.choice(wrappers), "".join(columns))
+        # Around an article that is named as such, the other parts need no names of their own.
+        self._unnamed_share = 0.4 * self._names_article
+        before = self._some(self._random.choice((0.3, 0.7)), self._header, self._menu, self._notice, self._advert)
         page = before + middle + self._some(0.85, self._footer) + self._some(0.2, self._notice)
-        return f"<html><body>{self._wrap('div', page) if self._chance(0.4) else page}</body></html>"
+        page = self._wrap("div", page) if self._chance(0.4) else page
+        return self._wrap("html", self._wrap("body", page)) if self._chance(0.8) else page
 
     def _article(self) -> str:
         title = self._wrap(self._random.choice(("h1", "h1", "h2")), _ARTICLE_MARK + self._words(1, 12))
@@ -63,9 +69,13 @@ class _Layout:
         if not self._marked:
             return self._wrap(self._random.choice(("div", "div", "")), "".join(parts))
         parts.append(self._some(0.12, self._comments, self._footer, self._menu))
+        if not self._names_article:
+            return self._wrap("div", "".join(parts))
+        if self._chance(0.1):
+            return self._wrap("main", "".join(parts))
         if self._chance(0.15):
             return self._wrap("article", self._wrap("header", parts[0]) + self._wrap("section", "".join(parts[1:])))
-        return self._part("content", "".join(parts)) if self._chance(0.8) else self._wrap("div", "".join(parts))
+        return self._part("content", "".join(parts))
 
     def _paragraph(self) -> str:
         text = self._prose() if self._chance(0.7) else self._words(8, 60)
@@ -74,7 +84,9 @@ class _Layout:
     def _article_extra(self) -> str:
         outer, _, inner = self._random.choice(_ARTICLE_EXTRAS).rpartition(">")
         count = self._random.randint(2, 4) if inner in ("li", "td") else 1
-        return self._wrap(outer, "".join(self._wrap(inner, _ARTICLE_MARK + self._words(1, 14)) for _ in range(count)))
+        link = "a href=/" if self._names_article and self._chance(0.3) else ""
+        items = (self._wrap(inner, self._wrap(link, _ARTICLE_MARK + self._words(1, 14))) for _ in range(count))
+        return self._wrap(outer, "".join(items))
 
     def _header(self) -> str:
         tag = self._random.choice(("h1", "div", "p"))
@@ -115,7 +127,7 @@ class _Layout:
         return self._part("footer", self._links(2) * self._chance(0.4) + text)
 
     def _part(self, kind: str, inner: str) -> str:
-        if not self._marked:
+        if not self._marked or self._chance(self._unnamed_share):
             return self._wrap("div", inner)
         if kind in _TAGS and self._chance(self._tag_share):
             return self._wrap(_TAGS[kind], inner)

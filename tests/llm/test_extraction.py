@@ -95,6 +95,12 @@ def test_the_article_is_found_in_layouts_that_no_training_page_has(spark, labell
     assert [row.text for row in by_id(extract_main_text(pages(spark, contents), labeller))] == [" ".join(ARTICLE)] * 3
 
 
+def test_bare_text_is_the_article_unless_the_page_names_another(spark, labeller):
+    beside = f"<div>{prose(7, 12)}</div><article><p>{ARTICLE[1]}</article><div><p>{prose(8, 30)}</div>"
+    found = by_id(extract_main_text(pages(spark, [ARTICLE[1], "<p>Hello world</p>", beside]), labeller))
+    assert [row.text for row in found] == [ARTICLE[1], "Hello world", ARTICLE[1]]
+
+
 def test_empty_pages_give_empty_texts_and_long_ones_are_read_whole(spark, labeller):
     paragraphs = [prose(seed, 12) + " 🙂" for seed in range(20_000)]
     long_page = f"<nav><ul>{LINKS}</ul></nav><article><p>{'<p>'.join(paragraphs)}</article><footer>end</footer>"
