@@ -12,13 +12,13 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.llm.arrays import python_values
 from shoptrail.llm.term_sums import FREQUENT_TERMS, count_terms, sum_over_terms
 from shoptrail.llm.words import Words
 from shoptrail.runtime import materialize, materialize_outcome
@@ -28,7 +28,7 @@ LONGEST_NGRAM = 4
 # What a language lacks counts as this much rarer than one occurrence in the largest language.
 UNSEEN_DISCOUNT = 5.0
 # Longer runs of letters, as in scripts without spaces, are cut into several words.
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,31}")
+LONGEST_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -112,12 +112,11 @@ def keep_languages(
 
 
 def _letter_words(texts: pa.Array) -> Words:
-    return Words.split(texts).expand(_letter_runs)
-
-
-@lru_cache(maxsize=1 << 18)
-def _letter_runs(word: str) -> tuple[str, ...]:
-    return tuple(_WORD.findall(unicodedata.normalize("NFC", word.lower())))
+    """The runs of letters, with their marks, in lower case."""
+    composed = [unicodedata.normalize("NFC", text or "") for text in python_values(texts)]
+    spaced = Words.split(pc.utf8_lower(pa.array(composed, pa.string())))
+    bounded = pc.replace_substring_regex(spaced.distinct, f".{{{LONGEST_WORD}}}", r"\0 ")
+    return spaced.replace(Words.of_pieces(pc.split_pattern_regex(bounded, r"(?:^\pM|[^\pL\pM])\PL*")))
 
 
 def _with_ngrams(words: DataFrame, lengths: Iterable[int]) -> DataFrame:

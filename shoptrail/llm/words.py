@@ -29,7 +29,11 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array) -> Words:
         """Split at ASCII white space. A null text has no words."""
-        pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+        return cls.of_pieces(pc.ascii_split_whitespace(texts.fill_null("")))
+
+    @classmethod
+    def of_pieces(cls, pieces: pa.ListArray) -> Words:
+        """The non-empty strings of each list."""
         words = cls.of(pieces.flatten(), pieces.offsets.to_numpy())
         empty = np.flatnonzero(words.codes == pc.index(words.distinct, "").as_py())
         return cls(words.distinct, np.delete(words.codes, empty), words.offsets - np.searchsorted(empty, words.offsets))
@@ -42,7 +46,10 @@ class Words:
     def expand(self, parts_of: Callable[[str], Sequence], part_type: pa.DataType | None = None) -> Words:
         """Replace each word by any number of parts, which are strings unless ``part_type`` says otherwise."""
         lists = pa.array(list(map(parts_of, python_values(self.distinct))), pa.list_(part_type or pa.string()))
-        parts = Words.of(lists.flatten(), lists.offsets.to_numpy())
+        return self.replace(Words.of(lists.flatten(), lists.offsets.to_numpy()))
+
+    def replace(self, parts: Words) -> Words:
+        """Replace each word by its parts, given as one text per distinct word."""
         counts = np.diff(parts.offsets)[self.codes]
         codes = parts.codes[ranges(parts.offsets[self.codes], counts)]
         return Words(parts.distinct, codes, offsets_of(counts)[self.offsets])
