@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import python_values
+from shoptrail.llm.tables import freeing_shuffles
 from shoptrail.llm.term_sums import FREQUENT_TERMS, count_terms, sum_over_terms
 from shoptrail.llm.words import Words
 from shoptrail.runtime import materialize, materialize_outcome
@@ -40,6 +41,7 @@ class LanguageModel:
     ngrams: DataFrame
 
     @classmethod
+    @freeing_shuffles()
     def train(cls, labelled: DataFrame) -> LanguageModel:
         """Count all words of all rows that have a ``text`` and a ``lang``. A repeated row counts each time."""
         labelled = labelled.select("text", "lang").dropna()
@@ -50,6 +52,7 @@ class LanguageModel:
         ngrams = materialize(ngrams.agg(F.sum("count").alias("count")))
         return cls(languages, _gains(words.withColumn("n", F.lit(0))), _gains(ngrams))
 
+    @freeing_shuffles()
     def score_words(self, words: DataFrame) -> DataFrame:
         """The ``value`` for each ``slot`` of each distinct ``term``, whether it is known or not."""
         looked_up = materialize(words.join(self.words, "term", "left"))

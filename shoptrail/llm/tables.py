@@ -1,11 +1,15 @@
-"""Table steps that several operators start with."""
+"""Table steps that several operators share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _DRAWS = 1 << 62
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -37,3 +41,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+@contextmanager
+def freeing_shuffles() -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, and not whenever garbage happens to be collected.
+
+    This suits steps whose results are stored, since those never read their shuffles again.
+    """
+    settings = SparkSession.active().conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
