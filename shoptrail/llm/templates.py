@@ -8,7 +8,6 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import regex
 import xxhash
 
 from shoptrail.llm.arrays import mix, window_hashes
-from shoptrail.llm.words import Words
+from shoptrail.llm.words import Words, cached_for_short_words
 
 WORD, NUMBER, NAME, UNIT = range(4)
 KIND_BITS = 3
@@ -88,7 +87,7 @@ def readings(texts: pa.Array) -> Iterator[Reading]:
     yield Reading(True, np.delete(tokens, continued), words.offsets - np.searchsorted(continued, words.offsets))
 
 
-@lru_cache(maxsize=1 << 18)
+@cached_for_short_words
 def _tokens(word: str) -> tuple[int, ...]:
     bare = word.rstrip(".,")
     if bare.isascii() and bare.isalpha():

@@ -16,9 +16,8 @@ import tokenizers
 
 from shoptrail.llm.arrays import as_lists, python_values, utf8_bytes
 from shoptrail.llm.prefix_encoder import PrefixEncoder
-from shoptrail.llm.words import Words
+from shoptrail.llm.words import Words, cached_for_short_words
 
-_CACHED_WORDS = 1 << 18
 # Put before a special token's text, to tell it from other pre-tokens. The byte alphabet has no plain space.
 _SPECIAL = " "
 # First bytes of the white space characters beyond ASCII.
@@ -37,8 +36,8 @@ class Tokenizer:
         self._special_ids = {token.content: id_ for id_, token in self._library.get_added_tokens_decoder().items()}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._cached_pre_tokens = lru_cache(_CACHED_WORDS)(self._pre_tokens)
-        self._cached_ids = lru_cache(_CACHED_WORDS)(self._ids)
+        self._cached_pre_tokens = cached_for_short_words(self._pre_tokens)
+        self._cached_ids = cached_for_short_words(self._ids)
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> Tokenizer:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ import xxhash
 
 from shoptrail.llm.arrays import offsets_of, python_values, ranges
 
+CACHED_WORDS = 1 << 18
+LONGEST_CACHED_WORD = 24
+
 
 @dataclass(frozen=True)
 class Words:
@@ -60,3 +64,9 @@ class Words:
         keys = np.repeat(groups.astype(np.int64) * size, np.diff(self.offsets)) + self.codes
         keys, counts = np.unique(keys, return_counts=True)
         return *np.divmod(keys, size), counts
+
+
+def cached_for_short_words(parts_of: Callable[[str], Sequence]) -> Callable[[str], Sequence]:
+    """Remember results across batches in bounded memory. In a script without spaces, a word may be a whole page."""
+    cached = lru_cache(CACHED_WORDS)(parts_of)
+    return lambda word: cached(word) if len(word) <= LONGEST_CACHED_WORD else parts_of(word)
