@@ -38,6 +38,7 @@ MAX_ANCHOR_BYTES = 32
 _WINDOWS_AT_ONCE = 1 << 15
 # Below this many segments an anchor burdens no task, however small the corpus.
 _MIN_HOT_SEGMENTS = 256
+_PERIODS_PER_SEGMENT = 64
 
 
 def find_repeated_spans(
@@ -119,6 +120,16 @@ def _shared_segments(texts: DataFrame, length: int, shard_bytes: int) -> tuple[D
 def _list_segments(batch: pa.RecordBatch, length: int) -> Columns:
     """Cut a batch into segments. The first with each anchor has the batch's number of ``copies``, the rest 0."""
     data, offsets = utf8_bytes(batch["text"])
+    rows, starts, windows, anchors = _join_periodic(*_cut_at_anchor_changes(data, offsets, length))
+    _, firsts, counts = np.unique(anchors, return_index=True, return_counts=True)
+    copies = np.zeros(len(anchors), np.int32)
+    copies[firsts] = counts
+    doc_ids = batch["doc_id"].take(rows)
+    return {"anchor": anchors, "doc_id": doc_ids, "start": starts, "windows": windows, "copies": copies}
+
+
+def _cut_at_anchor_changes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """For each segment: its text, its start in that text, its number of windows and its anchor."""
     # Windows that reach into the next document get segments of their own, which are dropped below.
     forced_cuts = np.union1d(offsets, offsets - length + 1)
     window_count = len(data) - length + 1
@@ -134,12 +145,17 @@ def _list_segments(batch: pa.RecordBatch, length: int) -> Columns:
     windows = np.diff(starts, append=window_count)
     rows = np.searchsorted(offsets, starts, side="right") - 1
     inside = starts + length <= offsets[rows + 1]
-    starts, anchors, windows, rows = starts[inside], anchors[inside], windows[inside], rows[inside]
-    _, firsts, counts = np.unique(anchors, return_index=True, return_counts=True)
-    copies = np.zeros(len(anchors), np.int32)
-    copies[firsts] = counts
-    doc_ids = batch["doc_id"].take(rows)
-    return {"anchor": anchors, "doc_id": doc_ids, "start": starts - offsets[rows], "windows": windows, "copies": copies}
+    return rows[inside], (starts - offsets[rows])[inside], windows[inside], anchors[inside]
+
+
+def _join_periodic(
+    rows: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchors: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Join segments deep within a periodic stretch, which would otherwise have one for each period."""
+    numbers = np.arange(len(rows))
+    period = numbers - np.maximum.accumulate(numbers * (run_heads(rows) | run_heads(anchors)))
+    kept = np.flatnonzero((period < _PERIODS_PER_SEGMENT) | (period % _PERIODS_PER_SEGMENT == 0))
+    return rows[kept], starts[kept], np.add.reduceat(windows, kept), anchors[kept]
 
 
 def _choose_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

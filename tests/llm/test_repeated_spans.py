@@ -71,6 +71,11 @@ def test_cut_texts_keep_whole_characters_and_emptied_documents_go(spark):
     assert [tuple(row) for row in cut] == [(0, texts[0]), (1, "before  after"), (3, None), (4, "")]
 
 
+def test_a_very_long_periodic_text_keeps_its_first_period(spark):
+    found = by_id(find_repeated_spans(documents(spark, ["a" * 5_000_000, "word " * 400_000])))
+    assert [bytes(row.kept) for row in found] == [b"a", b"word "]
+
+
 def test_too_short_a_length_is_refused(spark):
     with pytest.raises(ValueError, match="at least 8"):
         find_repeated_spans(documents(spark, ["text"]), length=7)
