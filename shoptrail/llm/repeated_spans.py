@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import GOLDEN, mix, offsets_of, python_values, ranges, run_heads, utf8_bytes
 from shoptrail.llm.batches import Columns, map_batches, map_groups
 from shoptrail.llm.suffix_sort import BUCKET_KEY_BYTES, SuffixSorter
-from shoptrail.llm.tables import one_row_per_id, unused_name
+from shoptrail.llm.tables import freeing_shuffles, one_row_per_id, unused_name
 from shoptrail.primitives.joins import lookup_join
 from shoptrail.runtime import materialize, materialize_observing, shuffle_partitions
 
@@ -94,6 +94,7 @@ def _with_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     return texts.join(_merge_spans(repeats), "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
+@freeing_shuffles()
 def _shared_segments(texts: DataFrame, length: int, shard_bytes: int) -> tuple[DataFrame, int]:
     """The segments whose anchor occurs more than once, and the number of shards that they need.
 
