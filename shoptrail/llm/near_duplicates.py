@@ -87,9 +87,9 @@ def _classes(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     settled = materialize(connected_components(_links_to_centres(members, candidates, settings)))
-    unsettled = materialize(_in_mixed_buckets(_relabel(members.withColumn("class_id", F.col("doc_id")), settled)))
+    unsettled = _in_mixed_buckets(_relabel(members.withColumn("class_id", F.col("doc_id")), settled))
     hopeless = _too_distinctive(candidates.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi"), settings)
-    tiles = _tiles(materialize(unsettled.join(hopeless, "doc_id", "left_anti")), settings)
+    tiles = _tiles(_in_mixed_buckets(materialize(unsettled.join(hopeless, "doc_id", "left_anti"))), settings)
     joined = connected_components(_links_in_tiles(tiles, candidates, settings))
 
     classes = representatives.select("fingerprint", F.col("doc_id").alias("class_id"))
@@ -136,7 +136,10 @@ def _links_to_centres(members: DataFrame, texts: DataFrame, settings: NearDuplic
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, and whether each is in its bucket's ``largest`` class."""
+    """The members of buckets with several classes, and whether each is in its bucket's ``largest`` class.
+
+    They are stored, or a later step by bucket would reuse this join's partitions and keep Spark from splitting them.
+    """
     mixed = (
         members.groupBy("bucket", "class_id")
         .count()
@@ -144,9 +147,8 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("classes"), F.max(F.struct("count", "class_id"))["class_id"].alias("largest_class"))
         .where("classes > 1")
     )
-    return lookup_join(members, mixed, "bucket").select(
-        "bucket", "doc_id", "class_id", "shingles", (F.col("class_id") == F.col("largest_class")).alias("largest")
-    )
+    marked = lookup_join(members, mixed, "bucket").withColumn("largest", F.col("class_id") == F.col("largest_class"))
+    return materialize(marked.select("bucket", "doc_id", "class_id", "shingles", "largest"))
 
 
 def _too_distinctive(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -178,7 +180,7 @@ def _tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     A bucket's largest class gets blocks of its own, which need not meet each other. Buckets with the same members
     get the same tiles.
     """
-    members, largest = _in_mixed_buckets(members), F.col("largest")
+    largest = F.col("largest")
 
     def blocks_for(chosen: Column) -> Column:
         documents, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("shingles")))
