@@ -46,6 +46,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(columns, layout).to_batches()
+        # Workers are kept for later tasks, and an idle one should not sit on its peak.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

@@ -25,12 +25,13 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer, *, with_decoded
     No token is added, and nothing is cut or padded. ``with_decoded`` adds the text that the ids decode to as
     ``decoded``, which shows what the vocabulary loses.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = tokenizer.encode(batch["text"])
+        ids, offsets = shared.value.encode(batch["text"])
         packed = [ids[start:end].astype(ID_TYPE).tobytes() for start, end in pairwise(offsets)]
         columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "token_ids": packed}
-        return columns | {"decoded": tokenizer.decode(ids, offsets)} if with_decoded else columns
+        return columns | {"decoded": shared.value.decode(ids, offsets)} if with_decoded else columns
 
     layout = "doc_id bigint, n_tokens bigint, token_ids binary" + (", decoded string" if with_decoded else "")
     return map_batches(documents.select("doc_id", "text"), encode, layout)
@@ -38,11 +39,13 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer, *, with_decoded
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """For each row: ``doc_id`` and the ``text`` of its ``token_ids``, which is empty if they are null."""
+    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(batch: pa.RecordBatch) -> Columns:
         data, offsets = utf8_bytes(batch["token_ids"])
         if (offsets % ID_TYPE.itemsize).any():
             raise ValueError("token_ids must hold whole 32-bit integers")
-        return {"doc_id": batch["doc_id"], "text": tokenizer.decode(data.view(ID_TYPE), offsets // ID_TYPE.itemsize)}
+        texts = shared.value.decode(data.view(ID_TYPE), offsets // ID_TYPE.itemsize)
+        return {"doc_id": batch["doc_id"], "text": texts}
 
     return map_batches(encoded.select("doc_id", "token_ids"), decode, "doc_id bigint, text string")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import matrix_as_lists, ranges
 from shoptrail.llm.batches import Columns, map_partitions
 from shoptrail.llm.tables import one_row_per_id
-from shoptrail.llm.templates import KIND_BITS, NAME, WORD, readings
+from shoptrail.llm.templates import KIND_BITS, NAME, WORD, read_batches
 from shoptrail.runtime import materialize, materialize_observing
 
 # The filter has about four 64-bit cells per window, and 32 MB at most.
@@ -99,21 +99,20 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Da
 
 def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for reading in readings(batch["text"]):
-                sizes = np.diff(reading.offsets)
-                widths = np.where(sizes < settings.min_item_tokens, 0, np.minimum(sizes, settings.window))
-                for width in np.setdiff1d(widths, 0).tolist():
-                    starts = ranges(reading.offsets[:-1], np.where(widths == width, sizes - width + 1, 0))
-                    starts, rows, tokens = reading.windows_at(starts, width)
-                    yield {
-                        "key": reading.window_keys(width)[starts].view(np.int64),
-                        "item_id": batch["item_id"].take(rows),
-                        "masked": np.full(len(rows), reading.masked),
-                        "item_size": sizes[rows],
-                        "item_start": starts - reading.offsets[rows],
-                        "item_tokens": matrix_as_lists(tokens.view(np.int64)),
-                    }
+        for batch, reading in read_batches(batches):
+            sizes = np.diff(reading.offsets)
+            widths = np.where(sizes < settings.min_item_tokens, 0, np.minimum(sizes, settings.window))
+            for width in np.setdiff1d(widths, 0).tolist():
+                starts = ranges(reading.offsets[:-1], np.where(widths == width, sizes - width + 1, 0))
+                starts, rows, tokens = reading.windows_at(starts, width)
+                yield {
+                    "key": reading.window_keys(width)[starts].view(np.int64),
+                    "item_id": batch["item_id"].take(rows),
+                    "masked": np.full(len(rows), reading.masked),
+                    "item_size": sizes[rows],
+                    "item_start": starts - reading.offsets[rows],
+                    "item_tokens": matrix_as_lists(tokens.view(np.int64)),
+                }
 
     item_id = items.schema["item_id"].dataType.simpleString()
     layout = f"key bigint, item_id {item_id}, masked boolean, item_size int, item_start int, item_tokens array<bigint>"
@@ -135,19 +134,18 @@ def _document_windows(texts: DataFrame, bit_filter: np.ndarray, widths: list[int
     shared = texts.sparkSession.sparkContext.broadcast(bit_filter)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for reading in readings(batch["text"]):
-                for width in widths:
-                    keys = reading.window_keys(width).view(np.int64)
-                    cells = shared.value[keys & (len(shared.value) - 1)]
-                    passing = (cells >> (keys >> 58 & 63)) & (cells >> (keys >> 52 & 63)) & 1
-                    starts, rows, tokens = reading.windows_at(np.flatnonzero(passing), width)
-                    yield {
-                        "key": keys[starts],
-                        "doc_id": batch["doc_id"].take(rows),
-                        "start": starts - reading.offsets[rows],
-                        "tokens": matrix_as_lists(tokens.view(np.int64)),
-                    }
+        for batch, reading in read_batches(batches):
+            for width in widths:
+                keys = reading.window_keys(width).view(np.int64)
+                cells = shared.value[keys & (len(shared.value) - 1)]
+                passing = (cells >> (keys >> 58 & 63)) & (cells >> (keys >> 52 & 63)) & 1
+                starts, rows, tokens = reading.windows_at(np.flatnonzero(passing), width)
+                yield {
+                    "key": keys[starts],
+                    "doc_id": batch["doc_id"].take(rows),
+                    "start": starts - reading.offsets[rows],
+                    "tokens": matrix_as_lists(tokens.view(np.int64)),
+                }
 
     return map_partitions(texts, windows, "key bigint, doc_id bigint, start int, tokens array<bigint>")
 

@@ -6,7 +6,7 @@ A token is a 64-bit hash of its case-folded text, whose lowest bits give its kin
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,9 +77,15 @@ class Reading:
         return starts[telling], rows[telling], tokens[telling]
 
 
-def readings(texts: pa.Array) -> Iterator[Reading]:
+def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Reading]]:
+    """Each batch with each reading of its ``text``. Words are remembered until the last batch."""
+    tokens_of = cached_for_short_words(_tokens)
+    return ((batch, reading) for batch in batches for reading in _readings(batch["text"], tokens_of))
+
+
+def _readings(texts: pa.Array, tokens_of: Callable[[str], Sequence[int]]) -> Iterator[Reading]:
     """The literal reading, which no change of case affects, and the template, where adjacent names are one slot."""
-    words = Words.split(texts).expand(_tokens, pa.uint64())
+    words = Words.split(texts).expand(tokens_of, pa.uint64())
     tokens = words.distinct.to_numpy()[words.codes]
     yield Reading(False, tokens, words.offsets)
     names = tokens & KIND_BITS == NAME
@@ -87,7 +93,6 @@ def readings(texts: pa.Array) -> Iterator[Reading]:
     yield Reading(True, np.delete(tokens, continued), words.offsets - np.searchsorted(continued, words.offsets))
 
 
-@cached_for_short_words
 def _tokens(word: str) -> tuple[int, ...]:
     bare = word.rstrip(".,")
     if bare.isascii() and bare.isalpha():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import Columns, map_batches
 from shoptrail.llm.term_sums import FREQUENT_TERMS, sum_over_terms
 from shoptrail.llm.tokenizer import Tokenizer
+from shoptrail.llm.words import Words
 
 
 def count_tokens(documents: DataFrame, tokenizer: Tokenizer, frequent_terms: int = FREQUENT_TERMS) -> DataFrame:
@@ -17,12 +18,16 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, frequent_terms: int
     Merges never cross pre-tokens. So each distinct pre-token of the corpus is split into pieces once, and the number
     of pieces is joined to each document's pre-token frequencies. A special token within a text counts as one.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def pre_tokenize(texts: pa.Array) -> Words:
+        return shared.value.pre_tokenize(texts)
 
     def count_pieces(batch: pa.RecordBatch) -> Columns:
-        return {"term": batch["term"], "value": tokenizer.count_pieces(batch["term"])}
+        return {"term": batch["term"], "value": shared.value.count_pieces(batch["term"])}
 
     def pieces_of(pre_tokens: DataFrame) -> DataFrame:
         return map_batches(pre_tokens, count_pieces, "term string, value int").withColumn("slot", F.lit(0))
 
-    counted = sum_over_terms(documents, tokenizer.pre_tokenize, pieces_of, frequent_terms=frequent_terms)
+    counted = sum_over_terms(documents, pre_tokenize, pieces_of, frequent_terms=frequent_terms)
     return counted.select("doc_id", "n_bytes", F.col("sums")[0].cast("bigint").alias("n_tokens"))

@@ -6,7 +6,7 @@ import json
 import os
 import re
 import string
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,10 @@ _PROBE = "It's 1,234.5 km (roughly)!  Two\n\nlines:\ttab \n end-to-end, naïve.\
 
 
 class Tokenizer:
-    """A vocabulary with its rules for splitting text. It builds its tables once per process that it is sent to."""
+    """A vocabulary with its rules for splitting text.
+
+    Send it to tasks as a broadcast. A worker then builds its tables once, and drops them when it turns to other work.
+    """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
@@ -47,7 +50,7 @@ class Tokenizer:
         return tokenizer
 
     def __reduce__(self) -> tuple:
-        return _shared_tokenizer, (self._definition,)
+        return Tokenizer, (self._definition,)
 
     def pre_tokenize(self, texts: pa.Array) -> Words:
         """The pre-tokens of each text: its special tokens, and the stretches that merges never cross."""
@@ -139,8 +142,3 @@ class Tokenizer:
         words = self._pre_tokenizer and self.pre_tokenize(pa.array([_PROBE]))
         if not words or tuple(python_values(words.distinct.take(words.codes))) != self._pre_tokens(_PROBE):
             raise ValueError("pre-tokens must end before white space and between letters and punctuation")
-
-
-@lru_cache(maxsize=1)
-def _shared_tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer(definition)
