@@ -6,6 +6,8 @@ training loaders map into memory; ``numpy.frombuffer(token_ids, "<u4")`` reads i
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail.llm.arrays import utf8_bytes
-from shoptrail.llm.batches import Columns, map_batches
+from shoptrail.llm.batches import Columns, map_batches, map_partitions
 from shoptrail.llm.tokenizer import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
+# The vocabulary's tables take much of a worker's memory, so each batch is encoded in this many parts.
+_PARTS = 4
 
 
 def encode_documents(documents: DataFrame, tokenizer: Tokenizer, *, with_decoded: bool = False) -> DataFrame:
@@ -34,7 +38,7 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer, *, with_decoded
         return columns | {"decoded": shared.value.decode(ids, offsets)} if with_decoded else columns
 
     layout = "doc_id bigint, n_tokens bigint, token_ids binary" + (", decoded string" if with_decoded else "")
-    return map_batches(documents.select("doc_id", "text"), encode, layout)
+    return map_partitions(documents.select("doc_id", "text"), lambda batches: map(encode, _in_parts(batches)), layout)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -49,3 +53,9 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return {"doc_id": batch["doc_id"], "text": texts}
 
     return map_batches(encoded.select("doc_id", "token_ids"), decode, "doc_id bigint, text string")
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = math.ceil(len(batch) / _PARTS)
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows or 1))

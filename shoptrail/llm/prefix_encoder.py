@@ -36,7 +36,7 @@ class PrefixEncoder:
         self._parts = [None] * self._first_merged + list(self._merged)
         self._ids = [vocabulary[name] for name in numbers]
         self._sizes = [len(spelling) for spelling in spellings]
-        self._compatible = lru_cache(maxsize=1 << 17)(self._stay_apart)
+        self._compatible = lru_cache(maxsize=1 << 15)(self._stay_apart)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token in self._reachable_tokens():
             self._automaton.add_word(spellings[token], token)

@@ -6,6 +6,7 @@ import json
 import os
 import re
 import string
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -40,7 +41,7 @@ class Tokenizer:
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._cached_pre_tokens = cached_for_short_words(self._pre_tokens)
-        self._cached_ids = cached_for_short_words(self._ids)
+        self._cached_ids = cached_for_short_words(self._packed_ids)
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> Tokenizer:
@@ -63,8 +64,11 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the offsets at which each text's ids start."""
-        tokens = self._chunks(texts).expand(self._cached_ids, pa.uint32())
-        return tokens.distinct.to_numpy()[tokens.codes], tokens.offsets
+        chunks = self._chunks(texts)
+        packed = pa.array(list(map(self._cached_ids, python_values(chunks.distinct))), pa.binary())
+        data, offsets = utf8_bytes(packed.take(chunks.codes))
+        ids = data.view(np.uint32)
+        return ids, offsets[chunks.offsets] // ids.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of ids as :meth:`encode` returns them. Special tokens are spelled out, unknown ids skipped."""
@@ -111,11 +115,11 @@ class Tokenizer:
                 found += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(self._normalize(part))]
         return tuple(found)
 
-    def _ids(self, text: str) -> tuple[int, ...]:
+    def _packed_ids(self, text: str) -> bytes:
         ids = []
         for word in self._pre_tokens(text):
             ids += [self._special_ids[word[1:]]] if word.startswith(_SPECIAL) else self._encoder.encode(word)
-        return tuple(ids)
+        return array("I", ids).tobytes()
 
     @cached_property
     def _encoder(self) -> PrefixEncoder:
