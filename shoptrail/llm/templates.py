@@ -6,7 +6,7 @@ A token is a 64-bit hash of its case-folded text, whose lowest bits give its kin
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import regex
 import xxhash
 
 from shoptrail.llm.arrays import mix, window_hashes
-from shoptrail.llm.words import Words, cached_for_short_words
+from shoptrail.llm.words import Words
 
 WORD, NUMBER, NAME, UNIT = range(4)
 KIND_BITS = 3
@@ -78,14 +78,13 @@ class Reading:
 
 
 def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Reading]]:
-    """Each batch with each reading of its ``text``. Words are remembered until the last batch."""
-    tokens_of = cached_for_short_words(_tokens)
-    return ((batch, reading) for batch in batches for reading in _readings(batch["text"], tokens_of))
+    """Each batch with each reading of its ``text``."""
+    return ((batch, reading) for batch in batches for reading in _readings(batch["text"]))
 
 
-def _readings(texts: pa.Array, tokens_of: Callable[[str], Sequence[int]]) -> Iterator[Reading]:
+def _readings(texts: pa.Array) -> Iterator[Reading]:
     """The literal reading, which no change of case affects, and the template, where adjacent names are one slot."""
-    words = Words.split(texts).expand(tokens_of, pa.uint64())
+    words = Words.split(texts).expand(_tokens, pa.uint64())
     tokens = words.distinct.to_numpy()[words.codes]
     yield Reading(False, tokens, words.offsets)
     names = tokens & KIND_BITS == NAME
