@@ -11,7 +11,7 @@ from shoptrail.functions.constants import constant_array, constant_table
 from shoptrail.functions.kinds import has_session, is_click, is_order, is_payment, is_search
 from shoptrail.operators.actions import normalize_actions, timed
 from shoptrail.operators.pages import page_views
-from shoptrail.operators.sessions import heavy_sessions, roll_up_sessions
+from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.operators.tasks import Task, by_task, for_each_task, in_any_range
 from shoptrail.primitives.sequences import steps_reached
 
@@ -59,21 +59,16 @@ def search_to_payment_funnel(actions: DataFrame) -> DataFrame:
     """
     stages = {"searched": is_search(), "clicked": is_click(), "ordered": is_order(), "paid": is_payment()}
     # Numbering the stages in order makes those of one second sort in the order that lets them all count.
+    # Every action keeps at least one event, if only without a symbol, since it may be the start of its session.
     events = (
         timed(actions)
         .where(has_session())
         .select("session_id", "action_time", F.posexplode(F.array(*stages.values())).alias("symbol", "occurs"))
-        .where("occurs")
-        .drop("occurs")
+        .where("occurs OR symbol = 0")
+        .select("session_id", "action_time", F.when(F.col("occurs"), F.col("symbol")).alias("symbol"))
     )
     progress = steps_reached(events, ["session_id"], constant_array(range(len(stages)), "int"), heavy_sessions(actions))
-    return (
-        roll_up_sessions(actions)
-        .where(F.col("start_time").isNotNull())
-        .join(progress, "session_id", "left")
-        .groupBy(F.to_date("start_time").alias("start_day"))
-        .agg(
-            F.count("*").alias("sessions"),
-            *(F.count_if(F.col("steps_reached") > stage).alias(name) for stage, name in enumerate(stages)),
-        )
+    return progress.groupBy(F.to_date("start_time").alias("start_day")).agg(
+        F.count("*").alias("sessions"),
+        *(F.count_if(F.col("steps_reached") > stage).alias(name) for stage, name in enumerate(stages)),
     )

@@ -134,28 +134,32 @@ def count_transitions(actions: DataFrame) -> DataFrame:
 
 def count_entries_and_exits(actions: DataFrame) -> DataFrame:
     """For every page its views, landings, exits and bounces, and the landings that ended in a payment."""
-    marked = actions.where(has_session()).select(
-        "session_id", F.when(is_view(), F.struct(*PATH_ORDER)).alias("view"), is_payment().alias("pays")
-    )
-    paths = marked.groupBy("session_id").agg(
-        F.min("view")["page_id"].alias("landing"),
-        F.max("view")["page_id"].alias("exit"),
-        F.count("view").alias("length"),
-        F.bool_or("pays").alias("pays"),
+    view = F.when(is_view(), F.struct(*PATH_ORDER))
+    # One pass summarises both the paths and the pages. A page's summary lands on that page and has no session.
+    summaries = (
+        actions.where(has_session())
+        .select("session_id", view.alias("view"), view["page_id"].alias("page"), is_payment().alias("pays"))
+        .groupingSets([["session_id"], ["page"]], "session_id", "page")
+        .agg(
+            F.array(F.min("view")["page_id"], F.max("view")["page_id"]).alias("ends"),
+            F.count("view").alias("length"),
+            F.bool_or("pays").alias("pays"),
+        )
     )
-    landed = F.col("end") == 0
-    ends = (
-        paths.select("length", "pays", F.posexplode(F.array("landing", "exit")).alias("end", "page_id"))
+    is_path, first = F.col("session_id").isNotNull(), F.col("end") == 0
+    return (
+        summaries.where("length > 0")
+        .select("session_id", "length", "pays", F.posexplode("ends").alias("end", "page_id"))
         .groupBy("page_id")
         .agg(
-            F.count_if(landed).alias("landings"),
-            F.count_if(~landed).alias("exits"),
-            F.count_if(landed & (F.col("length") == 1)).alias("bounces"),
-            F.count_if(landed & F.col("pays")).alias("paying_landings"),
+            F.sum(F.when(~is_path & first, F.col("length"))).alias("views"),
+            F.count_if(is_path & first).alias("landings"),
+            F.count_if(is_path & ~first).alias("exits"),
+            F.count_if(is_path & first & (F.col("length") == 1)).alias("bounces"),
+            F.count_if(is_path & first & F.col("pays")).alias("paying_landings"),
         )
+        .withColumn("bounce_rate", F.try_divide("bounces", "landings"))
     )
-    views = actions.where(is_view()).groupBy("page_id").agg(F.count("*").alias("views"))
-    return views.join(ends, "page_id", "left").fillna(0).withColumn("bounce_rate", F.try_divide("bounces", "landings"))
 
 
 def measure_dwell_times(actions: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def time_slice(time: Column | str) -> Column:
 
 
 def collect_in_order(value: Column | str, *order: Column | str) -> Column:
-    """An aggregate that lists ``value`` sorted by ``order`` and then by itself. Not for heavy keys."""
+    """An aggregate that lists each non-null ``value``, sorted by ``order`` and then by itself. Not for heavy keys."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
+    return F.sort_array(F.collect_list(F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))))["_value"]
 
 
 def with_next(events: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
@@ -107,15 +107,17 @@ def steps_reached(events: DataFrame, keys: Sequence[str], flow: Column, heavy: H
     """Count per key how many leading symbols of ``flow`` occur in order, with anything in between.
 
     ``events`` has the keys, ``action_time`` and ``symbol``, and is ordered by the last two. ``flow`` is an array
-    that may depend on the keys. Returns the keys and ``steps_reached``.
+    that may depend on the keys. Returns the keys, ``steps_reached`` and ``start_time``, the time of the key's first
+    event. An event with a null symbol counts only for that time.
     """
+    start = F.min("action_time").alias("start_time")
 
     def walk(done: Column) -> Column:
         return F.aggregate("_symbols", done, lambda n, symbol: F.when(F.get("_flow", n) == symbol, n + 1).otherwise(n))
 
     def whole(rows: DataFrame) -> DataFrame:
-        paths = rows.groupBy(*keys).agg(collect_in_order("symbol", "action_time").alias("_symbols"))
-        return paths.withColumn("_flow", flow).select(*keys, walk(F.lit(0)).alias("steps_reached"))
+        paths = rows.groupBy(*keys).agg(collect_in_order("symbol", "action_time").alias("_symbols"), start)
+        return paths.withColumn("_flow", flow).select(*keys, walk(F.lit(0)).alias("steps_reached"), "start_time")
 
     def split(rows: DataFrame) -> DataFrame:
         # A slice becomes a table that says, for any number of steps done before it, how many are done after it.
@@ -123,12 +125,12 @@ def steps_reached(events: DataFrame, keys: Sequence[str], flow: Column, heavy: H
         slices = (
             count_copies(rows)
             .groupBy(*keys, time_slice("action_time").alias("_slice"))
-            .agg(F.flatten(collect_in_order(run, "action_time", "symbol")).alias("_symbols"))
+            .agg(F.flatten(collect_in_order(run, "action_time", "symbol")).alias("_symbols"), start)
             .withColumn("_flow", flow)
             .withColumn("_after", F.transform(F.sequence(F.lit(0), F.size("_flow")), walk))
         )
         chained = F.aggregate(collect_in_order("_after", "_slice"), F.lit(0), lambda done, after: after[done])
-        return slices.groupBy(*keys).agg(chained.alias("steps_reached"))
+        return slices.groupBy(*keys).agg(chained.alias("steps_reached"), F.min("start_time").alias("start_time"))
 
     return heavy.route(events, whole=whole, split=split)
 

@@ -22,9 +22,11 @@ TASK = Task(1, start_date=date(2025, 3, 22), end_date=date(2025, 3, 23), start_a
 SINGLE_SCANS = [
     "cohort_filter_counts",
     "crawler_sessions",
+    "entry_exit_pages",
     "log_quality_audit",
     "page_dwell_times",
     "page_transitions",
+    "purchase_funnel",
     "user_activity_profile",
 ]
 

@@ -91,7 +91,15 @@ def test_steps_reached_chains_slices_and_uses_copies(spark, heavy):
     done = Counter()
     for key, _, symbol in events:
         done[key] += flow[done[key] : done[key] + 1] == [symbol]
-    assert rows_of(steps_reached(frame(spark, EVENTS, events), ["key"], F.lit(flow), heavy)) == sorted(done.items())
+    reached = steps_reached(frame(spark, EVENTS, events), ["key"], F.lit(flow), heavy)
+    assert rows_of(reached.drop("start_time")) == sorted(done.items())
+
+
+def test_an_event_without_a_symbol_starts_its_key_but_is_no_step(spark, heavy):
+    night, morning = datetime(2025, 3, 3, 23, 50), datetime(2025, 3, 4, 8)
+    events = [(0, night, None), (0, morning, 0), (0, morning, None), (0, morning, 1), (1, morning, None)]
+    reached = steps_reached(frame(spark, EVENTS, events), ["key"], F.lit([0, 1, 2]), heavy)
+    assert rows_of(reached) == [(0, 2, night), (1, 0, morning)]
 
 
 @pytest.mark.parametrize("smallest_wins", [False, True])
