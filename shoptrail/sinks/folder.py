@@ -177,8 +177,10 @@ class FolderTable:
 
     def outdated_folders(self) -> list[str]:
         """Folders that the current version does not use. They may go once no job is using the table."""
-        used = {folder.split("/")[1] for folders in self._latest().folders.values() for folder in folders}
-        return [f"{self.path}/_data/{name}" for name in self._files.names_in(f"{self.path}/_data") if name not in used]
+        used = {f"{self.path}/{folder}" for folders in self._latest().folders.values() for folder in folders}
+        parents = {f"{self.path}/_data", *(folder.rpartition("/")[0] for folder in used)}
+        present = {f"{parent}/{name}" for parent in parents for name in self._files.names_in(parent) if "=" in name}
+        return sorted(present - parents - used)
 
     def _exchange(self, rows: DataFrame, partitions: Any, notes: dict[str, Any], read: _Version | None = None) -> None:
         if self._holds_batch(self._latest()):

@@ -174,6 +174,14 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert [Path(folder).is_dir() for folder in table.outdated_folders()] == [True, True]
 
 
+def test_a_replaced_day_is_outdated_while_the_rest_of_its_write_is_in_use(spark, store):
+    table = store.table(COUNTS)
+    table.append(frame(spark, COUNTS, [("2025-03-01", "a", 1), ("2025-03-02", "a", 1)]))
+    (replaced,) = Path(table.path).rglob("*=2025-03-01")
+    table.replace(frame(spark, COUNTS, [("2025-03-01", "b", 1)]))
+    assert table.outdated_folders() == [str(replaced)]
+
+
 def test_an_append_during_compaction_is_kept(spark, store, monkeypatch):
     def append(place: str) -> None:
         store.table(COUNTS).append(frame(spark, COUNTS, [("2025-03-01", place, 1)]))
