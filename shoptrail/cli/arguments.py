@@ -49,6 +49,8 @@ def build_parser() -> ArgumentParser:
     part.add_argument("--dates", nargs="+", type=date.fromisoformat, help="days to take from the action log")
     part.add_argument("--undated", action="store_true", help="take the rows that no choice of days would")
 
+    _with_places(command("erase", commands.run_erasure))
+
     stream = _with_places(command("stream", commands.run_stream, "interval", "max_lateness", "threshold", "k"))
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"), help="take ad clicks from a topic")

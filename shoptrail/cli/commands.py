@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import schemas
-from shoptrail.jobs import ad_totals, backfill, loading, publishing, reports, session_table
+from shoptrail.jobs import ad_totals, backfill, erasure, loading, publishing, reports, session_table
 from shoptrail.jobs.backlog import run_session_backlog
 from shoptrail.operators.actions import has_valid_date, normalize_actions
 from shoptrail.operators.tasks import Task, load_task
@@ -148,6 +148,7 @@ LOADS: dict[str, Callable[[Invocation], object]] = {
     "clean-actions": lambda run: backfill.backfill_actions(run.load, run.folder),
     "sessions": lambda run: session_table.merge_session_load(run.load, run.folder),
     "resolved-actions": lambda run: loading.store_resolved_actions(run.tables.log, run.tables.users, run.folder),
+    "personal-tables": lambda run: erasure.store_personal_tables(run.tables.log, run.tables.ad_clicks, run.folder),
     "ad-totals": lambda run: ad_totals.store_city_totals(run.tables.ad_clicks, run.folder),
     "ad-bans": lambda run: ad_totals.apply_bans(run.tables.ad_clicks, run.tables.banned_users, run.folder),
     "ad-audiences": lambda run: ad_totals.store_daily_audiences(run.tables.ad_clicks, run.folder),
@@ -193,6 +194,14 @@ def run_load(run: Invocation) -> None:
     LOADS[run.options.table](run)
 
 
+def run_erasure(run: Invocation) -> None:
+    """Erase closed accounts from the stored tables and list the folders to purge."""
+    if missing := [spec.name for spec in erasure.PERSONAL_TABLES if not run.folder.has(spec.name)]:
+        raise UsageError(f"there is no table {missing[0]} in {run.folder.path}")
+    for folder in erasure.erase_closed_accounts(run.tables.users, run.folder):
+        print(folder)
+
+
 def run_stream(run: Invocation) -> None:
     """Keep tables current from a stream."""
     STREAMS[run.options.job](run).awaitTermination()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.jobs import backfill, loading, session_table
+from shoptrail.jobs import backfill, erasure, loading, session_table
 from shoptrail.operators.products import with_product_status
 from shoptrail.operators.quality import audit_log
 from shoptrail.plans.workspace import open_workspace
@@ -92,6 +92,17 @@ def guest_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(loading.RESOLVED_ACTIONS).read()
 
 
+def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store actions, ad clicks and sessions by day, erase the closed accounts from them, and return the audit.
+
+    It shows the rows and users of each table and day before and after. The superseded files still have to be purged.
+    """
+    tables, store = open_workspace(spark, data_dir)
+    erasure.store_personal_tables(tables.log, tables.ad_clicks, store)
+    erasure.erase_closed_accounts(tables.users, store)
+    return erasure.latest_audit(store)
+
+
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log day, the rows that are repeated, malformed or late, or refer to something unknown.
 
