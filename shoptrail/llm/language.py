@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import python_values
@@ -52,6 +52,20 @@ class LanguageModel:
         ngrams = materialize(ngrams.agg(F.sum("count").alias("count")))
         return cls(languages, _gains(words.withColumn("n", F.lit(0))), _gains(ngrams))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that :meth:`save` stored. One whose saving was cut short is refused."""
+        (stored,) = spark.read.parquet(f"{folder}/languages").collect()
+        words, ngrams = (spark.read.parquet(f"{folder}/{name}") for name in ("words", "ngrams"))
+        return cls(tuple(stored.languages), words, ngrams)
+
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder, which spares later runs a pass over all labelled texts."""
+        self.words.write.parquet(f"{folder}/words")
+        self.ngrams.write.parquet(f"{folder}/ngrams")
+        languages = F.lit(list(self.languages)).cast("array<string>").alias("languages")
+        self.words.sparkSession.range(1, numPartitions=1).select(languages).write.parquet(f"{folder}/languages")
+
     @freeing_shuffles()
     def score_words(self, words: DataFrame) -> DataFrame:
         """The ``value`` for each ``slot`` of each distinct ``term``, whether it is known or not."""

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shoptrail.llm import queries
 from shoptrail.llm.language import LONGEST_NGRAM, UNSEEN_DISCOUNT, LanguageModel, identify_languages, keep_languages
@@ -58,6 +59,16 @@ def test_the_filter_drops_unknown_and_unwanted_languages(spark, model):
     assert [row.doc_id for row in by_id(keep_languages(documents(spark, texts), model, ["aa", "cc"]))] == [3, 5]
 
 
+def test_a_saved_model_is_loaded_unchanged_and_never_overwritten(spark, model, tmp_path):
+    model.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert loaded.languages == model.languages
+    assert sorted(loaded.words.collect()) == sorted(model.words.collect())
+    assert sorted(loaded.ngrams.collect()) == sorted(model.ngrams.collect())
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark):
     truth = {row.doc_id: row.lang for row in queries.read_table(spark, generated("sf0.01"), "documents").collect()}
     found = queries.language_id(spark, generated("sf0.01")).collect()
