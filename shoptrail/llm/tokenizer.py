@@ -87,6 +87,8 @@ class Tokenizer:
         classes = self._cut_classes[data]
         starts = np.zeros(len(data) + 1, bool)
         starts[:-2] = (classes[:-1] & 1 != 0) & (classes[1:] & 2 != 0)
+        # White space at the end of a text is not ended by the text after it.
+        starts[offsets - 1] = False
         starts[1:-1] |= (classes[:-1] & 4 != 0) & (classes[1:] & 8 != 0)
         starts[offsets] = True
         cuts = np.flatnonzero(starts).astype(np.int32)

@@ -63,6 +63,12 @@ def test_any_texts_encode_and_decode_as_in_the_library(name, texts):
     assert ours.decode(ids, offsets).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
+def test_trailing_white_space_is_not_cut_by_the_next_text():
+    ours, library = both("byte_bpe_50k.json")
+    ids, offsets = ours.encode(pa.array(["end\n\n", "next"]))
+    assert ids[: offsets[1]].tolist() == library.encode("end\n\n", add_special_tokens=False).ids
+
+
 def test_stored_byte_level_ids_decode_to_the_text(spark):
     ours, _ = both(queries.COUNTING_VOCABULARY)
     decoded = decode_documents(encode_documents(documents(spark, TEXTS), ours), ours)
