@@ -4,6 +4,9 @@ Items and documents are read as templates (:mod:`shoptrail.llm.templates`) and j
 Windows that match at the same distance form an *alignment*. It counts only if its slots are filled consistently:
 one value of the item always becomes the same value, and different names stay different.
 
+A template's window that is mostly slots would fit any table of figures, so it is widened until it holds as many plain
+words as half an ordinary window. An item with fewer plain words than that is matched on its whole template.
+
 A bit filter of bounded size discards nearly all of the corpus's windows where they are made. It never discards a
 match, so a larger benchmark costs a larger shuffle and nothing else.
 """
@@ -18,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import matrix_as_lists, ranges
+from shoptrail.llm.arrays import ranges
 from shoptrail.llm.batches import Columns, map_partitions
 from shoptrail.llm.tables import one_row_per_id
-from shoptrail.llm.templates import KIND_BITS, NAME, WORD, read_batches
+from shoptrail.llm.templates import KIND_BITS, NAME, WORD, Reading, read_batches
 from shoptrail.runtime import materialize, materialize_observing
 
 # The filter has about four 64-bit cells per window, and 32 MB at most.
@@ -41,6 +44,11 @@ class LeakSettings:
     min_item_tokens: int = 6
     min_consistency: float = 0.8
 
+    @property
+    def window_words(self) -> int:
+        """The number of plain words up to which a template's window is widened."""
+        return (self.window + 1) // 2
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings | None = None) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` that leaked into it.
@@ -80,9 +88,13 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Leak
 def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     items = one_row_per_id(benchmark.select("item_id", "text"), "item_id")
     wanted, seen = materialize_observing(
-        _item_windows(items, settings), windows=F.count("*"), widths=F.collect_set(F.size("item_tokens"))
+        _item_windows(items, settings),
+        windows=F.count("*"),
+        literal_widths=F.collect_set(F.when(~F.col("masked"), F.size("item_tokens"))),
+        masked_widths=F.collect_set(F.when(F.col("masked"), F.size("item_tokens"))),
     )
-    candidates = _document_windows(texts, _bit_filter(wanted, seen["windows"]), sorted(seen["widths"]))
+    widths = {False: sorted(seen["literal_widths"]), True: sorted(seen["masked_widths"])}
+    candidates = _document_windows(texts, _bit_filter(wanted, seen["windows"]), widths, settings)
     matched = (
         _alignments(candidates.join(wanted, "key"))
         .where(F.col("consistency") >= settings.min_consistency)
@@ -100,25 +112,55 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Da
 def _item_windows(items: DataFrame, settings: LeakSettings) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, reading in read_batches(batches):
-            sizes = np.diff(reading.offsets)
-            widths = np.where(sizes < settings.min_item_tokens, 0, np.minimum(sizes, settings.window))
-            for width in np.setdiff1d(widths, 0).tolist():
-                starts = ranges(reading.offsets[:-1], np.where(widths == width, sizes - width + 1, 0))
-                starts, rows, tokens = reading.windows_at(starts, width)
-                yield {
-                    "key": reading.window_keys(width)[starts].view(np.int64),
-                    "item_id": batch["item_id"].take(rows),
-                    "masked": np.full(len(rows), reading.masked),
-                    "item_size": sizes[rows],
-                    "item_start": starts - reading.offsets[rows],
-                    "item_tokens": matrix_as_lists(tokens.view(np.int64)),
-                }
+            starts, ends = _item_spans(reading, settings)
+            rows = reading.rows_at(starts)
+            yield {
+                "key": reading.keys(starts, ends),
+                "item_id": batch["item_id"].take(rows),
+                "masked": np.full(len(rows), reading.masked),
+                "item_size": np.diff(reading.offsets)[rows],
+                "item_start": starts - reading.offsets[rows],
+                "item_tokens": reading.tokens_of(starts, ends),
+            }
 
     item_id = items.schema["item_id"].dataType.simpleString()
     layout = f"key bigint, item_id {item_id}, masked boolean, item_size int, item_start int, item_tokens array<bigint>"
     return map_partitions(items, windows, layout)
 
 
+def _item_spans(reading: Reading, settings: LeakSettings) -> np.ndarray:
+    """The starts and the ends of the items' windows."""
+    sizes = np.diff(reading.offsets)
+    widths = np.minimum(sizes, settings.window)
+    counts = np.where((sizes > 0) & (sizes >= settings.min_item_tokens), sizes - widths + 1, 0)
+    starts = ranges(reading.offsets[:-1], counts)
+    ends = starts + np.repeat(widths, counts)
+    return _widened(reading, starts, ends, settings) if reading.masked else np.stack([starts, ends])
+
+
+def _widened(reading: Reading, starts: np.ndarray, ends: np.ndarray, settings: LeakSettings) -> np.ndarray:
+    """Each window widened to enough plain words, once forwards and once backwards, or else to its whole item.
+
+    Together they cover every token of an item. Only an item without any plain word has no template: nothing would
+    be left of it once its slots are changed.
+    """
+    before, enough = reading.words_before, settings.window_words
+    rows = reading.rows_at(starts)
+    first, last = reading.offsets[rows], reading.offsets[rows + 1]
+    later = np.maximum(ends, np.searchsorted(before, before[starts] + enough))
+    earlier = np.minimum(starts, np.searchsorted(before, before[ends] - enough, side="right") - 1)
+    # Widening from every place within a run of slots would take quadratic room. Beyond the width that makes a leak
+    # by itself, the windows from the run's two ends stand for the others.
+    outer = (before[ends] > before[starts]) | (starts == first) | (ends == last)
+    words = before[last] - before[first]
+    spans = (
+        np.stack([starts, later])[:, (later <= last) & (outer | (later - starts <= settings.min_tokens))],
+        np.stack([earlier, ends])[:, (earlier >= first) & (outer | (ends - earlier <= settings.min_tokens))],
+        np.stack([first, last])[:, (words > 0) & (words < enough)],
+    )
+    return np.unique(np.hstack(spans), axis=1)
+
+
 def _bit_filter(windows: DataFrame, count: int) -> np.ndarray:
     """A blocked Bloom filter: a key's low bits choose a cell, and its highest twelve choose two bits in it."""
     size = min(1 << (4 * count).bit_length(), MAX_FILTER_CELLS)
@@ -129,27 +171,48 @@ def _bit_filter(windows: DataFrame, count: int) -> np.ndarray:
     return cells
 
 
-def _document_windows(texts: DataFrame, bit_filter: np.ndarray, widths: list[int]) -> DataFrame:
-    """The windows of the documents that pass the filter."""
+def _document_windows(
+    texts: DataFrame, bit_filter: np.ndarray, widths: dict[bool, list[int]], settings: LeakSettings
+) -> DataFrame:
+    """The windows of the documents that pass the filter, in the ascending ``widths`` of each reading."""
     shared = texts.sparkSession.sparkContext.broadcast(bit_filter)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, reading in read_batches(batches):
-            for width in widths:
-                keys = reading.window_keys(width).view(np.int64)
+            for width, starts, keys in _window_keys(reading, widths[reading.masked], settings):
                 cells = shared.value[keys & (len(shared.value) - 1)]
-                passing = (cells >> (keys >> 58 & 63)) & (cells >> (keys >> 52 & 63)) & 1
-                starts, rows, tokens = reading.windows_at(np.flatnonzero(passing), width)
+                starts = starts[np.flatnonzero((cells >> (keys >> 58 & 63)) & (cells >> (keys >> 52 & 63)) & 1)]
+                rows = reading.rows_at(starts)
+                inside = starts + width <= reading.offsets[rows + 1]
+                starts, rows = starts[inside], rows[inside]
                 yield {
-                    "key": keys[starts],
+                    "key": reading.keys(starts, starts + width),
                     "doc_id": batch["doc_id"].take(rows),
                     "start": starts - reading.offsets[rows],
-                    "tokens": matrix_as_lists(tokens.view(np.int64)),
+                    "tokens": reading.tokens_of(starts, starts + width),
                 }
 
     return map_partitions(texts, windows, "key bigint, doc_id bigint, start int, tokens array<bigint>")
 
 
+def _window_keys(
+    reading: Reading, widths: list[int], settings: LeakSettings
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each of the ascending widths, with the starts and keys of the windows that could equal one of an item.
+
+    A widened window never holds more than ``window_words`` plain words, which rules out nearly all of prose.
+    """
+    starts = np.arange(len(reading.tokens))
+    for width in widths:
+        starts = starts[: np.searchsorted(starts, len(reading.tokens) - width, side="right")]
+        if width <= settings.window:
+            yield width, starts, reading.keys(slice(-width), slice(width, None))
+        else:
+            words = reading.words_before[starts + width] - reading.words_before[starts]
+            starts = starts[words <= settings.window_words]
+            yield width, starts, reading.keys(starts, starts + width)
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """For each alignment, the ``places`` of the item that it covers and the ``consistency`` of its slots.
 

@@ -8,13 +8,14 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
 
-from shoptrail.llm.arrays import mix, window_hashes
+from shoptrail.llm.arrays import GOLDEN, as_lists, mix, offsets_of, ranges
 from shoptrail.llm.words import Words
 
 WORD, NUMBER, NAME, UNIT = range(4)
@@ -50,6 +51,7 @@ _TOKEN = regex.compile(
     regex.VERSION1,
 )
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
+_INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
 @dataclass(frozen=True)
@@ -60,21 +62,37 @@ class Reading:
     tokens: np.ndarray
     offsets: np.ndarray
 
-    def window_keys(self, width: int) -> np.ndarray:
-        """The hash of the ``width`` tokens from each position on, whether or not they lie in one text."""
-        if not self.masked:
-            return window_hashes(self.tokens >> 2, width)
-        kinds = (self.tokens & KIND_BITS).view(np.int64)
-        return window_hashes(np.where(kinds == WORD, self.tokens, _PLACEHOLDERS[kinds]), width)
-
-    def windows_at(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, text and tokens of each of these windows that lies in one text and is not mostly placeholders."""
-        rows = np.searchsorted(self.offsets, starts, side="right") - 1
-        inside = starts + width <= self.offsets[rows + 1]
-        starts, rows = starts[inside], rows[inside]
-        tokens = self.tokens[starts[:, None] + np.arange(width)]
-        telling = 2 * np.count_nonzero(tokens & KIND_BITS, axis=1) * self.masked <= width
-        return starts[telling], rows[telling], tokens[telling]
+    @cached_property
+    def words_before(self) -> np.ndarray:
+        """The number of plain words, which are the tokens that are no slots, before each position."""
+        return offsets_of(self.tokens & KIND_BITS == WORD)
+
+    def keys(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """The hash of each window, whether or not it lies in one text. A wide one costs no more than a narrow one."""
+        sums, scales = self._running_hash
+        return mix((sums[ends] - sums[starts]) * scales[ends]).view(np.int64)
+
+    def rows_at(self, positions: np.ndarray) -> np.ndarray:
+        """The text that each position lies in."""
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
+    def tokens_of(self, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        """The tokens of each window, with their slots filled."""
+        widths = ends - starts
+        return as_lists(self.tokens[ranges(starts, widths)].view(np.int64), offsets_of(widths))
+
+    @cached_property
+    def _running_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of the tokens weighted by position, and the factors that take the position out again."""
+        if self.masked:
+            kinds = (self.tokens & KIND_BITS).view(np.int64)
+            values = np.where(kinds == WORD, self.tokens, _PLACEHOLDERS[kinds])
+        else:
+            values = self.tokens >> 2
+        values *= np.cumprod(np.broadcast_to(_INVERSE_GOLDEN, len(values)))
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values, out=sums[1:])
+        return sums, np.cumprod(np.broadcast_to(GOLDEN, len(sums)))
 
 
 def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Reading]]:

@@ -50,6 +50,35 @@ def test_consistent_changes_are_caught_however_full_the_filter(spark, items, mon
     assert report[0].coverage == 1.0 and 0.3 < report[3].coverage < 0.5
 
 
+def test_every_token_of_a_question_that_is_mostly_slots_counts(spark):
+    def figures(first: int, count: int) -> str:
+        return " ".join(map(str, range(first, first + count)))
+
+    # Questions and copies are made up for the test.
+    race = "Tom runs 5 km in 30 minutes and Anna runs 8 km in 50 minutes. Who is faster?"
+    series = "What is the median of {}?"
+    questions = [race, "What is 3 kg 200 g + 4 kg 900 g?", series.format(figures(0, 3_000)), "12 + 7 - 3 + 41 - 2 = 55"]
+    cases = [
+        ("Ravi runs 6 km in 35 minutes and Mei runs 9 km in 55 minutes. Who is faster?", [0], 1.0, True),
+        (race, [0], 1.0, False),
+        ("Ravi runs 6 km in 35 minutes and Mei runs 9 km in 55 minutes.", [0], 15 / 18, True),
+        ("Ravi runs 6 km in 35 minutes and Ravi runs 9 miles in 55 hours. Who is faster?", [], 0.0, False),
+        ("Ravi swims 6 km in 35 minutes and Mei rows 9 km in 55 minutes. Who is fitter?", [], 0.0, False),
+        ("What is 7 lb 2 oz + 1 lb 5 oz?", [1], 1.0, True),
+        ("7 lb 2 oz + 1 lb 5 oz", [], 0.0, False),
+        (series.format(figures(5_000, 3_000)), [2], 1.0, True),
+        (series.format(figures(5_000, 8)), [2], 13 / 3_005, True),
+        (figures(5_000, 4_000), [], 0.0, False),
+        (questions[3], [3], 1.0, False),
+    ]
+    texts = documents(spark, [f"{prose(1, 40)} {case[0]} {prose(2, 40)}" for case in cases])
+    benchmark = documents(spark, questions).toDF("item_id", "text")
+    report = by_id(contamination_report(texts, benchmark))
+    assert [(row.item_ids, row.coverage, row.reparameterised) for row in report] == [case[1:] for case in cases]
+    kept = [row.doc_id for row in by_id(drop_contaminated(texts, benchmark))]
+    assert kept == [place for place, case in enumerate(cases) if not case[1]]
+
+
 def test_whole_texts_are_searched_and_windows_stay_within_them(spark, items):
     words = SHORT.split()
     texts = [f"{prose(4, 200_000)} {SHORT}", " ".join(words[:3]), " ".join(words[3:]), *ODD_TEXTS]
