@@ -35,8 +35,9 @@ MAX_FILTER_CELLS = 1 << 22
 class LeakSettings:
     """An item has leaked into a document that matches ``min_tokens`` of its tokens, or all if it has fewer.
 
-    An item shorter than a ``window`` is matched whole, and one shorter than ``min_item_tokens`` is too common a
-    phrase to be looked for. ``min_consistency`` is the share of an alignment's slot fillings that must agree.
+    An item shorter than a ``window`` is matched whole. One shorter than ``min_item_tokens`` may be a common phrase:
+    it is only matched literally, and is reported apart from the leaks. ``min_consistency`` is the share of an
+    alignment's slot fillings that must agree.
     """
 
     window: int = 8
@@ -55,27 +56,35 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
 
     ``coverage`` is the share of the item that was matched, and ``reparameterised`` tells whether more of it matches
     as a template than literally. Case and punctuation are ignored. Null and empty texts match nothing. On both
-    sides, rows without an id are left out and a repeated row counts once.
+    sides, rows without an id are left out and a repeated row counts once. Copies of short items are no leaks;
+    :func:`contamination_report` lists them.
     """
     return _leaks(one_row_per_id(documents.select("doc_id", "text")), benchmark, settings or LeakSettings())
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings | None = None) -> DataFrame:
-    """:func:`find_leaks` per document: ``contaminated``, ``item_ids``, the best ``coverage``, ``reparameterised``."""
+    """:func:`find_leaks` per document: ``contaminated``, ``item_ids``, the best ``coverage``, ``reparameterised``.
+
+    ``short_item_ids`` are the items below ``min_item_tokens`` that the document holds whole and literally. They have
+    no bearing on the other columns.
+    """
     texts = one_row_per_id(documents.select("doc_id", "text"))
+    leak = ~F.col("short")
     found = (
-        _leaks(texts, benchmark, settings or LeakSettings())
+        _matches(texts, benchmark, settings or LeakSettings(), with_short_items=True)
         .groupBy("doc_id")
         .agg(
-            F.lit(True).alias("contaminated"),
-            F.sort_array(F.collect_list("item_id")).alias("item_ids"),
-            F.max("coverage").alias("coverage"),
+            F.bool_or(leak).alias("contaminated"),
+            F.sort_array(F.collect_list(F.when(leak, F.col("item_id")))).alias("item_ids"),
+            F.max(F.when(leak, F.col("coverage"))).alias("coverage"),
             F.bool_or("reparameterised").alias("reparameterised"),
+            F.sort_array(F.collect_list(F.when(~leak, F.col("item_id")))).alias("short_item_ids"),
         )
     )
     report = texts.select("doc_id").join(found, "doc_id", "left")
     clean = {"contaminated": False, "coverage": 0.0, "reparameterised": False}
-    return report.fillna(clean).withColumn("item_ids", F.coalesce("item_ids", F.array()))
+    lists = {name: F.coalesce(name, F.array()) for name in ("item_ids", "short_item_ids")}
+    return report.fillna(clean).withColumns(lists)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings | None = None) -> DataFrame:
@@ -86,9 +95,15 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Leak
 
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+    return _matches(texts, benchmark, settings, with_short_items=False).drop("short")
+
+
+def _matches(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings, *, with_short_items: bool) -> DataFrame:
+    """A row for each document and item that it holds, which tells whether the item is too ``short`` for a leak."""
     items = one_row_per_id(benchmark.select("item_id", "text"), "item_id")
+    windows, short = _item_windows(items, settings), F.col("item_size") < settings.min_item_tokens
     wanted, seen = materialize_observing(
-        _item_windows(items, settings),
+        windows if with_short_items else windows.where(~short),
         windows=F.count("*"),
         literal_widths=F.collect_set(F.when(~F.col("masked"), F.size("item_tokens"))),
         masked_widths=F.collect_set(F.when(F.col("masked"), F.size("item_tokens"))),
@@ -105,7 +120,9 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Da
     coverage = F.col("matched") / F.col("item_size")
     literal = F.max(F.when(F.col("masked"), 0.0).otherwise(coverage))
     return matched.groupBy("doc_id", "item_id").agg(
-        F.max(coverage).alias("coverage"), (F.max(coverage) > literal).alias("reparameterised")
+        F.max(coverage).alias("coverage"),
+        (F.max(coverage) > literal).alias("reparameterised"),
+        F.bool_and(short).alias("short"),
     )
 
 
@@ -132,7 +149,8 @@ def _item_spans(reading: Reading, settings: LeakSettings) -> np.ndarray:
     """The starts and the ends of the items' windows."""
     sizes = np.diff(reading.offsets)
     widths = np.minimum(sizes, settings.window)
-    counts = np.where((sizes > 0) & (sizes >= settings.min_item_tokens), sizes - widths + 1, 0)
+    shortest = max(settings.min_item_tokens, 1) if reading.masked else 1
+    counts = np.where(sizes >= shortest, sizes - widths + 1, 0)
     starts = ranges(reading.offsets[:-1], counts)
     ends = starts + np.repeat(widths, counts)
     return _widened(reading, starts, ends, settings) if reading.masked else np.stack([starts, ends])

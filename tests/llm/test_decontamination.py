@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from shoptrail.llm import decontamination, queries
-from shoptrail.llm.decontamination import contamination_report, drop_contaminated
+from shoptrail.llm.decontamination import contamination_report, drop_contaminated, find_leaks
 from tests.llm.support import ODD_TEXTS, by_id, documents, generated, prose
 
 # Made-up questions in the style of a school benchmark.
@@ -79,6 +79,27 @@ def test_every_token_of_a_question_that_is_mostly_slots_counts(spark):
     assert kept == [place for place, case in enumerate(cases) if not case[1]]
 
 
+def test_short_items_are_reported_apart_and_drop_no_document(spark):
+    # Questions and copies are made up for the test.
+    questions = ["Who painted Las Meninas?", "Photosynthesis", "Who wrote the first opera?", "Why is the sea so salty?"]
+    cases = [
+        (questions[0], [], [0]),
+        ("who painted LAS MENINAS, who painted las meninas", [], [0]),
+        ("Who painted Mona Lisa?", [], []),
+        ("Who painted Las", [], []),
+        (f"{questions[2]} {questions[1]}", [], [1, 2]),
+        (f"{questions[3]} {questions[0]}", [3], [0]),
+    ]
+    texts = documents(spark, [f"{prose(1, 40)} {passage} {prose(2, 40)}" for passage, _, _ in cases])
+    benchmark = documents(spark, questions).toDF("item_id", "text")
+    report = by_id(contamination_report(texts, benchmark))
+    assert [(row.contaminated, row.coverage, row.item_ids, row.short_item_ids) for row in report] == [
+        (bool(leaked), float(bool(leaked)), leaked, short) for _, leaked, short in cases
+    ]
+    assert [tuple(row) for row in find_leaks(texts, benchmark).collect()] == [(5, 3, 1.0, False)]
+    assert [row.doc_id for row in by_id(drop_contaminated(texts, benchmark))] == [0, 1, 2, 3, 4]
+
+
 def test_whole_texts_are_searched_and_windows_stay_within_them(spark, items):
     words = SHORT.split()
     texts = [f"{prose(4, 200_000)} {SHORT}", " ".join(words[:3]), " ".join(words[3:]), *ODD_TEXTS]
