@@ -8,15 +8,17 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.primitives.joins import lookup_join
-from shoptrail.runtime import cached, materialize, materialize_observing, release, shuffle_partitions
+from shoptrail.primitives.sequences import collect_in_order
+from shoptrail.runtime import cached, materialize, materialize_observing, release
 
 logger = logging.getLogger(__name__)
 
 EDGES_PER_PART = 50_000
+MAX_EDGES_PER_PART = 1_000_000
 STEPS_PER_CHECKPOINT = 6
 
 # How a search came by a distance in its last pass. Of equal distances, the first of these counts.
@@ -107,42 +109,39 @@ def page_rank(
     A walker on a node without outgoing edges jumps to any node. Every score ends up within the relative
     ``tolerance`` of its limit.
 
-    The edges are partitioned once and stay in place; only scores move. A hub's edges are cut into parts,
-    and its score is sent to each of them.
+    The graph is cut into parts once, and they stay in place. What each part owes each other one is laid down at
+    the start, so a step shuffles only arrays of numbers, without node ids. Fewer parts exchange less: once every
+    core has one, they grow from ``edges_per_part`` to :data:`MAX_EDGES_PER_PART` before more are made.
     """
     edges, counted = materialize_observing(edges, edges=F.count("*"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    parts = max(min(cores, math.ceil(counted["edges"] / edges_per_part)), counted["edges"] // MAX_EDGES_PER_PART + 1)
     nodes, seen = materialize_observing(
-        _out_degrees(edges, edges_per_part),
-        nodes=F.count("*"),
-        stuck=F.count_if(F.col("out_weight") == 0),
-        parts=F.max("parts"),
+        _placed_nodes(edges, parts), nodes=F.count("*"), stuck=F.count_if(F.col("out_weight") == 0)
     )
     size = seen["nodes"]
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    # Without hubs, scores come out of each step already partitioned for the next.
-    key = ["node", "part"] if seen["parts"] > 1 else ["node"]
-    partitions = min(shuffle_partitions(edges.sparkSession), math.ceil(counted["edges"] / edges_per_part))
-
-    scores = nodes.select("node", "parts", F.lit(1.0).alias("score"))
+    walk = _walk_table(edges, nodes, parts)
+    scores = nodes.groupBy("part").agg(F.array_repeat(F.lit(1.0), F.count("*").cast("int")).alias("scores"))
     progress = {"total": size, "stuck": seen["stuck"], "change": math.inf}
-    with cached(_walk_table(edges, nodes).repartition(partitions, *key)) as walk:
+    with cached(_senders(walk, parts)) as senders, cached(_receivers(walk, parts)) as receivers:
+        # Spark knows how a cached table is partitioned only once it is filled.
+        senders.count()
+        receivers.count()
         while _remaining_error(progress["change"], size, damping) > tolerance:
             jump = ((1 - damping) * progress["total"] + damping * progress["stuck"]) / size
-            outdated = scores
+            outdated, scores = scores, scores.repartitionById(parts, "part")
             for _ in range(STEPS_PER_CHECKPOINT):
-                sent = _score_per_part(scores).repartition(partitions, *key)
-                scores = _arrivals(walk.join(sent.hint("shuffle_hash"), key), damping, jump)
+                scores = _arrivals(receivers, _messages(senders, scores, parts), damping, jump)
             scores, progress = materialize_observing(
-                scores,
-                total=F.sum("score"),
-                stuck=F.sum(F.when(F.col("stuck"), F.col("score")).otherwise(0.0)),
-                change=F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score")),
+                _with_progress(scores), total=F.sum("total"), stuck=F.sum("stuck"), change=F.max("change")
             )
             release(outdated)
             logger.info("page rank: scores changed by at most %.1e in the last step", progress["change"])
-    return scores.select("node", (F.col("score") / progress["total"]).alias("score"))
+    placed = scores.select("part", F.posexplode("scores").alias("slot", "score")).hint("shuffle_hash")
+    return nodes.join(placed, ["part", "slot"]).select("node", (F.col("score") / progress["total"]).alias("score"))
 
 
 def _remaining_error(change: float, size: int, damping: float) -> float:
@@ -153,47 +152,117 @@ def _remaining_error(change: float, size: int, damping: float) -> float:
     return change * (math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping))
 
 
-def _score_per_part(scores: DataFrame) -> DataFrame:
-    return scores.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
+def _part_of(node: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(parts)).cast("int")
 
 
-def _out_degrees(edges: DataFrame, edges_per_part: int) -> DataFrame:
-    """Each node with its ``out_weight`` and the number of ``parts`` that its edges are cut into."""
+def _placed_nodes(edges: DataFrame, parts: int) -> DataFrame:
+    """Each node with its ``out_weight`` and ``out_edges``, its ``part``, and its ``slot`` in that part's scores."""
     ends = edges.select(F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("node", "weight"))
-    return ends.groupBy("node").agg(
-        F.coalesce(F.sum("weight"), F.lit(0)).alias("out_weight"),
-        F.greatest(F.ceil(F.count("weight") / edges_per_part), F.lit(1)).alias("parts"),
+    return (
+        ends.groupBy("node")
+        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("out_weight"), F.count("weight").alias("out_edges"))
+        .withColumn("part", _part_of("node", parts))
+        .repartitionById(parts, "part")
+        .withColumn("slot", F.row_number().over(Window.partitionBy("part").orderBy("node")) - 1)
     )
 
 
-def _walk_table(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges with the chance of taking them, plus a loop of chance 0 that carries each node's own facts."""
-    moves = (
-        edges.withColumnRenamed("src", "node")
-        .join(nodes, "node")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("dst"), "parts").alias("part"),
-            "dst",
-            (F.col("weight") / F.col("out_weight")).alias("chance"),
-        )
+def _walk_table(edges: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
+    """Each edge with the ``link``, one number per step, that takes its flow ``from_part`` and ``to_part``.
+
+    Edges into one node share a link, whose sender adds up their flows. A hub sends just its score, and each
+    receiver shares that out, so a hub's edges lie in all parts. ``sent_share`` or ``received_share`` is the chance
+    of taking the edge, and the other is null. A loop of chance 0 keeps every node in, and says if it is ``stuck``.
+    """
+    hub, chance = F.col("out_edges") > parts, F.col("weight") / F.col("out_weight")
+    moves = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
+        "part", "slot", "dst", hub.alias("hub"), chance.alias("chance"), F.lit(False).alias("stuck")
+    )
+    loops = nodes.select("part", F.lit(0), "node", F.lit(True), F.lit(0.0), F.col("out_weight") == 0)
+    hub, chance = F.col("hub"), F.col("chance")
+    return moves.union(loops).select(
+        F.col("part").alias("from_part"),
+        _part_of("dst", parts).alias("to_part"),
+        F.struct(F.when(hub, F.col("slot")).alias("slot"), F.when(~hub, F.col("dst")).alias("dst")).alias("link"),
+        F.when(~hub, chance).alias("sent_share"),
+        F.when(hub, chance).alias("received_share"),
+        "slot",
+        "dst",
+        "stuck",
+    )
+
+
+def _senders(walk: DataFrame, parts: int) -> DataFrame:
+    """For each ``part`` and ``to_part``, the ``terms`` that make the number of each link from the part's scores."""
+    return (
+        walk.select(F.col("from_part").alias("part"), "to_part", "link", "slot", "sent_share")
+        .repartitionById(parts, "part")
+        .groupBy("part", "to_part", "link")
+        .agg(_terms("slot", "sent_share"))
+        .groupBy("part", "to_part")
+        .agg(collect_in_order("terms", "link").alias("terms"))
+    )
+
+
+def _receivers(walk: DataFrame, parts: int) -> DataFrame:
+    """For each ``part``, the ``terms`` that make each node's inflow from the part's links, and who is ``stuck``."""
+    return (
+        walk.select(F.col("to_part").alias("part"), "from_part", "link", "dst", "received_share", "stuck")
+        .repartitionById(parts, "part")
+        .withColumn("position", F.dense_rank().over(Window.partitionBy("part").orderBy("from_part", "link")) - 1)
+        .groupBy("part", "dst")
+        .agg(_terms("position", "received_share"), F.bool_or("stuck").alias("stuck"))
+        .groupBy("part")
+        .agg(*(collect_in_order(name, "dst").alias(name) for name in ("terms", "stuck")))
     )
-    loops = nodes.select(
-        "node",
-        F.lit(0).alias("part"),
-        F.col("node").alias("dst"),
-        F.lit(0.0).alias("chance"),
-        F.col("parts").alias("own_parts"),
-        (F.col("out_weight") == 0).alias("own_stuck"),
+
+
+def _terms(position: str, share: str) -> Column:
+    """The terms of a weighted sum: one for each edge with a ``share``, and one of weight 1 for a link without."""
+    term = F.struct(F.col(position).alias("position"), F.coalesce(share, F.lit(1.0)).alias("share"))
+    weighted = F.col(share).isNotNull()
+    return F.concat(F.collect_list(F.when(weighted, term)), F.collect_set(F.when(~weighted, term))).alias("terms")
+
+
+def _weighted_sum(terms: Column, values: str) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["share"] * F.col(values)[term["position"]])
+
+
+def _messages(senders: DataFrame, scores: DataFrame, parts: int) -> DataFrame:
+    """The numbers of all ``links`` into each ``part``. This is the only shuffle of a step."""
+    links = F.transform("terms", lambda terms: _weighted_sum(terms, "scores"))
+    own_scores = F.when(F.col("part") == F.col("to_part"), F.col("scores"))
+    return (
+        senders.join(scores.select("part", "scores").hint("shuffle_hash"), "part")
+        .select("part", "to_part", links, own_scores)
+        .toDF("from_part", "part", "links", "previous")
+        .repartitionById(parts, "part")
+        .groupBy("part")
+        .agg(
+            F.flatten(collect_in_order("links", "from_part")).alias("links"),
+            F.first("previous", ignorenulls=True).alias("previous"),
+        )
     )
-    return moves.unionByName(loops, allowMissingColumns=True)
 
 
-def _arrivals(scored_walk: DataFrame, damping: float, jump: float) -> DataFrame:
-    """The next scores, from the rows of :func:`_walk_table` with the ``score`` of the node they leave."""
-    return scored_walk.groupBy(F.col("dst").alias("node")).agg(
-        F.max("own_parts").alias("parts"),
-        F.max("own_stuck").alias("stuck"),
-        F.max(F.when(F.col("own_parts").isNotNull(), F.col("score"))).alias("previous"),
-        (jump + damping * F.sum(F.col("chance") * F.col("score"))).alias("score"),
+def _arrivals(receivers: DataFrame, messages: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The next ``scores`` of each part, beside the ``previous`` ones."""
+    scores = F.transform("terms", lambda terms: jump + damping * _weighted_sum(terms, "links"))
+    arrived = receivers.join(messages.hint("shuffle_hash"), "part")
+    return arrived.select("part", scores.alias("scores"), "previous", "stuck")
+
+
+def _with_progress(scores: DataFrame) -> DataFrame:
+    """The scores of each part with their ``total``, that of ``stuck`` nodes, and the largest relative ``change``."""
+
+    def total(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    return scores.select(
+        "part",
+        "scores",
+        total("scores").alias("total"),
+        total(F.zip_with("scores", "stuck", lambda score, stuck: F.when(stuck, score).otherwise(0.0))).alias("stuck"),
+        F.array_max(F.zip_with("scores", "previous", lambda new, old: F.abs(new - old) / new)).alias("change"),
     )
