@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.kinds import has_session
 from shoptrail.functions.text import parse_time
 from shoptrail.operators.sessions import heavy_sessions
 from shoptrail.primitives.joins import as_of_join, salted_join
@@ -23,24 +24,33 @@ def resolve_guests(
     A signed-in row keeps its ``own`` user. An anonymous one, whose user is null or the guest, takes that of its
     session's latest signed-in row at the same time or ``earlier``, or else of the next ``later`` one; ties go to the
     smaller id. The basis is ``none`` without such a row, without a valid time, and in the shared session.
+
+    Only the anonymous rows that may be resolved are shuffled whole, and only their sessions are put in time order.
     """
     guests = materialize(users.where(F.col("username") == guest_name).select("user_id", F.lit(True).alias("_guest")))
     rows = log.join(guests, "user_id", "left").withColumns(
         {"own": F.when(F.col("_guest").isNull(), F.col("user_id")), "_time": parse_time(F.col("action_time"))}
     )
-    moment = ["session_id", "_time"]
+    moment, backwards = ["session_id", "_time"], F.timestamp_seconds(-F.unix_seconds("_time"))
+    in_own_session = has_session() & ~F.col("session_id").eqNullSafe(shared_session)
+    is_open = F.col("own").isNull() & in_own_session & F.col("_time").isNotNull()
+    open_rows = materialize(rows.where(is_open))
+
+    candidates = rows.where(F.col("own").isNotNull() & in_own_session).select(*moment, "own")
+    open_sessions, heavy = open_rows.select("session_id").distinct(), heavy_sessions(log.where(in_own_session))
     moments = materialize(
-        rows.where(F.col("_time").isNotNull() & (F.col("session_id") != shared_session))
+        salted_join(candidates, open_sessions.hint("shuffle_hash"), ["session_id"], "left_semi", heavy)
         .groupBy(*moment)
-        .agg(F.min("own").alias("own"), F.bool_or(F.col("own").isNull()).alias("anonymous"))
-    ).withColumn("_backwards", F.timestamp_seconds(-F.unix_seconds("_time")))
+        .agg(F.min("own").alias("own"))
+    ).withColumn("_backwards", backwards)
 
-    answers, heavy = moments.where("anonymous").select(*moment, "_backwards"), heavy_sessions(moments)
+    answers = open_rows.select(*moment).distinct().withColumn("_backwards", backwards)
     for basis, clock in (("earlier", "_time"), ("later", "_backwards")):
         signed_in = moments.dropna().withColumnRenamed("own", basis)
         answers = as_of_join(answers, signed_in, ["session_id"], clock, basis, heavy).drop("copies")
+    answered = salted_join(open_rows, answers, moment, "left")
     bases = ("own", "earlier", "later")
-    return salted_join(rows, answers, moment, "left").select(
+    return answered.unionByName(rows.where(~is_open), allowMissingColumns=True).select(
         *log.columns,
         F.coalesce(*bases).alias("resolved_user_id"),
         F.coalesce(*(F.when(F.col(basis).isNotNull(), basis) for basis in bases), F.lit("none")).alias("basis"),
