@@ -7,7 +7,7 @@ view, and repeated rows stay in the path.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,19 +34,28 @@ def page_views(actions: DataFrame, *keep: Column | str) -> DataFrame:
     return timed(actions).where(is_view()).select(*keep, "session_id", *PATH_ORDER)
 
 
-def page_steps(views: DataFrame, heavy: HeavyKeys, by: Sequence[str] = ()) -> DataFrame:
+def page_steps(
+    views: DataFrame,
+    heavy: HeavyKeys,
+    by: Sequence[str] = (),
+    per_session: Callable[[DataFrame], DataFrame] = lambda steps: steps,
+) -> DataFrame:
     """Where the rows of :func:`page_views` lead: ``views`` of ``from_page`` go on to ``to_page`` after ``dwell``.
 
     Each value of ``by`` has paths of its own. ``to_page`` and ``dwell`` are null for the last view of a path.
-    Other columns of ``views`` stay.
+    Other columns of ``views`` stay. ``per_session`` may sum up each session's steps where they were sorted.
     """
-    return with_next(views, ["session_id", *by], PATH_ORDER, heavy).select(
-        *views.drop("page_id").columns,
-        F.col("page_id").alias("from_page"),
-        F.col("next_page_id").alias("to_page"),
-        seconds_between("action_time", "next_action_time").alias("dwell"),
-        F.col("copies").alias("views"),
-    )
+
+    def steps(linked: DataFrame) -> DataFrame:
+        return linked.select(
+            *views.drop("page_id").columns,
+            F.col("page_id").alias("from_page"),
+            F.col("next_page_id").alias("to_page"),
+            seconds_between("action_time", "next_action_time").alias("dwell"),
+            F.col("copies").alias("views"),
+        ).transform(per_session)
+
+    return with_next(views, ["session_id", *by], PATH_ORDER, heavy, steps)
 
 
 def flow_steps(spark: SparkSession, tasks: Sequence[Task]) -> DataFrame:
@@ -123,11 +132,15 @@ def find_flow_detours(log: DataFrame, tasks: Sequence[Task], k: int = 5) -> Data
 
 def count_transitions(actions: DataFrame) -> DataFrame:
     """For every page, how often and in how many sessions it leads to each other page, or out (null)."""
+
+    def distinct_steps(steps: DataFrame) -> DataFrame:
+        return steps.groupBy("session_id", "from_page", "to_page").agg(F.sum("views").alias("views"))
+
     page_total = F.sum("transitions").over(Window.partitionBy("from_page"))
     return (
-        page_steps(page_views(actions), heavy_sessions(actions))
+        page_steps(page_views(actions), heavy_sessions(actions), per_session=distinct_steps)
         .groupBy("from_page", "to_page")
-        .agg(F.sum("views").alias("transitions"), F.count_distinct("session_id").alias("sessions"))
+        .agg(F.sum("views").alias("transitions"), F.count("*").alias("sessions"))
         .withColumn("probability", F.col("transitions") / page_total)
     )
 

@@ -9,14 +9,14 @@ Throughout, ``order`` starts with a non-null timestamp, and events that tie on k
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from shoptrail.functions.numbers import MINUTE, period_number
-from shoptrail.primitives.partitioning import expand
+from shoptrail.primitives.partitioning import expand, spread_for_sort
 from shoptrail.primitives.ranking import with_total_before
 from shoptrail.primitives.skew import HeavyKeys, count_copies, one_copy
 
@@ -33,18 +33,28 @@ def collect_in_order(value: Column | str, *order: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))))["_value"]
 
 
-def with_next(events: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+def with_next(
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    heavy: HeavyKeys,
+    per_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Add ``next_<column>`` for each ordering column, as ``lead`` does.
 
     A returned row stands for ``copies`` events that are equal and have an equal successor. Name the most
     distinctive key first: Spark sorts fastest on its leading column.
+
+    ``per_key`` is further work that treats each key on its own. It is applied while the rows of an ordinary key
+    still lie together, so grouping them by the keys takes no second shuffle.
     """
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    return heavy.route(
-        events,
-        whole=lambda rows: rows.withColumns({**_leads(order, in_key), "copies": one_copy()}),
-        split=lambda rows: with_next_in_slices(rows, keys, order),
-    )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        in_key = Window.partitionBy(*keys).orderBy(*order)
+        rows = spread_for_sort(rows, heavy.total_rows, *keys)
+        return per_key(rows.withColumns({**_leads(order, in_key), "copies": one_copy()}))
+
+    return heavy.route(events, whole=whole, split=lambda rows: per_key(with_next_in_slices(rows, keys, order)))
 
 
 def with_next_in_slices(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
