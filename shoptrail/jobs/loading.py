@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from shoptrail.functions.text import parse_day
 from shoptrail.operators.actions import has_valid_date, normalize_actions, parse_log_lines
 from shoptrail.operators.identity import GUEST_NAME, SHARED_SESSION, resolve_guests
 from shoptrail.primitives.joins import without_keys
-from shoptrail.primitives.partitioning import fill_cores
-from shoptrail.runtime import cached
+from shoptrail.primitives.partitioning import ROWS_PER_SORT, fill_cores
+from shoptrail.runtime import cached, small_splits
 from shoptrail.schemas import ACTION_LOG, TableSpec
 from shoptrail.sinks.folder import FolderStore, FolderTable
 
@@ -31,6 +33,9 @@ TYPED_ACTIONS = TableSpec(
 UNDATED_SOURCES = TableSpec("typed_action_undated", f"log_day date, {ACTION_LOG.ddl}", partition_by="log_day")
 RESOLVED_ACTIONS = TableSpec("resolved_action", f"{ACTION_LOG.ddl}, resolved_user_id bigint, basis string")
 
+# The most rows of the log that a task writes straight from its scan.
+MAX_ROWS_IN_PLACE = 3_000_000
+
 
 def ingest_log_lines(lines: DataFrame, target: FolderStore) -> None:
     """Append raw collector lines to the action table, or to the quarantine if they do not fit its schema.
@@ -50,13 +55,23 @@ def ingest_log_lines(lines: DataFrame, target: FolderStore) -> None:
 def store_typed_actions(log: DataFrame, target: FolderStore) -> None:
     """Store the log with real dates, times and id arrays, replacing the dates that it covers.
 
-    Collectors file the log by date already, so it is written as it is read, without a shuffle. Rows without a
-    valid date gather under the null date, from all loads.
+    Collectors file the log by date already, so it is written as it is read, without a shuffle, unless it cannot
+    be read in small pieces. Rows without a valid date gather under the null date, from all loads.
     """
     dates, undated = log_dates(log), target.table(UNDATED_SOURCES)
     set_aside(log.where(~has_valid_date()), dates, undated)
     rows = ACTION_LOG.conform(log).where(F.col("date").isin(dates)).union(ACTION_LOG.conform(undated.read()))
-    target.table(TYPED_ACTIONS).replace(normalize_actions(rows))
+    target.table(TYPED_ACTIONS).replace(normalize_actions(_in_small_pieces(rows)))
+
+
+def _in_small_pieces(log: DataFrame) -> DataFrame:
+    """Deal the log out anew if one task would read too much of it, as from a database or a huge row group."""
+    with small_splits(log.sparkSession):
+        total, largest = log.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= MAX_ROWS_IN_PLACE:
+        return log
+    tasks = math.ceil(total / ROWS_PER_SORT)
+    return log.repartitionByRange(tasks, "date", "session_id", "action_time", F.xxhash64(*log.columns))
 
 
 def store_resolved_actions(
