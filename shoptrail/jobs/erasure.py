closed_account_erasure: count rows per owner once

Symptom: An erasure read the stored actions 18 times, to find closed accounts, affected days and hot keys, and to summarize sessions anew.
Evidence: On 4.2 million actions the query read 98.0 million rows in 90 stages, 47 of them file scans; six scans only looked for hot keys and four fed one small summary.
Fix: One count per table, day and owner now gives the first audit, the closed accounts, their days and the hot keys. The remaining actions and outdated records of affected sessions are computed once.
Effect: at 1 GB of input CPU 1549 -> 1662 s, shuffle 2.95 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 5.20 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5668 -> 5077 s, shuffle 18.13 -> 15.60 GB, spill 0.00 -> 0.00 GB, read 48.97 -> 31.21 GB, longest task 11 -> 23 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1272 -> 1392 s, shuffle 2.88 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 5.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import parse_day
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.sessions import summarize_sessions
-from shoptrail.primitives.joins import salted_join, with_keys
+from shoptrail.primitives.joins import SALT_FROM_ROWS, salted_join, with_keys
+from shoptrail.primitives.skew import MAX_HEAVY_KEYS, HeavyKeys
 from shoptrail.runtime import materialize, release, run_together
 from shoptrail.schemas import ACTION_LOG, AD_CLICKS, TableSpec
-from shoptrail.sinks.folder import FolderStore, FolderTable
+from shoptrail.sinks.folder import FolderStore
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +44,9 @@ AUDIT = TableSpec(
     partition_by="erasure",
 )
 
+# What a session's record is made from.
+_SUMMARIZED = ("session_id", "user_id", "action_time", "search_keyword", "click_category_id")
+
 
 def store_personal_tables(log: DataFrame, clicks: DataFrame, target: FolderStore) -> None:
     """Store all actions by log date, ad clicks by day of arrival and sessions by start day, or else under null."""
@@ -63,10 +67,17 @@ def erase_closed_accounts(users: DataFrame, target: FolderStore) -> list[str]:
     """
     audit = target.table(AUDIT)
     number = audit.notes.get("finished", 0) + 1
+    owners = materialize(_rows_per_owner(target))
     if audit.notes.get("begun") != number:
-        audit.append(_census(target, number, "before"), begun=number)
-    run_together(target.spark, partial(_erase_actions, users, target), partial(_erase_clicks, users, target))
-    audit.append(_census(target, number, "after"), finished=number)
+        audit.append(_census(owners, number, "before"), begun=number)
+    closed, heavy = _closed_accounts(owners, users), _heavy_owners(owners)
+    run_together(
+        target.spark,
+        partial(_erase_actions, owners, closed, heavy, target),
+        partial(_erase_clicks, closed, heavy, target),
+    )
+    release(owners, closed)
+    audit.append(_census(_rows_per_owner(target), number, "after"), finished=number)
     to_purge = [folder for spec in PERSONAL_TABLES for folder in target.table(spec).outdated_folders()]
     if to_purge:
         logger.warning("erased rows stay on disk until %d outdated folder(s) are purged", len(to_purge))
@@ -84,44 +95,77 @@ def latest_audit(target: FolderStore) -> DataFrame:
     return audit.read([audit.notes.get("finished", 0)]).groupBy("table_name", "stored_day").agg(*counts)
 
 
-def _erase_actions(users: DataFrame, target: FolderStore) -> None:
+def _erase_actions(owners: DataFrame, closed: DataFrame, heavy: list[int], target: FolderStore) -> None:
     actions, sessions = target.table(ACTIONS), target.table(SESSIONS)
-    stored, closed = actions.read(), _closed_accounts(actions, users)
-    visited = materialize(with_keys(stored, closed, ["user_id"]).select("session_id").dropna().distinct())
+    closed = closed.where(F.col("table_name") == ACTIONS.name)
+    if not (days := actions.partitions_of(closed)):
+        return
+    accounts = materialize(closed.select("user_id").distinct())
+    visited = materialize(with_keys(actions.read(days), accounts, ["user_id"]).select("session_id").dropna().distinct())
+    days = list({*days, *actions.partitions_of(owners.join(visited, "session_id", "left_semi"))})
+
+    def of_open_accounts(rows: DataFrame) -> DataFrame:
+        return _without(rows.where(F.col("user_id").isNotNull()), accounts, "user_id", heavy)
+
+    # Sessions change first: once the actions are gone, a restart could not tell which of them are outdated.
+    remaining = normalize_actions(of_open_accounts(with_keys(actions.read(), visited, ["session_id"])))
+    remaining = materialize(remaining.select(*_SUMMARIZED))
+    fresh = summarize_sessions(remaining).withColumn("stored_day", F.to_date("start_time"))
+    outdated = materialize(with_keys(sessions.read().select("session_id", "stored_day"), visited, ["session_id"]))
+    sessions.swap(outdated, fresh)
+
+    # Only the actions without a user are joined to the sessions, which may be too many to broadcast.
+    stored = actions.read(days)
+    anonymous = _without(stored.where(F.col("user_id").isNull()), visited, "session_id", heavy)
+    actions.replace(of_open_accounts(stored).unionByName(anonymous), days)
+    release(accounts, visited, remaining, outdated)
+
+
+def _erase_clicks(closed: DataFrame, heavy: list[int], target: FolderStore) -> None:
+    clicks = target.table(CLICKS)
+    closed = closed.where(F.col("table_name") == CLICKS.name)
+    if days := clicks.partitions_of(closed):
+        accounts = materialize(closed.select("user_id").distinct())
+        clicks.replace(_without(clicks.read(days), accounts, "user_id", heavy), days)
+        release(accounts)
 
-    def matched(rows: DataFrame, how: str) -> DataFrame:
-        by_user = salted_join(rows.where(F.col("user_id").isNotNull()), closed, ["user_id"], how)
-        return by_user.unionByName(salted_join(rows.where(F.col("user_id").isNull()), visited, ["session_id"], how))
 
-    if days := actions.partitions_of(matched(stored, "left_semi")):
-        # Sessions change first: once the actions are gone, a restart could not tell which of them are outdated.
-        remaining = matched(with_keys(stored, visited, ["session_id"]), "left_anti")
-        fresh = summarize_sessions(normalize_actions(remaining)).withColumn("stored_day", F.to_date("start_time"))
-        sessions.swap(with_keys(sessions.read(), visited, ["session_id"]), fresh)
-        actions.replace(matched(actions.read(days), "left_anti"), days)
-    release(closed, visited)
+def _closed_accounts(owners: DataFrame, users: DataFrame) -> DataFrame:
+    """Each table's closed accounts, with the days that they have rows on."""
+    accounts = owners.select("table_name", "stored_day", "user_id").where(F.col("user_id").isNotNull())
+    return materialize(accounts.join(users, "user_id", "left_anti"))
 
 
-def _erase_clicks(users: DataFrame, target: FolderStore) -> None:
-    clicks = target.table(CLICKS)
-    closed = _closed_accounts(clicks, users)
-    if days := clicks.partitions_of(with_keys(clicks.read(), closed, ["user_id"])):
-        clicks.replace(salted_join(clicks.read(days), closed, ["user_id"], "left_anti"), days)
-    release(closed)
+def _without(rows: DataFrame, erased: DataFrame, key: str, heavy: list[int]) -> DataFrame:
+    return salted_join(rows, erased, [key], "left_anti", HeavyKeys(F.xxhash64(key), heavy))
 
 
-def _closed_accounts(table: FolderTable, users: DataFrame) -> DataFrame:
-    return materialize(table.read().select("user_id").dropna().distinct().join(users, "user_id", "left_anti"))
+def _rows_per_owner(target: FolderStore) -> DataFrame:
+    """Count each table's rows by day and owner: the user or, for an action without one, the session.
 
+    One scan so serves the audit and tells whose rows must go, on which days they lie and which keys are hot.
+    """
 
-def _census(target: FolderStore, erasure: int, phase: str) -> DataFrame:
-    tables = (
-        target.table(spec).read().select(F.lit(spec.name).alias("table_name"), "stored_day", "user_id")
-        for spec in PERSONAL_TABLES
-    )
+    def owned(spec: TableSpec) -> DataFrame:
+        session = F.when(F.col("user_id").isNull(), F.col("session_id")) if spec is ACTIONS else F.lit(None)
+        name = F.lit(spec.name).alias("table_name")
+        return target.table(spec).read().select(name, "stored_day", "user_id", session.alias("session_id"))
+
+    rows = reduce(DataFrame.union, map(owned, PERSONAL_TABLES))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+
+
+def _heavy_owners(owners: DataFrame) -> list[int]:
+    """The hashes of the users and sessions that own enough rows to be salted in a join."""
+    # The hash skips nulls, so that of both columns is that of the one which is set.
+    totals = owners.groupBy(F.xxhash64("user_id", "session_id")).agg(F.sum("rows").alias("rows"))
+    largest = totals.where(F.col("rows") >= SALT_FROM_ROWS).orderBy(F.desc("rows")).take(MAX_HEAVY_KEYS)
+    return [owner for owner, _ in largest]
+
+
+def _census(owners: DataFrame, erasure: int, phase: str) -> DataFrame:
     return (
-        reduce(DataFrame.union, tables)
-        .groupBy("table_name", "stored_day")
-        .agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"))
+        owners.groupBy("table_name", "stored_day")
+        .agg(F.sum("rows").alias("rows"), F.count("user_id").alias("users"))
         .withColumns({"erasure": F.lit(erasure), "phase": F.lit(phase)})
     )

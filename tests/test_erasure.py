@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail import ShopTables, cli
+from shoptrail import ShopTables, cli, schemas
+from shoptrail.jobs import erasure
 from shoptrail.jobs.erasure import ACTIONS, CLICKS, SESSIONS, erase_closed_accounts, latest_audit, store_personal_tables
 from shoptrail.sinks.folder import FolderTable
-from tests.support import in_order, rows_of, write_tables
+from tests.support import frame, in_order, rows_of, write_tables
+from tests.test_batch_cost import rows_moved
 
 CLOSED, OPEN = 1, 2
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
@@ -94,6 +96,36 @@ def test_a_stopped_erasure_is_finished_with_its_first_counts(store, users, monke
     assert rows_of(latest_audit(store)) == COUNTS
 
 
+def test_hot_users_and_sessions_are_erased_like_any_other(store, users, monkeypatch):
+    monkeypatch.setattr(erasure, "SALT_FROM_ROWS", 1)
+    erase_closed_accounts(users, store)
+    assert_erased(store)
+    assert rows_of(latest_audit(store)) == COUNTS
+
+
+def test_a_day_with_only_anonymous_rows_of_a_closed_accounts_session_is_rewritten(spark, store):
+    kept = [("other", None, TUESDAY), (None, None, TUESDAY), ("", OPEN, WEDNESDAY)]
+    erased = [("", CLOSED, MONDAY), ("", None, TUESDAY), ("", None, TUESDAY)]
+    actions = [{"session_id": session, "user_id": user, "date": str(day)} for session, user, day in kept + erased]
+    store_personal_tables(frame(spark, schemas.ACTION_LOG, actions), frame(spark, schemas.AD_CLICKS, []), store)
+    erase_closed_accounts(frame(spark, schemas.USERS, [{"user_id": user} for user in (OPEN, OPEN, None)]), store)
+    assert rows_of(store.table(ACTIONS).read(), "session_id", "user_id", "stored_day") == in_order(kept)
+    assert rows_of(store.table(SESSIONS).read(), "session_id", "user_id") == [("", OPEN), ("other", None)]
+
+
+def test_an_erasure_reads_the_stored_actions_six_times_at_most(spark, store):
+    visits = [
+        {"session_id": f"s{user}", "user_id": user if step else None, "date": str(MONDAY)}
+        for user in range(20)
+        for step in range(500)
+    ]
+    store_personal_tables(frame(spark, schemas.ACTION_LOG, visits), frame(spark, schemas.AD_CLICKS, []), store)
+    users = frame(spark, schemas.USERS, [{"user_id": user} for user in range(20) if user % 2])
+    moved = rows_moved(spark, lambda: erase_closed_accounts(users, store))
+    assert store.table(ACTIONS).read().count() == len(visits) // 2
+    assert moved["read"] <= 6 * len(visits), moved
+
+
 def test_the_command_lists_the_folders_and_refuses_a_target_without_the_tables(store, users, tmp_path, capsys):
     command = ["erase", "--data", str(tmp_path / "in"), "--target"]
     with pytest.raises(SystemExit, match="there is no table actions"):
