@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kinds import has_session, is_search
@@ -12,7 +12,7 @@ from shoptrail.jobs.loading import log_dates
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.sessions import merge_sessions, roll_up_sessions
 from shoptrail.primitives.joins import with_keys
-from shoptrail.runtime import cached, materialize
+from shoptrail.runtime import cached, materialize, release
 from shoptrail.schemas import TableSpec
 from shoptrail.sinks.folder import FolderStore, FolderTable
 
@@ -50,21 +50,42 @@ def merge_session_load(load: DataFrame, target: FolderStore) -> None:
     if not new:
         return
     actions = normalize_actions(load.where(F.col("date").isin(new) & has_session()))
-    dates = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
-    searched = actions.where(is_search()).groupBy(*_SEARCH).agg(F.min("date").alias("date"))
-    arrivals = roll_up_sessions(actions.withColumns({"first_date": F.col("date"), "last_date": F.col("date")}), *dates)
+    dated = actions.withColumns({"first_date": F.col("date"), "last_date": F.col("date")})
+    # One scan gives sessions and keywords: a session has a part for each keyword, and one for its other rows.
+    parts = roll_up_sessions(dated, *_date_range(), by=["search_keyword"])
+    searched = parts.where(is_search()).select(*_SEARCH, F.col("first_date").alias("date"))
+    arrivals = merge_sessions(parts, F.count("search_keyword").alias("keyword_count"), *_date_range())
 
-    with cached(arrivals), cached(searched), cached(_continuing(sessions, arrivals)) as continuing:
+    with cached(parts), cached(arrivals), cached(_continuing(sessions, arrivals)) as continuing:
         counted = with_keys(keywords.read_alongside(continuing), continuing, ["session_id"])
-        counted = counted.where(F.col("date").isin(known))
-        unseen = searched.join(counted, _SEARCH, "left_anti").groupBy("session_id")
-        added = arrivals.join(unseen.agg(F.count("*").alias("keyword_count")), "session_id", "left")
-        total = F.coalesce(F.sum("keyword_count"), F.lit(0)).alias("keyword_count")
-        with cached(merge_sessions(continuing.unionByName(added), total, *dates)) as merged:
-            # Besides new keywords, this refiles those of a session whose first date an earlier load has moved.
-            filed = searched.unionByName(counted.drop("first_date")).join(merged, "session_id")
-            keywords.append(filed.join(counted, [*_SEARCH, "first_date"], "left_anti"))
+        counted = materialize(counted.where(F.col("date").isin(known))) if known else counted
+        with cached(_updated(continuing, arrivals, searched.join(counted, _SEARCH, "left_semi"))) as updated:
+            merged = arrivals.join(continuing, "session_id", "left_anti").unionByName(updated)
+            _file_keywords(searched, counted, merged, keywords)
             sessions.swap(continuing, merged, loaded_dates=sorted(known + new))
+        release(counted)
+
+
+def _date_range() -> tuple[Column, Column]:
+    return F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+
+
+def _updated(continuing: DataFrame, arrivals: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The new records of the continuing sessions. A ``repeated`` keyword is counted in both, so it is taken off."""
+    both = continuing.unionByName(arrivals.join(continuing, "session_id", "left_semi"))
+    excess = repeated.select("session_id", F.lit(-1).alias("keyword_count"))
+    total = F.sum("keyword_count").alias("keyword_count")
+    return merge_sessions(both.unionByName(excess, allowMissingColumns=True), total, *_date_range())
+
+
+def _file_keywords(searched: DataFrame, counted: DataFrame, merged: DataFrame, keywords: FolderTable) -> None:
+    """Store new keywords, and refile those of a session whose first date an earlier load has moved."""
+    # Only sessions of several dates are looked up. For any other, the keyword's own date is the first.
+    spanning = materialize(merged.where(F.col("first_date") < F.col("last_date")).select("session_id", "first_date"))
+    filed = searched.unionByName(counted.drop("first_date")).join(spanning, "session_id", "left")
+    filed = filed.withColumn("first_date", F.coalesce("first_date", "date"))
+    keywords.append(filed.join(counted, [*_SEARCH, "first_date"], "left_anti"))
+    release(spanning)
 
 
 def _continuing(sessions: FolderTable, arrivals: DataFrame) -> DataFrame:
