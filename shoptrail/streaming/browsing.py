@@ -76,24 +76,35 @@ def start_page_conversion(
     Views that merely seem adjacent in this excerpt are so both times and cancel out.
 
     The state store remembers when each session first arrived, so its ends are looked for under that hour only.
+    It reports just the sessions that return from an earlier hour; all others belong under the batch's own.
     """
 
     def update(rows: DataFrame, store: FolderStore) -> None:
-        batch = rows.where(F.col("arrival").isNull()).drop("arrival")
-        sessions = rows.select("session_id", "arrival").dropna()
-        with cached(_stored_views_around(batch, sessions, store)) as around:
+        with cached(rows):
+            # This fills the cache and computes the batch in full, as the state store needs.
+            hour, returning = rows.agg(F.max("arrival"), F.count("first_arrival")).first()
+            if hour is not None:
+                add_views(rows, hour, returning > 0, store)
+
+    def add_views(rows: DataFrame, hour: int, any_returning: bool, store: FolderStore) -> None:
+        batch = PATH_VIEWS.conform(rows.where(F.col("first_arrival").isNull()))
+        ends, arrival = _day_ends(batch), F.lit(hour)
+        if any_returning:
+            ends = ends.join(rows.select("session_id", "first_arrival").dropna(), "session_id", "left")
+            arrival = F.coalesce("first_arrival", arrival)
+        with cached(_stored_views_around(batch, rows.withColumn("arrival", arrival), store)) as around:
             run_together(
                 store.spark,
                 lambda: store.table(DAILY_CONVERSION).add_counts(_change_in_steps(around, batch, tasks)),
                 lambda: store.table(PATH_VIEWS).append(batch),
-                lambda: store.table(PATH_ENDS).append(_day_ends(batch).join(sessions, "session_id")),
+                lambda: store.table(PATH_ENDS).append(ends.withColumn("arrival", arrival)),
             )
 
-    views = for_each_task(page_views(normalize_actions(in_any_range(log, tasks)), "date"), tasks)
-    rows = PATH_VIEWS.conform(views.withColumn("view_day", F.to_date("action_time")))
-    arrivals = with_arrival(rows).groupBy("session_id").agg(F.min("arrival").alias("arrival"))
-    both = rows.unionByName(arrivals, allowMissingColumns=True)
-    return start_batches(both, target, DAILY_CONVERSION.name, update, interval)
+    in_range = in_any_range(log, tasks)
+    views = for_each_task(page_views(normalize_actions(in_range), "date"), tasks)
+    rows = with_arrival(PATH_VIEWS.conform(views.withColumn("view_day", F.to_date("action_time"))))
+    both = rows.unionByName(_returning_sessions(in_range), allowMissingColumns=True)
+    return start_batches(both, target, DAILY_CONVERSION.name, update, interval, cache=False)
 
 
 def read_page_conversion(target: FolderStore) -> DataFrame:
@@ -101,6 +112,16 @@ def read_page_conversion(target: FolderStore) -> DataFrame:
     return with_convert_rate(target.table(DAILY_CONVERSION).read())
 
 
+def _returning_sessions(log: DataFrame) -> DataFrame:
+    """The sessions of each batch whose ``first_arrival`` was before the hour of this ``arrival``.
+
+    Spark scans the source anew for this branch of the stream, so it neither reads nor parses the times.
+    """
+    paged = with_arrival(log.select("session_id", "page_id").dropna())
+    sessions = paged.groupBy("session_id").agg(F.min("arrival").alias("first_arrival"))
+    return with_arrival(sessions).where(F.col("first_arrival") < F.col("arrival"))
+
+
 def _change_in_steps(stored: DataFrame, new: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     together = stored.unionByName(new)
     heavy = heavy_sessions(together)
@@ -108,10 +129,10 @@ def _change_in_steps(stored: DataFrame, new: DataFrame, tasks: Sequence[Task]) -
     return count_flow_steps(page_steps(together, heavy, by=["task_id"]).unionByName(before), tasks, by=["view_day"])
 
 
-def _stored_views_around(new: DataFrame, sessions: DataFrame, store: FolderStore) -> DataFrame:
+def _stored_views_around(new: DataFrame, arrivals: DataFrame, store: FolderStore) -> DataFrame:
     """The stored views that can be next to new ones. Their copies would cancel out, so each is given once."""
     same_days = with_keys(store.table(PATH_VIEWS).read_alongside(new), new, [*_PATH, "view_day"])
-    ends = with_keys(store.table(PATH_ENDS).read_alongside(sessions), new, _PATH)
+    ends = with_keys(store.table(PATH_ENDS).read_alongside(arrivals), new, _PATH)
     return same_days.unionByName(ends.drop("arrival")).distinct()
 
 
